@@ -69,11 +69,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs().get(options.job) or parser.error(f"there is no job named {options.job}")
     if not options.data:
         parser.error("--data is required")
-    accepted = list(inspect.signature(job).parameters)[2:]
-    settings = dict(options.set)
-    if unknown := sorted(settings.keys() - accepted):
-        parser.error(f"{options.job} has no setting {unknown[0]}; it has: {', '.join(accepted) or 'none'}")
-    if "output_dir" in accepted:
+    signature, settings = inspect.signature(job), dict(options.set)
+    try:
+        signature.bind(None, options.data, **settings)
+    except TypeError as error:
+        parser.error(f"{options.job} {error}")
+    if "output_dir" in signature.parameters:
         settings.setdefault("output_dir", options.output)
 
     try:

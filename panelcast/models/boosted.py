@@ -42,9 +42,8 @@ class BoostedModel:
         whole, jvm = self.ensemble._java_obj, SparkSession.active()._jvm
         if count >= whole.getNumTrees():
             return self
-        prefix = jvm.java.util.Arrays.copyOf
         shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-            whole.uid(), prefix(whole.trees(), count), prefix(whole.treeWeights(), count)
+            whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]
         )
         ensemble = GBTRegressionModel(shorter).setFeaturesCol(VECTOR).setPredictionCol(PREDICTED)
         return BoostedModel(self.inputs, ensemble)

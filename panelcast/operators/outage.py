@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE, SIZE, STORE, STORE_DAY, WEEKDAY
 from panelcast.functions.dates import DateRange, in_any, same_weekday_count
 from panelcast.functions.statistics import nearest_whole
-from panelcast.operators.panel import last_date
+from panelcast.operators.panel import PanelSpec, densify, last_date
 from panelcast.settings import OUTAGE
 from panelcast.sources.storage import materialize
 
@@ -128,10 +128,21 @@ def estimate_outage(
     return estimates.unionByName(scaled)
 
 
-def as_bookings(estimates: DataFrame) -> DataFrame:
-    """Estimates in the shape of bookings. They have no times, so they count at no lead."""
+def regular_days(history: DataFrame, outage: DateRange = OUTAGE) -> DataFrame:
+    """Primary ``guests`` on every day outside the outage, from each store's first booked day on.
+
+    The ``source`` is ``feed``, or ``filled`` for a day without bookings.
+    """
+    booked = history.where("air_rows > 0").select(*STORE_DAY, F.col("air_guests").alias("guests"))
+    days = densify(booked, spec=PanelSpec(target="guests")).where(~outage.contains(DATE))
+    source = F.when(F.col("reported"), "feed").otherwise("filled")
+    return days.select(*STORE_DAY, "guests", source.alias("source"))
+
+
+def as_bookings(days: DataFrame) -> DataFrame:
+    """Daily guests in the shape of bookings. They have no times, so they count at no lead."""
     no_time = F.lit(None).cast("timestamp_ntz")
-    return estimates.select(
+    return days.select(
         F.col(STORE).alias("store_id"),
         no_time.alias("visit_datetime"),
         no_time.alias("reserve_datetime"),
@@ -141,9 +152,9 @@ def as_bookings(estimates: DataFrame) -> DataFrame:
     )
 
 
-def repair_bookings(
-    primary: DataFrame, estimates: DataFrame, outage: DateRange = OUTAGE
-) -> DataFrame:
-    """The primary bookings with those in the outage replaced by the estimates."""
+def repair_bookings(primary: DataFrame, history: DataFrame, outage: DateRange = OUTAGE) -> DataFrame:
+    """The primary bookings with estimates in place of the outage, and a 0 for each empty day."""
     kept = primary.where(~outage.contains(DATE)).withColumn("source", F.lit("feed"))
-    return kept.unionByName(as_bookings(estimates))
+    empty_days = regular_days(history, outage).where("source = 'filled'")
+    added = estimate_outage(history, outage=outage).unionByName(empty_days)
+    return kept.unionByName(as_bookings(added))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE, SIZE, STORE, STORE_DAY, VISITORS
 from panelcast.functions.statistics import correlation, total
 from panelcast.operators import bookings, outage
-from panelcast.operators.panel import PanelSpec, densify
 from panelcast.plans.inputs import Inputs
 from panelcast.session import run_concurrently
 from panelcast.settings import OUTAGE
@@ -53,11 +52,7 @@ def booking_outage_repair(
     )
     estimates = outage.as_bookings(outage.estimate_outage(history))
     estimates = write_table(estimates, f"{table}/period=outage")
-
-    booked = history.where("air_rows > 0").select(*STORE_DAY, F.col("air_guests").alias("guests"))
-    days = densify(booked, spec=PanelSpec(target="guests")).where(~OUTAGE.contains(DATE))
-    source = F.when(F.col("reported"), "feed").otherwise("filled")
-    return days.select(*STORE_DAY, "guests", source.alias("source")).unionByName(
+    return outage.regular_days(history).unionByName(
         estimates.selectExpr(f"store_id AS {STORE}", DATE, f"{SIZE} AS guests", "source")
     )
 

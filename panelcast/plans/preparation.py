@@ -37,10 +37,6 @@ def write_interim_tables(inputs: Inputs, folder: str, resume: bool = False) -> d
     """Write the interim tables side by side and return them. ``resume`` keeps finished ones."""
     spark = inputs.spark
 
-    def repaired() -> list[DataFrame]:
-        estimates = outage.estimate_outage(inputs.booking_history())
-        return [outage.repair_bookings(inputs.primary, estimates)]
-
     def clustered() -> list[DataFrame]:
         stores = inputs.stores_by_market(inputs.markets())
         return [stores.where(F.col("feed") == feed) for feed in ("air", "hpg")]
@@ -53,7 +49,7 @@ def write_interim_tables(inputs: Inputs, folder: str, resume: bool = False) -> d
 
     steps = {
         ("visits",): lambda: [inputs.panel],
-        ("air_bookings",): repaired,
+        ("air_bookings",): lambda: [outage.repair_bookings(inputs.primary, inputs.booking_history())],
         ("hpg_bookings",): lambda: [bookings.add_linked_store(inputs.secondary, inputs.links)],
         ("requests",): lambda: [inputs.requests],
         ("air_stores", "hpg_stores"): clustered,
@@ -66,7 +62,7 @@ def from_interim_tables(inputs: Inputs, tables: dict[str, DataFrame]) -> Inputs:
     """Inputs that read the interim tables, with markets as the stores' cities."""
     return inputs.with_markets_as_cities(tables["air_stores"], tables["hpg_stores"]).replacing(
         panel=tables["visits"],
-        primary=tables["air_bookings"].drop("source"),
+        primary=tables["air_bookings"].where("source = 'feed'").drop("source"),
         secondary=tables["hpg_bookings"].drop(STORE),
         requests=tables["requests"],
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, HPG_STORE, SIZE, STORE
 from panelcast.functions.statistics import total
-from panelcast.operators.joins import join_lookup
+from panelcast.operators.joins import join_lookup, prefilter
 
 # Bookings that agree on all of these, none of them null, are the same booking.
 IDENTITY = ["store_id", "visit_datetime", "reserve_datetime", SIZE]
@@ -68,6 +68,13 @@ def match_copies(bookings: DataFrame) -> DataFrame:
     return _with_visit_date(distinct).withColumn("duplicate_rows", duplicates)
 
 
+def secondary_copies(primary: DataFrame, secondary: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct secondary bookings that repeat a primary one, with their ``duplicate_rows``."""
+    candidates = prefilter(secondary, links.select(F.col(HPG_STORE).alias("store_id")))
+    matched = match_copies(side_by_side(under_secondary_ids(primary, links), candidates))
+    return matched.where("duplicate_rows > 0").drop("air_rows", "hpg_rows")
+
+
 def is_identifiable() -> Column:
     """Whether a booking has the time and size needed to recognise it in the other feed."""
     return F.col("reserve_datetime").isNotNull() & F.col(SIZE).isNotNull()

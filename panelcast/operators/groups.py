@@ -47,7 +47,6 @@ def city_features(totals: DataFrame) -> DataFrame:
     """Per city and date: the mean visitors of trading stores, with its lags and statistics."""
     cities = (
         totals.where(F.col(CITY).isNotNull())
-        .repartition(CITY)
         .groupBy(CITY, DATE)
         .agg(
             F.try_divide(F.sum(VISITORS), F.sum("trading")).alias(CITY_VISITORS),
@@ -87,8 +86,7 @@ def encode_target(totals: DataFrame, category: str, name: str, min_rows: int = 3
     ``min_rows`` rows. It is refreshed only on dates on which the category has an eligible row, so
     for a tiny category a change reveals that one of its stores was open that day.
     """
-    days = totals.where(F.col(category).isNotNull()).repartition(category)
-    days = days.groupBy(category, DATE).agg(*_sums())
+    days = totals.where(F.col(category).isNotNull()).groupBy(category, DATE).agg(*_sums())
     days = days.join(F.broadcast(earlier_means(totals)), DATE, "left")
 
     timeline = Window.partitionBy(category).orderBy(DATE)

@@ -18,6 +18,11 @@ from panelcast.settings import LAGS, RECENT_WEEKS, WINDOWS
 Statistic = str | Callable[[Column], Column]
 
 _MONTH_LENGTHS = (28, 29, 30, 31)
+_ORDER_STATISTICS = {
+    "median": sorted_median,
+    "min": lambda values: F.get(values, 0),
+    "max": lambda values: F.try_element_at(values, F.lit(-1)),
+}
 
 
 def add_lags(panel: DataFrame, lags: Sequence[int] = LAGS, spec: PanelSpec = VISITS) -> DataFrame:
@@ -137,19 +142,20 @@ def _summarise(
     deviation: Callable[[Column], Column],
 ) -> DataFrame:
     """Add ``<prefix>_<statistic><suffix>`` for each statistic and each frame, keyed by suffix."""
-    # Sorting a frame's few values costs about half as much as `percentile` over the same frame.
-    named = {"mean": F.avg, "median": F.collect_list, "std": deviation, "max": F.max, "min": F.min}
-    windowed, medians = {}, []
-    for statistic in statistics:
-        label = statistic if isinstance(statistic, str) else statistic.__name__
-        aggregate = (named[label] if isinstance(statistic, str) else statistic)(F.col(value))
-        for suffix, frame in frames.items():
-            name = f"{prefix}_{label}{suffix}"
-            windowed[name] = aggregate.over(frame)
-            if statistic == "median":
-                medians.append(name)
-    panel = panel.withColumns(windowed)
-    if medians:
-        panel = panel.withColumns({name: F.sort_array(name) for name in medians})
-        panel = panel.withColumns({name: sorted_median(F.col(name)) for name in medians})
-    return panel
+    aggregates = {"mean": F.avg, "std": deviation, "max": F.max, "min": F.min}
+    # Sorting a frame's few values is cheaper than `percentile`, and gives the extremes for free.
+    from_sorted = _ORDER_STATISTICS if "median" in statistics else {}
+
+    windowed, derived, samples = {}, {}, []
+    for suffix, frame in frames.items():
+        if from_sorted:
+            samples.append(f"_sample{suffix}")
+            windowed[samples[-1]] = F.sort_array(F.collect_list(value).over(frame))
+        for statistic in statistics:
+            name = f"{prefix}_{getattr(statistic, '__name__', statistic)}{suffix}"
+            if statistic in from_sorted:
+                derived[name] = from_sorted[statistic](F.col(samples[-1]))
+            else:
+                aggregate = statistic if callable(statistic) else aggregates[statistic]
+                windowed[name] = aggregate(F.col(value)).over(frame)
+    return panel.withColumns(windowed).withColumns(derived).drop(*samples)

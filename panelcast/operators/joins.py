@@ -50,7 +50,15 @@ def join_lookup(
     return facts.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(lookup: DataFrame, rows: int | None) -> bool:
+def prefilter(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the facts that match none of ``keys``, but only if that takes no shuffle.
+
+    This spares work in a later step that would ignore those facts anyway.
+    """
+    return facts.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys) else facts
+
+
+def _fits_broadcast(lookup: DataFrame, rows: int | None = None) -> bool:
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if rows is not None:
         return rows * lookup._jdf.schema().defaultSize() <= limit

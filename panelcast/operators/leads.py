@@ -1,8 +1,9 @@
 """Bookings as they were known some days ahead of the visit.
 
-A forecast made h days ahead may only use bookings with a lead of at least h. Each lead is a column
-``<measure>_<h>``, so that scans and aggregations skip the leads that nobody reads. The long lists
-of per-lead expressions are written as SQL text, which is far quicker to build than Column calls.
+A forecast made h days ahead may only use bookings with a lead of at least h. Bookings stay narrow,
+one row with a ``lead`` and a ``size``, for as long as possible. They are spread into a column
+``<measure>_<h>`` per lead only for the rows that need all leads. Those long lists of expressions
+are written as SQL text, which is far quicker to build than Column calls.
 """
 
 from collections.abc import Sequence
@@ -28,70 +29,85 @@ from panelcast.columns import (
 from panelcast.functions.dates import DateRange
 from panelcast.functions.statistics import flag
 from panelcast.operators import bookings, history
+from panelcast.operators.joins import join_lookup
 from panelcast.operators.panel import VISITS, PanelSpec
 from panelcast.operators.reshape import stack
 from panelcast.operators.sampling import uniform_draw
 from panelcast.settings import LEADS, MAX_LEAD, OUTAGE, SEED
+from panelcast.sources.storage import materialize
 
+FEED_DAY = ["feed", "store_id", DATE]
 
-def lead_curves(
-    primary: DataFrame,
-    secondary: DataFrame,
-    links: DataFrame,
-    leads: Sequence[int] = LEADS,
-    outage: DateRange = OUTAGE,
+
+def net_bookings(
+    primary: DataFrame, secondary: DataFrame, links: DataFrame, outage: DateRange = OUTAGE
 ) -> DataFrame:
-    """Per feed, store and visit date: all ``guests``, and ``guests_<h>`` booked h or more days ahead.
+    """The bookings that count, as ``feed``, ``store_id``, ``visit_date``, ``lead`` and ``size``.
 
-    The primary feed's outage is left out, and secondary copies of primary bookings count 0.
-    Same-day bookings, late entries and those without a booking time count only in ``guests``.
+    The primary feed's outage is left out. Secondary copies of primary bookings are cancelled by
+    extra rows of negative size, so only the few copies are stored and the feeds are read in place.
     """
     primary = primary.where(~outage.contains(DATE))
-    matched = bookings.match_copies(
-        bookings.side_by_side(bookings.under_secondary_ids(primary, links), secondary)
+    copies = materialize(bookings.secondary_copies(primary, secondary, links), "booking-copies")
+    cancelled = copies.withColumn(SIZE, -F.col(SIZE) * F.col("duplicate_rows")).drop("duplicate_rows")
+    return stack({"air": primary, "hpg": secondary.unionByName(cancelled)}, "feed").select(
+        *FEED_DAY, bookings.lead_days().alias("lead"), F.zeroifnull(SIZE).alias("size")
     )
-    original_rows = F.col("hpg_rows") - F.col("duplicate_rows")
-    net_secondary = matched.where("hpg_rows > 0").withColumn(SIZE, F.col(SIZE) * original_rows)
 
-    sizes = stack({"air": primary, "hpg": net_secondary}, "feed").select(
-        "feed", "store_id", DATE, bookings.lead_days().alias("lead"), F.zeroifnull(SIZE).alias("size")
-    )
-    return sizes.groupBy("feed", "store_id", DATE).agg(
-        F.sum("size").alias("guests"),
-        *(F.expr(f"sum(if(lead >= {h}, size, 0)) AS guests_{h}") for h in leads),
-    )
 
+def lead_curves(net: DataFrame, leads: Sequence[int] = LEADS) -> DataFrame:
+    """Per feed, store and visit date: all ``guests``, and ``guests_<h>`` booked h or more days ahead.
+
+    Same-day bookings, late entries and those without a booking time count only in ``guests``.
+    """
+    return net.groupBy(FEED_DAY).agg(F.sum("size").alias("guests"), *_sums_by_lead("guests", leads))
+
+
+def day_ahead_bookings(net: DataFrame) -> DataFrame:
+    """One row per booked store-day, which stands in for its ``net_bookings`` at lead 1."""
+    return lead_curves(net, [1]).selectExpr(*FEED_DAY, "1 AS lead", "guests_1 AS size")
 
-def store_curves(curves: DataFrame, links: DataFrame, leads: Sequence[int] = LEADS) -> DataFrame:
-    """Both feeds' curves added up per primary store and date, as ``total_reservations_<h>``."""
-    own = curves.where("feed = 'air'").withColumnRenamed("store_id", STORE)
-    other = curves.where("feed = 'hpg'").withColumnRenamed("store_id", HPG_STORE)
-    both = own.unionByName(other.join(links, HPG_STORE).drop(HPG_STORE))
-    return both.groupBy(STORE_DAY).agg(*(F.expr(f"sum(guests_{h}) AS {BOOKED}_{h}") for h in leads))
 
+def store_curves(net: DataFrame, links: DataFrame, leads: Sequence[int] = LEADS) -> DataFrame:
+    """Both feeds' guests per primary store and booked date, as ``total_reservations_<h>``."""
+    return _of_primary_stores(net, links).groupBy(STORE_DAY).agg(*_sums_by_lead(BOOKED, leads))
 
-def city_curves(curves: DataFrame, stores: DataFrame, leads: Sequence[int] = LEADS) -> DataFrame:
-    """Per city and date: each feed's mean curve over its booked stores, and the sum of the two.
 
-    The columns are ``air_mean_<h>``, ``hpg_mean_<h>`` and ``total_reservations_nbrs_<h>``.
-    ``stores`` gives the city of each feed's stores.
+def city_means(
+    net: DataFrame, store_days: DataFrame, stores: DataFrame, max_lead: int = MAX_LEAD
+) -> DataFrame:
+    """Per city, date and ``lead_days``: each feed's mean guests per booked store, and their sum.
+
+    ``store_days`` lists each feed's booked store-days once, and ``stores`` gives their cities.
+    Guests are summed by their exact lead first; only those sums are spread over the shorter leads.
     """
+    sizes = net.where("lead > 0 AND size != 0").selectExpr(
+        *FEED_DAY, f"least(lead, {max_lead}) AS lead", "size", "0 AS stores"
+    )
+    counts = store_days.selectExpr(*FEED_DAY, f"{max_lead} AS lead", "0L AS size", "1 AS stores")
     cities = stores.select("feed", "store_id", CITY).where(F.col(CITY).isNotNull())
-    per_feed = (
-        curves.join(cities, ["feed", "store_id"])
-        .groupBy(CITY, DATE, "feed")
-        .agg(F.expr(f"array({', '.join(f'avg(guests_{h})' for h in leads)}) AS means"))
+    cells = (
+        join_lookup(sizes.unionByName(counts), cities, ["feed", "store_id"], "inner")
+        .groupBy(CITY, DATE, "feed", "lead")
+        .agg(F.sum("size").alias("size"), F.sum("stores").alias("stores"))
     )
-    paired = per_feed.groupBy(CITY, DATE).agg(
-        F.map_from_entries(F.collect_list(F.struct("feed", "means"))).alias("means")
+
+    def mean(feed: str) -> Column:
+        guests, booked = (f"sum(if(feed = '{feed}', {name}, 0))" for name in ("size", "stores"))
+        return F.expr(f"coalesce(try_divide({guests}, {booked}), 0) AS {feed}_mean")
+
+    return (
+        cells.withColumn("lead_days", F.expr("explode(sequence(1, lead))"))
+        .groupBy(CITY, DATE, "lead_days")
+        .agg(mean("air"), mean("hpg"))
+        .withColumn("total_mean", F.col("air_mean") + F.col("hpg_mean"))
     )
 
-    columns = []
-    for position, lead in enumerate(leads):
-        air, hpg = (f"coalesce(means['{feed}'][{position}], 0)" for feed in ("air", "hpg"))
-        columns += [f"{air} AS air_mean_{lead}", f"{hpg} AS hpg_mean_{lead}"]
-        columns += [f"{air} + {hpg} AS {CITY_BOOKED}_{lead}"]
-    return paired.selectExpr(CITY, DATE, *columns)
+
+def city_curves(means: DataFrame, leads: Sequence[int] = LEADS) -> DataFrame:
+    """``city_means`` with one row per city and date, as ``total_reservations_nbrs_<h>``."""
+    per_lead = [F.expr(f"sum(if(lead_days = {h}, total_mean, 0)) AS {CITY_BOOKED}_{h}") for h in leads]
+    return means.groupBy(CITY, DATE).agg(*per_lead)
 
 
 def add_store_curves(rows: DataFrame, curves: DataFrame, leads: Sequence[int] = ()) -> DataFrame:
@@ -156,9 +172,38 @@ def at_lead(
     return rows.drop(*(name for curve in curves.values() for name in curve))
 
 
-def random_lead(max_lead: int = MAX_LEAD, seed: int = SEED) -> Column:
-    """A lead from 1 to ``max_lead``, drawn uniformly and repeatably for each store-day."""
-    return F.floor(uniform_draw(STORE_DAY, seed) * max_lead) + 1
+def at_random_lead(
+    rows: DataFrame,
+    net: DataFrame,
+    links: DataFrame,
+    means: DataFrame,
+    max_lead: int = MAX_LEAD,
+    seed: int = SEED,
+) -> DataFrame:
+    """Like ``at_lead``, with a lead drawn uniformly for each store-day; ``means`` are ``city_means``.
+
+    The draw depends only on the key, so bookings can be summed at the drawn lead alone.
+    """
+    drawn = (F.floor(uniform_draw(STORE_DAY, seed) * max_lead) + 1).cast("int")
+    known = _of_primary_stores(net, links).where(F.col("lead") >= drawn)
+    own = known.groupBy(STORE_DAY).agg(F.sum("size").alias(BOOKED))
+    shared = means.selectExpr(CITY, DATE, f"lead_days AS {LEAD}", f"total_mean AS {CITY_BOOKED}")
+    return (
+        rows.drop(BOOKED, CITY_BOOKED)
+        .withColumn(LEAD, drawn)
+        .join(own, STORE_DAY, "left")
+        .join(shared, [CITY, DATE, LEAD], "left")
+        .fillna(0, [BOOKED, CITY_BOOKED])
+    )
+
+
+def _sums_by_lead(measure: str, leads: Sequence[int]) -> list[Column]:
+    return [F.expr(f"sum(if(lead >= {h}, size, 0)) AS {measure}_{h}") for h in leads]
+
+
+def _of_primary_stores(net: DataFrame, links: DataFrame) -> DataFrame:
+    linked = bookings.under_primary_ids(net.where("feed = 'hpg'"), links).drop(HPG_STORE)
+    return net.where("feed = 'air'").unionByName(linked).withColumnRenamed("store_id", STORE)
 
 
 def _add_curves(

@@ -38,12 +38,14 @@ VISITS = PanelSpec()
 
 
 def by_entity(df: DataFrame, spec: PanelSpec = VISITS) -> DataFrame:
-    """Shuffle by entity at the session's full width, once for all per-entity windows that follow.
+    """Partition by entity into at least two tasks per core, for the per-entity windows that follow.
 
     Adaptive execution would size these partitions by their few narrow columns, while the windows
-    cost far more than their input's bytes suggest.
+    cost far more than their input's bytes suggest. If the rows are already partitioned this way,
+    Spark doesn't shuffle them again.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), spec.entity)
+    spark = df.sparkSession
+    return df.repartition(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism), spec.entity)
 
 
 def last_date(df: DataFrame, column: str = DATE) -> Column:
@@ -54,24 +56,31 @@ def last_date(df: DataFrame, column: str = DATE) -> Column:
 def densify(reports: DataFrame, end: Column | None = None, spec: PanelSpec = VISITS) -> DataFrame:
     """One row per entity and day, from its first report to the table's last or a later ``end``.
 
-    Repeated reports count once. Days without a report or a count get 0; ``reported`` tells whether
-    there was a report and ``open_date`` is the entity's first day. Each report is stretched up to
-    the next one, which needs no grid to join against.
+    Repeated reports count once, and if they disagree the largest count wins. Days without a report
+    or a count get 0; ``reported`` tells whether there was a report and ``open_date`` is the entity's
+    first day.
+
+    Reports travel through the shuffle as one compact set per entity, without their copies. Each is
+    then stretched up to the next one, which needs no grid to join against.
     """
-    entity, day, target = spec.entity, spec.date, spec.target
-    distinct = reports.groupBy(entity, day).agg(F.max(target).alias(target))
-    spans = by_entity(distinct, spec).withColumns(
-        {"_next": F.lead(day).over(spec.timeline()), OPEN_DATE: F.min(day).over(spec.timeline())}
+    report = F.struct(F.col(spec.date).alias("day"), F.col(spec.target).alias("value"))
+    series = reports.groupBy(spec.entity).agg(F.sort_array(F.collect_set(report)).alias("reports"))
+    series = by_entity(series, spec).withColumn("end", last_date(reports, spec.date) if end is None else end)
+
+    next_days = "concat(slice(reports.day, 2, size(reports)), array(end + 1))"
+    spans = series.select(
+        spec.entity,
+        F.expr(f"reports[0].day AS {OPEN_DATE}"),
+        F.expr(f"inline(arrays_zip(reports.day, reports.value, {next_days})) AS (_day, _value, _next)"),
     )
-    span_end = F.coalesce(F.date_sub("_next", 1), last_date(reports, day) if end is None else end)
-    days = spans.withColumn("_length", F.datediff(span_end, day)).withColumn(
-        "_offset", F.explode(F.sequence(F.lit(0), "_length"))
+    days = spans.where("_day < _next").withColumn(
+        "_offset", F.expr("explode(sequence(0, datediff(_next, _day) - 1))")
     )
     reported = F.col("_offset") == 0
     return days.select(
-        entity,
-        F.date_add(day, F.col("_offset")).alias(day),
-        F.zeroifnull(F.when(reported, F.col(target))).alias(target),
+        spec.entity,
+        F.expr("_day + _offset").alias(spec.date),
+        F.zeroifnull(F.when(reported, F.col("_value"))).alias(spec.target),
         reported.alias("reported"),
         OPEN_DATE,
     )

@@ -43,9 +43,17 @@ def with_overall(df: DataFrame, name: str, label: Column) -> DataFrame:
 
 
 def feature_values(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature: the ``keep`` columns, ``feature`` and a double ``value``."""
-    doubles = df.selectExpr(*keep, *(f"double(`{name}`) AS `{name}`" for name in features))
-    return doubles.unpivot(list(keep), None, "feature", "value")
+    """One row per input row and feature: the ``keep`` columns, a ``position`` and a double ``value``.
+
+    Grouping by the position is far cheaper than by name; ``name_features`` turns it back afterwards.
+    """
+    values = ", ".join(f"double(`{name}`)" for name in features)
+    return df.selectExpr(*keep, f"posexplode(array({values})) AS (position, value)")
+
+
+def name_features(df: DataFrame, features: Sequence[str], column: str = "feature") -> DataFrame:
+    """Replace the ``position`` of ``feature_values`` by the feature's name, as the first column."""
+    return df.select(F.get(F.lit(list(features)), F.col("position")).alias(column), "*").drop("position")
 
 
 def both_ends(

@@ -20,12 +20,12 @@ def draw_rows(
 
     Every row is equally likely; a smaller table is returned whole. If the table is known to have
     ``at_least`` so many rows, draws too high to win are discarded early, so that the final merge
-    sees a few times ``count`` rows and not ``count`` from every task.
+    sees little more than ``count`` rows and not ``count`` from every task.
     """
     drawn = df.withColumn("_draw", uniform_draw(keys, seed))
     if at_least:
-        # The chance that fewer than `count` draws fall below this is under 1e-200.
-        drawn = drawn.where(F.col("_draw") < (4 * count + 1000) / at_least)
+        # The chance that fewer than `count` draws fall below this is under 1e-40.
+        drawn = drawn.where(F.col("_draw") < (count + 15 * count**0.5 + 200) / at_least)
     order = ["_draw", *keys]
     winners = drawn.orderBy(*order).limit(count)
     return winners.select(F.row_number().over(Window.orderBy(*order)).alias("draw_no"), *df.columns)

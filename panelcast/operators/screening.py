@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.moments import Moments, moments_from_pairs, pair_moments
 from panelcast.operators.quantiles import exact_quantiles
-from panelcast.operators.reshape import feature_values, rank_features, stack
+from panelcast.operators.reshape import feature_values, name_features, rank_features
 from panelcast.session import small_table
 
 MIN_CORRELATION = 0.2
@@ -76,7 +76,8 @@ def filter_scores(
         "correlation AS target_correlation",
     )
     values = feature_values(df, features)
-    quartiles = exact_quantiles(values, ["feature"], "value", {"q1": 0.25, "q3": 0.75})
+    quartiles = exact_quantiles(values, ["position"], "value", {"q1": 0.25, "q3": 0.75})
+    quartiles = name_features(quartiles, features)
 
     spread = F.expr("variance / if(q3 > q1, pow(q3 - q1, 2), 1)")
     strength = F.abs("target_correlation") if absolute else F.col("target_correlation")
@@ -93,14 +94,15 @@ def filter_scores(
 
 def median_drift(train: DataFrame, holdout: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's exact median in two tables, and the second minus the first."""
-    periods = {"train": train, "holdout": holdout}
-    values = feature_values(stack(periods, "period"), features, keep=["period"])
-    medians = exact_quantiles(values, ["feature", "period"], "value", {"median": 0.5})
-    paired = medians.groupBy("feature").agg(
-        *(F.expr(f"max(if(period = '{name}', median, NULL)) AS median_{name}") for name in periods)
+    both = train.withColumn("later", F.lit(False)).unionByName(holdout.withColumn("later", F.lit(True)))
+    values = feature_values(both, features, keep=["later"])
+    medians = exact_quantiles(values, ["position", "later"], "value", {"median": 0.5})
+    paired = medians.groupBy("position").agg(
+        F.expr("max(if(later, NULL, median)) AS median_train"),
+        F.expr("max(if(later, median, NULL)) AS median_holdout"),
     )
     difference = F.col("median_holdout") - F.col("median_train")
-    return _per_feature(features, paired).withColumn("difference", difference)
+    return _per_feature(features, name_features(paired, features)).withColumn("difference", difference)
 
 
 def approximate_profile(df: DataFrame, features: Sequence[str], accuracy: int = 4000) -> DataFrame:
@@ -108,7 +110,7 @@ def approximate_profile(df: DataFrame, features: Sequence[str], accuracy: int =
     sketch = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     profiles = (
         feature_values(df, features)
-        .groupBy("feature")
+        .groupBy("position")
         .agg(
             F.count("value").alias("value_count"),
             F.count_if(F.col("value").isNull()).alias("null_count"),
@@ -117,7 +119,7 @@ def approximate_profile(df: DataFrame, features: Sequence[str], accuracy: int =
             F.max("value").alias("max_value"),
         )
     )
-    return _per_feature(features, profiles).fillna(0, ["value_count", "null_count"])
+    return _per_feature(features, name_features(profiles, features)).fillna(0, ["value_count", "null_count"])
 
 
 def screen_features(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import CITY, CITY_BOOKED, DATE, HPG_STORE, SIZE, STORE
+from panelcast.columns import DATE, HPG_STORE, SIZE, STORE
 from panelcast.functions.statistics import correlation, total
 from panelcast.operators import bookings, leads
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.reshape import stack, with_overall
+from panelcast.plans.feature_tables import FeatureBuild
 from panelcast.plans.inputs import Inputs
-from panelcast.settings import LEADS, OUTAGE
+from panelcast.settings import OUTAGE
 from panelcast.sources.storage import materialize, output_folder, write_table
 
 __all__ = [
@@ -100,17 +101,12 @@ def feed_daily_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_lead_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each store-day's booked guests as they were known 1 to 39 days ahead, for both feeds."""
-    inputs = Inputs(spark, data_dir)
-    return leads.lead_curves(inputs.primary, inputs.secondary, inputs.links)
+    return leads.lead_curves(Inputs(spark, data_dir).net_bookings)
 
 
 def city_booking_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the lead curves over each city's booked stores: one row per city, date and lead."""
-    stores = Inputs(spark, data_dir).stores()
-    curves = leads.city_curves(booking_lead_curves(spark, data_dir), stores)
-    per_lead = ", ".join(f"{h}, air_mean_{h}, hpg_mean_{h}, {CITY_BOOKED}_{h}" for h in LEADS)
-    names = "lead_days, air_mean, hpg_mean, total_mean"
-    return curves.selectExpr(CITY, DATE, f"stack({len(LEADS)}, {per_lead}) AS ({names})")
+    return FeatureBuild(Inputs(spark, data_dir)).city_means()
 
 
 def approx_lead_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:

@@ -22,7 +22,6 @@ from panelcast.operators.panel import day_grid
 from panelcast.operators.reshape import GROUP, both_ends, by_dimension, in_periods, stack
 from panelcast.operators.sampling import draw_rows
 from panelcast.operators.series import autocorrelation
-from panelcast.plans.feature_tables import FeatureBuild
 from panelcast.plans.inputs import Inputs
 from panelcast.settings import FESTIVALS, SEED
 from panelcast.sources.storage import materialize
@@ -170,7 +169,7 @@ def zero_booking_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Days more than one IQR beyond the whole panel's quartiles are left out.
     """
     inputs = Inputs(spark, data_dir)
-    booked = FeatureBuild(inputs).store_bookings
+    booked = materialize(leads.store_curves(inputs.net_bookings, inputs.links, [1]), "store-bookings")
     days = leads.add_store_curves(leads.add_unbookable(inputs.panel, booked), booked)
     sample = F.when(F.col(BOOKED) == 0, F.col(UNBOOKABLE))
     counts = materialize(days.groupBy(VISITORS, sample.alias("sample")).count(), "visitor-counts")

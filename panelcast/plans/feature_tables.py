@@ -1,21 +1,24 @@
 """Building and loading the tables that models are trained on and forecast from."""
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
+import threading
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import columns as names
 from panelcast.columns import CITY, DATE, GENRE, OPEN_DATE, STORE, STORE_DAY, VISITORS, WEEKDAY
+from panelcast.functions.dates import in_any
 from panelcast.operators import groups, history, leads, opening
 from panelcast.operators.calendar import join_calendar
 from panelcast.operators.panel import by_entity, drop_warmup
-from panelcast.operators.splits import Timeline
+from panelcast.operators.splits import Fold, Timeline
 from panelcast.plans.inputs import Inputs
 from panelcast.session import run_concurrently
 from panelcast.settings import LEADS
-from panelcast.sources.storage import is_complete, scratch_folder, write_table
+from panelcast.sources.storage import is_complete, materialize, scratch_folder, write_table
 
 
 class FeatureTables:
@@ -25,35 +28,29 @@ class FeatureTables:
         self.spark = spark
         self.folder = folder
 
+    def table(self, name: str) -> DataFrame:
+        """One of the stored tables."""
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
     @cached_property
     def training(self) -> DataFrame:
         """One row per past store-day with its visitors and features."""
-        return self._table("training")
+        return self.table("training")
 
     @cached_property
     def future(self) -> DataFrame:
         """One row per store-day to forecast, with what is known in advance at every lead."""
-        return self._table("future")
+        return self.table("future")
 
     @cached_property
     def panel(self) -> DataFrame:
         """The whole visit panel, warm-up included, with city, genre and ``open_usually``."""
-        return self._table("panel")
-
-    @cached_property
-    def store_bookings(self) -> DataFrame:
-        """Guests booked per store-day and lead, for the days that have any booking."""
-        return self._table("store_bookings")
-
-    @cached_property
-    def city_bookings(self) -> DataFrame:
-        """Mean guests booked per city, date and lead."""
-        return self._table("city_bookings")
+        return self.table("panel")
 
     @cached_property
     def timeline(self) -> Timeline:
         """The dates of the training table."""
-        return Timeline.of(self.training)
+        return Timeline(dict(sorted(self.table("dates").collect())))
 
     @property
     def train_dates(self) -> Timeline:
@@ -73,79 +70,81 @@ class FeatureTables:
         """The training table's holdout."""
         return self.training.where(self.holdout_dates.covers())
 
+    def holdout_targets(self) -> DataFrame:
+        """The holdout with its bookings at every lead, ready to be forecast like the future."""
+        return _with_leads(self.holdout_rows(), self.table("store_curves"), self.table("city_curves"))
+
     def with_split(self, rows: DataFrame) -> DataFrame:
         """Mark each training row's ``split`` as ``train`` or ``holdout``."""
         split = F.when(self.holdout_dates.covers(), "holdout").otherwise("train")
         return rows.withColumn("split", split)
 
-    def with_leads(self, rows: DataFrame) -> DataFrame:
-        """Give rows with a city their store's and city's bookings at every lead.
-
-        The 78 columns are attached where needed instead of being stored with every training row.
-        """
-        rows = leads.add_store_curves(rows, self.store_bookings, LEADS)
-        return leads.add_city_curves(rows, self.city_bookings, LEADS)
-
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
-
 
 class FeatureBuild(FeatureTables):
     """Feature tables that are computed from the inputs, and written, when first used.
 
-    Narrow tables are stored first: the panel, booking curves, and one row per city or genre and
-    day. The wide training rows then take a single pass, with one shuffle by store for all windows.
-    Only ``features`` are computed. Without ``all_leads``, bookings are summed at lead 1 alone,
-    which is enough for everything but multi-day forecasts. With ``resume``, tables that are already
-    complete in ``folder`` are kept.
+    Narrow tables come first: the panel, daily bookings, and one row per city or genre and day. The
+    wide training rows then take a single pass, with one shuffle by store for all their windows.
+    Only ``features`` are computed, and bookings at every lead only from the holdout on. With
+    ``resume``, tables that are already complete in ``folder`` are kept.
     """
 
     def __init__(
         self,
         inputs: Inputs,
         features: Sequence[str] = tuple(names.FEATURES),
-        all_leads: bool = False,
         folder: str | None = None,
         resume: bool = False,
     ):
         super().__init__(inputs.spark, folder or scratch_folder(inputs.spark, "features"))
         self._inputs = inputs
         self._features = [name for name in features if name in names.FEATURES]
-        self._leads = LEADS if all_leads else LEADS[:1]
         self._resume = resume
         self._built: dict[str, DataFrame] = {}
-        self._recipes: dict[str, Callable[[], DataFrame]] = {
+        self._locks = defaultdict(threading.Lock)
+        self._recipes = {
             "panel": self._panel,
-            "group_totals": self._group_totals,
-            "curves": self._curves,
-            "store_bookings": self._store_bookings,
-            "city_bookings": self._city_bookings,
+            "dates": lambda: inputs.model_rows(self.panel).groupBy(DATE).count(),
+            "stores": lambda: inputs.stores().select("feed", "store_id", CITY),
+            "booked_days": lambda: leads.day_ahead_bookings(inputs.net_bookings),
+            "store_bookings": lambda: leads.store_curves(self.table("booked_days"), inputs.links, [1]),
+            "store_curves": lambda: self.store_curves(self._forecast_dates()),
+            "city_curves": lambda: leads.city_curves(self.city_means(self._forecast_dates())),
+            "group_totals": lambda: groups.daily_totals(self.panel.where("catalogued"), [CITY, GENRE]),
             "city_days": self._city_days,
             "genre_days": lambda: self._encoding(GENRE),
             "training": self.training_rows,
             "future": self._future_rows,
         }
 
+    def table(self, name: str) -> DataFrame:
+        """One of the tables. It is written once, however many threads ask for it."""
+        with self._locks[name]:
+            if name not in self._built:
+                path = f"{self.folder}/{name}"
+                if self._resume and is_complete(self.spark, path):
+                    self._built[name] = super().table(name)
+                else:
+                    self._built[name] = write_table(self._recipes[name](), path)
+            return self._built[name]
+
+    def tables(self, *wanted: str) -> list[DataFrame]:
+        """Several of the tables, written side by side."""
+        return run_concurrently(self.spark, [partial(self.table, name) for name in wanted])
+
     def write_all(self) -> FeatureTables:
-        """Write the training and future tables and everything that forecasts read."""
-        self._prepare()
-        self._side_by_side(["training"], ["future"])
+        """Write everything that the model jobs read."""
+        self.tables("training", "future", "dates")
         return FeatureTables(self.spark, self.folder)
 
-    @cached_property
-    def timeline(self) -> Timeline:
-        """The dates of the training table, found without computing its features."""
-        return Timeline.of(self._inputs.model_rows(self.panel))
-
     def training_rows(self) -> DataFrame:
         """The training table, not stored: for readers that pass over it only once."""
-        self._prepare()
-        rows = _add_store_history(self._add_store_bookings(self.panel.where("catalogued")))
-        rows = leads.add_unbookable(drop_warmup(rows), self.store_bookings)
+        booked, city_days, genre_days = self.tables("store_bookings", "city_days", "genre_days")
+        rows = _add_store_history(by_entity(leads.add_store_curves(self.panel.where("catalogued"), booked)))
         rows = (
-            self._add_calendar(rows)
-            .join(self._table("city_days"), [CITY, DATE], "left")
-            .join(self._table("genre_days"), [GENRE, DATE], "left")
+            self._add_calendar(leads.add_unbookable(drop_warmup(rows), booked))
+            .join(city_days, [CITY, DATE], "left")
+            .join(genre_days, [GENRE, DATE], "left")
             .fillna(0.0, [names.CITY_BOOKED])
             .withColumn("opened_recently", opening.opened_recently())
         )
@@ -153,9 +152,9 @@ class FeatureBuild(FeatureTables):
 
     def booking_gaps(self) -> DataFrame:
         """Every panel row with how far its store's and its city's bookings fell short lately."""
-        self._prepare()
-        rows = self._add_store_bookings(self.panel)
-        return rows.join(self._table("city_days"), [CITY, DATE], "left")
+        booked, city_days = self.tables("store_bookings", "city_days")
+        rows = leads.add_booking_gap(by_entity(leads.add_store_curves(self.panel, booked)))
+        return rows.join(city_days, [CITY, DATE], "left")
 
     def encodings(self) -> DataFrame:
         """The panel rows of catalogued stores with the encodings of their city and genre."""
@@ -164,91 +163,88 @@ class FeatureBuild(FeatureTables):
             rows = rows.join(self._encoding(category), [category, DATE], "left")
         return rows
 
-    def prepare_bookings(self) -> None:
-        """Write the panel and the booking tables, with independent steps side by side."""
-        self._first_steps()
-        self._side_by_side(["store_bookings"], ["city_bookings"])
-
-    def _prepare(self) -> None:
-        self._first_steps("group_totals")
-        self._side_by_side(["store_bookings"], ["city_bookings", "city_days"], ["genre_days"])
-
-    def _first_steps(self, *after_panel: str) -> None:
-        steps = [self._chain(["panel", *after_panel]), self._chain(["curves"])]
-        run_concurrently(self.spark, [*steps, lambda: self._inputs.hpg_stores])
-
-    def _side_by_side(self, *chains: Sequence[str]) -> None:
-        run_concurrently(self.spark, map(self._chain, chains))
+    def store_curves(self, dates: Column | None = None) -> DataFrame:
+        """The primary stores' bookings at every lead, on all dates or on those chosen."""
+        return leads.store_curves(self._net_bookings(dates), self._inputs.links)
 
-    def _chain(self, tables: Sequence[str]) -> Callable[[], list[DataFrame]]:
-        return lambda: [self._table(name) for name in tables]
+    def city_means(self, dates: Column | None = None) -> DataFrame:
+        """The cities' mean bookings with one row per lead, on all dates or on those chosen."""
+        store_days, stores = self.tables("booked_days", "stores")
+        store_days = store_days if dates is None else store_days.where(dates)
+        return leads.city_means(self._net_bookings(dates), store_days, stores)
 
-    def _table(self, name: str) -> DataFrame:
-        if name not in self._built:
-            path = f"{self.folder}/{name}"
-            finished = self._resume and is_complete(self.spark, path)
-            self._built[name] = (
-                super()._table(name) if finished else write_table(self._recipes[name](), path)
-            )
-        return self._built[name]
+    def city_bookings(self) -> DataFrame:
+        """The cities' mean bookings as known one day ahead."""
+        store_days, stores = self.tables("booked_days", "stores")
+        means = leads.city_means(store_days, store_days, stores, max_lead=1)
+        return means.selectExpr(CITY, DATE, f"total_mean AS {names.CITY_BOOKED}_1")
+
+    def past_targets(self, folds: Sequence[Fold]) -> DataFrame:
+        """The folds' test rows with their bookings at every lead, stored for backtests."""
+        dates = in_any([fold.test for fold in folds], DATE)
+        rows = self.training.where(dates)
+        curves = self.store_curves(dates), leads.city_curves(self.city_means(dates))
+        return materialize(_with_leads(rows, *curves), "targets")
+
+    def at_random_leads(self, rows: DataFrame) -> DataFrame:
+        """Show each row, which has a city, the bookings known at a lead drawn for it."""
+        means = materialize(self.city_means(), "city-means")
+        return leads.at_random_lead(rows, self._net_bookings(), self._inputs.links, means)
+
+    def _net_bookings(self, dates: Column | None = None) -> DataFrame:
+        # Waiting for this table keeps two threads from both searching for cross-feed copies.
+        self.table("booked_days")
+        net = self._inputs.net_bookings
+        return net if dates is None else net.where(dates)
+
+    def _forecast_dates(self) -> Column:
+        holdout = self.holdout_dates.dates
+        return F.col(DATE) >= holdout[0] if holdout else F.lit(True)
 
     def _panel(self) -> DataFrame:
         stores = self._inputs.store_attributes().withColumn("catalogued", F.lit(True))
         panel = opening.add_open_usually(self._inputs.panel).join(stores, STORE, "left")
         return panel.fillna(False, ["catalogued"])
 
-    def _group_totals(self) -> DataFrame:
-        return groups.daily_totals(self.panel.where("catalogued"), [CITY, GENRE])
-
-    def _curves(self) -> DataFrame:
-        inputs = self._inputs
-        return leads.lead_curves(inputs.primary, inputs.secondary, inputs.links, self._leads)
-
-    def _store_bookings(self) -> DataFrame:
-        return leads.store_curves(self._table("curves"), self._inputs.links, self._leads)
-
-    def _city_bookings(self) -> DataFrame:
-        curves = leads.city_curves(self._table("curves"), self._inputs.stores(), self._leads)
-        return curves.selectExpr(CITY, DATE, *names.lead_columns(names.CITY_BOOKED, self._leads))
-
     def _encoding(self, category: str) -> DataFrame:
-        return groups.encode_target(self._table("group_totals"), category, names.ENCODINGS[category])
+        return groups.encode_target(self.table("group_totals"), category, names.ENCODINGS[category])
 
     def _city_days(self) -> DataFrame:
-        cities = groups.city_features(self._table("group_totals"))
-        cities = groups.add_city_booking_gap(leads.add_city_curves(cities, self.city_bookings))
-        return cities.drop("expected_open").join(self._encoding(CITY), [CITY, DATE])
-
-    def _add_store_bookings(self, panel: DataFrame) -> DataFrame:
-        rows = by_entity(leads.add_store_curves(panel, self.store_bookings))
-        return leads.add_booking_gap(rows)
+        totals, *_ = self.tables("group_totals", "booked_days", "stores")
+        cities = leads.add_city_curves(groups.city_features(totals), self.city_bookings())
+        cities = groups.add_city_booking_gap(cities).drop("expected_open")
+        return cities.join(self._encoding(CITY), [CITY, DATE])
 
     def _add_calendar(self, rows: DataFrame) -> DataFrame:
         return join_calendar(rows, self._inputs.calendar, [WEEKDAY, *names.CALENDAR_FEATURES])
 
     def _future_rows(self) -> DataFrame:
-        self._prepare()
+        booked, city_days, genre_days, *curves = self.tables(
+            "store_bookings", "city_days", "genre_days", "store_curves", "city_curves"
+        )
         rows = self._add_calendar(self._inputs.future_days(self._inputs.store_attributes()))
         openings = self.panel.where(F.col(DATE) == F.col(OPEN_DATE)).select(STORE, OPEN_DATE)
         rows = rows.join(openings, STORE, "left")
         rows = rows.withColumn("opened_recently", opening.opened_recently()).drop(OPEN_DATE)
-        rows = leads.add_unbookable(rows, self.store_bookings)
-        rows = rows.join(self._latest_weekday_statistics(), [STORE, WEEKDAY], "left")
-
-        totals = self._table("group_totals")
-        for category, days in [(CITY, "city_days"), (GENRE, "genre_days")]:
-            encoding = names.ENCODINGS[category]
-            rows = groups.add_latest_encoding(rows, self._table(days), totals, category, encoding)
-        return self.with_leads(rows)
+        rows = leads.add_unbookable(rows, booked)
 
-    def _latest_weekday_statistics(self) -> DataFrame:
-        """The store's and its city's weekday statistics as of the store's last day of each weekday."""
         own = history.final_weekday_statistics(self.panel.where("catalogued"), keep=[CITY])
-        cities = self._table("city_days").select(CITY, DATE, *names.CITY_WEEKDAY_FEATURES)
-        return own.join(cities, [CITY, DATE], "left").drop(CITY, DATE)
+        shared = city_days.select(CITY, DATE, *names.CITY_WEEKDAY_FEATURES)
+        weekdays = own.join(shared, [CITY, DATE], "left").drop(CITY, DATE)
+        rows = rows.join(weekdays, [STORE, WEEKDAY], "left")
+
+        totals = self.table("group_totals")
+        for category, days in [(CITY, city_days), (GENRE, genre_days)]:
+            rows = groups.add_latest_encoding(rows, days, totals, category, names.ENCODINGS[category])
+        return _with_leads(rows, *curves)
 
 
 def _add_store_history(panel: DataFrame) -> DataFrame:
-    rows = history.add_last_month(history.add_lags(panel))
-    rows = history.add_rolling_statistics(rows, names.ALL_STATISTICS, open_flag=names.OPEN_USUALLY)
-    return history.add_weekday_statistics(rows)
+    # The weekday windows need a sort of their own, so they come first, while the rows are narrow.
+    rows = history.add_weekday_statistics(panel)
+    rows = leads.add_booking_gap(history.add_last_month(history.add_lags(rows)))
+    return history.add_rolling_statistics(rows, names.ALL_STATISTICS, open_flag=names.OPEN_USUALLY)
+
+
+def _with_leads(rows: DataFrame, store_curves: DataFrame, city_curves: DataFrame) -> DataFrame:
+    return leads.add_city_curves(leads.add_store_curves(rows, store_curves, LEADS), city_curves, LEADS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import CITY, DATE, GENRE, SIZE, STORE, STORE_DAY, VISITORS
-from panelcast.operators import bookings, catalogue, clustering, outage
+from panelcast.operators import bookings, catalogue, clustering, leads, outage
 from panelcast.operators.calendar import enrich_calendar, join_calendar
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.panel import densify, drop_warmup, last_date
@@ -59,6 +59,11 @@ class Inputs:
         """The two ids of each store that both feeds know."""
         return self.table("store_id_relation")
 
+    @cached_property
+    def net_bookings(self) -> DataFrame:
+        """Both feeds' bookings by lead, without the outage and without cross-feed copies."""
+        return leads.net_bookings(self.primary, self.secondary, self.links)
+
     @cached_property
     def calendar(self) -> DataFrame:
         """The calendar with its holiday and festival features."""

@@ -1,7 +1,8 @@
 """Creating a Spark session and running independent jobs on it side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,25 +13,34 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The feature job alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per expression takes seconds on a table with 60 features.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply only where neither the caller nor the cluster has chosen a value.
+_SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM fails to optimise a whole stage of generated code over much wider rows than this.
+    "spark.sql.codegen.maxFields": "50",
+}
+
 
-def create_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with recommended settings. Results don't depend on any of them."""
     builder = SparkSession.builder.appName("panelcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,13 +51,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_concurrently(
     spark: SparkSession, tasks: Iterable[Callable[[], Result]], at_once: int = 8
 ) -> list[Result]:
-    """Call functions that start Spark jobs from several threads; results come back in order."""
-    pool = ThreadPoolExecutor(at_once)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    """Call functions that start Spark jobs from several threads; results come back in order.
+
+    If one fails, or the caller is interrupted, the others' jobs are cancelled.
+    """
+    context, tag = spark.sparkContext, f"panelcast-{uuid.uuid4().hex}"
+
+    def tagged(task: Callable[[], Result]) -> Result:
+        context.addJobTag(tag)
+        return task()
+
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), task) for task in tasks]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            running = [future for future in futures if not future.cancel()]
+            while wait(running, timeout=0.05).not_done:
+                context.cancelJobsWithTag(tag)
+    return [future.result() for future in futures]
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -45,7 +45,7 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def odd_features(spark, odd_dir):
     """The feature job's output for the awkward tables."""
-    return FeatureBuild(Inputs(spark, odd_dir), all_leads=True).write_all()
+    return FeatureBuild(Inputs(spark, odd_dir)).write_all()
 
 
 @pytest.fixture

@@ -52,7 +52,7 @@ def test_copies_are_zeroed_without_multiplying_and_nulls_match_nothing(spark):
 def test_a_booking_counts_at_every_lead_up_to_its_own(spark):
     air = [booking("a", BEFORE, size, lead) for lead, size in [(0, 2), (1, 3), (3, 5), (-1, 7), (None, 11)]]
     air.append(booking("a", OUTAGE.start, 100))
-    curve = leads.lead_curves(*feeds(spark, air, []), leads=[1, 2, 3, 4])
+    curve = leads.lead_curves(leads.net_bookings(*feeds(spark, air, [])), [1, 2, 3, 4])
     assert [tuple(row)[3:] for row in curve.collect()] == [(28, 8, 5, 5, 0)]
 
 

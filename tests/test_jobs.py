@@ -99,7 +99,7 @@ def test_the_ridge_job_forecasts_both_stages_with_its_saved_model(spark, odd_dir
         used = [term for term in model.terms if term.coefficient]
         return model.intercept + sum(t.coefficient * (known.get(t.feature, 0) - t.mean) / t.std for t in used)
 
-    stages = {"holdout": odd_features.with_leads(odd_features.holdout_rows()), "future": odd_features.future}
+    stages = {"holdout": odd_features.holdout_targets(), "future": odd_features.future}
     for stage, rows in stages.items():
         wanted = brute_force.forecast(predict, to_pandas(rows), to_pandas(odd_features.panel))
         wanted = {f"{store}_{day}": value for (store, day), value in wanted.items()}
@@ -183,7 +183,7 @@ def test_raw_to_submission_resumes_and_equals_a_plain_simulation(spark, odd_dir,
     assert finished.items() < file_times(output).items()
 
     markets = (spark.read.parquet(f"{output}/interim/{feed}_stores") for feed in ("air", "hpg"))
-    tables = FeatureBuild(Inputs(spark, odd_dir).with_markets_as_cities(*markets), all_leads=True)
+    tables = FeatureBuild(Inputs(spark, odd_dir).with_markets_as_cities(*markets))
     predict = brute_force.fit_linear(to_pandas(tables.train_rows()), MODEL_INPUTS)
     wanted = brute_force.forecast(predict, to_pandas(tables.future), to_pandas(tables.panel))
     assert result == pytest.approx({f"{store}_{day}": value for (store, day), value in wanted.items()})

@@ -6,22 +6,27 @@ keeps every plan the same small size and lets a stopped run go on from the last
 """
 
 from collections.abc import Collection, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import ACTUAL, CITY, DATE, PREDICTED, STORE, VISITORS
+from panelcast.columns import ACTUAL, BOOKED, CITY, CITY_BOOKED, DATE, PREDICTED, STORE, VISITORS
 from panelcast.functions.metrics import Scorer, floor_at_zero, rmsle
 from panelcast.models.base import Forecaster, Model
 from panelcast.operators import lookback
 from panelcast.operators.leads import at_lead
 from panelcast.operators.splits import Fold, Timeline
 from panelcast.session import run_concurrently
-from panelcast.sources.storage import complete_children, scratch_folder, write_table
+from panelcast.sources.storage import complete_children, materialize, scratch_folder, write_table
 
 STEP = "step"
 FORECAST_COLUMNS = [STORE, DATE, STEP, ACTUAL, PREDICTED]
 
+# The column whose value a forecast day leaves behind as history, for each measure.
+_FED_BACK = {VISITORS: PREDICTED, BOOKED: "booked_day_ahead", CITY_BOOKED: "city_booked_day_ahead"}
+
 
 def forecast_recursively(
     model: Model,
@@ -36,7 +41,8 @@ def forecast_recursively(
     ``targets`` has a row per store-day with its city and the inputs known in advance. ``history``
     is a panel with cities, of which only the days before the first target are read. For each date:
 
-    - the inputs in ``refresh`` are recomputed from history and earlier predictions;
+    - the inputs in ``refresh`` are recomputed from history and earlier predictions (to refresh
+      booking gaps, ``history`` needs both booking totals, as the training table has them);
     - with ``update_bookings``, bookings are those known ``step`` days ahead, taken from the
       targets' per-lead columns;
     - the prediction is raised to 0 if negative, and later days see that value.
@@ -44,41 +50,43 @@ def forecast_recursively(
     Inputs that are null or absent count 0. The targets' own ``visitors``, if any, are only passed
     through as ``actual``. Days already finished in ``run_dir`` are not computed again.
     """
-    spark = targets.sparkSession
-    timeline = Timeline.of(targets)
+    spark, timeline = targets.sparkSession, Timeline.of(targets)
     refreshed = [name for name in model.inputs if name in refresh]
     known = _known_inputs(targets, timeline, set(model.inputs) - set(refreshed), update_bookings)
     dates = timeline.dates
     if not dates:
         return known.withColumn(PREDICTED, F.lit(0.0)).select(FORECAST_COLUMNS)
 
+    measures = lookback.measures_for(refreshed)
     inputs_dir = scratch_folder(spark, "known-inputs")
-    start = lookback.recent_history(history, targets, dates[0])
     _, state = run_concurrently(
         spark,
         [
             lambda: write_table(known.hint("rebalance", DATE), inputs_dir, partition_by=[DATE]),
-            lambda: write_table(start, scratch_folder(spark, "recent-history")),
+            lambda: materialize(lookback.recent_history(history, targets, dates[0], measures), "recent-days"),
         ],
     )
+    state_columns = state.columns
     features = lookback.LookbackFeatures(refreshed, state.select(CITY).distinct().count())
     inputs_reader = spark.read.schema(known.schema).option("basePath", inputs_dir)
-    predicted = F.when(F.col(STEP).isNotNull(), floor_at_zero(F.col(PREDICTED)))
+
+    def forecast_day(state: DataFrame, day: date, days_to_next: int) -> DataFrame:
+        requested = inputs_reader.parquet(f"{inputs_dir}/{DATE}={day}")
+        stores = features.add(state.selectExpr(state_columns), day).join(requested, STORE, "left")
+        predicted = F.when(F.col(STEP).isNotNull(), floor_at_zero(F.col(PREDICTED)))
+        moved_on = [
+            lookback.advance(name, F.col(_FED_BACK[name]), days_to_next).alias(lookback.recent(name))
+            for name in measures
+        ]
+        return model.transform(stores).withColumn(PREDICTED, predicted).select(*FORECAST_COLUMNS, CITY, *moved_on)
 
     run_dir = run_dir or scratch_folder(spark, "forecast")
     finished = set(complete_children(spark, run_dir))
     for day, following in zip(dates, [*dates[1:], dates[-1]]):
         if str(day) in finished:
             state = spark.read.parquet(f"{run_dir}/{day}")
-            continue
-        requested = inputs_reader.parquet(f"{inputs_dir}/{DATE}={day}")
-        stores = features.add(state.selectExpr(STORE, CITY, lookback.RECENT), day)
-        today = model.transform(stores.join(requested, STORE, "left"))
-        recent = lookback.advance(F.col(PREDICTED), (following - day).days)
-        today = today.withColumn(PREDICTED, predicted).withColumn(lookback.RECENT, recent)
-        state = write_table(
-            today.selectExpr(*FORECAST_COLUMNS, CITY, lookback.RECENT), f"{run_dir}/{day}"
-        )
+        else:
+            state = write_table(forecast_day(state, day, (following - day).days), f"{run_dir}/{day}")
 
     days = spark.read.schema(state.schema).parquet(*(f"{run_dir}/{day}" for day in dates))
     return days.where(F.col(STEP).isNotNull()).select(FORECAST_COLUMNS)
@@ -102,16 +110,17 @@ def backtest(
         forecast = forecast_recursively(model, targets.where(fold.test.contains(DATE)), history)
         return forecast.agg(scorer(F.col(ACTUAL), F.col(PREDICTED))).first()[0]
 
-    return run_concurrently(rows.sparkSession, [lambda fold=fold: run(fold) for fold in folds])
+    return run_concurrently(rows.sparkSession, [partial(run, fold) for fold in folds])
 
 
 def _known_inputs(
     targets: DataFrame, timeline: Timeline, inputs: Collection[str], update_bookings: bool
 ) -> DataFrame:
     """The targets' keys, steps and actual values, with the inputs that don't depend on history."""
-    rows = targets.withColumn(STEP, timeline.position())
+    absent = {VISITORS, BOOKED, CITY_BOOKED, *inputs} - set(targets.columns)
+    rows = targets.withColumns({name: F.lit(None).cast("long") for name in absent})
+    day_ahead = {_FED_BACK[name]: F.col(name) for name in (BOOKED, CITY_BOOKED)}
+    rows = rows.withColumns({STEP: timeline.position(), **day_ahead})
     if update_bookings:
         rows = at_lead(rows, F.col(STEP))
-    absent = {VISITORS, *inputs} - set(rows.columns)
-    rows = rows.withColumns({name: F.lit(None).cast("long") for name in absent})
-    return rows.selectExpr(STORE, DATE, STEP, f"{VISITORS} AS {ACTUAL}", *sorted(inputs))
+    return rows.selectExpr(STORE, DATE, STEP, f"{VISITORS} AS {ACTUAL}", *day_ahead, *sorted(inputs))

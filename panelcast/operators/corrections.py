@@ -35,8 +35,7 @@ def merge_corrections(table: KeyedTable, corrections: DataFrame) -> None:
         .select(*STORE_DAY, "winner.*")
     )
     # Only earlier corrections can outrank a new one, so the bulk of the table isn't read.
-    merged = table.changes().where(F.col(VERSION) > 0)
-    applied = merged.groupBy(STORE_DAY).agg(F.max(F.struct(*_PRECEDENCE)).alias("applied"))
+    applied = table.changes(after=0).groupBy(STORE_DAY).agg(F.max(F.struct(*_PRECEDENCE)).alias("applied"))
     is_newer = F.col("applied").isNull() | (F.struct(*_PRECEDENCE) > F.col("applied"))
     table.upsert(winners.join(applied, STORE_DAY, "left").where(is_newer))
 

@@ -58,11 +58,13 @@ def city_features(totals: DataFrame) -> DataFrame:
     return history.add_weekday_statistics(cities, recent_weeks=None, spec=CITY_SERIES)
 
 
-def add_city_booking_gap(cities: DataFrame) -> DataFrame:
-    """Add yesterday's mean bookings minus mean visitors to ``city_features``, and its rolling means.
+def add_city_booking_gap(cities: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Give ``city_features`` their mean bookings, yesterday's bookings minus visitors, and its means.
 
     A gap of 0 is no information, and becomes null, on a day when the whole city is usually closed.
     """
+    booked = bookings.withColumnRenamed(f"{CITY_BOOKED}_1", CITY_BOOKED)
+    cities = cities.join(booked, [CITY, DATE], "left").fillna(0.0, [CITY_BOOKED])
     gap = F.lag(F.col(CITY_BOOKED) - F.col(CITY_VISITORS)).over(CITY_SERIES.timeline())
     idle = (F.col(CITY_GAP) == 0) & (F.col("expected_open") == 0)
     cities = cities.withColumn(CITY_GAP, gap).withColumn(CITY_GAP, F.when(~idle, F.col(CITY_GAP)))

@@ -1,5 +1,6 @@
 """A many-to-one join that stays balanced when one key holds much of the data."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -29,11 +30,13 @@ def join_lookup(
     a copy of that key's lookup row.
     """
     on = list(on)
-    if _fits_broadcast(lookup, lookup_rows):
+    if fits_broadcast(lookup, lookup_rows):
         return facts.join(F.broadcast(lookup), on, how)
 
-    # The input partition tells exact copies apart and, unlike a random draw, survives a retry.
-    spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    # A retried task must give every row the same salt, which rules out random draws and computed
+    # doubles. The input partition tells exact copies apart.
+    exact = [name for name, kind in facts.dtypes if not re.search("double|float|map", kind)]
+    spread = F.xxhash64(F.spark_partition_id(), *exact)
     if facts.isStreaming:
         fact_slices = lookup_slices = F.lit(STREAM_SLICES)
     else:
@@ -55,10 +58,11 @@ def prefilter(facts: DataFrame, keys: DataFrame) -> DataFrame:
 
     This spares work in a later step that would ignore those facts anyway.
     """
-    return facts.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys) else facts
+    return facts.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else facts
 
 
-def _fits_broadcast(lookup: DataFrame, rows: int | None = None) -> bool:
+def fits_broadcast(lookup: DataFrame, rows: int | None = None) -> bool:
+    """Whether a table is within the session's broadcast threshold, by its ``rows`` or by estimate."""
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if rows is not None:
         return rows * lookup._jdf.schema().defaultSize() <= limit

@@ -6,7 +6,7 @@ one row with a ``lead`` and a ``size``, for as long as possible. They are spread
 are written as SQL text, which is far quicker to build than Column calls.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,12 +112,12 @@ def city_curves(means: DataFrame, leads: Sequence[int] = LEADS) -> DataFrame:
 
 def add_store_curves(rows: DataFrame, curves: DataFrame, leads: Sequence[int] = ()) -> DataFrame:
     """Add ``total_reservations``, the total at lead 1, and the totals at ``leads``; missing is 0."""
-    return _add_curves(rows, curves, STORE_DAY, BOOKED, leads)
+    return _add_curves(rows, curves, STORE_DAY, BOOKED, leads, DataFrame.join)
 
 
 def add_city_curves(rows: DataFrame, curves: DataFrame, leads: Sequence[int] = ()) -> DataFrame:
     """Add ``total_reservations_nbrs``, the city's mean at lead 1, and its values at ``leads``."""
-    return _add_curves(rows, curves, [CITY, DATE], CITY_BOOKED, leads)
+    return _add_curves(rows, curves, [CITY, DATE], CITY_BOOKED, leads, join_lookup)
 
 
 def add_unbookable(rows: DataFrame, curves: DataFrame, outage: DateRange = OUTAGE) -> DataFrame:
@@ -188,13 +188,9 @@ def at_random_lead(
     known = _of_primary_stores(net, links).where(F.col("lead") >= drawn)
     own = known.groupBy(STORE_DAY).agg(F.sum("size").alias(BOOKED))
     shared = means.selectExpr(CITY, DATE, f"lead_days AS {LEAD}", f"total_mean AS {CITY_BOOKED}")
-    return (
-        rows.drop(BOOKED, CITY_BOOKED)
-        .withColumn(LEAD, drawn)
-        .join(own, STORE_DAY, "left")
-        .join(shared, [CITY, DATE, LEAD], "left")
-        .fillna(0, [BOOKED, CITY_BOOKED])
-    )
+    rows = rows.drop(BOOKED, CITY_BOOKED).withColumn(LEAD, drawn)
+    rows = join_lookup(rows, shared, [CITY, DATE, LEAD]).join(own, STORE_DAY, "left")
+    return rows.fillna(0, [BOOKED, CITY_BOOKED])
 
 
 def _sums_by_lead(measure: str, leads: Sequence[int]) -> list[Column]:
@@ -207,10 +203,10 @@ def _of_primary_stores(net: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _add_curves(
-    rows: DataFrame, curves: DataFrame, keys: list[str], measure: str, leads: Sequence[int]
+    rows: DataFrame, curves: DataFrame, keys: list[str], measure: str, leads: Sequence[int], join: Callable
 ) -> DataFrame:
     per_lead = lead_columns(measure, leads)
     rows = rows.drop(measure)
-    joined = rows.join(curves.selectExpr(*keys, f"{measure}_1 AS {measure}", *per_lead), keys, "left")
+    joined = join(rows, curves.selectExpr(*keys, f"{measure}_1 AS {measure}", *per_lead), keys, "left")
     filled = [f"coalesce({name}, 0) AS {name}" for name in [measure, *per_lead]]
     return joined.selectExpr(*(f"`{name}`" for name in rows.columns), *filled)

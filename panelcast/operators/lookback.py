@@ -1,12 +1,12 @@
 """History features of one day, from the calendar month before it.
 
 Forecasting needs each feature for a single date, again and again. So instead of windows over a
-panel, every store has one row whose array ``recent`` holds its last 31 days, newest first, with
+panel, every store has one row with an array of its last 31 days, newest first, with
 null for a day without a row. Features are array expressions on that row, and moving on a day
 prepends one value. They equal the panel operators' values on a panel that starts a month earlier.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import columns as names
-from panelcast.columns import CITY, CITY_VISITORS, DATE, OPEN_USUALLY, STORE, VISITORS
+from panelcast.columns import BOOKED, CITY, CITY_BOOKED, CITY_VISITORS, DATE, OPEN_USUALLY, STORE, VISITORS
 from panelcast.functions.dates import month_before
 from panelcast.functions.statistics import array_mean, array_std, sorted_median
 from panelcast.operators.joins import join_lookup
 from panelcast.settings import LAGS, OPEN_THRESHOLD, RECENT_WEEKS, WINDOWS
 
-RECENT = "recent"
-
-# The features that a forecast refreshes by default. The city's weekday statistics can be added.
+# The features that a forecast refreshes by default, and all that it can refresh.
 REFRESHED = (
     OPEN_USUALLY,
     *names.ROLLING_FEATURES,
@@ -32,9 +30,12 @@ REFRESHED = (
     *names.CITY_LAG_FEATURES,
     *names.CITY_ROLLING_FEATURES,
 )
+REFRESHABLE = (*REFRESHED, *names.CITY_WEEKDAY_FEATURES, *names.GAP_FEATURES, *names.CITY_GAP_FEATURES)
 
 _LONGEST_MONTH = 31
-_REACH = max(*WINDOWS, *LAGS, 7 * RECENT_WEEKS)
+
+# A day's booking gap looks one day further back than the day itself.
+_REACH = max(*WINDOWS, *LAGS, 7 * RECENT_WEEKS) + 1
 
 # Statistics of a sorted array without nulls.
 _STATISTICS = {
@@ -47,28 +48,42 @@ _STATISTICS = {
 _WEEKDAY_STATISTICS = {**_STATISTICS, "std": partial(array_std, sample=True)}
 
 
-def recent_history(panel: DataFrame, stores: DataFrame, day: date) -> DataFrame:
-    """One row per store with its ``city`` and its ``recent`` visitors as seen on ``day``.
+def recent(measure: str) -> str:
+    """The name of the array that holds a measure's last days."""
+    return f"recent_{measure}"
+
+
+def measures_for(features: Iterable[str]) -> list[str]:
+    """The measures whose last days are needed: visitors, and for booking gaps also the bookings."""
+    has_gaps = not {*names.GAP_FEATURES, *names.CITY_GAP_FEATURES}.isdisjoint(features)
+    return [VISITORS, BOOKED, CITY_BOOKED] if has_gaps else [VISITORS]
+
+
+def recent_history(
+    panel: DataFrame, stores: DataFrame, day: date, measures: Sequence[str] = (VISITORS,)
+) -> DataFrame:
+    """One row per store with its ``city`` and each measure's ``recent`` values as seen on ``day``.
 
     It covers ``stores``, with or without history, and every other store with a row in the last
     month, since those count towards their city's mean.
     """
     month = panel.where((F.col(DATE) >= month_before(day)) & (F.col(DATE) < day))
-    entry = F.struct(F.datediff(F.lit(day), DATE), F.col(VISITORS).cast("double"))
-    entries = month.select(STORE, CITY, entry.alias("entry"))
+    values = F.struct(*(F.col(measure).cast("double").alias(measure) for measure in measures))
+    entries = month.select(STORE, CITY, F.struct(F.datediff(F.lit(day), DATE), values).alias("entry"))
     by_age = (
         entries.unionByName(stores.select(STORE, CITY), allowMissingColumns=True)
         .groupBy(STORE, CITY)
         .agg(F.map_from_entries(F.collect_list("entry")).alias("by_age"))
     )
-    recent = f"transform(sequence(1, {_LONGEST_MONTH}), age -> by_age[age]) AS {RECENT}"
-    return by_age.selectExpr(STORE, CITY, recent)
+    ages = f"sequence(1, {_LONGEST_MONTH})"
+    arrays = [f"transform({ages}, age -> by_age[age].{measure}) AS {recent(measure)}" for measure in measures]
+    return by_age.selectExpr(STORE, CITY, *arrays)
 
 
-def advance(value: Column, days: int = 1) -> Column:
-    """``recent`` as seen ``days`` later, given today's value; the days between have no row."""
+def advance(measure: str, value: Column, days: int = 1) -> Column:
+    """A measure's ``recent`` values ``days`` later, given today's; the days between have no row."""
     skipped = [F.lit(None).cast("double")] * min(days - 1, _LONGEST_MONTH)
-    return F.slice(F.concat(F.array(*skipped, value), RECENT), 1, _LONGEST_MONTH)
+    return F.slice(F.concat(F.array(*skipped, value.cast("double")), recent(measure)), 1, _LONGEST_MONTH)
 
 
 class LookbackFeatures:
@@ -80,74 +95,101 @@ class LookbackFeatures:
 
     def __init__(self, wanted: Iterable[str] = REFRESHED, city_count: int | None = None):
         self._city_count = city_count
+        self._open = _open_flags()
+        self._masked = {
+            "_own": _without_closed_zeros(F.col("_month"), flag_offset=0),
+            "_shared": _without_closed_zeros(F.col("_month"), flag_offset=1),
+        }
+        # The recipes note here which intermediate arrays they need.
+        self._city_series: dict[str, Column] = {}
         self._samples: dict[str, Column] = {}
-        self._uses_city = False
         recipes = self._recipes()
         self._features = {name: recipes[name]() for name in wanted}
 
-        self._open = _open_flags()
-        self._masked = {"_own": _without_closed_zeros(0), "_shared": _without_closed_zeros(1)}
-        means = ", ".join(f"avg(get(_shared, {position}))" for position in range(_REACH))
-        self._city_means = F.expr(f"array({means}) AS _city")
-
     def add(self, stores: DataFrame, day: date) -> DataFrame:
-        """Add the features of ``day`` to rows whose ``recent`` is as seen on that day."""
-        month = F.slice(RECENT, 1, (day - month_before(day)).days)
-        stores = stores.withColumn("_month", month).withColumn("_open", self._open)
-        stores = stores.withColumns(self._masked)
-        if self._uses_city:
-            cities = stores.groupBy(CITY).agg(self._city_means)
-            stores = join_lookup(stores, cities, [CITY], lookup_rows=self._city_rows())
+        """Add the features of ``day`` to rows whose recent values are as seen on that day."""
+        month = F.slice(recent(VISITORS), 1, (day - month_before(day)).days)
+        stores = stores.withColumn("_month", month).withColumn("_open", self._open).withColumns(self._masked)
+        if self._city_series:
+            cities = stores.groupBy(CITY).agg(*self._city_series.values())
+            # Spark sizes an array as one element, so each city counts as a row per day.
+            size = None if self._city_count is None else self._city_count * _REACH
+            stores = join_lookup(stores, cities, [CITY], lookup_rows=size)
         stores = stores.withColumns(self._samples).withColumns(self._features)
-        return stores.drop("_month", "_open", "_city", *self._masked, *self._samples)
-
-    def _city_rows(self) -> int | None:
-        # Spark sizes an array as one element, so each city counts as many rows as it has means.
-        return None if self._city_count is None else self._city_count * _REACH
+        return stores.drop("_month", "_open", *self._masked, *self._city_series, *self._samples)
 
     def _recipes(self) -> dict[str, Callable[[], Column]]:
+        month, own = partial(F.col, "_month"), partial(F.col, "_own")
         recipes = {OPEN_USUALLY: lambda: F.get("_open", 0)}
-        for measure, plain, masked in [(VISITORS, "_month", "_own"), (CITY_VISITORS, "_city", "_city")]:
+        for measure, series in [(VISITORS, month), (CITY_VISITORS, self._city_visitors)]:
             for days in LAGS:
-                recipes[f"{measure}_lag_{days}"] = partial(self._lag, plain, days)
-            for statistic in names.ALL_STATISTICS:
-                for days in WINDOWS:
-                    rolling = partial(self._rolling, masked, days, statistic)
-                    recipes[f"{measure}_{statistic}_{days}"] = rolling
+                recipes[f"{measure}_lag_{days}"] = lambda series=series, days=days: F.get(series(), days - 1)
             for statistic in names.BASIC_STATISTICS:
-                weekday = partial(self._weekday, plain, statistic)
+                weekday = partial(self._weekday, measure, series, statistic)
                 recipes[f"{measure}_dow_{statistic}"] = weekday
                 recipes[f"{measure}_dow_{statistic}_{RECENT_WEEKS}"] = weekday
-        recipes["visitors_lag_28"] = self._four_weeks_ago
-        recipes["visitors_last_month"] = self._last_month
-        return recipes
-
-    def _series(self, name: str) -> Column:
-        self._uses_city |= name == "_city"
-        return F.col(name)
-
-    def _lag(self, series: str, days: int) -> Column:
-        return F.get(self._series(series), days - 1)
+        rolled = {
+            VISITORS: own,
+            CITY_VISITORS: self._city_visitors,
+            names.GAP: lambda: _without_closed_zeros(F.slice(_gaps(), 2, _REACH), flag_offset=0),
+            names.CITY_GAP: lambda: F.slice(self._city_gaps(), 2, _REACH),
+        }
+        for measure, series in rolled.items():
+            for statistic in names.ALL_STATISTICS:
+                for days in WINDOWS:
+                    rolling = partial(self._rolling, measure, series, days, statistic)
+                    recipes[f"{measure}_{statistic}_{days}"] = rolling
+        return recipes | {
+            "visitors_lag_28": self._four_weeks_ago,
+            "visitors_last_month": lambda: F.coalesce(F.element_at("_month", -1), self._four_weeks_ago()),
+            names.GAP: lambda: F.get(_gaps(), 0),
+            names.CITY_GAP: lambda: F.get(self._city_gaps(), 0),
+        }
 
     def _four_weeks_ago(self) -> Column:
-        return F.coalesce(self._lag("_month", 28), self._lag("_city", 28))
+        return F.coalesce(F.get("_month", 27), F.get(self._city_visitors(), 27))
 
-    def _last_month(self) -> Column:
-        return F.coalesce(F.element_at("_month", -1), self._four_weeks_ago())
+    def _rolling(self, measure: str, series: Callable[[], Column], days: int, statistic: str) -> Column:
+        return _STATISTICS[statistic](self._sample(f"_{measure}_{days}", F.slice(series(), 1, days)))
 
-    def _rolling(self, series: str, days: int, statistic: str) -> Column:
-        values = F.slice(self._series(series), 1, days)
-        return _STATISTICS[statistic](self._sample(f"{series}_{days}", values))
-
-    def _weekday(self, series: str, statistic: str) -> Column:
-        values = _same_weekday(self._series(series), 0)
-        return _WEEKDAY_STATISTICS[statistic](self._sample(f"{series}_weekday", values))
+    def _weekday(self, measure: str, series: Callable[[], Column], statistic: str) -> Column:
+        return _WEEKDAY_STATISTICS[statistic](self._sample(f"_{measure}_dow", _same_weekday(series(), 0)))
 
     def _sample(self, name: str, values: Column) -> Column:
         """Values sorted and without nulls, computed once for all statistics that need them."""
         self._samples[name] = F.sort_array(F.array_compact(values))
         return F.col(name)
 
+    def _per_city(self, name: str, aggregate: str) -> Column:
+        """An array of an SQL aggregate over the city's stores, with ``{n}`` running from 0."""
+        per_day = ", ".join(aggregate.format(n=position) for position in range(_REACH))
+        self._city_series[name] = F.expr(f"array({per_day}) AS {name}")
+        return F.col(name)
+
+    def _city_visitors(self) -> Column:
+        return self._per_city("_city", "avg(get(_shared, {n}))")
+
+    def _city_gaps(self) -> Column:
+        """The city's booking gap today and on earlier days; a 0 is hidden if no store should open."""
+        booked = self._per_city("_city_booked", f"max(get({recent(CITY_BOOKED)}, {{n}}))")
+        both_days = "({n} = 0 OR get(_month, {n} - 1) IS NOT NULL) AND get(_month, {n}) IS NOT NULL"
+        expected = self._per_city("_city_open", f"bool_or({both_days} AND NOT get(_open, {{n}}) <=> 0)")
+        gaps = F.zip_with(booked, self._city_visitors(), lambda guests, visitors: guests - visitors)
+        return F.zip_with(gaps, expected, lambda gap, is_open: F.when(is_open | (gap != 0), gap))
+
+
+def _gaps() -> Column:
+    """The store's booking gap today and on the earlier days that have a row."""
+
+    def gap(visitors: Column, age: Column) -> Column:
+        return F.when(_has_row(age), F.get(recent(BOOKED), age) - visitors)
+
+    return F.transform("_month", gap)
+
+
+def _has_row(age: Column) -> Column:
+    return (age == 0) | F.get("_month", age - 1).isNotNull()
+
 
 def _same_weekday(series: Column, age: Column | int) -> Column:
     """The values one to four weeks before the day that lies ``age`` days back."""
@@ -161,18 +203,17 @@ def _open_flags() -> Column:
     weeks = F.transform(ages, lambda age: F.sort_array(_same_weekday(month, age)))
 
     def is_open(values: Column, age: Column) -> Column:
-        has_row = (age == 0) | F.get(month, age - 1).isNotNull()
         all_exist = F.get(values, 0).isNotNull()
-        return F.when(has_row & all_exist, (sorted_median(values) > OPEN_THRESHOLD).cast("int"))
+        return F.when(_has_row(age) & all_exist, (sorted_median(values) > OPEN_THRESHOLD).cast("int"))
 
     return F.transform(weeks, is_open)
 
 
-def _without_closed_zeros(flag_offset: int) -> Column:
-    """The month without zeros whose next day (offset 0) or own day (offset 1) is usually closed."""
+def _without_closed_zeros(days: Column, flag_offset: int) -> Column:
+    """Earlier days without zeros whose next day (offset 0) or own day (offset 1) is usually closed."""
 
     def masked(value: Column, position: Column) -> Column:
         closed = F.get("_open", position + flag_offset) == 0
         return F.when(closed & (value == 0), None).otherwise(value)
 
-    return F.transform("_month", masked)
+    return F.transform(days, masked)

@@ -1,94 +1,129 @@
 """An exact nearest-neighbour join on the globe that never pairs everything with everything.
 
 Sites are summarised in nested grid cells. Each position starts from a few coarse cells and, level
-by level, keeps only those that could still hold its nearest site. Dense cities are split further
-than open country, so the pairs per position stay few however the sites cluster and however far
-away the nearest one is.
+by level, keeps only those that could still hold its nearest site. So the pairs per position stay
+few, however the sites cluster and however far away the nearest one is.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.geo import haversine, unit_vector
-from panelcast.operators.joins import join_lookup
+from panelcast.operators.joins import fits_broadcast, join_lookup
 from panelcast.sources.storage import materialize
 
 POSITION = ["latitude", "longitude"]
 
-# Each level splits a cell 8 by 8. Ten levels lead from the whole globe to about four centimetres.
-_SPLIT_BITS = 3
-_LEVELS = 10
-_MAX_CHILDREN = 4**_SPLIT_BITS
+# Each level splits a cell 8 by 8. Five levels lead from the whole globe to about a kilometre, and
+# ten to about four centimetres.
+_SPLIT = 8
+_USUAL_LEVELS = 5
+_MAX_LEVELS = 10
 _AXES = ("x", "y", "z")
 
 # On the unit sphere this is a few micrometres: floating-point error never prunes a tied site.
 _SLACK = 1e-12
 
+# Straight-line distances in space, from a position to a site and to a cell's bounding box.
+_TO_SITE = "sqrt({})".format(" + ".join(f"pow({a} - site_{a}, 2)" for a in _AXES))
+_TO_BOX = "sqrt({})".format(" + ".join(f"pow(greatest(low_{a} - {a}, {a} - high_{a}, 0), 2)" for a in _AXES))
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The occupied cells of one grid level, and how many cells and points there are."""
+
+    number: int
+    cell_count: int
+    point_count: int
+    fullest: int
+    cells: DataFrame
+
 
 def nearest_sites(positions: DataFrame, sites: DataFrame, leaf_size: int = 256) -> DataFrame:
     """For each distinct position, the nearest site by great-circle distance.
 
     Both frames have ``latitude`` and ``longitude``; rows lacking either are ignored. ``sites`` also
-    has an orderable column ``site``, which is returned and of which the smallest wins a tie. Cells
-    are split until none holds more than ``leaf_size`` points.
+    has an orderable column ``site``, which is returned and of which the smallest wins a tie. The
+    grid is refined until no cell holds more than ``leaf_size`` points.
     """
-    wanted = positions.select(POSITION).dropna().distinct()
     points = sites.dropna(subset=POSITION).groupBy(POSITION).agg(F.min("site").alias("site"))
-    cells = materialize(_summarise_cells(points), "grid-cells")
-    per_level = cells.groupBy("level").agg(
-        F.count("*").alias("cells"), F.max("points").alias("fullest"), F.sum("points").alias("total")
-    )
-    levels = {row.level: row for row in per_level.collect()}
+    located = points.withColumns({f"site_{axis}": value for axis, value in unit_vector(*POSITION).items()})
+    levels = _build_grid(located, leaf_size)
     if not levels:
         return points
 
-    first = max((level for level, row in levels.items() if row.cells <= _MAX_CHILDREN), default=1)
-    fine_enough = (level for level in range(first, _LEVELS) if levels[level].fullest <= leaf_size)
-    last = next(fine_enough, _LEVELS)
-
-    roots = cells.where(F.col("level") == first).agg(F.collect_set("parent")).scalar()
-    candidates = wanted.withColumns({**unit_vector(*POSITION), "cell": roots})
-    candidates = candidates.withColumn("cell", F.explode("cell"))
-    for level in range(first, last + 1):
-        children = cells.where(F.col("level") == level)
-        candidates = _descend(candidates, children, levels[level].cells)
-
-    leaves = points.select(
-        _cell(F.lit(last)).alias("cell"), "site", F.struct(*POSITION).alias("place")
+    roots = levels[0].cells.agg(F.collect_set("parent")).scalar()
+    candidates = (
+        positions.select(POSITION)
+        .dropna()
+        .distinct()
+        .withColumns({**unit_vector(*POSITION), "bound": F.lit(float("inf")), "cell": roots})
+        .withColumn("cell", F.explode("cell"))
     )
-    pairs = join_lookup(candidates, leaves, ["cell"], "inner", levels[last].total)
+    for level in levels:
+        candidates = _descend(candidates, level)
+
+    leaves = located.withColumns({"cell": _cell(F.lit(levels[-1].number)), "place": F.struct(*POSITION)})
+    pairs = _join(candidates, leaves.drop(*POSITION), "cell", levels[-1].point_count)
     distance = haversine(*map(F.col, [*POSITION, "place.latitude", "place.longitude"]))
-    return pairs.groupBy(POSITION).agg(F.min_by("site", F.struct(distance, "site")).alias("site"))
+    nearest = F.min_by("site", F.struct(distance, "site"))
+    return pairs.where(f"{_TO_SITE} <= bound").groupBy(POSITION).agg(nearest.alias("site"))
 
 
 def _cell(level: Column) -> Column:
-    """The grid cell of the row's position at a level."""
-    cells_per_turn = F.pow(F.lit(2**_SPLIT_BITS), level)
-    return F.struct(*(F.floor(F.col(axis) / 360 * cells_per_turn).alias(axis) for axis in POSITION))
+    """The number of the grid cell in which the row's position lies at a level."""
+    row, column = (F.floor(F.col(axis) % 360 / 360 * F.pow(F.lit(_SPLIT), level)) for axis in POSITION)
+    return F.shiftleft(row, 32) + column
+
 
+def _build_grid(points: DataFrame, leaf_size: int) -> list[_Level]:
+    """The levels worth searching: from the last one with few cells to the first with small ones."""
+    levels = _summarise(points, 1, _USUAL_LEVELS)
+    while levels and levels[-1].fullest > leaf_size and len(levels) < _MAX_LEVELS:
+        levels += _summarise(points, len(levels) + 1, len(levels) + 1)
+    while len(levels) > 1 and levels[1].cell_count <= _SPLIT**2:
+        levels.pop(0)
+    while len(levels) > 1 and levels[-2].fullest <= leaf_size:
+        levels.pop()
+    return levels
 
-def _summarise_cells(points: DataFrame) -> DataFrame:
-    """Every occupied cell of every level: its parent, point count and bounding box in space."""
+
+def _summarise(points: DataFrame, first: int, last: int) -> list[_Level]:
+    """Store some levels' cells, each with its parent, bounding box and any one of its sites."""
     level = F.col("level")
-    located = points.withColumns(unit_vector(*POSITION))
-    nested = located.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_LEVELS))))
-    return nested.groupBy(level, _cell(level).alias("cell"), _cell(level - 1).alias("parent")).agg(
+    nested = points.withColumn("level", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    cells = nested.groupBy(level, _cell(level).alias("cell"), _cell(level - 1).alias("parent")).agg(
         F.count("*").alias("points"),
-        *(F.min(axis).alias(f"{axis}_low") for axis in _AXES),
-        *(F.max(axis).alias(f"{axis}_high") for axis in _AXES),
+        *(F.expr(f"min(site_{axis}) AS low_{axis}") for axis in _AXES),
+        *(F.expr(f"max(site_{axis}) AS high_{axis}") for axis in _AXES),
+        *(F.expr(f"first(site_{axis}) AS site_{axis}") for axis in _AXES),
     )
+    cells = materialize(cells, "grid-cells")
+    sizes = cells.groupBy(level).agg(F.count("*"), F.sum("points"), F.max("points")).collect()
+    return [_Level(*size, cells.where(level == size.level)) for size in sorted(sizes)]
 
 
-def _descend(candidates: DataFrame, children: DataFrame, child_count: int) -> DataFrame:
+def _descend(candidates: DataFrame, level: _Level) -> DataFrame:
     """Replace each position's cells by those of their children that may hold the nearest site.
 
-    A cell is out once its closest possible point is farther than another cell's farthest.
+    ``bound`` is the distance to the nearest site seen so far; a cell wholly beyond it is out.
     """
-    closest = " + ".join(f"pow(greatest({a}_low - {a}, {a} - {a}_high, 0), 2)" for a in _AXES)
-    farthest = " + ".join(f"pow(greatest({a} - {a}_low, {a}_high - {a}), 2)" for a in _AXES)
-    parents = candidates.withColumnRenamed("cell", "parent")
-    pairs = join_lookup(parents, children, ["parent"], "inner", child_count).selectExpr(
-        *candidates.columns, f"sqrt({closest}) AS closest", f"sqrt({farthest}) AS farthest"
+    pairs = _join(candidates.withColumnRenamed("cell", "parent"), level.cells, "parent", level.cell_count)
+    in_reach = F.col("to_box") <= F.col("bound")
+    return (
+        pairs.selectExpr(*candidates.columns, f"{_TO_BOX} AS to_box", f"{_TO_SITE} AS to_site")
+        .where(in_reach)
+        .withColumn("bound", F.min("to_site").over(Window.partitionBy(POSITION)) + _SLACK)
+        .where(in_reach)
+        .selectExpr(*candidates.columns)
     )
-    bounded = pairs.withColumn("bound", F.min("farthest").over(Window.partitionBy(POSITION)))
-    return bounded.where(F.col("closest") <= F.col("bound") + _SLACK).select(candidates.columns)
+
+
+def _join(candidates: DataFrame, lookup: DataFrame, key: str, lookup_rows: int) -> DataFrame:
+    if not fits_broadcast(lookup, lookup_rows):
+        # A salted join reads its facts twice, which would repeat every level above.
+        candidates = materialize(candidates, "candidate-cells")
+    return join_lookup(candidates, lookup, [key], "inner", lookup_rows)

@@ -13,6 +13,7 @@ from panelcast.columns import CITY, DATE, GENRE, OPEN_DATE, STORE, STORE_DAY, VI
 from panelcast.functions.dates import in_any
 from panelcast.operators import groups, history, leads, opening
 from panelcast.operators.calendar import join_calendar
+from panelcast.operators.joins import join_lookup
 from panelcast.operators.panel import by_entity, drop_warmup
 from panelcast.operators.splits import Fold, Timeline
 from panelcast.plans.inputs import Inputs
@@ -111,8 +112,9 @@ class FeatureBuild(FeatureTables):
             "store_curves": lambda: self.store_curves(self._forecast_dates()),
             "city_curves": lambda: leads.city_curves(self.city_means(self._forecast_dates())),
             "group_totals": lambda: groups.daily_totals(self.panel.where("catalogued"), [CITY, GENRE]),
+            "city_encoding": lambda: self._encoding(CITY),
+            "genre_encoding": lambda: self._encoding(GENRE),
             "city_days": self._city_days,
-            "genre_days": lambda: self._encoding(GENRE),
             "training": self.training_rows,
             "future": self._future_rows,
         }
@@ -139,29 +141,24 @@ class FeatureBuild(FeatureTables):
 
     def training_rows(self) -> DataFrame:
         """The training table, not stored: for readers that pass over it only once."""
-        booked, city_days, genre_days = self.tables("store_bookings", "city_days", "genre_days")
+        booked, city_days, genre_encoding = self.tables("store_bookings", "city_days", "genre_encoding")
         rows = _add_store_history(by_entity(leads.add_store_curves(self.panel.where("catalogued"), booked)))
-        rows = (
-            self._add_calendar(leads.add_unbookable(drop_warmup(rows), booked))
-            .join(city_days, [CITY, DATE], "left")
-            .join(genre_days, [GENRE, DATE], "left")
-            .fillna(0.0, [names.CITY_BOOKED])
-            .withColumn("opened_recently", opening.opened_recently())
-        )
+        rows = self._add_calendar(leads.add_unbookable(drop_warmup(rows), booked))
+        rows = join_lookup(join_lookup(rows, genre_encoding, [GENRE, DATE]), city_days, [CITY, DATE])
+        rows = rows.fillna(0.0, [names.CITY_BOOKED]).withColumn("opened_recently", opening.opened_recently())
         return rows.selectExpr(*STORE_DAY, VISITORS, GENRE, CITY, WEEKDAY, *self._features)
 
     def booking_gaps(self) -> DataFrame:
         """Every panel row with how far its store's and its city's bookings fell short lately."""
         booked, city_days = self.tables("store_bookings", "city_days")
         rows = leads.add_booking_gap(by_entity(leads.add_store_curves(self.panel, booked)))
-        return rows.join(city_days, [CITY, DATE], "left")
+        return join_lookup(rows, city_days, [CITY, DATE])
 
     def encodings(self) -> DataFrame:
         """The panel rows of catalogued stores with the encodings of their city and genre."""
-        rows = self.panel.where("catalogued")
-        for category in names.ENCODINGS:
-            rows = rows.join(self._encoding(category), [category, DATE], "left")
-        return rows
+        cities, genres = self.tables("city_encoding", "genre_encoding")
+        rows = join_lookup(self.panel.where("catalogued"), cities, [CITY, DATE])
+        return join_lookup(rows, genres, [GENRE, DATE])
 
     def store_curves(self, dates: Column | None = None) -> DataFrame:
         """The primary stores' bookings at every lead, on all dates or on those chosen."""
@@ -210,17 +207,16 @@ class FeatureBuild(FeatureTables):
         return groups.encode_target(self.table("group_totals"), category, names.ENCODINGS[category])
 
     def _city_days(self) -> DataFrame:
-        totals, *_ = self.tables("group_totals", "booked_days", "stores")
-        cities = leads.add_city_curves(groups.city_features(totals), self.city_bookings())
-        cities = groups.add_city_booking_gap(cities).drop("expected_open")
-        return cities.join(self._encoding(CITY), [CITY, DATE])
+        totals, encoded, *_ = self.tables("group_totals", "city_encoding", "booked_days", "stores")
+        cities = groups.add_city_booking_gap(groups.city_features(totals), self.city_bookings())
+        return cities.drop("expected_open").join(encoded, [CITY, DATE])
 
     def _add_calendar(self, rows: DataFrame) -> DataFrame:
         return join_calendar(rows, self._inputs.calendar, [WEEKDAY, *names.CALENDAR_FEATURES])
 
     def _future_rows(self) -> DataFrame:
-        booked, city_days, genre_days, *curves = self.tables(
-            "store_bookings", "city_days", "genre_days", "store_curves", "city_curves"
+        booked, city_days, genre_encoding, *curves = self.tables(
+            "store_bookings", "city_days", "genre_encoding", "store_curves", "city_curves"
         )
         rows = self._add_calendar(self._inputs.future_days(self._inputs.store_attributes()))
         openings = self.panel.where(F.col(DATE) == F.col(OPEN_DATE)).select(STORE, OPEN_DATE)
@@ -230,11 +226,11 @@ class FeatureBuild(FeatureTables):
 
         own = history.final_weekday_statistics(self.panel.where("catalogued"), keep=[CITY])
         shared = city_days.select(CITY, DATE, *names.CITY_WEEKDAY_FEATURES)
-        weekdays = own.join(shared, [CITY, DATE], "left").drop(CITY, DATE)
+        weekdays = join_lookup(own, shared, [CITY, DATE]).drop(CITY, DATE)
         rows = rows.join(weekdays, [STORE, WEEKDAY], "left")
 
         totals = self.table("group_totals")
-        for category, days in [(CITY, city_days), (GENRE, genre_days)]:
+        for category, days in [(CITY, city_days), (GENRE, genre_encoding)]:
             rows = groups.add_latest_encoding(rows, days, totals, category, names.ENCODINGS[category])
         return _with_leads(rows, *curves)
 

@@ -82,7 +82,7 @@ def store_sample_profile(
 
 
 def open_flag_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge both usually-open flags against visitors, also once the weekday mean is accounted for."""
+    """Test both usually-open flags against visitors, also once the weekday mean is accounted for."""
     panel = _with_open_flags(Inputs(spark, data_dir).panel)
     panel = history.add_weekday_statistics(panel, ["mean"], recent_weeks=None)
     visitors, weekday_mean = F.col(VISITORS), F.col("visitors_dow_mean")

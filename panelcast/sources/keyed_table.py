@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from panelcast.session import small_table
 from panelcast.sources.storage import complete_children, write_table
 
 VERSION = "version"
@@ -17,37 +18,51 @@ class KeyedTable:
 
     An upsert writes only what changed, into a folder of its own, and readers take each key from
     the highest finished version. So a stopped write is never seen and can simply be repeated.
+    Every ``snapshot_every`` versions the whole table is stored too, and reads start from there.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: list[str]
+    snapshot_every: int = 100
 
     def versions(self) -> list[int]:
         """The finished versions, in order."""
-        names = complete_children(self.spark, self.folder)
-        return sorted(int(name.removeprefix(f"{VERSION}=")) for name in names)
+        return self._finished(self.folder)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Store rows, at most one per key, as the given version or else as the next one."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        write_table(rows.select(self.schema.names), self._path(version))
+        write_table(rows.select(self.schema.names), f"{self.folder}/{VERSION}={version}")
+        if version and version % self.snapshot_every == 0 and version not in self._finished(self._snapshots):
+            write_table(self.read(), f"{self._snapshots}/{VERSION}={version}")
 
-    def changes(self) -> DataFrame:
-        """Every stored row, with the version that brought it."""
-        schema = StructType([*self.schema.fields, StructField(VERSION, LongType())])
-        paths = [self._path(version) for version in self.versions()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+    def changes(self, after: int = -1) -> DataFrame:
+        """The rows stored since a version, by default all, each with the version that brought it."""
+        return self._scan(self.folder, [version for version in self.versions() if version > after])
 
     def read(self) -> DataFrame:
         """The current row of every key."""
+        snapshot = self._finished(self._snapshots)[-1:]
+        rows = self.changes(*snapshot)
+        if snapshot:
+            rows = rows.unionByName(self._scan(self._snapshots, snapshot))
         values = [name for name in self.schema.names if name not in self.keys]
         latest = F.max_by(F.struct(*values), VERSION).alias("latest")
-        return self.changes().groupBy(self.keys).agg(latest).select(*self.keys, "latest.*")
+        return rows.groupBy(self.keys).agg(latest).select(*self.keys, "latest.*")
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.folder}/_snapshots"
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/{VERSION}={version}"
+    def _finished(self, folder: str) -> list[int]:
+        return sorted(int(name.removeprefix(f"{VERSION}=")) for name in complete_children(self.spark, folder))
+
+    def _scan(self, folder: str, versions: list[int]) -> DataFrame:
+        schema = StructType([*self.schema.fields, StructField(VERSION, LongType())])
+        if not versions:
+            return small_table(self.spark, [], schema.toDDL())
+        paths = [f"{folder}/{VERSION}={version}" for version in versions]
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)

@@ -12,12 +12,14 @@ import uuid
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MARKER = "_SUCCESS"
+# What Spark puts in a table's folder, finished or not: bookkeeping, data files and partitions.
+_OUTPUT_ENTRY = re.compile(r"\.?(_SUCCESS|_temporary|spark-staging-|part-\d|\w+=).*")
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
@@ -48,9 +50,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
 
 
+def writer_for(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``. Anything else found there is an error."""
+    file_system, location = _locate(df.sparkSession, path)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not _OUTPUT_ENTRY.fullmatch(name):
+                raise FileExistsError(f"Refusing to replace {path}: {name} is not part of a written table.")
+    return df.write.options(**_WRITE_OPTIONS).mode("overwrite")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write or replace a Parquet table and return a scan of it."""
-    df.write.options(**_WRITE_OPTIONS).parquet(path, "overwrite", list(partition_by) or None)
+    writer_for(df, path).parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -66,8 +80,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def write_json(spark: SparkSession, document: dict, path: str) -> None:
     """Store one small JSON document, such as a model's parameters or a run's summary."""
     line = F.lit(json.dumps(document, ensure_ascii=False, default=str))
-    writer = spark.range(1, numPartitions=1).select(line.alias("value")).write
-    writer.options(**_WRITE_OPTIONS).mode("overwrite").text(path)
+    writer_for(spark.range(1, numPartitions=1).select(line.alias("value")), path).text(path)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

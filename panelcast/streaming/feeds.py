@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.storage import is_complete
+from panelcast.sources.storage import is_complete, writer_for
 from panelcast.sources.tables import SCHEMAS, read_table, table_path
 
 BACKFILL_BATCHES = 3
@@ -34,7 +34,7 @@ def backfill_feed(
         folder = f"{run_dir}/instalments/{name}"
         if not is_complete(spark, folder):
             rows_per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, "overwrite")
+            writer_for(table, folder).option("maxRecordsPerFile", rows_per_file).parquet(folder)
         table = spark.read.schema(SCHEMAS[name]).parquet(folder)
     files_per_batch = max(len(table.inputFiles()) // batches, 1)
     return read_feed(spark, folder, name, min(files_per_batch, MAX_FILES_PER_BATCH))

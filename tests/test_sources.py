@@ -98,6 +98,28 @@ def test_an_unfinished_upsert_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 1, "b": None, "c": 3}
 
 
+def test_reads_start_from_the_latest_snapshot(spark, tmp_path):
+    def rows(*pairs):
+        return small_table(spark, pairs, "key string, value int")
+
+    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], snapshot_every=2)
+    for version, key in [(0, "a"), (1, "b"), (2, "a"), (2, "a"), (3, "b")]:
+        table.upsert(rows((key, version)), version)
+    assert dict(table.read().collect()) == {"a": 2, "b": 3}
+    assert all("_snapshots" in path or "version=3" in path for path in table.read().inputFiles())
+
+
+def test_a_write_replaces_an_earlier_table_but_nothing_else(spark, tmp_path):
+    for size in (3, 2):
+        assert storage.write_table(spark.range(size), str(tmp_path)).count() == size
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            storage.write_table(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = storage.materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(storage.CHECKPOINT_SETTING) in path for path in files)

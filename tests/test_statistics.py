@@ -129,7 +129,8 @@ def test_screening_drops_exact_dependence_and_restores_what_the_fit_needs(spark)
     a, b, noise = np.random.default_rng(4).normal(size=(3, 600))
     frame = pd.DataFrame({"a": a, "a_near": a + 0.1 * noise, "b": b, "b_twice": 2 * b, "negative": -a})
     frame["y"] = a + b + noise
-    result = {row[0]: row[1:] for row in screening.screen_features(spread(spark, frame), list(frame)[:-1], "y").collect()}
+    screened = screening.screen_features(spread(spark, frame), list(frame)[:-1], "y")
+    result = {row[0]: row[1:] for row in screened.collect()}
 
     steps = eliminate_by_regressions(frame, ["a", "a_near", "b", "b_twice"], "y")
     assert [status for status, *_ in steps.values()] == ["collinear", "restored"]

@@ -13,6 +13,7 @@ from panelcast.plans import (
     bookings,
     boosted,
     demand,
+    errors,
     features,
     forecasting,
     history,
@@ -45,6 +46,7 @@ _MODULES = (
     features,
     screening,
     baseline,
+    errors,
     linear,
     boosted,
     forecasting,

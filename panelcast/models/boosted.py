@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -31,11 +31,13 @@ class BoostedModel:
 
     inputs: tuple[str, ...]
     ensemble: GBTRegressionModel
+    log_target: bool = False
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, which may be negative."""
         vectors = rows.withColumn(VECTOR, feature_vector(self.inputs))
-        return self.ensemble.transform(vectors).drop(VECTOR)
+        scored = self.ensemble.transform(vectors).drop(VECTOR)
+        return scored.withColumn(PREDICTED, F.expm1(PREDICTED)) if self.log_target else scored
 
     def first_trees(self, count: int) -> "BoostedModel":
         """The model that training would have given had it stopped after ``count`` trees."""
@@ -46,7 +48,7 @@ class BoostedModel:
             whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]
         )
         ensemble = GBTRegressionModel(shorter).setFeaturesCol(VECTOR).setPredictionCol(PREDICTED)
-        return BoostedModel(self.inputs, ensemble)
+        return replace(self, ensemble=ensemble)
 
     def nodes(self) -> DataFrame:
         """One row per tree node, from MLlib's saved form. Leaves have a null ``feature``.
@@ -76,13 +78,14 @@ class BoostedModel:
     def save(self, path: str) -> None:
         """Store the ensemble in MLlib's format, and the input names beside it."""
         self.ensemble.write().overwrite().save(f"{path}/ensemble")
-        write_json(SparkSession.active(), {"inputs": self.inputs}, f"{path}/inputs.json")
+        description = {"inputs": self.inputs, "log_target": self.log_target}
+        write_json(SparkSession.active(), description, f"{path}/description.json")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
         """Read a saved model."""
-        inputs = tuple(read_json(spark, f"{path}/inputs.json")["inputs"])
-        return cls(inputs, GBTRegressionModel.load(f"{path}/ensemble"))
+        description = read_json(spark, f"{path}/description.json")
+        return cls(tuple(description["inputs"]), GBTRegressionModel.load(f"{path}/ensemble"), description["log_target"])
 
 
 @dataclass(frozen=True)
@@ -90,7 +93,7 @@ class BoostedForecaster:
     """Settings of boosted trees with squared loss.
 
     ``row_share`` of the rows is drawn for each tree and ``column_share`` of the inputs for each
-    split.
+    split. With ``log_target`` the trees learn ``log(1 + visitors)``, which minimises RMSLE directly.
     """
 
     inputs: tuple[str, ...] = MODEL_INPUTS
@@ -100,6 +103,7 @@ class BoostedForecaster:
     min_leaf_rows: int = 20
     row_share: float = 1.0
     column_share: float = 1.0
+    log_target: bool = False
     bins: int = 64
     seed: int = SEED
 
@@ -124,7 +128,9 @@ class BoostedForecaster:
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
-        return BoostedModel(self.inputs, regressor.fit(vectors))
+        if self.log_target:
+            vectors = vectors.withColumn(VISITORS, F.log1p(VISITORS))
+        return BoostedModel(self.inputs, regressor.fit(vectors), self.log_target)
 
 
 def feature_vector(inputs: Sequence[str]) -> Column:

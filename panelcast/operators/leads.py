@@ -153,17 +153,17 @@ def add_rolling_curves(
     return averaged.withColumn(name, F.col(f"{name}_{leads[0]}")).drop("_days")
 
 
-def at_lead(
-    rows: DataFrame,
-    lead: Column,
-    measures: Sequence[str] = (BOOKED, CITY_BOOKED),
-    max_lead: int = MAX_LEAD,
-) -> DataFrame:
+def at_lead(rows: DataFrame, lead: Column, max_lead: int = MAX_LEAD) -> DataFrame:
     """Show each row its bookings as known at its own lead, kept in ``reservation_offset``.
 
-    The per-lead columns of ``measures`` are consumed. Leads beyond ``max_lead`` use that one.
+    Every measure that has a column per lead, rolling means included, takes its value from them, and
+    those columns are dropped. Leads beyond ``max_lead`` use that one.
     """
-    curves = {measure: lead_columns(measure, range(1, max_lead + 1)) for measure in measures}
+    present = set(rows.columns)
+    curves = {measure: lead_columns(measure, range(1, max_lead + 1)) for measure in rows.columns}
+    curves = {measure: curve for measure, curve in curves.items() if present.issuperset(curve)}
+    if not curves:
+        raise ValueError(f"The rows have no measure with a column for each of {max_lead} leads.")
     picked = {
         measure: F.expr(f"element_at(array({', '.join(curve)}), {LEAD})")
         for measure, curve in curves.items()
@@ -172,6 +172,11 @@ def at_lead(
     return rows.drop(*(name for curve in curves.values() for name in curve))
 
 
+def random_lead(max_lead: int = MAX_LEAD, seed: int = SEED) -> Column:
+    """A lead from 1 to ``max_lead``, drawn uniformly and repeatably for each store-day."""
+    return (F.floor(uniform_draw(STORE_DAY, seed) * max_lead) + 1).cast("int")
+
+
 def at_random_lead(
     rows: DataFrame,
     net: DataFrame,
@@ -180,11 +185,11 @@ def at_random_lead(
     max_lead: int = MAX_LEAD,
     seed: int = SEED,
 ) -> DataFrame:
-    """Like ``at_lead``, with a lead drawn uniformly for each store-day; ``means`` are ``city_means``.
+    """Give rows both booking totals as known at their ``random_lead``; ``means`` are ``city_means``.
 
     The draw depends only on the key, so bookings can be summed at the drawn lead alone.
     """
-    drawn = (F.floor(uniform_draw(STORE_DAY, seed) * max_lead) + 1).cast("int")
+    drawn = random_lead(max_lead, seed)
     known = _of_primary_stores(net, links).where(F.col("lead") >= drawn)
     own = known.groupBy(STORE_DAY).agg(F.sum("size").alias(BOOKED))
     shared = means.selectExpr(CITY, DATE, f"lead_days AS {LEAD}", f"total_mean AS {CITY_BOOKED}")

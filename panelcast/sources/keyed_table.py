@@ -49,9 +49,8 @@ class KeyedTable:
         rows = self.changes(*snapshot)
         if snapshot:
             rows = rows.unionByName(self._scan(self._snapshots, snapshot))
-        values = [name for name in self.schema.names if name not in self.keys]
-        latest = F.max_by(F.struct(*values), VERSION).alias("latest")
-        return rows.groupBy(self.keys).agg(latest).select(*self.keys, "latest.*")
+        latest = [F.max_by(name, VERSION).alias(name) for name in self.schema.names if name not in self.keys]
+        return rows.groupBy(self.keys).agg(*latest)
 
     @property
     def _snapshots(self) -> str:

@@ -56,6 +56,15 @@ def test_a_booking_counts_at_every_lead_up_to_its_own(spark):
     assert [tuple(row)[3:] for row in curve.collect()] == [(28, 8, 5, 5, 0)]
 
 
+def test_at_lead_picks_from_every_measure_with_a_column_per_lead(spark):
+    rows = spark.range(1, 4).selectExpr("id", "0 AS x", "11 AS x_1", "12 AS x_2", "0 AS y", "21 AS y_1", "22 AS y_2")
+    picked = leads.at_lead(rows, rows["id"], max_lead=2)
+    assert picked.columns == ["id", "x", "y", LEAD]
+    assert sorted(map(tuple, picked.collect())) == [(1, 11, 21, 1), (2, 12, 22, 2), (3, 12, 22, 2)]
+    with pytest.raises(ValueError, match="no measure"):
+        leads.at_lead(rows, rows["id"])
+
+
 def test_covered_stores_are_scaled_from_the_secondary_feed(spark):
     later = BEFORE + timedelta(1)
     air = [booking("a", BEFORE, 6), booking("a", later, 4)]

@@ -14,7 +14,7 @@ from panelcast.models.boosted import BoostedForecaster, BoostedModel
 from panelcast.operators.splits import Timeline
 from panelcast.session import small_table
 from tests.comparison import assert_same_rows
-from tests.frames import day, to_pandas
+from tests.frames import day, log_error, to_pandas
 
 INPUTS = ("a", "b", "c", "constant")
 FORECASTER = BoostedForecaster(INPUTS, trees=4, learning_rate=0.3, max_depth=4, min_leaf_rows=5)
@@ -55,6 +55,12 @@ def test_a_reloaded_model_predicts_the_same(spark, model, rows, tmp_path):
     assert_same_rows(BoostedModel.load(spark, str(tmp_path)).transform(rows), model.transform(rows))
 
 
+def test_a_log_target_lowers_the_logarithmic_error_and_is_saved(spark, model, rows, tmp_path):
+    replace(FORECASTER, log_target=True).fit(rows).save(str(tmp_path))
+    logarithmic, plain = (to_pandas(m.transform(rows)) for m in (BoostedModel.load(spark, str(tmp_path)), model))
+    assert log_error(plain["visitors"], logarithmic["predicted"]) < log_error(plain["visitors"], plain["predicted"])
+
+
 def test_the_first_trees_equal_a_shorter_fit_whatever_the_row_order(model, rows):
     shorter = replace(FORECASTER, trees=2).fit(rows.repartition(3))
     assert_same_rows(model.first_trees(2).transform(rows), shorter.transform(rows))

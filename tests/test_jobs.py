@@ -11,7 +11,7 @@ from panelcast.models import recursive
 from panelcast.models.baseline import WeekdayBaselineModel
 from panelcast.models.boosted import BoostedModel
 from panelcast.models.linear import LinearModel
-from panelcast.plans import baseline, boosted, features, forecasting, linear, preparation
+from panelcast.plans import baseline, boosted, errors, features, forecasting, linear, preparation
 from panelcast.plans.feature_tables import FeatureBuild
 from panelcast.plans.inputs import Inputs
 from panelcast.sources.storage import read_json
@@ -109,6 +109,8 @@ def test_the_ridge_job_forecasts_both_stages_with_its_saved_model(spark, odd_dir
     summary, holdout = read_json(spark, f"{tmp_path}/summary.json"), result.dropna()
     assert set(holdout["stage"]) == {"holdout"}
     assert summary["holdout"]["rmsle"] == pytest.approx(log_error(holdout["actual"], holdout["predicted"]))
+    overall = errors.forecast_metrics(spark, odd_dir, f"{tmp_path}/holdout").where("dimension = 'all'")
+    assert overall.drop("dimension", "group_name").first().asDict() == pytest.approx(summary["holdout"])
     assert summary["selected_count"] == len(summary["selected_features"]) >= len(model.inputs)
 
 
@@ -130,6 +132,27 @@ def test_the_boosted_model_beats_the_training_mean(spark, odd_dir, beats_the_mea
     assert beats_the_mean(to_pandas(boosted.boosted_model_fit(spark, odd_dir, **FEW_TREES)))
 
 
+def test_tree_attribution_explains_a_useful_forecast(spark, odd_dir, odd_features, beats_the_mean):
+    explained = to_pandas(boosted.tree_attribution(spark, odd_dir, **FEW_TREES))
+    total = explained["base_value"] + explained[[f"contribution_{name}" for name in MODEL_INPUTS]].sum(axis=1)
+    assert list(total) == pytest.approx(list(explained["prediction"]), abs=1e-9)
+    both = explained.merge(to_pandas(odd_features.holdout_rows()))
+    assert beats_the_mean(both.assign(actual=both["visitors"], predicted=both["prediction"].clip(0)))
+
+
+def test_split_counts_cover_every_input(spark, odd_dir):
+    ranking = to_pandas(boosted.tree_feature_importance(spark, odd_dir, trees=2, max_depth=2))
+    assert sorted(ranking["feature"]) == sorted(MODEL_INPUTS)
+    assert (ranking["split_count"].sum(), ranking["share"].sum()) == (6, pytest.approx(1))
+
+
+def test_the_boosted_grid_search_saves_its_winner(spark, odd_dir, tmp_path):
+    grid = {"max_depth": [2], "learning_rate": [0.5], "trees": [1, 3]}
+    board = boosted.boosted_grid_search(spark, odd_dir, str(tmp_path), grid).orderBy("place").collect()
+    assert len(board) == 2 and board[0].mean_rmsle < board[1].mean_rmsle
+    assert BoostedModel.load(spark, f"{tmp_path}/model").ensemble.getNumTrees == board[0].trees
+
+
 def test_the_lead_aware_forecast_counts_its_lead_from_the_first_day(spark, odd_dir, beats_the_mean):
     forecast = to_pandas(boosted.lead_aware_forecast(spark, odd_dir, **FEW_TREES))
     assert beats_the_mean(forecast)

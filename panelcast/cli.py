@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from panelcast.plans import (
@@ -81,7 +82,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     try:
         result = job(create_session(options.master), options.data, **settings)
-    except InputError as error:
+    except (InputError, FileExistsError) as error:
+        parser.exit(1, f"{error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         parser.exit(1, f"{error}\n")
     if options.output:
         result = write_table(result, f"{options.output}/result")

@@ -88,6 +88,9 @@ FEATURES = [
     *CITY_GAP_FEATURES,
 ]
 
+# The features that depend on which stores count as one city.
+CITY_FEATURES = [name for name in FEATURES if "nbr" in name or name == ENCODINGS[CITY]]
+
 # The same-day city mean contains the label, so no model may use it.
 CANDIDATE_INPUTS = tuple(name for name in FEATURES if name != CITY_VISITORS)
 

@@ -149,10 +149,11 @@ class LeastSquares:
             before = weights.copy()
             for j in np.flatnonzero(self.deviations):
                 alone = self._pull[j] - self._gram[j] @ weights + weights[j]
-                weights[j] = alone - np.clip(alone, -alpha, alpha)
-            exact = self._optimum_with_signs(np.sign(weights), alpha)
-            if exact is not None:
-                return exact
+                weights[j] = alone - max(-alpha, min(alone, alpha))
+            if not np.array_equal(np.sign(weights), np.sign(before)):
+                exact = self._optimum_with_signs(np.sign(weights), alpha)
+                if exact is not None:
+                    return exact
             if np.abs(weights - before).max() < 1e-12:
                 break
         return weights

@@ -50,6 +50,8 @@ def forecast_recursively(
     Inputs that are null or absent count 0. The targets' own ``visitors``, if any, are only passed
     through as ``actual``. Days already finished in ``run_dir`` are not computed again.
     """
+    if unknown := set(refresh) - set(lookback.REFRESHABLE):
+        raise ValueError(f"These features can't be recomputed from history: {', '.join(sorted(unknown))}")
     spark, timeline = targets.sparkSession, Timeline.of(targets)
     refreshed = [name for name in model.inputs if name in refresh]
     known = _known_inputs(targets, timeline, set(model.inputs) - set(refreshed), update_bookings)

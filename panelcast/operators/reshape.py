@@ -65,12 +65,12 @@ def both_ends(
     the limit in every task before the shuffle, so no task ranks all groups.
     """
 
-    def top(order: Column) -> DataFrame:
+    def ranked(order: Column) -> DataFrame:
         ranking = Window.partitionBy(*within).orderBy(order, "group_name")
         return df.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
 
     highest, lowest = directions
-    return stack({highest: top(F.desc(measure)), lowest: top(F.asc(measure))}, "direction")
+    return stack({highest: ranked(F.desc(measure)), lowest: ranked(F.asc(measure))}, "direction")
 
 
 def rank_features(scores: DataFrame, score: Column) -> DataFrame:

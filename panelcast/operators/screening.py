@@ -1,6 +1,6 @@
 """Scoring and filtering features before any model is trained."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +46,20 @@ def correlation_pairs(
     )
 
 
+def split_versions(pairs: DataFrame, variants: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``correlation_pairs`` of a table in which some features also have a variant column.
+
+    The first result uses the features themselves; in the second, the variants stand in for them.
+    """
+    a, b = F.col("feature_a"), F.col("feature_b")
+
+    def without(names: Collection[str]) -> DataFrame:
+        return pairs.where(~a.isin(*names) & ~b.isin(*names))
+
+    renamed = without(variants).replace(list(variants.values()), list(variants), ["feature_a", "feature_b"])
+    return without(variants.values()), renamed.withColumns({"feature_a": F.least(a, b), "feature_b": F.greatest(a, b)})
+
+
 def compare_correlations(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two ``correlation_pairs`` results side by side, with the ``shift`` in absolute correlation."""
     pair = ["feature_a", "feature_b"]

@@ -75,6 +75,11 @@ class FeatureTables:
         """The holdout with its bookings at every lead, ready to be forecast like the future."""
         return _with_leads(self.holdout_rows(), self.table("store_curves"), self.table("city_curves"))
 
+    def booked_panel(self) -> DataFrame:
+        """The panel with each day's store and city bookings, from which booking gaps can be refreshed."""
+        rows = leads.add_store_curves(self.panel, self.table("store_bookings"))
+        return join_lookup(rows, self.table("city_days").select(CITY, DATE, names.CITY_BOOKED), [CITY, DATE])
+
     def with_split(self, rows: DataFrame) -> DataFrame:
         """Mark each training row's ``split`` as ``train`` or ``holdout``."""
         split = F.when(self.holdout_dates.covers(), "holdout").otherwise("train")
@@ -107,10 +112,13 @@ class FeatureBuild(FeatureTables):
             "panel": self._panel,
             "dates": lambda: inputs.model_rows(self.panel).groupBy(DATE).count(),
             "stores": lambda: inputs.stores().select("feed", "store_id", CITY),
+            # Bookings as known one day ahead: per feed's store, and both feeds per primary store.
             "booked_days": lambda: leads.day_ahead_bookings(inputs.net_bookings),
             "store_bookings": lambda: leads.store_curves(self.table("booked_days"), inputs.links, [1]),
+            # Bookings at every lead, for the holdout and the future.
             "store_curves": lambda: self.store_curves(self._forecast_dates()),
             "city_curves": lambda: leads.city_curves(self.city_means(self._forecast_dates())),
+            # Daily series of cities and genres.
             "group_totals": lambda: groups.daily_totals(self.panel.where("catalogued"), [CITY, GENRE]),
             "city_encoding": lambda: self._encoding(CITY),
             "genre_encoding": lambda: self._encoding(GENRE),

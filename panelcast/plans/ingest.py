@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import corrections
 from panelcast.operators.audit import column_counts
 from panelcast.operators.reshape import stack
-from panelcast.session import run_concurrently
+from panelcast.session import run_concurrently, small_table
 from panelcast.sources import csv_files, deliveries
-from panelcast.sources.storage import materialize, output_folder
-from panelcast.sources.tables import RAW_SCHEMAS, read_table
+from panelcast.sources.storage import exists, materialize, output_folder, write_table
+from panelcast.sources.tables import RAW_SCHEMAS, SCHEMAS, read_table, table_path
 
 __all__ = ["load_raw_files", "source_files_load", "feed_lines_ingest", "late_visit_upsert"]
 
@@ -19,11 +19,18 @@ def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load a folder of the eight raw CSV inputs into typed tables, and count what was stored.
 
     Returns the rows, nulls and distinct values of every stored column. A missing file or column,
-    or a malformed value, raises ``InputError``.
+    or a malformed value, raises ``InputError``. The hand-kept ``name_merges`` is loaded too if it is
+    there; otherwise the stored one stays, or an empty one is started.
     """
     folder = output_folder(spark, output_dir)
     loads = [partial(csv_files.load_raw_table, spark, data_dir, name, folder) for name in RAW_SCHEMAS]
     counts = map(column_counts, run_concurrently(spark, loads))
+
+    merges = "name_merges"
+    if exists(spark, csv_files.csv_path(data_dir, merges)):
+        csv_files.load_raw_table(spark, data_dir, merges, folder)
+    elif not exists(spark, table_path(folder, merges)):
+        write_table(small_table(spark, [], SCHEMAS[merges]), table_path(folder, merges))
     return stack(dict(zip(RAW_SCHEMAS, counts)), "table_name")
 
 

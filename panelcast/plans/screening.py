@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.columns import CANDIDATE_INPUTS, FEATURES, VISITORS
+from panelcast.columns import CANDIDATE_INPUTS, CITY, CITY_BOOKED, CITY_FEATURES, DATE, FEATURES, STORE, VISITORS
 from panelcast.operators import screening
+from panelcast.operators.joins import join_lookup
 from panelcast.plans.feature_tables import FeatureBuild
 from panelcast.plans.inputs import Inputs
 from panelcast.session import run_concurrently
@@ -29,24 +30,34 @@ def feature_correlation_matrix(
 
     Each pair uses the rows that have both. The report is written to ``correlations.csv``.
     """
-    path = f"{output_folder(spark, output_dir)}/correlations.csv"
-    return _correlation_report(Inputs(spark, data_dir), path)
+    pairs = _correlations(FeatureBuild(Inputs(spark, data_dir)).training_rows())
+    write_csv(pairs, f"{output_folder(spark, output_dir)}/correlations.csv")
+    return pairs
 
 
 def correlation_shift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how merging cities into markets changes the correlations between features.
 
-    Writes both reports, ``correlations_before.csv`` and ``correlations_after.csv``.
+    Only the city features change, so each row gets both versions of those and one pass serves both
+    reports. They are written to ``correlations_before.csv`` and ``correlations_after.csv``.
     """
-    folder = output_folder(spark, output_dir)
     inputs = Inputs(spark, data_dir)
     stores = materialize(inputs.stores_by_market(inputs.markets()), "stores")
     merged = inputs.with_markets_as_cities(stores.where("feed = 'air'"), stores.where("feed = 'hpg'"))
-    reports = [
-        partial(_correlation_report, inputs, f"{folder}/correlations_before.csv"),
-        partial(_correlation_report, merged, f"{folder}/correlations_after.csv"),
-    ]
-    return screening.compare_correlations(*run_concurrently(spark, reports))
+    rows, market_days = run_concurrently(
+        spark, [FeatureBuild(inputs).training_rows, partial(FeatureBuild(merged).table, "city_days")]
+    )
+
+    by_market = {name: f"market_{name}" for name in CITY_FEATURES}
+    rows = rows.join(merged.store_attributes().selectExpr(STORE, f"{CITY} AS market"), STORE)
+    rows = join_lookup(rows, market_days.withColumnsRenamed({CITY: "market", **by_market}), ["market", DATE])
+    pairs = _correlations(rows.fillna(0.0, [by_market[CITY_BOOKED]]), *by_market.values())
+
+    before, after = screening.split_versions(pairs, by_market)
+    folder = output_folder(spark, output_dir)
+    write_csv(before, f"{folder}/correlations_before.csv")
+    write_csv(after, f"{folder}/correlations_after.csv")
+    return screening.compare_correlations(before, after)
 
 
 def feature_filter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +81,11 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop features weakly related to visitors, then remove collinear ones one at a time.
 
-    The festival flag is never called weak: it is rare, but it marks the busiest week of the year.
+    The festival flag is never called weak: it is rarely set, but that week is unusually busy.
     """
     training = FeatureBuild(Inputs(spark, data_dir)).training_rows()
     return screening.screen_features(training, CANDIDATE_INPUTS, VISITORS, ["golden_week_flg"])
 
 
-def _correlation_report(inputs: Inputs, path: str) -> DataFrame:
-    training = FeatureBuild(inputs).training_rows()
-    pairs = materialize(screening.correlation_pairs(training, [VISITORS, *FEATURES]), "correlations")
-    write_csv(pairs, path)
-    return pairs
+def _correlations(training: DataFrame, *more_features: str) -> DataFrame:
+    return materialize(screening.correlation_pairs(training, [VISITORS, *FEATURES, *more_features]), "correlations")

@@ -18,7 +18,10 @@ class MaintainedTable:
 
     def result(self) -> DataFrame:
         """Wait until the stream has ended, and read the table."""
-        self.query.awaitTermination()
+        try:
+            self.query.awaitTermination()
+        finally:
+            self.query.stop()
         return self.table.read()
 
 

@@ -51,7 +51,9 @@ def fit_linear(rows: pd.DataFrame, inputs: Sequence[str]) -> Callable[[dict], fl
     return predict
 
 
-def forecast(predict: Callable[[dict], float], targets: pd.DataFrame, history: pd.DataFrame) -> dict:
+def forecast(
+    predict: Callable[[dict], float], targets: pd.DataFrame, history: pd.DataFrame, frozen: Sequence[str] = ()
+) -> dict:
     """Predictions by store and date, each day seeing the earlier ones as visitors."""
     dates = sorted(set(targets["visit_date"]))
     history = history[history["visit_date"] < dates[0]]
@@ -66,7 +68,7 @@ def forecast(predict: Callable[[dict], float], targets: pd.DataFrame, history: p
             lead = row["reservation_offset"] = min(step, 39)
             for measure in ("total_reservations", "total_reservations_nbrs"):
                 row[measure] = row[f"{measure}_{lead}"]
-            row |= _features(month, city_means[row["city"]], row["air_store_id"], today)
+            row |= _features(month, city_means[row["city"]], row["air_store_id"], today) | {n: row[n] for n in frozen}
             result[row["air_store_id"], today] = max(predict(row), 0.0)
         visitors |= result
     return result

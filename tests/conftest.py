@@ -1,9 +1,16 @@
 """Fixtures shared by all tests: one Spark session and two sets of input tables."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+import pyarrow as pa
 import pytest
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
+from panelcast.cli import jobs
 from panelcast.plans.feature_tables import FeatureBuild
 from panelcast.plans.inputs import Inputs
 from panelcast.session import create_session
@@ -12,6 +19,15 @@ from tests.odd_tables import write_odd_tables
 pytest.register_assert_rewrite("tests.comparison")
 
 
+@dataclass(frozen=True)
+class FinishedJob:
+    """A job's result, also fetched as ``rows``, and the folder that it wrote to."""
+
+    result: DataFrame
+    rows: pa.Table
+    folder: str
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -50,6 +66,36 @@ def odd_features(spark, odd_dir):
     return FeatureBuild(Inputs(spark, odd_dir)).write_all()
 
 
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, tmp_path_factory):
+    """Start the jobs of a module's selected tests in a few threads; on small tables they mostly wait."""
+
+    def run(function, data: str, folder: str, settings: dict) -> FinishedJob:
+        result = function(spark, data, **settings)
+        return FinishedJob(result, result.toArrow(), folder)
+
+    def start(name: str, tables: str = "odd_dir", **settings):
+        function, folder = jobs()[name], str(tmp_path_factory.mktemp(name))
+        parameters = inspect.signature(function).parameters
+        if "output_dir" in parameters:
+            settings["output_dir"] = folder
+        if "feature_dir" in parameters:
+            settings["feature_dir"] = request.getfixturevalue("odd_features").folder
+        data = request.getfixturevalue(tables)
+        return pool.submit(inheritable_thread_target(spark)(run), function, data, folder, settings)
+
+    pool = ThreadPoolExecutor(6)
+    marks = {item: item.get_closest_marker("job") for item in request.session.items if item.module is request.module}
+    yield {item: start(*mark.args, **mark.kwargs) for item, mark in marks.items() if mark}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job(request, started_jobs) -> FinishedJob:
+    """The outcome of the job that the test's ``job`` mark names, by default on the awkward tables."""
+    return started_jobs[request.node].result()
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every table look too large to broadcast, as it would on a big cluster."""

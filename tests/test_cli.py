@@ -30,6 +30,7 @@ def test_a_job_takes_settings_and_writes_its_result(spark, odd_dir, tmp_path, ca
         (["visit_panel"], "--data is required"),
         (["visit_panel", "--data", "anywhere", "--set", "colour=red"], "colour"),
         (["interim_tables_build", "--data", "/no/such/folder"], "is missing"),
+        (["visit_panel", "--data", "/no/such/folder"], "does not exist"),
     ],
 )
 def test_mistakes_end_with_a_message(arguments, message, capsys):

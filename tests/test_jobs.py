@@ -10,10 +10,11 @@ from panelcast.columns import CANDIDATE_INPUTS, DATE, MODEL_INPUTS
 from panelcast.models import recursive
 from panelcast.models.baseline import WeekdayBaselineModel
 from panelcast.models.boosted import BoostedModel
-from panelcast.models.linear import LinearModel
-from panelcast.plans import baseline, boosted, errors, features, forecasting, linear, preparation
-from panelcast.plans.feature_tables import FeatureBuild
+from panelcast.models.linear import LinearModel, Term
+from panelcast.plans import boosted, errors, forecasting, preparation
+from panelcast.plans.feature_tables import FeatureBuild, FeatureTables
 from panelcast.plans.inputs import Inputs
+from panelcast.plans.publishing import publish
 from panelcast.sources.storage import read_json
 from panelcast.sources.tables import InputError
 from tests import brute_force
@@ -22,6 +23,9 @@ from tests.frames import log_error, to_pandas
 from tests.odd_tables import write_rows
 
 FEW_TREES = {"trees": 3, "learning_rate": 0.5, "min_leaf_rows": 5}
+SMALL_GRIDS = {"coarse_grid": {"max_depth": [1, 3], "trees": [1]}, "fine_grid": {"trees": [1, 2]}}
+
+pytestmark = pytest.mark.usefixtures("started_jobs")
 
 
 def submission(spark, folder) -> dict:
@@ -65,9 +69,59 @@ def test_preparation_checks_its_inputs_before_writing(spark, tmp_path):
     assert not (tmp_path / "interim").exists()
 
 
-def test_refreshing_the_next_day_leaves_other_dates_alone(spark, odd_dir, expected, tmp_path):
-    refreshed = features.next_day_features(spark, odd_dir, str(tmp_path)).first()
-    stored = to_pandas(spark.read.parquet(f"{tmp_path}/future_rows"))
+def test_publishing_refreshes_the_booking_gaps_that_a_model_uses(spark, odd_features, tmp_path):
+    minus_gap = LinearModel(1.0, (Term("res_visitors_diff", 0, 1, -1, True, -1),))
+    tables = FeatureTables(spark, odd_features.folder)
+    tables.timeline = odd_features.holdout_dates
+    result = dict(publish(minus_gap, tables, str(tmp_path), {}).select("id", "predicted").collect())
+
+    # Without bookings the gap is minus yesterday's visitors, so each forecast is the last one plus 1.
+    first, second = tables.holdout_dates.dates[:2]
+    assert result[f"air_alone_{second}"] == result[f"air_alone_{first}"] + 1
+    assert result["air_zero_2016-11-30"] == 2
+
+
+def test_the_sampled_search_records_its_trials_and_refits_the_best(spark, odd_dir, tmp_path, monkeypatch):
+    short = [{"max_depth": 1, "trees": 1}, {"max_depth": 4, "trees": 2}]
+    monkeypatch.setattr(boosted.tuning, "sample_tree_settings", lambda *_, **__: short)
+    board = boosted.sampled_search(spark, odd_dir, str(tmp_path), time_budget=None).orderBy("place").collect()
+    for trial in board:
+        assert read_json(spark, f"{tmp_path}/trials/{trial.trial}.json").items() < trial.asDict().items()
+    assert len(board) == 2
+    assert BoostedModel.load(spark, f"{tmp_path}/model").ensemble.getNumTrees == board[0].trees
+
+
+def test_raw_to_submission_resumes_and_equals_a_plain_simulation(spark, odd_dir, tmp_path, monkeypatch):
+    raw, output = shutil.copytree(odd_dir, tmp_path / "raw"), tmp_path / "output"
+    write_table = recursive.write_table
+
+    def fail_on_the_third_day(rows, path, **options):
+        if path == f"{output}/forecast/2016-12-01":
+            raise InterruptedError
+        return write_table(rows, path, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(recursive, "write_table", fail_on_the_third_day)
+        forecasting.raw_to_submission(spark, str(raw), str(output))
+    finished = file_times(output)
+    result = dict(forecasting.raw_to_submission(spark, str(raw), str(output)).collect())
+    assert finished.items() < file_times(output).items()
+
+    markets = (spark.read.parquet(f"{output}/interim/{feed}_stores") for feed in ("air", "hpg"))
+    tables = FeatureBuild(Inputs(spark, odd_dir).with_markets_as_cities(*markets))
+    predict = brute_force.fit_linear(to_pandas(tables.train_rows()), MODEL_INPUTS)
+    wanted = brute_force.forecast(predict, to_pandas(tables.future), to_pandas(tables.panel))
+    assert result == pytest.approx({f"{store}_{day}": value for (store, day), value in wanted.items()})
+
+    write_rows(raw / "name_merges.parquet", "name_merges", [])
+    with pytest.raises(InputError, match="other inputs"):
+        forecasting.raw_to_submission(spark, str(raw), str(output))
+
+
+@pytest.mark.job("next_day_features")
+def test_refreshing_the_next_day_leaves_other_dates_alone(job, spark, expected):
+    refreshed = job.result.first()
+    stored = to_pandas(spark.read.parquet(f"{job.folder}/future_rows"))
     assert len(stored.drop_duplicates(["air_store_id", DATE])) == expected["future_days"].num_rows
     assert set(stored.dropna(subset="visitors_mean_7")[DATE]) == {refreshed.visit_date}
 
@@ -80,19 +134,21 @@ def test_the_stored_future_table_has_every_lead(odd_features):
         assert (curves.diff(axis=1).iloc[:, 1:] <= 1e-12).all(axis=None)
 
 
-def test_the_baseline_job_writes_scores_model_and_submission(spark, odd_dir, odd_features, expected, tmp_path):
-    result = dict(baseline.baseline_forecast_job(spark, odd_dir, str(tmp_path)).collect())
-    assert submission(spark, tmp_path) == result
+@pytest.mark.job("baseline_forecast_job")
+def test_the_baseline_job_writes_scores_model_and_submission(job, spark, odd_features, expected):
+    result = dict(job.result.collect())
+    assert submission(spark, job.folder) == result
 
     overall = expected["forecast_metrics"].to_pandas().query("dimension == 'all'").iloc[0, 2:]
-    assert read_json(spark, f"{tmp_path}/summary.json")["holdout"] == pytest.approx(overall.to_dict())
-    reloaded = WeekdayBaselineModel.load(spark, f"{tmp_path}/model").transform(odd_features.future)
+    assert read_json(spark, f"{job.folder}/summary.json")["holdout"] == pytest.approx(overall.to_dict())
+    reloaded = WeekdayBaselineModel.load(spark, f"{job.folder}/model").transform(odd_features.future)
     assert {f"{row.air_store_id}_{row.visit_date}": row.predicted for row in reloaded.collect()} == result
 
 
-def test_the_ridge_job_forecasts_both_stages_with_its_saved_model(spark, odd_dir, odd_features, tmp_path):
-    result = to_pandas(linear.ridge_forecast_job(spark, odd_dir, str(tmp_path), odd_features.folder))
-    model = LinearModel.load(spark, f"{tmp_path}/model")
+@pytest.mark.job("ridge_forecast_job")
+def test_the_ridge_job_forecasts_both_stages_with_its_saved_model(job, spark, odd_dir, odd_features):
+    result = job.rows.to_pandas()
+    model = LinearModel.load(spark, f"{job.folder}/model")
 
     def predict(row):
         known = {name: value for name, value in row.items() if value is not None and value == value}
@@ -104,71 +160,77 @@ def test_the_ridge_job_forecasts_both_stages_with_its_saved_model(spark, odd_dir
         wanted = brute_force.forecast(predict, to_pandas(rows), to_pandas(odd_features.panel))
         wanted = {f"{store}_{day}": value for (store, day), value in wanted.items()}
         assert result[result["stage"] == stage].set_index("id")["predicted"].to_dict() == pytest.approx(wanted)
-    assert submission(spark, tmp_path) == pytest.approx(wanted)
+    assert submission(spark, job.folder) == pytest.approx(wanted)
 
-    summary, holdout = read_json(spark, f"{tmp_path}/summary.json"), result.dropna()
+    summary, holdout = read_json(spark, f"{job.folder}/summary.json"), result.dropna()
     assert set(holdout["stage"]) == {"holdout"}
     assert summary["holdout"]["rmsle"] == pytest.approx(log_error(holdout["actual"], holdout["predicted"]))
-    overall = errors.forecast_metrics(spark, odd_dir, f"{tmp_path}/holdout").where("dimension = 'all'")
+    overall = errors.forecast_metrics(spark, odd_dir, f"{job.folder}/holdout").where("dimension = 'all'")
     assert overall.drop("dimension", "group_name").first().asDict() == pytest.approx(summary["holdout"])
     assert summary["selected_count"] == len(summary["selected_features"]) >= len(model.inputs)
 
 
-def test_the_boosted_job_tunes_selects_and_publishes(spark, odd_dir, odd_features, beats_the_mean, tmp_path):
-    grids = {"coarse_grid": {"max_depth": [1, 3], "trees": [1]}, "fine_grid": {"trees": [1, 2]}}
-    result = boosted.boosted_forecast_job(spark, odd_dir, str(tmp_path), odd_features.folder, keep=6, **grids)
+@pytest.mark.job("boosted_forecast_job", keep=6, **SMALL_GRIDS)
+def test_the_boosted_job_tunes_selects_and_publishes(job, spark, beats_the_mean):
+    result = job.result
     assert beats_the_mean(to_pandas(result.where("stage = 'holdout'")))
-    assert submission(spark, tmp_path) == dict(result.where("stage = 'future'").select("id", "predicted").collect())
+    assert submission(spark, job.folder) == dict(result.where("stage = 'future'").select("id", "predicted").collect())
 
-    ranking = spark.read.parquet(f"{tmp_path}/feature_ranking")
+    ranking = spark.read.parquet(f"{job.folder}/feature_ranking")
     kept = {row.feature for row in ranking.where("place <= 6").collect()}
-    assert set(read_json(spark, f"{tmp_path}/summary.json")["features"]) == kept
-    assert set(BoostedModel.load(spark, f"{tmp_path}/model").inputs) == kept
+    assert set(read_json(spark, f"{job.folder}/summary.json")["features"]) == kept
+    assert set(BoostedModel.load(spark, f"{job.folder}/model").inputs) == kept
     for name in ("coarse", "fine"):
-        assert spark.read.parquet(f"{tmp_path}/{name}_leaderboard").count() == 2
+        assert spark.read.parquet(f"{job.folder}/{name}_leaderboard").count() == 2
 
 
-def test_the_boosted_model_beats_the_training_mean(spark, odd_dir, beats_the_mean):
-    assert beats_the_mean(to_pandas(boosted.boosted_model_fit(spark, odd_dir, **FEW_TREES)))
+@pytest.mark.job("boosted_model_fit", **FEW_TREES)
+def test_the_boosted_model_beats_the_training_mean(job, beats_the_mean):
+    assert beats_the_mean(job.rows.to_pandas())
 
 
-def test_tree_attribution_explains_a_useful_forecast(spark, odd_dir, odd_features, beats_the_mean):
-    explained = to_pandas(boosted.tree_attribution(spark, odd_dir, **FEW_TREES))
+@pytest.mark.job("tree_attribution", **FEW_TREES)
+def test_tree_attribution_explains_a_useful_forecast(job, odd_features, beats_the_mean):
+    explained = job.rows.to_pandas()
     total = explained["base_value"] + explained[[f"contribution_{name}" for name in MODEL_INPUTS]].sum(axis=1)
     assert list(total) == pytest.approx(list(explained["prediction"]), abs=1e-9)
     both = explained.merge(to_pandas(odd_features.holdout_rows()))
     assert beats_the_mean(both.assign(actual=both["visitors"], predicted=both["prediction"].clip(0)))
 
 
-def test_split_counts_cover_every_input(spark, odd_dir):
-    ranking = to_pandas(boosted.tree_feature_importance(spark, odd_dir, trees=2, max_depth=2))
+@pytest.mark.job("tree_feature_importance", trees=2, max_depth=2)
+def test_split_counts_cover_every_input(job):
+    ranking = job.rows.to_pandas()
     assert sorted(ranking["feature"]) == sorted(MODEL_INPUTS)
     assert (ranking["split_count"].sum(), ranking["share"].sum()) == (6, pytest.approx(1))
 
 
-def test_the_boosted_grid_search_saves_its_winner(spark, odd_dir, tmp_path):
-    grid = {"max_depth": [2], "learning_rate": [0.5], "trees": [1, 3]}
-    board = boosted.boosted_grid_search(spark, odd_dir, str(tmp_path), grid).orderBy("place").collect()
+@pytest.mark.job("boosted_grid_search", grid={"max_depth": [2], "learning_rate": [0.5], "trees": [1, 3]})
+def test_the_boosted_grid_search_saves_its_winner(job, spark):
+    board = job.result.orderBy("place").collect()
     assert len(board) == 2 and board[0].mean_rmsle < board[1].mean_rmsle
-    assert BoostedModel.load(spark, f"{tmp_path}/model").ensemble.getNumTrees == board[0].trees
+    assert BoostedModel.load(spark, f"{job.folder}/model").ensemble.getNumTrees == board[0].trees
 
 
-def test_the_lead_aware_forecast_counts_its_lead_from_the_first_day(spark, odd_dir, beats_the_mean):
-    forecast = to_pandas(boosted.lead_aware_forecast(spark, odd_dir, **FEW_TREES))
+@pytest.mark.job("lead_aware_forecast", **FEW_TREES)
+def test_the_lead_aware_forecast_counts_its_lead_from_the_first_day(job, beats_the_mean):
+    forecast = job.rows.to_pandas()
     assert beats_the_mean(forecast)
     assert list(forecast["reservation_offset"]) == list(forecast[DATE].rank(method="dense"))
 
 
-def test_selection_by_attribution_ranks_every_candidate(spark, odd_dir, odd_features):
-    ranking = to_pandas(boosted.attribution_selection(spark, odd_dir, **FEW_TREES)).sort_values("place")
+@pytest.mark.job("attribution_selection", **FEW_TREES)
+def test_selection_by_attribution_ranks_every_candidate(job, odd_features):
+    ranking = job.rows.to_pandas().sort_values("place")
     assert sorted(ranking["feature"]) == sorted(CANDIDATE_INPUTS)
     assert list(ranking["selected"]) == [True] * 35 + [False] * 25
     assert ranking["mean_abs"].is_monotonic_decreasing
     assert set(ranking["explained_rows"]) == {odd_features.train_dates.split(0.2)[1].row_count()}
 
 
-def test_the_comparison_scores_the_baseline_by_stretch(spark, odd_dir, expected, tmp_path):
-    stretches = boosted.model_comparison_job(spark, odd_dir, str(tmp_path), **FEW_TREES).collect()
+@pytest.mark.job("model_comparison_job", **FEW_TREES)
+def test_the_comparison_scores_the_baseline_by_stretch(job, spark, expected):
+    stretches = job.result.collect()
     residuals = expected["baseline_residuals"].to_pandas()
     assert sorted(stretch.bucket for stretch in stretches) == [0, 1, 2, 3, 4]
     assert sum(stretch.row_count for stretch in stretches) == len(residuals)
@@ -176,41 +238,4 @@ def test_the_comparison_scores_the_baseline_by_stretch(spark, odd_dir, expected,
         rows = residuals[residuals[DATE].between(stretch.first_date, stretch.last_date)]
         assert stretch.baseline_rmsle == pytest.approx(log_error(rows["actual"], rows["predicted"]))
         assert 0 < stretch.boosted_rmsle < log_error(rows["actual"], rows["actual"].mean())
-    assert spark.read.parquet(f"{tmp_path}/daily_means").count() == residuals[DATE].nunique()
-
-
-def test_the_sampled_search_records_its_trials_and_refits_the_best(spark, odd_dir, tmp_path, monkeypatch):
-    short = [{"max_depth": 1, "trees": 1}, {"max_depth": 4, "trees": 2}]
-    monkeypatch.setattr(boosted.tuning, "sample_tree_settings", lambda *_, **__: short)
-    board = boosted.sampled_search(spark, odd_dir, str(tmp_path), time_budget=None).orderBy("place").collect()
-    for trial in board:
-        assert read_json(spark, f"{tmp_path}/trials/{trial.trial}.json").items() < trial.asDict().items()
-    assert len(board) == 2
-    assert BoostedModel.load(spark, f"{tmp_path}/model").ensemble.getNumTrees == board[0].trees
-
-
-def test_raw_to_submission_resumes_and_equals_a_plain_simulation(spark, odd_dir, tmp_path, monkeypatch):
-    raw, output = shutil.copytree(odd_dir, tmp_path / "raw"), tmp_path / "output"
-    write_table = recursive.write_table
-
-    def fail_on_the_third_day(rows, path, **options):
-        if path.endswith("forecast/2016-12-01"):
-            raise InterruptedError
-        return write_table(rows, path, **options)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(recursive, "write_table", fail_on_the_third_day)
-        forecasting.raw_to_submission(spark, str(raw), str(output))
-    finished = file_times(output)
-    result = dict(forecasting.raw_to_submission(spark, str(raw), str(output)).collect())
-    assert finished.items() < file_times(output).items()
-
-    markets = (spark.read.parquet(f"{output}/interim/{feed}_stores") for feed in ("air", "hpg"))
-    tables = FeatureBuild(Inputs(spark, odd_dir).with_markets_as_cities(*markets))
-    predict = brute_force.fit_linear(to_pandas(tables.train_rows()), MODEL_INPUTS)
-    wanted = brute_force.forecast(predict, to_pandas(tables.future), to_pandas(tables.panel))
-    assert result == pytest.approx({f"{store}_{day}": value for (store, day), value in wanted.items()})
-
-    write_rows(raw / "name_merges.parquet", "name_merges", [])
-    with pytest.raises(InputError, match="other inputs"):
-        forecasting.raw_to_submission(spark, str(raw), str(output))
+    assert spark.read.parquet(f"{job.folder}/daily_means").count() == residuals[DATE].nunique()

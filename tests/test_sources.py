@@ -1,5 +1,6 @@
 """Loading, checking and storing tables."""
 
+import itertools
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -20,6 +21,20 @@ def test_csv_files_give_back_every_row_exactly(spark, odd_dir, tmp_path):
     ingest.source_files_load(spark, odd_dir, str(tmp_path))
     for name in RAW_SCHEMAS:
         assert_same_rows(read_table(spark, f"{tmp_path}/tables", name), read_table(spark, odd_dir, name))
+    assert read_table(spark, f"{tmp_path}/tables", "name_merges").isEmpty()
+
+    (tmp_path / "raw" / "name_merges.csv").write_text("old_name,new_name,name_kind\na,b,city\n")
+    ingest.load_raw_files(spark, f"{tmp_path}/raw", f"{tmp_path}/tables")
+    assert read_table(spark, f"{tmp_path}/tables", "name_merges").count() == 1
+
+
+def test_any_catalogue_text_survives_csv(spark, tmp_path):
+    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "'", "é", "None"]
+    texts = [None, *("".join(parts) for size in range(4) for parts in itertools.product(pieces, repeat=size))]
+    schema = "first string, number int, last string"
+    rows = small_table(spark, [(text, number, text) for number, text in enumerate(texts)], schema)
+    csv_files.write_csv(rows, str(tmp_path))
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path), schema, multiline=True), rows)
 
 
 def test_a_time_that_daylight_saving_skips_keeps_its_wall_clock_value(spark, tmp_path):

@@ -1,52 +1,32 @@
 """Every query that has an SQL statement returns the statement's rows, by a plan that scales."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
-from pyspark import inheritable_thread_target
 
 from panelcast.cli import jobs
 from panelcast.statements import load_statement, statement_texts
 from tests.comparison import Expected, assert_same_rows
 
-STATED = [name for name in jobs() if name in statement_texts()]
+STATED = sorted(jobs().keys() & statement_texts().keys())
+CASES = [
+    pytest.param(name, tables, marks=pytest.mark.job(name, tables))
+    for name in STATED
+    for tables in ("data_dir", "odd_dir")
+]
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, odd_dir):
-    return {"supplied": data_dir, "odd": odd_dir}
-
-
-@pytest.fixture(scope="module")
-def expected(folders):
-    return {tables: Expected(folder) for tables, folder in folders.items()}
-
-
-@pytest.fixture(scope="module")
-def runs(request, spark, folders):
-    """Start all selected queries in a few threads, since on small tables they mostly wait."""
-
-    def run(name: str, tables: str) -> tuple[pa.Table, str]:
-        result = jobs()[name](spark, folders[tables])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
-
-    selected = [item for item in request.session.items if item.originalname == "test_query"]
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(inheritable_thread_target(spark)(run), *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def expected(data_dir, odd_dir):
+    return {"data_dir": Expected(data_dir), "odd_dir": Expected(odd_dir)}
 
 
-@pytest.mark.parametrize("tables", ["supplied", "odd"])
-@pytest.mark.parametrize("name", STATED)
-def test_query(runs, expected, name, tables):
-    rows, plan = runs[name, tables].result()
-    assert_same_rows(rows, expected[tables][name])
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(job, expected, name, tables):
+    assert_same_rows(job.rows, expected[tables][name])
+    plan = job.result._jdf.queryExecution().executedPlan().toString()
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
 
 
 def test_a_loaded_statement_stands_alone(odd_dir, expected):
     alone = Expected(odd_dir).query(load_statement("walk_in_report"))
-    assert_same_rows(alone, expected["odd"]["walk_in_report"])
+    assert_same_rows(alone, expected["odd_dir"]["walk_in_report"])

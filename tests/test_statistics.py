@@ -13,11 +13,14 @@ from panelcast.operators import quantiles, screening
 from panelcast.operators.moments import collect_moments
 from panelcast.operators.sampling import draw_rows
 from panelcast.plans import audit, bookings, demand, opening
-from panelcast.plans import screening as screening_plans
+from panelcast.plans.feature_tables import FeatureBuild
+from panelcast.plans.inputs import Inputs
 from panelcast.session import small_table
 from tests.comparison import Expected, assert_same_rows
 from tests.frames import to_pandas
 
+pytestmark = pytest.mark.usefixtures("started_jobs")
+
 
 def spread(spark, frame: pd.DataFrame):
     return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False)).repartition(5)
@@ -139,17 +142,19 @@ def test_screening_drops_exact_dependence_and_restores_what_the_fit_needs(spark)
     assert {name: result[name] for name in steps} == steps
 
 
-def test_feature_screening_equals_plain_regressions(spark, data_dir):
+@pytest.mark.job("feature_screening", "data_dir")
+def test_feature_screening_equals_plain_regressions(job, data_dir):
     rows = Expected(data_dir)["feature_table_build"].to_pandas()
     related = rows[list(CANDIDATE_INPUTS)].corrwith(rows["visitors"]) >= 0.2
     candidates = [name for name in CANDIDATE_INPUTS if related[name] or name == "golden_week_flg"]
     wanted = {name: ("kept" if name in candidates else "weak", None, None) for name in CANDIDATE_INPUTS}
     wanted |= eliminate_by_regressions(rows.dropna(), candidates, "visitors")
-    assert {row[0]: row[1:] for row in screening_plans.feature_screening(spark, data_dir).collect()} == wanted
+    assert {row[0]: row[1:] for row in job.result.collect()} == wanted
 
 
-def test_markets_shift_only_the_correlations_of_city_features(spark, odd_dir, tmp_path):
-    shifts = to_pandas(screening_plans.correlation_shift(spark, odd_dir, str(tmp_path)))
+@pytest.mark.job("correlation_shift")
+def test_markets_shift_only_the_correlations_of_city_features(job, spark, odd_dir):
+    shifts = job.rows.to_pandas()
     before = Expected(odd_dir)["feature_correlation_matrix"].to_pandas()
     both = shifts.merge(before, validate="one_to_one")
     assert len(both) == len(before)
@@ -158,13 +163,21 @@ def test_markets_shift_only_the_correlations_of_city_features(spark, odd_dir, tm
     by_city = (shifts["feature_a"] + shifts["feature_b"]).str.contains("nbr|air_city_te")
     assert (shifts.loc[~by_city, "shift"].dropna() == 0).all()
     assert shifts.loc[by_city, "shift"].abs().max() > 0
+
+    inputs = Inputs(spark, odd_dir)
+    stores = inputs.stores_by_market(inputs.markets())
+    merged = inputs.with_markets_as_cities(stores.where("feed = 'air'"), stores.where("feed = 'hpg'"))
+    rebuilt = to_pandas(FeatureBuild(merged).training_rows()).corr(numeric_only=True)
+    after = [rebuilt.loc[pair] for pair in zip(shifts["feature_a"], shifts["feature_b"])]
+    np.testing.assert_allclose(shifts["correlation_after"], after, atol=1e-9)
     for name in ("before", "after"):
-        assert spark.read.csv(f"{tmp_path}/correlations_{name}.csv", header=True).count() == len(before)
+        assert spark.read.csv(f"{job.folder}/correlations_{name}.csv", header=True).count() == len(before)
 
 
-def test_approximate_quartiles_are_close_in_rank(spark, odd_dir, odd_features):
+@pytest.mark.job("approx_feature_quartiles")
+def test_approximate_quartiles_are_close_in_rank(job, odd_features):
     rows = to_pandas(odd_features.training)
-    profiles = screening_plans.approx_feature_quartiles(spark, odd_dir).collect()
+    profiles = job.result.collect()
     assert {profile.feature for profile in profiles} == {"visitors", *FEATURES}
     for profile in profiles:
         values = np.sort(rows[profile.feature].dropna())

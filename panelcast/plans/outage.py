@@ -1,6 +1,7 @@
 """Repairing the primary booking feed's outage, and judging the repair."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from panelcast.operators import bookings, outage
 from panelcast.plans.inputs import Inputs
 from panelcast.session import run_concurrently
 from panelcast.settings import OUTAGE
-from panelcast.sources.storage import output_folder, write_table
+from panelcast.sources.storage import fingerprint, is_complete, output_folder, read_json, write_json, write_table
+from panelcast.sources.tables import table_path
 
 __all__ = [
     "feed_scale_factors",
@@ -40,16 +42,13 @@ def booking_outage_repair(
     """Rebuild the primary feed's daily guests, with estimates in place of the outage.
 
     The stored table ``air_bookings`` has the outage in a partition of its own. That partition is
-    replaced whole by the estimates, while the other holds every other booking unchanged, so a
+    replaced whole by the estimates while the other bookings stay as they are, so a
     second run adds nothing. Returns the daily series, whose ``source`` is ``feed``, ``filled``
     (no bookings), ``scaled`` or ``weekday``.
     """
     inputs = Inputs(spark, data_dir)
     table = f"{output_folder(spark, output_dir)}/air_bookings"
-    regular = inputs.primary.where(~OUTAGE.contains(DATE)).withColumn("source", F.lit("feed"))
-    history, _ = run_concurrently(
-        spark, [inputs.booking_history, lambda: write_table(regular, f"{table}/period=regular")]
-    )
+    history, _ = run_concurrently(spark, [inputs.booking_history, partial(_store_regular_bookings, inputs, table)])
     estimates = outage.as_bookings(outage.estimate_outage(history))
     estimates = write_table(estimates, f"{table}/period=outage")
     return outage.regular_days(history).unionByName(
@@ -86,3 +85,13 @@ def outage_repair_comparison(
         )
     rows = days.agg(F.array(*summaries).alias("settings")).select(F.inline("settings"))
     return rows.withColumn("rounded_correlation", F.bround("correlation", 2))
+
+
+def _store_regular_bookings(inputs: Inputs, table: str) -> None:
+    """Write the bookings outside the outage, unless those of this very feed are already stored."""
+    spark, partition, record = inputs.spark, f"{table}/period=regular", f"{table}/_source.json"
+    source = {"air_reserve": fingerprint(spark, table_path(inputs.data_dir, "air_reserve"))}
+    if is_complete(spark, partition) and is_complete(spark, record) and read_json(spark, record) == source:
+        return
+    write_table(inputs.primary.where(~OUTAGE.contains(DATE)).withColumn("source", F.lit("feed")), partition)
+    write_json(spark, source, record)

@@ -11,7 +11,7 @@ from panelcast.models import recursive
 from panelcast.models.baseline import WeekdayBaselineModel
 from panelcast.models.boosted import BoostedModel
 from panelcast.models.linear import LinearModel, Term
-from panelcast.plans import boosted, errors, forecasting, preparation
+from panelcast.plans import boosted, errors, forecasting, outage, preparation
 from panelcast.plans.feature_tables import FeatureBuild, FeatureTables
 from panelcast.plans.inputs import Inputs
 from panelcast.plans.publishing import publish
@@ -56,13 +56,24 @@ def beats_the_mean(odd_features):
     return check
 
 
-@pytest.mark.parametrize("name", ["interim_tables_build", "booking_outage_repair", "next_day_features"])
+@pytest.mark.parametrize("name", ["interim_tables_build", "next_day_features"])
 def test_a_second_run_gives_the_same_rows(spark, odd_dir, expected, tmp_path, name):
     job = cli.jobs()[name]
     job(spark, odd_dir, str(tmp_path))
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), expected[name])
 
 
+def test_a_second_repair_replaces_only_the_outage(spark, odd_dir, expected, tmp_path):
+    table = tmp_path / "air_bookings"
+    outage.booking_outage_repair(spark, odd_dir, str(tmp_path))
+    stored, regular_files = spark.read.parquet(str(table)).toArrow(), file_times(table / "period=regular")
+
+    assert_same_rows(outage.booking_outage_repair(spark, odd_dir, str(tmp_path)), expected["booking_outage_repair"])
+    assert_same_rows(spark.read.parquet(str(table)), stored)
+    assert file_times(table / "period=regular") == regular_files
+    assert stored.to_pandas().query("period == 'outage'")["reserve_datetime"].isna().all()
+
+
 def test_preparation_checks_its_inputs_before_writing(spark, tmp_path):
     with pytest.raises(InputError, match="air_visit_data is missing"):
         preparation.interim_tables_build(spark, str(tmp_path), f"{tmp_path}/interim")

@@ -4,12 +4,13 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 executor never loses them.
 """
 
+import hashlib
 import json
 import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -88,12 +89,34 @@ def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first().value)
 
 
+def remembered(spark: SparkSession, folder: str | None, task: object, compute: Callable[[], list]) -> list:
+    """The result of a costly step: as recorded in ``folder`` for an equal ``task``, or computed and recorded."""
+    if folder is None:
+        return compute()
+    path = f"{folder}/{hashlib.sha256(repr(task).encode()).hexdigest()[:24]}.json"
+    if not is_complete(spark, path):
+        write_json(spark, {"task": repr(task), "result": compute()}, path)
+    return read_json(spark, path)["result"]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the path ran to its end."""
     return exists(spark, f"{path}/{_MARKER}")

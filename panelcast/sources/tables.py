@@ -61,7 +61,11 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
 
 def bind_run(spark: SparkSession, data_dir: str, names: Iterable[str], run_dir: str) -> None:
     """Tie a resumable run's folder to its inputs, so that it never resumes on different ones."""
-    inputs = {name: fingerprint(spark, table_path(data_dir, name)) for name in names}
+    bind_to(spark, {name: fingerprint(spark, table_path(data_dir, name)) for name in names}, run_dir)
+
+
+def bind_to(spark: SparkSession, inputs: dict, run_dir: str) -> None:
+    """Record a description of a run's inputs in its folder; raise ``InputError`` if another is there."""
     record = f"{run_dir}/inputs.json"
     if not is_complete(spark, record):
         write_json(spark, inputs, record)

@@ -35,27 +35,18 @@ def booking_totals(primary: DataFrame, secondary: DataFrame) -> DataFrame:
 
 
 def cross_feed_duplicates(primary: DataFrame, secondary: DataFrame, links: DataFrame) -> DataFrame:
-    """Each booking found in both feeds, once, in the batch that brings its first match.
+    """Each booking found in both feeds, in every batch that brings it from its first match on.
 
-    The state remembers in which batch each feed first had the booking. ``current_timestamp`` is
-    the batch's own time, which Spark records and reuses if the batch is replayed.
+    The state only notes which feeds have had the booking. An ``append_only`` table stores it once.
     """
     sides = {
         "air": join_lookup(primary.withColumnRenamed("store_id", STORE), links, [STORE], "inner"),
         "hpg": under_primary_ids(secondary, links).withColumnRenamed("store_id", STORE),
     }
     arrivals = stack(sides, "feed").where(is_identifiable())
-    seen = (
-        arrivals.withColumn("batch", F.current_timestamp())
-        .groupBy(*DUPLICATE_KEY, HPG_STORE)
-        .agg(
-            *(F.expr(f"min(if(feed = '{feed}', batch, NULL)) AS first_{feed}") for feed in sides),
-            F.max("batch").alias("latest"),
-        )
-    )
-    in_both = F.col("first_air").isNotNull() & F.col("first_hpg").isNotNull()
-    just_matched = F.greatest("first_air", "first_hpg") == F.col("latest")
-    return seen.where(in_both & just_matched).select(*DUPLICATE_KEY, HPG_STORE)
+    in_both = F.bool_or(F.col("feed") == "air") & F.bool_or(F.col("feed") == "hpg")
+    seen = arrivals.groupBy(*DUPLICATE_KEY, HPG_STORE).agg(in_both.alias("in_both"))
+    return seen.where("in_both").drop("in_both")
 
 
 def overbooking_alerts(

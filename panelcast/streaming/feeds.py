@@ -4,21 +4,24 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.storage import is_complete, writer_for
-from panelcast.sources.tables import SCHEMAS, read_table, table_path
+from panelcast.sources.storage import fingerprint, is_complete, is_folder, writer_for
+from panelcast.sources.tables import SCHEMAS, bind_to, read_table, table_path
 
 BACKFILL_BATCHES = 3
 
 # However large the backlog is, no batch takes on more files than this.
 MAX_FILES_PER_BATCH = 10_000
 
+# By default Spark skips a new file whose time stamp is a week older than the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_feed(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Follow a folder into which Parquet files of the input table ``name`` are delivered."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
 def backfill_feed(
@@ -26,11 +29,15 @@ def backfill_feed(
 ) -> DataFrame:
     """Stream a stored table in about ``batches`` instalments, each committed on its own.
 
-    A file is the smallest unit that a stream can commit. A table with enough files is read in
-    place; one with too few is first cut into more under ``run_dir``, with its rows unchanged.
+    A table that is a folder is followed in place, so a later run takes the files added since. A
+    stream cannot follow a lone file, so its rows are copied, unchanged, into several files under
+    ``run_dir``. If that file is replaced there is no telling which rows are new, and a later run
+    raises ``InputError``.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    in_place = is_folder(spark, folder)
+    bind_to(spark, {name: folder if in_place else fingerprint(spark, folder)}, f"{run_dir}/sources/{name}")
+    if not in_place:
         folder = f"{run_dir}/instalments/{name}"
         if not is_complete(spark, folder):
             rows_per_file = math.ceil(table.count() / batches)

@@ -1,6 +1,7 @@
 """Streaming jobs that catch up with the stored feeds and return the table that they maintain.
 
-Run again with the same ``output_dir``, a job goes on from its last committed batch.
+Run again with the same ``output_dir``, a job goes on from its last committed batch, and takes in
+the files that have been added to a table since.
 """
 
 from functools import partial
@@ -40,7 +41,7 @@ def stream_cross_feed_duplicates(
     folder = output_folder(spark, output_dir)
     links = read_table(spark, data_dir, "store_id_relation")
     matches = aggregates.cross_feed_duplicates(*_booking_streams(spark, data_dir, folder), links)
-    return maintain_table(matches, aggregates.DUPLICATE_KEY, folder).result()
+    return maintain_table(matches, aggregates.DUPLICATE_KEY, folder, append_only=True).result()
 
 
 def stream_overbooking_alerts(

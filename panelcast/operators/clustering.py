@@ -4,12 +4,11 @@ Stores are first reduced to one point per feed and city, so only that aggregatio
 catalogue.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +18,12 @@ from panelcast.operators.joins import join_lookup
 from panelcast.operators.nearest import POSITION
 from panelcast.session import run_concurrently
 from panelcast.settings import SEED
-from panelcast.sources.storage import materialize
+from panelcast.sources.storage import materialize, shared_folder
 
-# Up to this many cities, all restarts for one k fit easily in a single task. Beyond it, every
-# restart is a distributed MLlib fit.
-MAX_CITIES_PER_TASK = 5_000
-RESTARTS_IN_TASK = 100
-DISTRIBUTED_RESTARTS = 20
+RESTARTS = 20
 
+_COPIES_OF_MEAN_CITY = 8
+_CITIES_PER_TASK = 50_000
 _MAX_ITERATIONS = 300
 _AXES = ["x", "latitude"]
 _CLUSTER = ["feed", "k", "cluster"]
@@ -48,28 +45,20 @@ def city_points(stores: DataFrame) -> DataFrame:
     return join_lookup(cities, shrink, ["feed"]).withColumn("x", F.col("x") * F.col("longitude"))
 
 
-def cluster_points(
-    points: DataFrame,
-    ks: Sequence[int],
-    seed: int = SEED,
-    max_cities_per_task: int = MAX_CITIES_PER_TASK,
-) -> DataFrame:
-    """Split each feed's ``city_points`` into k clusters, for every k: adds ``k`` and ``cluster``."""
-    city_counts = dict(points.groupBy("feed").count().collect())
-    if max(city_counts.values(), default=0) > max_cities_per_task:
-        splits = [_cluster_with_mllib(points, feed, k, seed) for feed in city_counts for k in ks]
-        return materialize(reduce(DataFrame.unionByName, splits), "clusters")
+def cluster_points(points: DataFrame, ks: Sequence[int], seed: int = SEED, restarts: int = RESTARTS) -> DataFrame:
+    """Split each feed's ``city_points`` into k clusters, for every k: adds ``k`` and ``cluster``.
 
-    def cluster(cities: pa.Table) -> pa.Table:
-        cities = cities.sort_by(CITY)
-        positions = np.column_stack([cities[axis].to_numpy() for axis in _AXES])
-        weights = cities["store_count"].to_numpy().astype(float)
-        labels = _best_split(positions, weights, cities["k"][0].as_py(), seed)
-        return cities.append_column("cluster", pa.array(labels, pa.int32()))
+    Each split is the best of ``restarts`` weighted MLlib fits.
+    """
+    feeds = points.groupBy("feed").agg(F.count("*"), F.avg("store_count")).collect()
+
+    def split(feed: str, n_cities: int, mean_stores: float, k: int) -> DataFrame:
+        cities = points.where(F.col("feed") == feed).withColumn("k", F.lit(k))
+        return _best_split(cities, n_cities, mean_stores, k, range(seed, seed + restarts))
 
-    per_k = points.withColumn("k", F.explode(F.lit(list(ks))))
-    schema = per_k.withColumn("cluster", F.lit(0)).schema.toNullable()
-    return materialize(per_k.groupBy("feed", "k").applyInArrow(cluster, schema), "clusters")
+    splits = run_concurrently(points.sparkSession, [partial(split, *feed, k) for feed in feeds for k in ks], 2)
+    no_rows = points.limit(0).withColumns({"k": F.lit(0), "cluster": F.col(CITY)})
+    return materialize(reduce(DataFrame.unionByName, splits, no_rows), "clusters")
 
 
 def name_clusters(clusters: DataFrame) -> DataFrame:
@@ -96,53 +85,22 @@ def cluster_inertia(clusters: DataFrame) -> DataFrame:
     )
 
 
-def _cluster_with_mllib(points: DataFrame, feed: str, k: int, seed: int) -> DataFrame:
-    cities = points.where(F.col("feed") == feed).withColumn("k", F.lit(k))
-    if k == 1:
-        return cities.withColumn("cluster", F.lit(0))
+def _best_split(cities: DataFrame, n_cities: int, mean_stores: float, k: int, seeds: range) -> DataFrame:
+    if k == 1 or k >= n_cities:
+        return cities.withColumn("cluster", F.col("feed" if k == 1 else CITY))
     cities = cities.withColumn("features", array_to_vector(F.array(*_AXES)))
-    # Seeding samples by row position, so a fixed order makes the result repeatable.
-    ordered = cities.repartition(CITY).sortWithinPartitions(CITY)
-    kmeans = partial(
-        KMeans, k=k, weightCol="store_count", predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=0
-    )
-    fits = [partial(kmeans(seed=seed + n).fit, ordered) for n in range(DISTRIBUTED_RESTARTS)]
-    models = run_concurrently(points.sparkSession, fits)
+    # MLlib weights its means but not its choice of starting points, so a city is split into copies
+    # in proportion to its stores. That choice goes by row position, hence the fixed order.
+    copies = F.ceil(_COPIES_OF_MEAN_CITY * F.col("store_count") / mean_stores).cast("int")
+    ordered = cities.repartition(math.ceil(n_cities / _CITIES_PER_TASK), CITY).sortWithinPartitions(CITY)
+    weights = F.explode(F.array_repeat(F.col("store_count") / copies, copies))
+    shared_folder(cities.sparkSession)
+    weighted = ordered.select("features", weights.alias("weight")).checkpoint()
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=0, seed=seed).fit(weighted)
+
+    models = run_concurrently(cities.sparkSession, [partial(fit, seed) for seed in seeds])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(cities).drop("features")
-
-
-def _best_split(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Cluster labels from the best of many k-means runs."""
-    if len(points) <= k:
-        return np.arange(len(points))
-    distinct, labels = np.unique(points, axis=0, return_inverse=True)
-    if len(distinct) <= k:
-        return labels.ravel()
-    random = np.random.default_rng(seed)
-    runs = (_kmeans(points, weights, k, random) for _ in range(RESTARTS_IN_TASK))
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One run from k-means++ seeds until no point changes cluster: its inertia and labels."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    for _ in range(k):
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * distances(centres).min(axis=1)
-
-    labels = distances(centres).argmin(axis=1)
-    for _ in range(_MAX_ITERATIONS):
-        membership = (labels == np.arange(k)[:, None]) * weights
-        mass = membership.sum(axis=1, keepdims=True)
-        np.divide(membership @ points, mass, out=centres, where=mass > 0)
-        previous, labels = labels, distances(centres).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-    return float(weights @ distances(centres).min(axis=1)), labels
+    clusters = best.transform(cities).withColumn("cluster", F.col("prediction").cast("string"))
+    return clusters.drop("features", "prediction")

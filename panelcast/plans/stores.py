@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import CITY, GENRE, HPG_STORE, STORE
@@ -49,9 +49,7 @@ def city_clusters(
 def cluster_elbow(spark: SparkSession, data_dir: str, ks: Sequence[int] = (3, 4, 5, 6)) -> DataFrame:
     """Show how the clustering error falls with the number of markets, to help choose that number."""
     points = clustering.city_points(Inputs(spark, data_dir).stores())
-    errors = clustering.cluster_inertia(clustering.cluster_points(points, ks))
-    # Splitting a cluster never adds error, so a smaller k's result also bounds every larger k's.
-    return errors.withColumn("inertia", F.min("inertia").over(Window.partitionBy("feed").orderBy("k")))
+    return clustering.cluster_inertia(clustering.cluster_points(points, ks))
 
 
 def link_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

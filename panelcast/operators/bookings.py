@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, HPG_STORE, SIZE, STORE
 from panelcast.functions.statistics import total
-from panelcast.operators.joins import join_lookup, prefilter
+from panelcast.operators.joins import join_fine_keys, join_lookup, prefilter
 
 # Bookings that agree on all of these, none of them null, are the same booking.
 IDENTITY = ["store_id", "visit_datetime", "reserve_datetime", SIZE]
@@ -84,7 +84,7 @@ def zero_repeated(primary: DataFrame, secondary: DataFrame, links: DataFrame) ->
     """Every secondary row, with ``repeated`` set and size 0 where it copies a primary booking."""
     known = primary.where(is_identifiable()).select(IDENTITY).distinct()
     known = known.withColumnRenamed("store_id", STORE).withColumn("repeated", F.lit(True))
-    marked = join_lookup(add_linked_store(secondary, links), known, [STORE, *IDENTITY[1:]])
+    marked = join_fine_keys(add_linked_store(secondary, links), known, [STORE, *IDENTITY[1:]])
     repeated = F.col("repeated").isNotNull()
     size = F.when(repeated, 0).otherwise(F.col(SIZE))
     return marked.withColumns({"repeated": repeated, SIZE: size})

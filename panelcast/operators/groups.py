@@ -20,7 +20,7 @@ from panelcast.columns import (
     VISITORS,
 )
 from panelcast.operators import history
-from panelcast.operators.joins import join_lookup
+from panelcast.operators.joins import HotKeys, join_lookup
 from panelcast.operators.panel import PanelSpec
 
 CITY_SERIES = PanelSpec(entity=CITY, target=CITY_VISITORS)
@@ -103,12 +103,12 @@ def encode_target(totals: DataFrame, category: str, name: str, min_rows: int = 3
 
 
 def add_latest_encoding(
-    rows: DataFrame, encoded: DataFrame, totals: DataFrame, category: str, name: str
+    rows: DataFrame, encoded: DataFrame, totals: DataFrame, category: str, name: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Give future rows their category's last encoding, or else the last overall mean."""
     latest = encoded.groupBy(category).agg(F.max_by(name, DATE).alias(name))
     fallback = earlier_means(totals).agg(F.max_by("overall", DATE)).scalar()
-    return join_lookup(rows, latest, [category]).withColumn(name, F.coalesce(name, fallback))
+    return join_lookup(rows, latest, [category], hot=hot).withColumn(name, F.coalesce(name, fallback))
 
 
 def _sums():

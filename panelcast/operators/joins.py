@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -15,19 +15,39 @@ from panelcast.sources.storage import materialize
 STREAM_SLICES = 32
 
 
+class HotKeys:
+    """Which values of some key ``columns`` hold much of ``rows``. Counted once, and only if a join asks.
+
+    The rows need not be the facts: the stores per city tell which cities are hot in any table of
+    store-days. ``spread_by`` names the facts' columns that divide such a key, by default all exact ones.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str], spread_by: Sequence[str] = ()):
+        self.rows, self.columns, self.spread_by = rows, list(columns), list(spread_by)
+
+    @cached_property
+    def slices(self) -> DataFrame:
+        """Keys that would fill over a quarter of an average task: fewer than four per task."""
+        counts = self.rows.groupBy(self.columns).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        slices = F.ceil(share * 4 * shuffle_partitions(self.rows.sparkSession)).alias("_slices")
+        return materialize(counts.select(*self.columns, slices).where("_slices > 1"), "hot-keys")
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "left",
     lookup_rows: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner or left join of facts, whose keys may be very unevenly used, to a lookup table.
 
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Its size is the
     optimiser's estimate, or follows from ``lookup_rows`` if the caller has counted it. Beyond that
     size the join is salted: a hot key's facts are spread over several tasks, and each of them gets
-    a copy of that key's lookup row.
+    a copy of that key's lookup row. Unless ``hot`` knows those keys, a pass over the facts finds them.
     """
     on = list(on)
     if fits_broadcast(lookup, lookup_rows):
@@ -35,17 +55,16 @@ def join_lookup(
 
     # A retried task must give every row the same salt, which rules out random draws and computed
     # doubles. The input partition tells exact copies apart.
+    hot = hot or HotKeys(facts, on)
     exact = [name for name, kind in facts.dtypes if not re.search("double|float|map", kind)]
-    spread = F.xxhash64(F.spark_partition_id(), *exact)
+    spread = F.xxhash64(*(hot.spread_by or [F.spark_partition_id(), *exact]))
     if facts.isStreaming:
         fact_slices = lookup_slices = F.lit(STREAM_SLICES)
     else:
-        partitions = shuffle_partitions(facts.sparkSession)
-        hot = F.broadcast(_hot_keys(facts, on, partitions))
-        facts, lookup = facts.join(hot, on, "left"), lookup.join(hot, on, "left")
+        facts, lookup = (side.join(F.broadcast(hot.slices), hot.columns, "left") for side in (facts, lookup))
         lookup_slices = F.coalesce("_slices", F.lit(1))
         matches_nothing = reduce(or_, (F.col(key).isNull() for key in on))
-        fact_slices = F.when(matches_nothing, partitions).otherwise(lookup_slices)
+        fact_slices = F.when(matches_nothing, shuffle_partitions(facts.sparkSession)).otherwise(lookup_slices)
 
     facts = facts.withColumn("_salt", F.pmod(spread, fact_slices)).drop("_slices")
     salts = F.sequence(F.lit(0).cast("long"), lookup_slices - 1)
@@ -53,6 +72,15 @@ def join_lookup(
     return facts.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
+def join_fine_keys(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """As ``join_lookup``, for keys so nearly unique that counting them would cost as much as the join.
+
+    A large lookup is stored first. Adaptive execution can then split a key that is hot after all,
+    which it cannot do directly above an aggregate.
+    """
+    return facts.join(F.broadcast(lookup) if fits_broadcast(lookup) else materialize(lookup, "lookup"), list(on), how)
+
+
 def prefilter(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the facts that match none of ``keys``, but only if that takes no shuffle.
 
@@ -67,10 +95,3 @@ def fits_broadcast(lookup: DataFrame, rows: int | None = None) -> bool:
     if rows is not None:
         return rows * lookup._jdf.schema().defaultSize() <= limit
     return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def _hot_keys(facts: DataFrame, on: list[str], partitions: int) -> DataFrame:
-    """Keys that would fill over a quarter of an average task: under ``4 * partitions`` of them."""
-    counts = facts.groupBy(on).count()
-    slices = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * 4 * partitions)
-    return materialize(counts.select(*on, slices.alias("_slices")).where("_slices > 1"), "hot-keys")

@@ -3,11 +3,14 @@
 import argparse
 import inspect
 import json
+import re
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from panelcast.functions.dates import DateRange
 from panelcast.plans import (
     audit,
     baseline,
@@ -19,11 +22,13 @@ from panelcast.plans import (
     forecasting,
     history,
     ingest,
+    input_trials,
     linear,
     opening,
     outage,
     preparation,
     reconciliation,
+    scoring,
     screening,
     stores,
 )
@@ -50,7 +55,9 @@ _MODULES = (
     errors,
     linear,
     boosted,
+    input_trials,
     forecasting,
+    scoring,
     streaming,
 )
 
@@ -106,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         default=[],
         type=_setting,
         metavar="NAME=VALUE",
-        help="a keyword argument of the job, as JSON or plain text",
+        help="a keyword argument of the job, as JSON or plain text; a date range is 2016-07-26..2016-10-26",
     )
     return parser
 
@@ -114,6 +121,16 @@ def _parser() -> argparse.ArgumentParser:
 def _setting(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
-        return name, json.loads(value)
+        return name, _with_date_ranges(json.loads(value))
     except json.JSONDecodeError:
-        return name, value
+        return name, _with_date_ranges(value)
+
+
+def _with_date_ranges(value: object) -> object:
+    if isinstance(value, list):
+        return [_with_date_ranges(item) for item in value]
+    if isinstance(value, dict):
+        return {key: _with_date_ranges(item) for key, item in value.items()}
+    if isinstance(value, str) and re.fullmatch(r"[\d-]{10}\.\.[\d-]{10}", value):
+        return DateRange(*map(date.fromisoformat, value.split("..")))
+    return value

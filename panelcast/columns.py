@@ -7,6 +7,7 @@ from panelcast.settings import LAGS, RECENT_WEEKS, WINDOWS
 STORE = "air_store_id"
 HPG_STORE = "hpg_store_id"
 DATE = "visit_date"
+MONTH = "visit_month"
 STORE_DAY = [STORE, DATE]
 
 VISITORS = "visitors"
@@ -21,6 +22,8 @@ OPEN_USUALLY = "open_usually"
 SIZE = "reserve_visitors"
 BOOKED = "total_reservations"
 CITY_BOOKED = "total_reservations_nbrs"
+BOOKED_MEAN = f"{BOOKED}_mean_7"
+CITY_BOOKED_MEAN = f"{CITY_BOOKED}_mean_7"
 UNBOOKABLE = "reservation_impossibility_flag"
 LEAD = "reservation_offset"
 
@@ -88,6 +91,9 @@ FEATURES = [
     *CITY_GAP_FEATURES,
 ]
 
+# These take a column for every lead too, so the feature tables have them only on request.
+BOOKING_MEANS = (BOOKED_MEAN, CITY_BOOKED_MEAN)
+
 # The features that depend on which stores count as one city.
 CITY_FEATURES = [name for name in FEATURES if "nbr" in name or name == ENCODINGS[CITY]]
 

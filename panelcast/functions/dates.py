@@ -20,6 +20,9 @@ class DateRange:
     start: date
     end: date
 
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
+
     def contains(self, column: str) -> Column:
         """Whether the date in ``column`` lies in the range."""
         return F.col(column).between(self.start, self.end)

@@ -35,6 +35,9 @@ def r2(actual: Column, predicted: Column) -> Column:
     return F.when(F.min(actual) < F.max(actual), 1 - unexplained)
 
 
+SCORERS: dict[str, Scorer] = {"rmsle": rmsle, "mae": mae, "mse": mse}
+
+
 def accuracy(actual: str, predicted: str) -> list[Column]:
     """All four measures, named ``rmsle``, ``mae``, ``mse`` and ``r2``."""
     return [

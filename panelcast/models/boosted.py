@@ -9,16 +9,16 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import MODEL_INPUTS, PREDICTED, STORE_DAY, VISITORS
+from panelcast.columns import DATE, MODEL_INPUTS, PREDICTED, STORE_DAY, VISITORS
 from panelcast.models.base import input_sql
 from panelcast.settings import SEED
 from panelcast.sources.storage import read_json, scratch_folder, shared_folder, write_json
 
 VECTOR = "_vector"
 
-# Boosting runs a Spark job for every level of every tree. With fewer rows than the first figure a
-# task is mostly overhead; with more than the second it gets slow to redo after losing an executor.
-_MIN_ROWS_PER_TASK = 20_000
+# Boosting runs a Spark job for every level of every tree, so small tasks are mostly overhead, while
+# huge ones are slow to redo after losing an executor. Tasks grow from the first size to the second.
+_MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 # Every tree lengthens the lineage that each of those jobs has to serialise.
@@ -94,6 +94,7 @@ class BoostedForecaster:
 
     ``row_share`` of the rows is drawn for each tree and ``column_share`` of the inputs for each
     split. With ``log_target`` the trees learn ``log(1 + visitors)``, which minimises RMSLE directly.
+    The learning rate applies from the second tree on: MLlib starts from a whole tree, not from the mean.
     """
 
     inputs: tuple[str, ...] = MODEL_INPUTS
@@ -138,16 +139,16 @@ def feature_vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(map(input_sql, inputs))})"))
 
 
-def training_vectors(rows: DataFrame, inputs: Sequence[str], fits_at_once: int = 1) -> DataFrame:
-    """Vectors and labels, checkpointed in as many partitions as one fit can keep busy.
+def training_vectors(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Vectors, labels and dates, checkpointed.
 
-    Their order follows the key, because MLlib's random draws go by row position.
+    MLlib draws its split candidates by partition and row position. Both follow from the rows alone,
+    so the same rows give the same trees on any number of cores.
     """
-    spark, count = rows.sparkSession, rows.count()
+    count = rows.count()
     if not count:
         raise ValueError("There are no training rows.")
-    cores = math.ceil(spark.sparkContext.defaultParallelism / fits_at_once)
-    partitions = max(min(cores, count // _MIN_ROWS_PER_TASK), math.ceil(count / _MAX_ROWS_PER_TASK))
+    partitions = math.ceil(max(math.sqrt(count / _MIN_ROWS_PER_TASK), count / _MAX_ROWS_PER_TASK))
     ordered = rows.repartition(partitions, *STORE_DAY).sortWithinPartitions(STORE_DAY)
-    shared_folder(spark)
-    return ordered.select(feature_vector(inputs).alias(VECTOR), VISITORS).checkpoint()
+    shared_folder(rows.sparkSession)
+    return ordered.select(feature_vector(inputs).alias(VECTOR), VISITORS, DATE).checkpoint()

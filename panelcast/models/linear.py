@@ -5,6 +5,7 @@ distributed pass gathers those, after which any number of penalties and threshol
 a matrix as small as the number of inputs.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from panelcast.columns import MODEL_INPUTS, PREDICTED, VISITORS
 from panelcast.models.base import as_inputs, double_sql, input_sql
 from panelcast.operators.moments import Moments, collect_moments
+from panelcast.session import small_table
 from panelcast.sources.storage import read_json, write_json
 
+VARIANT = "variant"
+
 _MAX_SWEEPS = 20_000
 
 
@@ -55,6 +59,13 @@ class LinearModel:
         parts = [term.contribution_sql() for term in self.terms if term.coefficient]
         return rows.withColumn(PREDICTED, F.expr(" + ".join([double_sql(self.intercept), *parts])))
 
+    def raw_weights(self, features: Sequence[str]) -> tuple[float, ...]:
+        """A constant and one slope per feature, for values that haven't been standardised."""
+        used = [term for term in self.terms if term.coefficient]
+        slopes = {term.feature: term.coefficient / term.std for term in used}
+        constant = self.intercept - sum(slopes[term.feature] * term.mean for term in used)
+        return constant, *(slopes.get(name, 0.0) for name in features)
+
     def save(self, path: str) -> None:
         """Store the model as one JSON document."""
         write_json(SparkSession.active(), asdict(self), path)
@@ -66,6 +77,23 @@ class LinearModel:
         return cls(stored["intercept"], tuple(Term(**term) for term in stored["terms"]))
 
 
+class LinearVariants:
+    """Several linear models as one: each row is predicted by the model that its ``variant`` numbers."""
+
+    def __init__(self, spark: SparkSession, models: Sequence[LinearModel]):
+        features = sorted({name for model in models for name in model.inputs})
+        self.inputs = (VARIANT, *features)
+        weights = [f"_weight_{number}" for number in range(len(features) + 1)]
+        rows = [(number, *model.raw_weights(features)) for number, model in enumerate(models)]
+        self._weights = small_table(spark, rows, ", ".join([f"{VARIANT} int", *(f"{name} double" for name in weights)]))
+        self._sum = " + ".join(f"{w} * {value}" for w, value in zip(weights, ["1", *map(input_sql, features)]))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted``, which may be negative. The weights, a row per model, are broadcast."""
+        weighted = rows.join(F.broadcast(self._weights), VARIANT, "left")
+        return weighted.withColumn(PREDICTED, F.expr(self._sum)).drop(*self._weights.columns[1:])
+
+
 @dataclass(frozen=True)
 class RidgeForecaster:
     """Settings of the linear forecaster.
@@ -73,7 +101,7 @@ class RidgeForecaster:
     The lasso minimises half the mean squared error plus ``lasso_alpha`` times the absolute
     coefficients. Inputs whose absolute coefficient reaches ``threshold`` (a number, ``"mean"`` or
     ``"median"``) are kept. Ridge then minimises the summed squared error plus ``ridge_alpha`` times
-    the squared coefficients. The intercept is never penalised.
+    the squared coefficients. The intercept is never penalised. A threshold of 0 keeps every input.
     """
 
     inputs: tuple[str, ...] = MODEL_INPUTS
@@ -89,7 +117,7 @@ class RidgeForecaster:
 
     def solve(self, problem: "LeastSquares") -> LinearModel:
         """Fit on rows that have already been summarised."""
-        lasso = problem.lasso(self.lasso_alpha)
+        lasso = problem.lasso(self.lasso_alpha) if self.threshold else np.zeros(len(problem.features))
         selected = reaches(lasso, self.threshold)
         ridge = problem.ridge(self.ridge_alpha, selected)
         columns = (problem.means, problem.deviations, lasso, selected, ridge)
@@ -155,8 +183,8 @@ class LeastSquares:
                 if exact is not None:
                     return exact
             if np.abs(weights - before).max() < 1e-12:
-                break
-        return weights
+                return weights
+        raise ArithmeticError(f"The lasso with alpha {alpha} did not converge in {_MAX_SWEEPS} sweeps.")
 
     def _optimum_with_signs(self, signs: np.ndarray, alpha: float) -> np.ndarray | None:
         """The lasso optimum if it has these signs, by one linear solve, or else None."""

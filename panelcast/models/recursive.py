@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from panelcast.columns import ACTUAL, BOOKED, CITY, CITY_BOOKED, DATE, PREDICTED, STORE, VISITORS
 from panelcast.functions.metrics import Scorer, floor_at_zero, rmsle
 from panelcast.models.base import Forecaster, Model
+from panelcast.models.linear import VARIANT, LinearModel, LinearVariants
 from panelcast.operators import lookback
+from panelcast.operators.joins import HotKeys
 from panelcast.operators.leads import at_lead
 from panelcast.operators.splits import Fold, Timeline
 from panelcast.session import run_concurrently
+from panelcast.sources.monthly import within
 from panelcast.sources.storage import complete_children, materialize, scratch_folder, write_table
 
 STEP = "step"
@@ -69,7 +72,8 @@ def forecast_recursively(
         ],
     )
     state_columns = state.columns
-    features = lookback.LookbackFeatures(refreshed, state.select(CITY).distinct().count())
+    hot_cities = HotKeys(state, [CITY], spread_by=[STORE])
+    features = lookback.LookbackFeatures(refreshed, state.select(CITY).distinct().count(), hot_cities)
     inputs_reader = spark.read.schema(known.schema).option("basePath", inputs_dir)
 
     def forecast_day(state: DataFrame, day: date, days_to_next: int) -> DataFrame:
@@ -108,13 +112,30 @@ def backtest(
     """
 
     def run(fold: Fold) -> float:
-        model = forecaster.fit(rows.where(fold.train.contains(DATE)))
-        forecast = forecast_recursively(model, targets.where(fold.test.contains(DATE)), history)
+        model = forecaster.fit(within(rows, fold.train))
+        forecast = forecast_recursively(model, within(targets, fold.test), history)
         return forecast.agg(scorer(F.col(ACTUAL), F.col(PREDICTED))).first()[0]
 
     return run_concurrently(rows.sparkSession, [partial(run, fold) for fold in folds])
 
 
+def score_side_by_side(
+    models: Sequence[LinearModel], targets: DataFrame, history: DataFrame, scorer: Scorer = rmsle
+) -> list[float]:
+    """Score the day-by-day forecasts of many linear models in the jobs that one would take.
+
+    Each model gets its own copy of every store and city, so none sees another's predictions.
+    """
+
+    def copies(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(VARIANT, F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1))))
+        return rows.withColumns({key: F.expr(f"concat({VARIANT}, '/', {key})") for key in (STORE, CITY)})
+
+    forecast = forecast_recursively(LinearVariants(targets.sparkSession, models), copies(targets), copies(history))
+    variant = F.substring_index(STORE, "/", 1).cast("int")
+    return [score for _, score in sorted(forecast.groupBy(variant).agg(scorer(F.col(ACTUAL), F.col(PREDICTED))).collect())]
+
+
 def _known_inputs(
     targets: DataFrame, timeline: Timeline, inputs: Collection[str], update_bookings: bool
 ) -> DataFrame:

@@ -7,14 +7,17 @@ are written as SQL text, which is far quicker to build than Column calls.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import (
     BOOKED,
+    BOOKED_MEAN,
     CITY,
     CITY_BOOKED,
+    CITY_BOOKED_MEAN,
     DATE,
     GAP,
     HPG_STORE,
@@ -29,7 +32,7 @@ from panelcast.columns import (
 from panelcast.functions.dates import DateRange
 from panelcast.functions.statistics import flag
 from panelcast.operators import bookings, history
-from panelcast.operators.joins import join_lookup
+from panelcast.operators.joins import HotKeys, join_lookup
 from panelcast.operators.panel import VISITS, PanelSpec
 from panelcast.operators.reshape import stack
 from panelcast.operators.sampling import uniform_draw
@@ -115,9 +118,11 @@ def add_store_curves(rows: DataFrame, curves: DataFrame, leads: Sequence[int] =
     return _add_curves(rows, curves, STORE_DAY, BOOKED, leads, DataFrame.join)
 
 
-def add_city_curves(rows: DataFrame, curves: DataFrame, leads: Sequence[int] = ()) -> DataFrame:
+def add_city_curves(
+    rows: DataFrame, curves: DataFrame, leads: Sequence[int] = (), hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``total_reservations_nbrs``, the city's mean at lead 1, and its values at ``leads``."""
-    return _add_curves(rows, curves, [CITY, DATE], CITY_BOOKED, leads, join_lookup)
+    return _add_curves(rows, curves, [CITY, DATE], CITY_BOOKED, leads, partial(join_lookup, hot=hot))
 
 
 def add_unbookable(rows: DataFrame, curves: DataFrame, outage: DateRange = OUTAGE) -> DataFrame:
@@ -153,6 +158,26 @@ def add_rolling_curves(
     return averaged.withColumn(name, F.col(f"{name}_{leads[0]}")).drop("_days")
 
 
+def add_booking_means(
+    rows: DataFrame, store_means: DataFrame, curves: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add the past week's mean bookings of the store and of its city, at lead 1 and at every lead.
+
+    ``store_means`` come from ``add_rolling_curves`` and ``curves`` from ``city_curves``. A day without
+    a curve counts 0 for the city, whose means are null wherever the store's are.
+    """
+    # Each day adds to the seven after it, so days without bookings need no rows.
+    following = curves.withColumn(DATE, F.explode(F.sequence(F.date_add(DATE, 1), F.date_add(DATE, 7))))
+    weekly = [F.expr(f"sum({CITY_BOOKED}_{h}) / 7 AS {CITY_BOOKED_MEAN}_{h}") for h in LEADS]
+    own = [BOOKED_MEAN, *lead_columns(BOOKED_MEAN, LEADS)]
+    rows = rows.join(store_means.select(*STORE_DAY, *own), STORE_DAY, "left")
+    joined = join_lookup(rows, following.groupBy(CITY, DATE).agg(*weekly), [CITY, DATE], hot=hot)
+
+    sources = {CITY_BOOKED_MEAN: f"{CITY_BOOKED_MEAN}_1"} | {name: name for name in lead_columns(CITY_BOOKED_MEAN, LEADS)}
+    shared = [f"if({BOOKED_MEAN} IS NULL, NULL, coalesce({source}, 0)) AS {name}" for name, source in sources.items()]
+    return joined.selectExpr(*rows.columns, *shared)
+
+
 def at_lead(rows: DataFrame, lead: Column, max_lead: int = MAX_LEAD) -> DataFrame:
     """Show each row its bookings as known at its own lead, kept in ``reservation_offset``.
 

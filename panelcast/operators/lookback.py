@@ -7,7 +7,7 @@ prepends one value. They equal the panel operators' values on a panel that start
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from panelcast import columns as names
 from panelcast.columns import BOOKED, CITY, CITY_BOOKED, CITY_VISITORS, DATE, OPEN_USUALLY, STORE, VISITORS
-from panelcast.functions.dates import month_before
+from panelcast.functions.dates import DateRange, month_before
 from panelcast.functions.statistics import array_mean, array_std, sorted_median
-from panelcast.operators.joins import join_lookup
+from panelcast.operators.joins import HotKeys, join_lookup
 from panelcast.settings import LAGS, OPEN_THRESHOLD, RECENT_WEEKS, WINDOWS
+from panelcast.sources.monthly import within
 
 # The features that a forecast refreshes by default, and all that it can refresh.
 REFRESHED = (
@@ -34,6 +35,9 @@ REFRESHABLE = (*REFRESHED, *names.CITY_WEEKDAY_FEATURES, *names.GAP_FEATURES, *n
 
 _LONGEST_MONTH = 31
 
+# Only today and the few days before it have four earlier weeks within the month, and so an open flag.
+_FLAGGED_DAYS = _LONGEST_MONTH - 7 * RECENT_WEEKS + 1
+
 # A day's booking gap looks one day further back than the day itself.
 _REACH = max(*WINDOWS, *LAGS, 7 * RECENT_WEEKS) + 1
 
@@ -59,6 +63,11 @@ def measures_for(features: Iterable[str]) -> list[str]:
     return [VISITORS, BOOKED, CITY_BOOKED] if has_gaps else [VISITORS]
 
 
+def last_month(day: date) -> DateRange:
+    """The days that the features of ``day`` are computed from."""
+    return DateRange(month_before(day), day - timedelta(1))
+
+
 def recent_history(
     panel: DataFrame, stores: DataFrame, day: date, measures: Sequence[str] = (VISITORS,)
 ) -> DataFrame:
@@ -67,7 +76,7 @@ def recent_history(
     It covers ``stores``, with or without history, and every other store with a row in the last
     month, since those count towards their city's mean.
     """
-    month = panel.where((F.col(DATE) >= month_before(day)) & (F.col(DATE) < day))
+    month = within(panel, last_month(day))
     values = F.struct(*(F.col(measure).cast("double").alias(measure) for measure in measures))
     entries = month.select(STORE, CITY, F.struct(F.datediff(F.lit(day), DATE), values).alias("entry"))
     by_age = (
@@ -90,11 +99,14 @@ class LookbackFeatures:
     """Adds the ``wanted`` features to ``recent_history`` rows.
 
     The expressions are built once and don't mention the date, so a forecast of many days reuses
-    them and their generated code. ``city_count``, if known, sizes the join to the city means.
+    them and their generated code. ``city_count`` and ``hot_cities``, if known, spare the join to the
+    city means any counting of its own.
     """
 
-    def __init__(self, wanted: Iterable[str] = REFRESHED, city_count: int | None = None):
-        self._city_count = city_count
+    def __init__(
+        self, wanted: Iterable[str] = REFRESHED, city_count: int | None = None, hot_cities: HotKeys | None = None
+    ):
+        self._city_count, self._hot_cities = city_count, hot_cities
         self._open = _open_flags()
         self._masked = {
             "_own": _without_closed_zeros(F.col("_month"), flag_offset=0),
@@ -114,7 +126,7 @@ class LookbackFeatures:
             cities = stores.groupBy(CITY).agg(*self._city_series.values())
             # Spark sizes an array as one element, so each city counts as a row per day.
             size = None if self._city_count is None else self._city_count * _REACH
-            stores = join_lookup(stores, cities, [CITY], lookup_rows=size)
+            stores = join_lookup(stores, cities, [CITY], lookup_rows=size, hot=self._hot_cities)
         stores = stores.withColumns(self._samples).withColumns(self._features)
         return stores.drop("_month", "_open", *self._masked, *self._city_series, *self._samples)
 
@@ -199,7 +211,7 @@ def _same_weekday(series: Column, age: Column | int) -> Column:
 def _open_flags() -> Column:
     """``open_usually`` today and on the few days before that have four weeks within the month."""
     month = F.col("_month")
-    ages = F.sequence(F.lit(0), F.lit(_LONGEST_MONTH - 7 * RECENT_WEEKS))
+    ages = F.sequence(F.lit(0), F.lit(_FLAGGED_DAYS - 1))
     weeks = F.transform(ages, lambda age: F.sort_array(_same_weekday(month, age)))
 
     def is_open(values: Column, age: Column) -> Column:
@@ -216,4 +228,5 @@ def _without_closed_zeros(days: Column, flag_offset: int) -> Column:
         closed = F.get("_open", position + flag_offset) == 0
         return F.when(closed & (value == 0), None).otherwise(value)
 
-    return F.transform(days, masked)
+    newest, older = F.slice(days, 1, _FLAGGED_DAYS), F.slice(days, _FLAGGED_DAYS + 1, _LONGEST_MONTH)
+    return F.concat(F.transform(newest, masked), older)

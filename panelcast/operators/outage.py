@@ -3,6 +3,7 @@
 Everything here starts from ``booking_history``, one row per store and booked day.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -33,16 +34,16 @@ def booking_history(store_days: DataFrame, outage: DateRange = OUTAGE) -> DataFr
     return materialize(store_days.withColumns(facts), "booking-history")
 
 
-def scale_factors(history: DataFrame, outage: DateRange = OUTAGE) -> DataFrame:
+def scale_factors(history: DataFrame, outages: Sequence[DateRange] = (OUTAGE,)) -> DataFrame:
     """Per store, the mean ratio of primary to secondary guests, and the median over all store-days.
 
-    Compared are the days outside the outage with a secondary booking, from the store's first
+    Compared are the days outside the outages with a secondary booking, from the store's first
     primary booking until the primary feed ends. A secondary sum of 0 is read as 1.
     """
     feed_end = last_date(history.where("air_rows > 0"))
     compared = history.where(
         (F.col("hpg_rows") > 0)
-        & ~outage.contains(DATE)
+        & ~in_any(outages, DATE)
         & F.col(DATE).between(F.col("first_primary"), feed_end)
     )
     ratios = compared.selectExpr(STORE, "air_guests / greatest(hpg_guests, 1) AS ratio")
@@ -54,9 +55,11 @@ def scale_factors(history: DataFrame, outage: DateRange = OUTAGE) -> DataFrame:
     return per_store.withColumn("overall_median", median.scalar())
 
 
-def scaled_estimates(history: DataFrame, outage: DateRange = OUTAGE) -> DataFrame:
+def scaled_estimates(
+    history: DataFrame, outage: DateRange = OUTAGE, other_outages: Sequence[DateRange] = ()
+) -> DataFrame:
     """``guests`` on outage days with a secondary booking: its guests times the store's scale."""
-    factors = materialize(scale_factors(history, outage), "scale-factors")
+    factors = materialize(scale_factors(history, [outage, *other_outages]), "scale-factors")
     scale = F.coalesce("scale", factors.agg(F.max("overall_median")).scalar(), F.lit(1.0))
     days = history.where((F.col("hpg_rows") > 0) & outage.contains(DATE))
     scaled = days.join(factors, STORE, "left").select(
@@ -113,18 +116,20 @@ def estimate_outage(
     days_after: int = 0,
     use_secondary: bool = True,
     outage: DateRange = OUTAGE,
+    other_outages: Sequence[DateRange] = (),
 ) -> DataFrame:
     """Estimated primary ``guests`` per store and outage day, with their ``source``.
 
     Stores that the secondary feed covers are ``scaled`` from it, on its booked days only. All
-    others, or all stores without ``use_secondary``, follow their ``weekday`` pattern.
+    others, or all stores without ``use_secondary``, follow their ``weekday`` pattern. Days in
+    ``other_outages`` have no say in the scale.
     """
     uncovered = history.where("NOT covered") if use_secondary else history
     estimates = weekday_estimates(uncovered, days_before, days_after, outage)
     estimates = estimates.drop("evidence_count").withColumn("source", F.lit("weekday"))
     if not use_secondary:
         return estimates
-    scaled = scaled_estimates(history, outage).withColumn("source", F.lit("scaled"))
+    scaled = scaled_estimates(history, outage, other_outages).withColumn("source", F.lit("scaled"))
     return estimates.unionByName(scaled)
 
 

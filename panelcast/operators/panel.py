@@ -86,6 +86,22 @@ def densify(reports: DataFrame, end: Column | None = None, spec: PanelSpec = VIS
     )
 
 
+def densify_from(
+    reports: DataFrame, starts: DataFrame, end: Column | None = None, spec: PanelSpec = VISITS
+) -> DataFrame:
+    """As ``densify``, for the entities in ``starts`` and from the ``open_date`` that it gives each.
+
+    Earlier reports are left out, and an entity that starts after the end has no row.
+    """
+    spans = starts.withColumn("_end", last_date(reports, spec.date) if end is None else end)
+    spans = by_entity(spans.where(F.col(OPEN_DATE) <= F.col("_end")), spec)
+    days = spans.select(spec.entity, F.explode(F.sequence(OPEN_DATE, "_end")).alias(spec.date), OPEN_DATE)
+    keys = [spec.entity, spec.date]
+    counts = reports.groupBy(keys).agg(F.max(spec.target).alias(spec.target), F.lit(True).alias("reported"))
+    filled = [F.zeroifnull(spec.target).alias(spec.target), F.col("reported").isNotNull().alias("reported")]
+    return days.join(counts, keys, "left").select(*keys, *filled, OPEN_DATE)
+
+
 def day_grid(reports: DataFrame, days_ahead: int = 0, spec: PanelSpec = VISITS) -> DataFrame:
     """Each entity's days from its first report until ``days_ahead`` after the table's last."""
     spans = reports.groupBy(spec.entity).agg(F.min(spec.date).alias(OPEN_DATE))

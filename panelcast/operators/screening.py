@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.statistics import correlation
 from panelcast.operators.moments import Moments, moments_from_pairs, pair_moments
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.reshape import feature_values, name_features, rank_features
@@ -83,11 +84,10 @@ def filter_scores(
     An IQR of 0 counts as 1. Unless ``absolute`` is set, the signed correlation is compared with
     the threshold, so strongly negative features count as ``weak`` too.
     """
-    with_target = pair_moments(df, [*features, target]).where(F.col("feature_b") == target)
-    moments = with_target.selectExpr(
-        "feature_a AS feature",
-        "if(row_count > 1, squares_a / (row_count - 1), NULL) AS variance",
-        "correlation AS target_correlation",
+    moments = feature_values(df, features, keep=[target]).groupBy("position")
+    moments = moments.agg(
+        F.var_samp("value").alias("variance"),
+        correlation(F.col("value"), F.col(target)).alias("target_correlation"),
     )
     values = feature_values(df, features)
     quartiles = exact_quantiles(values, ["position"], "value", {"q1": 0.25, "q3": 0.75})
@@ -95,7 +95,7 @@ def filter_scores(
 
     spread = F.expr("variance / if(q3 > q1, pow(q3 - q1, 2), 1)")
     strength = F.abs("target_correlation") if absolute else F.col("target_correlation")
-    scores = _per_feature(features, moments, quartiles).select(
+    scores = _per_feature(features, name_features(moments, features), quartiles).select(
         "feature",
         spread.alias("scaled_variance"),
         F.coalesce(spread < min_variance, F.lit(False)).alias("low_variance"),

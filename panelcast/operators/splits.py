@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE
 from panelcast.functions.dates import DateRange
 from panelcast.settings import FOLDS, HOLDOUT_SHARE
+from panelcast.sources.monthly import within
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,10 @@ class Timeline:
         dates = self.dates
         return DateRange(dates[0], dates[-1]).contains(DATE) if dates else F.lit(False)
 
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """A table's rows from the first of these dates to the last."""
+        return within(table, _span(self.dates)) if self.dates else within(table)
+
     def split(self, share: float = HOLDOUT_SHARE) -> tuple["Timeline", "Timeline"]:
         """The earlier dates and the last ``ceil(n * share)`` dates."""
         days = list(self.rows_per_date.items())

@@ -10,7 +10,6 @@ from panelcast.operators.joins import join_lookup
 from panelcast.operators.reshape import stack, with_overall
 from panelcast.plans.feature_tables import FeatureBuild
 from panelcast.plans.inputs import Inputs
-from panelcast.settings import OUTAGE
 from panelcast.sources.storage import materialize, output_folder, write_table
 
 __all__ = [
@@ -94,7 +93,7 @@ def feed_daily_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumns(
         {
             "correlation": days.agg(together).scalar(),
-            "correlation_outside_outage": days.where(~OUTAGE.contains(DATE)).agg(together).scalar(),
+            "correlation_outside_outage": days.where(~inputs.outage.contains(DATE)).agg(together).scalar(),
         }
     )
 

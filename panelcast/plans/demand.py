@@ -23,7 +23,7 @@ from panelcast.operators.reshape import GROUP, both_ends, by_dimension, in_perio
 from panelcast.operators.sampling import draw_rows
 from panelcast.operators.series import autocorrelation
 from panelcast.plans.inputs import Inputs
-from panelcast.settings import FESTIVALS, SEED
+from panelcast.settings import SEED
 from panelcast.sources.storage import materialize
 
 __all__ = [
@@ -76,7 +76,7 @@ def festival_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     days = panel.groupBy(GENRE, DATE).agg(F.count("*").alias("rows"), F.sum(VISITORS).alias("guests"))
     days = materialize(days, "genre-days")
 
-    is_festival = in_any(FESTIVALS, DATE)
+    is_festival = in_any(inputs.festivals, DATE)
     first, last = (days.where(is_festival).agg(end(DATE)).scalar() for end in (F.min, F.max))
     days = days.withColumns({"before": F.datediff(first, DATE), "after": F.datediff(DATE, last)})
     periods = {
@@ -104,7 +104,7 @@ def festival_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> Da
     """
     inputs = Inputs(spark, data_dir)
     panel = inputs.catalogued(drop_closed(inputs.panel))
-    counts = panel.groupBy(in_any(FESTIVALS, DATE).alias("festive"), F.col(VISITORS).alias("value"))
+    counts = panel.groupBy(in_any(inputs.festivals, DATE).alias("festive"), F.col(VISITORS).alias("value"))
     counts = materialize(counts.count(), "visitor-counts")
 
     festival = quantiles.drop_outliers(counts.where("festive"), "value")
@@ -170,7 +170,7 @@ def zero_booking_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     booked = materialize(leads.store_curves(inputs.net_bookings, inputs.links, [1]), "store-bookings")
-    days = leads.add_store_curves(leads.add_unbookable(inputs.panel, booked), booked)
+    days = leads.add_store_curves(leads.add_unbookable(inputs.panel, booked, inputs.outage), booked)
     sample = F.when(F.col(BOOKED) == 0, F.col(UNBOOKABLE))
     counts = materialize(days.groupBy(VISITORS, sample.alias("sample")).count(), "visitor-counts")
 

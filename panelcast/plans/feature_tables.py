@@ -13,14 +13,17 @@ from panelcast.columns import CITY, DATE, GENRE, OPEN_DATE, STORE, STORE_DAY, VI
 from panelcast.functions.dates import in_any
 from panelcast.operators import groups, history, leads, opening
 from panelcast.operators.calendar import join_calendar
-from panelcast.operators.joins import join_lookup
+from panelcast.operators.joins import HotKeys, join_lookup
 from panelcast.operators.panel import by_entity, drop_warmup
 from panelcast.operators.splits import Fold, Timeline
 from panelcast.plans.inputs import Inputs
 from panelcast.session import run_concurrently
 from panelcast.settings import LEADS
+from panelcast.sources.monthly import within, write_by_month
 from panelcast.sources.storage import is_complete, materialize, scratch_folder, write_table
 
+_BY_MONTH = ("panel", "training")
+
 
 class FeatureTables:
     """The stored output of the feature job, and its split into training and holdout dates."""
@@ -33,9 +36,13 @@ class FeatureTables:
         """One of the stored tables."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def tables(self, *wanted: str) -> list[DataFrame]:
+        """Several of the tables, opened or written side by side."""
+        return run_concurrently(self.spark, [partial(self.table, name) for name in wanted])
+
     @cached_property
     def training(self) -> DataFrame:
-        """One row per past store-day with its visitors and features."""
+        """One row per past store-day with its visitors and features. Like the panel, it is stored by month."""
         return self.table("training")
 
     @cached_property
@@ -65,11 +72,11 @@ class FeatureTables:
 
     def train_rows(self) -> DataFrame:
         """The training table before the holdout."""
-        return self.training.where(self.train_dates.covers())
+        return self.train_dates.rows_of(self.training)
 
     def holdout_rows(self) -> DataFrame:
         """The training table's holdout."""
-        return self.training.where(self.holdout_dates.covers())
+        return self.holdout_dates.rows_of(self.training)
 
     def holdout_targets(self) -> DataFrame:
         """The holdout with its bookings at every lead, ready to be forecast like the future."""
@@ -85,6 +92,41 @@ class FeatureTables:
         split = F.when(self.holdout_dates.covers(), "holdout").otherwise("train")
         return rows.withColumn("split", split)
 
+    def training_rows(self) -> DataFrame:
+        """The training table, for readers that pass over it only once."""
+        return self.training
+
+    def store_curves(self, dates: Column | None = None) -> DataFrame:
+        """The primary stores' bookings at every lead, on all dates or on those chosen."""
+        return leads.store_curves(self._net_bookings(dates), self._links())
+
+    def city_means(self, dates: Column | None = None) -> DataFrame:
+        """The cities' mean bookings with one row per lead, on all dates or on those chosen."""
+        store_days, stores = self.tables("booked_days", "stores")
+        store_days = store_days if dates is None else store_days.where(dates)
+        return leads.city_means(self._net_bookings(dates), store_days, stores)
+
+    def past_targets(self, folds: Sequence[Fold]) -> DataFrame:
+        """The folds' test rows with their bookings at every lead, stored for backtests."""
+        periods = [fold.test for fold in folds]
+        rows, dates = within(self.training, *periods), in_any(periods, DATE)
+        curves = self.store_curves(dates), leads.city_curves(self.city_means(dates))
+        return materialize(_with_leads(rows, *curves), "targets")
+
+    def at_random_leads(self, rows: DataFrame) -> DataFrame:
+        """Show each row, which has a city, the bookings known at a lead drawn for it."""
+        means = materialize(self.city_means(), "city-means")
+        return leads.at_random_lead(rows, self._net_bookings(), self._links(), means)
+
+    def _net_bookings(self, dates: Column | None = None) -> DataFrame:
+        return self._all_net_bookings() if dates is None else self._all_net_bookings().where(dates)
+
+    def _all_net_bookings(self) -> DataFrame:
+        return self.table("net_bookings")
+
+    def _links(self) -> DataFrame:
+        return self.table("links")
+
 
 class FeatureBuild(FeatureTables):
     """Feature tables that are computed from the inputs, and written, when first used.
@@ -104,7 +146,9 @@ class FeatureBuild(FeatureTables):
     ):
         super().__init__(inputs.spark, folder or scratch_folder(inputs.spark, "features"))
         self._inputs = inputs
-        self._features = [name for name in features if name in names.FEATURES]
+        self._features = [name for name in dict.fromkeys(features) if name in names.FEATURES]
+        self._with_means = not set(names.BOOKING_MEANS).isdisjoint(features)
+        self._hot = {group: HotKeys(inputs.store_attributes(), [group], spread_by=[STORE]) for group in (CITY, GENRE)}
         self._resume = resume
         self._built: dict[str, DataFrame] = {}
         self._locks = defaultdict(threading.Lock)
@@ -112,12 +156,17 @@ class FeatureBuild(FeatureTables):
             "panel": self._panel,
             "dates": lambda: inputs.model_rows(self.panel).groupBy(DATE).count(),
             "stores": lambda: inputs.stores().select("feed", "store_id", CITY),
+            "links": lambda: inputs.links,
+            "net_bookings": self._all_net_bookings,
             # Bookings as known one day ahead: per feed's store, and both feeds per primary store.
             "booked_days": lambda: leads.day_ahead_bookings(inputs.net_bookings),
             "store_bookings": lambda: leads.store_curves(self.table("booked_days"), inputs.links, [1]),
             # Bookings at every lead, for the holdout and the future.
             "store_curves": lambda: self.store_curves(self._forecast_dates()),
             "city_curves": lambda: leads.city_curves(self.city_means(self._forecast_dates())),
+            # For the booking means, on all dates.
+            "store_means": self._store_means,
+            "all_city_curves": lambda: leads.city_curves(self.city_means()),
             # Daily series of cities and genres.
             "group_totals": lambda: groups.daily_totals(self.panel.where("catalogued"), [CITY, GENRE]),
             "city_encoding": lambda: self._encoding(CITY),
@@ -135,48 +184,35 @@ class FeatureBuild(FeatureTables):
                 if self._resume and is_complete(self.spark, path):
                     self._built[name] = super().table(name)
                 else:
-                    self._built[name] = write_table(self._recipes[name](), path)
+                    write = write_by_month if name in _BY_MONTH else write_table
+                    self._built[name] = write(self._recipes[name](), path)
             return self._built[name]
 
-    def tables(self, *wanted: str) -> list[DataFrame]:
-        """Several of the tables, written side by side."""
-        return run_concurrently(self.spark, [partial(self.table, name) for name in wanted])
-
     def write_all(self) -> FeatureTables:
         """Write everything that the model jobs read."""
-        self.tables("training", "future", "dates")
+        self.tables("training", "future", "dates", "net_bookings", "links")
         return FeatureTables(self.spark, self.folder)
 
     def training_rows(self) -> DataFrame:
         """The training table, not stored: for readers that pass over it only once."""
         booked, city_days, genre_encoding = self.tables("store_bookings", "city_days", "genre_encoding")
         rows = _add_store_history(by_entity(leads.add_store_curves(self.panel.where("catalogued"), booked)))
-        rows = self._add_calendar(leads.add_unbookable(drop_warmup(rows), booked))
-        rows = join_lookup(join_lookup(rows, genre_encoding, [GENRE, DATE]), city_days, [CITY, DATE])
+        rows = self._add_calendar(leads.add_unbookable(drop_warmup(rows), booked, self._inputs.outage))
+        rows = self._join_days(self._join_days(rows, genre_encoding, GENRE), city_days, CITY)
         rows = rows.fillna(0.0, [names.CITY_BOOKED]).withColumn("opened_recently", opening.opened_recently())
-        return rows.selectExpr(*STORE_DAY, VISITORS, GENRE, CITY, WEEKDAY, *self._features)
+        return self._add_means(rows.selectExpr(*STORE_DAY, VISITORS, GENRE, CITY, WEEKDAY, *self._features))
 
     def booking_gaps(self) -> DataFrame:
         """Every panel row with how far its store's and its city's bookings fell short lately."""
         booked, city_days = self.tables("store_bookings", "city_days")
         rows = leads.add_booking_gap(by_entity(leads.add_store_curves(self.panel, booked)))
-        return join_lookup(rows, city_days, [CITY, DATE])
+        return self._join_days(rows, city_days, CITY)
 
     def encodings(self) -> DataFrame:
         """The panel rows of catalogued stores with the encodings of their city and genre."""
         cities, genres = self.tables("city_encoding", "genre_encoding")
-        rows = join_lookup(self.panel.where("catalogued"), cities, [CITY, DATE])
-        return join_lookup(rows, genres, [GENRE, DATE])
-
-    def store_curves(self, dates: Column | None = None) -> DataFrame:
-        """The primary stores' bookings at every lead, on all dates or on those chosen."""
-        return leads.store_curves(self._net_bookings(dates), self._inputs.links)
-
-    def city_means(self, dates: Column | None = None) -> DataFrame:
-        """The cities' mean bookings with one row per lead, on all dates or on those chosen."""
-        store_days, stores = self.tables("booked_days", "stores")
-        store_days = store_days if dates is None else store_days.where(dates)
-        return leads.city_means(self._net_bookings(dates), store_days, stores)
+        rows = self._join_days(self.panel.where("catalogued"), cities, CITY)
+        return self._join_days(rows, genres, GENRE)
 
     def city_bookings(self) -> DataFrame:
         """The cities' mean bookings as known one day ahead."""
@@ -184,23 +220,13 @@ class FeatureBuild(FeatureTables):
         means = leads.city_means(store_days, store_days, stores, max_lead=1)
         return means.selectExpr(CITY, DATE, f"total_mean AS {names.CITY_BOOKED}_1")
 
-    def past_targets(self, folds: Sequence[Fold]) -> DataFrame:
-        """The folds' test rows with their bookings at every lead, stored for backtests."""
-        dates = in_any([fold.test for fold in folds], DATE)
-        rows = self.training.where(dates)
-        curves = self.store_curves(dates), leads.city_curves(self.city_means(dates))
-        return materialize(_with_leads(rows, *curves), "targets")
-
-    def at_random_leads(self, rows: DataFrame) -> DataFrame:
-        """Show each row, which has a city, the bookings known at a lead drawn for it."""
-        means = materialize(self.city_means(), "city-means")
-        return leads.at_random_lead(rows, self._net_bookings(), self._inputs.links, means)
-
-    def _net_bookings(self, dates: Column | None = None) -> DataFrame:
+    def _all_net_bookings(self) -> DataFrame:
         # Waiting for this table keeps two threads from both searching for cross-feed copies.
         self.table("booked_days")
-        net = self._inputs.net_bookings
-        return net if dates is None else net.where(dates)
+        return self._inputs.net_bookings
+
+    def _links(self) -> DataFrame:
+        return self._inputs.links
 
     def _forecast_dates(self) -> Column:
         holdout = self.holdout_dates.dates
@@ -219,6 +245,18 @@ class FeatureBuild(FeatureTables):
         cities = groups.add_city_booking_gap(groups.city_features(totals), self.city_bookings())
         return cities.drop("expected_open").join(encoded, [CITY, DATE])
 
+    def _join_days(self, rows: DataFrame, group_days: DataFrame, group: str) -> DataFrame:
+        return join_lookup(rows, group_days, [group, DATE], hot=self._hot[group])
+
+    def _store_means(self) -> DataFrame:
+        self._all_net_bookings()
+        return self._inputs.rolling_bookings().drop(names.BOOKED, *names.lead_columns(names.BOOKED, LEADS))
+
+    def _add_means(self, rows: DataFrame) -> DataFrame:
+        if not self._with_means:
+            return rows
+        return leads.add_booking_means(rows, *self.tables("store_means", "all_city_curves"), self._hot[CITY])
+
     def _add_calendar(self, rows: DataFrame) -> DataFrame:
         return join_calendar(rows, self._inputs.calendar, [WEEKDAY, *names.CALENDAR_FEATURES])
 
@@ -230,17 +268,24 @@ class FeatureBuild(FeatureTables):
         openings = self.panel.where(F.col(DATE) == F.col(OPEN_DATE)).select(STORE, OPEN_DATE)
         rows = rows.join(openings, STORE, "left")
         rows = rows.withColumn("opened_recently", opening.opened_recently()).drop(OPEN_DATE)
-        rows = leads.add_unbookable(rows, booked)
+        rows = leads.add_unbookable(rows, booked, self._inputs.outage)
 
         own = history.final_weekday_statistics(self.panel.where("catalogued"), keep=[CITY])
         shared = city_days.select(CITY, DATE, *names.CITY_WEEKDAY_FEATURES)
-        weekdays = join_lookup(own, shared, [CITY, DATE]).drop(CITY, DATE)
+        weekdays = self._join_days(own, shared, CITY).drop(CITY, DATE)
         rows = rows.join(weekdays, [STORE, WEEKDAY], "left")
 
         totals = self.table("group_totals")
         for category, days in [(CITY, city_days), (GENRE, genre_encoding)]:
-            rows = groups.add_latest_encoding(rows, days, totals, category, names.ENCODINGS[category])
-        return _with_leads(rows, *curves)
+            rows = groups.add_latest_encoding(rows, days, totals, category, names.ENCODINGS[category], self._hot[category])
+        return self._add_means(_with_leads(rows, *curves, self._hot[CITY]))
+
+
+def open_features(
+    spark: SparkSession, data_dir: str, feature_dir: str | None, features: Sequence[str] = names.MODEL_INPUTS
+) -> FeatureTables:
+    """The tables that the feature job stored in ``feature_dir``; without one, tables built as they are needed."""
+    return FeatureTables(spark, feature_dir) if feature_dir else FeatureBuild(Inputs(spark, data_dir), features)
 
 
 def _add_store_history(panel: DataFrame) -> DataFrame:
@@ -250,5 +295,5 @@ def _add_store_history(panel: DataFrame) -> DataFrame:
     return history.add_rolling_statistics(rows, names.ALL_STATISTICS, open_flag=names.OPEN_USUALLY)
 
 
-def _with_leads(rows: DataFrame, store_curves: DataFrame, city_curves: DataFrame) -> DataFrame:
-    return leads.add_city_curves(leads.add_store_curves(rows, store_curves, LEADS), city_curves, LEADS)
+def _with_leads(rows: DataFrame, store_curves: DataFrame, city_curves: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    return leads.add_city_curves(leads.add_store_curves(rows, store_curves, LEADS), city_curves, LEADS, hot)

@@ -1,34 +1,63 @@
 """The cleaned views of the input tables that queries and jobs start from."""
 
 import copy
+from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import CITY, DATE, GENRE, SIZE, STORE, STORE_DAY, VISITORS
+from panelcast.columns import CITY, DATE, GENRE, OPEN_DATE, SIZE, STORE, STORE_DAY, VISITORS
+from panelcast.functions.dates import DateRange
 from panelcast.operators import bookings, catalogue, clustering, leads, outage
 from panelcast.operators.calendar import enrich_calendar, join_calendar
 from panelcast.operators.joins import join_lookup
-from panelcast.operators.panel import densify, drop_warmup, last_date
+from panelcast.operators.panel import by_entity, day_grid, densify, densify_from, drop_warmup, last_date
 from panelcast.operators.reshape import stack
-from panelcast.settings import MARKETS
+from panelcast.session import small_table
+from panelcast.settings import FESTIVALS, LEADS, MARKETS, MAX_LEAD, OUTAGE
+from panelcast.sources.storage import exists, fingerprint
 from panelcast.sources.submission import parse_requests
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import FORECAST_INPUTS, PERIODS, PERIODS_SCHEMA, InputError, bind_to, read_table, table_path
 
 
 class Inputs:
-    """Views of the tables in one folder. Each is built on first use, so unused tables aren't read."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Views of the tables in one folder. Each is built on first use, so unused tables aren't read.
+
+    The outage and the festivals are those given here, else those in the folder's table ``periods``,
+    else those in the settings.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        outage: DateRange | None = None,
+        festivals: Sequence[DateRange] | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        listed = _listed_periods(spark, data_dir)
+        self.outage = outage or next(iter(listed["outage"]), OUTAGE)
+        self.festivals = (listed["festival"] or FESTIVALS) if festivals is None else festivals
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
         return read_table(self.spark, self.data_dir, name)
 
-    def replacing(self, **views: DataFrame) -> "Inputs":
+    def periods(self) -> DataFrame:
+        """The outage and the festivals in use, as the table ``periods``."""
+        kinds = [("outage", self.outage), *(("festival", week) for week in self.festivals)]
+        return small_table(self.spark, [(kind, period.start, period.end) for kind, period in kinds], PERIODS_SCHEMA)
+
+    def bind_run(self, run_dir: str) -> None:
+        """Tie a resumable run's folder to these tables and dates, so that it never resumes on others."""
+        paths = {name: table_path(self.data_dir, name) for name in FORECAST_INPUTS}
+        tables = {name: fingerprint(self.spark, path) for name, path in paths.items() if exists(self.spark, path)}
+        bind_to(self.spark, {**tables, PERIODS: [str(period) for period in (self.outage, *self.festivals)]}, run_dir)
+
+    def replacing(self, **views: DataFrame | DateRange) -> "Inputs":
         """These inputs with some views swapped for others, such as stored copies."""
         other = copy.copy(self)
         vars(other).update(views)
@@ -62,12 +91,12 @@ class Inputs:
     @cached_property
     def net_bookings(self) -> DataFrame:
         """Both feeds' bookings by lead, without the outage and without cross-feed copies."""
-        return leads.net_bookings(self.primary, self.secondary, self.links)
+        return leads.net_bookings(self.primary, self.secondary, self.links, self.outage)
 
     @cached_property
     def calendar(self) -> DataFrame:
         """The calendar with its holiday and festival features."""
-        return enrich_calendar(self.table("date_info"))
+        return enrich_calendar(self.table("date_info"), self.festivals)
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -87,6 +116,18 @@ class Inputs:
         merged = catalogue.merge_names(stores, self.table("name_merges"), CITY)
         return catalogue.fill_city_from_nearest(merged)
 
+    def panel_since(self, day: date) -> DataFrame:
+        """The panel's rows from ``day`` on, made without its earlier ones."""
+        reports = self.table("air_visit_data")
+        starts = reports.groupBy(STORE).agg(F.greatest(F.min(DATE), F.lit(day)).alias(OPEN_DATE))
+        return densify_from(reports.where(F.col(DATE) >= day), starts, last_date(reports)).drop(OPEN_DATE)
+
+    def rolling_bookings(self, days: int = 7) -> DataFrame:
+        """Every store's days, on into the forecast period, with its recent mean bookings at every lead."""
+        grid = day_grid(self.table("air_visit_data"), days_ahead=MAX_LEAD)
+        booked = leads.add_store_curves(grid, leads.store_curves(self.net_bookings, self.links), LEADS)
+        return leads.add_rolling_curves(by_entity(booked), days=days)
+
     def stores(self) -> DataFrame:
         """Both cleaned catalogues, told apart by ``feed``."""
         return stack({"air": self.air_stores, "hpg": self.hpg_stores}, "feed")
@@ -130,7 +171,7 @@ class Inputs:
         rows = bookings.side_by_side(self.primary, linked)
         if count_duplicates:
             rows = bookings.match_copies(rows)
-        return outage.booking_history(bookings.store_day_totals(rows))
+        return outage.booking_history(bookings.store_day_totals(rows), self.outage)
 
     def markets(self, count: int = MARKETS) -> DataFrame:
         """Each feed's cities with the ``cluster_city`` that names their market."""
@@ -148,3 +189,13 @@ class Inputs:
             air_stores=air_stores.withColumn(CITY, market).drop("feed"),
             hpg_stores=hpg_stores.withColumn(CITY, market).drop("feed"),
         )
+
+
+def _listed_periods(spark: SparkSession, data_dir: str) -> dict[str, list[DateRange]]:
+    periods, path = {"outage": [], "festival": []}, table_path(data_dir, PERIODS)
+    rows = spark.read.schema(PERIODS_SCHEMA).parquet(path).distinct().collect() if exists(spark, path) else []
+    for kind, first, last in rows:
+        if kind not in periods or not (first and last and first <= last) or kind == "outage" and periods[kind]:
+            raise InputError(f"{path} may hold one outage and any festivals, each with its first and last date.")
+        periods[kind].append(DateRange(first, last))
+    return {kind: sorted(ranges, key=lambda period: period.start) for kind, ranges in periods.items()}

@@ -9,8 +9,8 @@ from panelcast.functions.metrics import accuracy
 from panelcast.models import tuning
 from panelcast.models.attribution import explain_linear
 from panelcast.models.linear import LinearModel, RidgeForecaster, reaches
-from panelcast.plans.feature_tables import FeatureBuild, FeatureTables
-from panelcast.plans.inputs import Inputs
+from panelcast.models.saved import load_model
+from panelcast.plans.feature_tables import FeatureTables, open_features
 from panelcast.plans.publishing import publish, stored_features
 from panelcast.session import small_table
 from panelcast.settings import FOLD_SCHEMES
@@ -26,9 +26,9 @@ __all__ = [
 ]
 
 
-def lasso_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def lasso_selection(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
     """Standardise the model inputs and show which of them the lasso keeps, under three thresholds."""
-    terms = _fit_in_one_pass(spark, data_dir).terms
+    terms = _fit_in_one_pass(open_features(spark, data_dir, feature_dir)).terms
     coefficients = np.array([term.lasso_coefficient for term in terms])
     by_mean, by_median = (reaches(coefficients, rule).tolist() for rule in ("mean", "median"))
     rows = [
@@ -42,29 +42,33 @@ def lasso_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def ridge_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ridge_model_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_dir: str | None = None
+) -> DataFrame:
     """Fit and save the default linear ``model``; return its standardised coefficients."""
-    model = _fit_in_one_pass(spark, data_dir)
+    model = _fit_in_one_pass(open_features(spark, data_dir, feature_dir))
     model.save(f"{output_folder(spark, output_dir)}/model")
     rows = [*((term.feature, term.coefficient) for term in model.terms), ("intercept", model.intercept)]
     return small_table(spark, rows, "feature string, coefficient double")
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    feature_dir: str | None = None,
 ) -> DataFrame:
-    """Score every row directly with a stored linear model; report training and holdout accuracy.
+    """Score every row directly with a stored model; report training and holdout accuracy.
 
-    Without ``model_dir``, the default model is fitted and saved first. The rows go to ``scored``.
+    Without ``model_dir``, the default linear model is fitted and saved first. The rows go to ``scored``.
     """
     folder = output_folder(spark, output_dir)
-    if model_dir:
-        model = LinearModel.load(spark, model_dir)
-        tables = FeatureBuild(Inputs(spark, data_dir), model.inputs)
-    else:
-        tables = FeatureBuild(Inputs(spark, data_dir), MODEL_INPUTS)
+    model = load_model(spark, model_dir) if model_dir else None
+    tables = open_features(spark, data_dir, feature_dir, model.inputs if model else MODEL_INPUTS)
+    if not model:
         RidgeForecaster().fit(tables.train_rows()).save(f"{folder}/model")
-        model = LinearModel.load(spark, f"{folder}/model")
+        model = load_model(spark, f"{folder}/model")
 
     scored = tables.with_split(model.transform(tables.training))
     scored = write_table(scored.select(*STORE_DAY, "split", VISITORS, PREDICTED), f"{folder}/scored")
@@ -75,16 +79,20 @@ def saved_model_scoring(
     )
 
 
-def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_attribution(
+    spark: SparkSession, data_dir: str, feature_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Explain every holdout prediction of the linear model as a sum of its inputs' contributions."""
-    tables = FeatureBuild(Inputs(spark, data_dir), MODEL_INPUTS)
-    model = RidgeForecaster().fit(tables.train_rows())
-    return explain_linear(model, tables.holdout_rows(), keep=STORE_DAY)
+    model = LinearModel.load(spark, model_dir) if model_dir else None
+    tables = open_features(spark, data_dir, feature_dir, model.inputs if model else MODEL_INPUTS)
+    return explain_linear(model or RidgeForecaster().fit(tables.train_rows()), tables.holdout_rows(), keep=STORE_DAY)
 
 
-def ridge_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ridge_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_dir: str | None = None
+) -> DataFrame:
     """Rank 240 settings of the linear forecaster on one-day folds; save the best, refitted."""
-    trials, best = _search(FeatureBuild(Inputs(spark, data_dir), MODEL_INPUTS))
+    trials, best = _search(open_features(spark, data_dir, feature_dir))
     best.save(f"{output_folder(spark, output_dir)}/model")
     return tuning.leaderboard(spark, trials)
 
@@ -108,10 +116,10 @@ def ridge_forecast_job(
     return publish(model, tables, output_folder(spark, output_dir), summary)
 
 
-def _fit_in_one_pass(spark: SparkSession, data_dir: str) -> LinearModel:
-    """The default model, fitted as the features are computed and without storing them."""
-    build = FeatureBuild(Inputs(spark, data_dir), MODEL_INPUTS)
-    return RidgeForecaster().fit(build.training_rows().where(build.train_dates.covers()))
+def _fit_in_one_pass(tables: FeatureTables) -> LinearModel:
+    """The default model. Features that are not stored yet are used as they are computed."""
+    rows = tables.training_rows()
+    return RidgeForecaster().fit(tables.train_dates.rows_of(rows))
 
 
 def _search(tables: FeatureTables) -> tuple[list[tuning.Trial], LinearModel]:

@@ -1,17 +1,20 @@
 """Repairing the primary booking feed's outage, and judging the repair."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, SIZE, STORE, STORE_DAY, VISITORS
+from panelcast.functions.dates import DateRange
 from panelcast.functions.statistics import correlation, total
-from panelcast.operators import bookings, outage
+from panelcast.operators import bookings
+from panelcast.operators import outage as repair
+from panelcast.operators.reshape import with_overall
 from panelcast.plans.inputs import Inputs
-from panelcast.session import run_concurrently
-from panelcast.settings import OUTAGE
+from panelcast.session import run_concurrently, small_table
 from panelcast.sources.storage import fingerprint, is_complete, output_folder, read_json, write_json, write_table
 from panelcast.sources.tables import table_path
 
@@ -20,24 +23,30 @@ __all__ = [
     "weekday_booking_imputation",
     "booking_outage_repair",
     "outage_repair_comparison",
+    "outage_repair_backtest",
 ]
 
 # Days of evidence before and after the outage.
 REPAIR_SETTINGS = ((1000, 0), (60, 0), (14, 14))
 
+# A stretch as long as the outage, in which the primary feed worked.
+TEST_PERIOD = DateRange(date(2017, 1, 1), date(2017, 4, 3))
+
 
 def feed_scale_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per store how many primary-feed guests go with one secondary-feed guest."""
-    return outage.scale_factors(Inputs(spark, data_dir).booking_history())
+    inputs = Inputs(spark, data_dir)
+    return repair.scale_factors(inputs.booking_history(), [inputs.outage])
 
 
 def weekday_booking_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every store's primary bookings on outage days from its weekdays before the outage."""
-    return outage.weekday_estimates(Inputs(spark, data_dir).booking_history())
+    inputs = Inputs(spark, data_dir)
+    return repair.weekday_estimates(inputs.booking_history(), outage=inputs.outage)
 
 
 def booking_outage_repair(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, outage: DateRange | None = None
 ) -> DataFrame:
     """Rebuild the primary feed's daily guests, with estimates in place of the outage.
 
@@ -46,12 +55,12 @@ def booking_outage_repair(
     second run adds nothing. Returns the daily series, whose ``source`` is ``feed``, ``filled``
     (no bookings), ``scaled`` or ``weekday``.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, outage)
     table = f"{output_folder(spark, output_dir)}/air_bookings"
     history, _ = run_concurrently(spark, [inputs.booking_history, partial(_store_regular_bookings, inputs, table)])
-    estimates = outage.as_bookings(outage.estimate_outage(history))
+    estimates = repair.as_bookings(repair.estimate_outage(history, outage=inputs.outage))
     estimates = write_table(estimates, f"{table}/period=outage")
-    return outage.regular_days(history).unionByName(
+    return repair.regular_days(history, inputs.outage).unionByName(
         estimates.selectExpr(f"store_id AS {STORE}", DATE, f"{SIZE} AS guests", "source")
     )
 
@@ -65,13 +74,13 @@ def outage_repair_comparison(
     """
     inputs = Inputs(spark, data_dir)
     history = inputs.booking_history()
-    days = inputs.panel.where(OUTAGE.contains(DATE)).join(bookings.booked_spans(history), STORE)
+    days = inputs.panel.where(inputs.outage.contains(DATE)).join(bookings.booked_spans(history), STORE)
     days = days.where(bookings.is_bookable())
-    days = days.join(outage.scaled_estimates(history), STORE_DAY, "left")
+    days = days.join(repair.scaled_estimates(history, inputs.outage), STORE_DAY, "left")
 
     summaries = []
     for number, (before, after) in enumerate(settings):
-        estimates = outage.weekday_estimates(history.where("NOT covered"), before, after)
+        estimates = repair.weekday_estimates(history.where("NOT covered"), before, after, inputs.outage)
         days = days.join(estimates.selectExpr(*STORE_DAY, f"guests AS by_{number}"), STORE_DAY, "left")
         guests = F.zeroifnull(F.coalesce("guests", f"by_{number}"))
         summaries.append(
@@ -87,11 +96,43 @@ def outage_repair_comparison(
     return rows.withColumn("rounded_correlation", F.bround("correlation", 2))
 
 
+def outage_repair_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: DateRange = TEST_PERIOD,
+    outage: DateRange | None = None,
+) -> DataFrame:
+    """Hide the primary bookings of a period, repair it like an outage, and compare with the truth.
+
+    The store-days with an estimate or a hidden booking are written to ``compared``. They are summed
+    up by the estimate's ``source``, which is ``none`` where there is no estimate, and for ``all``.
+    """
+    inputs = Inputs(spark, data_dir, outage)
+    remaining = inputs.replacing(primary=inputs.primary.where(~period.contains(DATE)), outage=period)
+    estimates = repair.estimate_outage(remaining.booking_history(), outage=period, other_outages=[inputs.outage])
+    hidden = bookings.daily_guests(inputs.primary.where(period.contains(DATE))).toDF(*STORE_DAY, "truth")
+    compared = hidden.join(estimates.withColumnRenamed("guests", "estimate"), STORE_DAY, "full")
+    compared = compared.fillna({"truth": 0, "estimate": 0, "source": "none"})
+    compared = write_table(compared, f"{output_folder(spark, output_dir)}/compared")
+
+    sources = small_table(spark, [("scaled",), ("weekday",), ("none",)], "source string")
+    rows = with_overall(compared.unionByName(sources, allowMissingColumns=True), "source", F.col("source"))
+    truth, estimate = F.col("truth"), F.col("estimate")
+    return rows.groupBy("source").agg(
+        F.count(truth).alias("store_days"),
+        total(truth).alias("true_guests"),
+        total(estimate).alias("estimated_guests"),
+        F.avg(F.abs(truth - estimate)).alias("mae"),
+        correlation(truth, estimate).alias("correlation"),
+    )
+
+
 def _store_regular_bookings(inputs: Inputs, table: str) -> None:
     """Write the bookings outside the outage, unless those of this very feed are already stored."""
     spark, partition, record = inputs.spark, f"{table}/period=regular", f"{table}/_source.json"
-    source = {"air_reserve": fingerprint(spark, table_path(inputs.data_dir, "air_reserve"))}
+    source = {"air_reserve": fingerprint(spark, table_path(inputs.data_dir, "air_reserve")), "outage": str(inputs.outage)}
     if is_complete(spark, partition) and is_complete(spark, record) and read_json(spark, record) == source:
         return
-    write_table(inputs.primary.where(~OUTAGE.contains(DATE)).withColumn("source", F.lit("feed")), partition)
+    write_table(inputs.primary.where(~inputs.outage.contains(DATE)).withColumn("source", F.lit("feed")), partition)
     write_json(spark, source, record)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, SIZE, STORE, VISITORS
+from panelcast.functions.dates import DateRange
 from panelcast.functions.statistics import total
-from panelcast.operators import bookings, outage
+from panelcast.operators import bookings
+from panelcast.operators.outage import repair_bookings
 from panelcast.operators.reshape import stack
 from panelcast.plans.inputs import Inputs
 from panelcast.session import run_concurrently
@@ -21,7 +23,10 @@ PREPARATION_INPUTS = [*(name for name in RAW_SCHEMAS if name != "date_info"), "n
 
 
 def interim_tables_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    outage: DateRange | None = None,
 ) -> DataFrame:
     """Link the feeds, repair the outage, densify visits, and clean and cluster the stores.
 
@@ -29,7 +34,7 @@ def interim_tables_build(
     stores, date range and guests, measured on what was written.
     """
     check_tables(spark, data_dir, PREPARATION_INPUTS)
-    tables = write_interim_tables(Inputs(spark, data_dir), output_folder(spark, output_dir))
+    tables = write_interim_tables(Inputs(spark, data_dir, outage), output_folder(spark, output_dir))
     return stack({name: _summary(table) for name, table in tables.items()}, "table_name")
 
 
@@ -49,7 +54,7 @@ def write_interim_tables(inputs: Inputs, folder: str, resume: bool = False) -> d
 
     steps = {
         ("visits",): lambda: [inputs.panel],
-        ("air_bookings",): lambda: [outage.repair_bookings(inputs.primary, inputs.booking_history())],
+        ("air_bookings",): lambda: [repair_bookings(inputs.primary, inputs.booking_history(), inputs.outage)],
         ("hpg_bookings",): lambda: [bookings.add_linked_store(inputs.secondary, inputs.links)],
         ("requests",): lambda: [inputs.requests],
         ("air_stores", "hpg_stores"): clustered,

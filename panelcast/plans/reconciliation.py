@@ -15,7 +15,6 @@ from panelcast.operators.reconciliation import RECONCILED_COLUMNS, reconcile
 from panelcast.operators.reshape import ALL, GROUP, by_dimension, in_periods, with_overall
 from panelcast.plans.inputs import Inputs
 from panelcast.session import small_table
-from panelcast.settings import OUTAGE
 from panelcast.sources.storage import output_folder, write_table
 
 __all__ = [
@@ -123,17 +122,18 @@ def walk_in_report(spark: SparkSession, data_dir: str, busy_above: int = 10) ->
     Says how many of them are at linked stores, in the outage, or past the store's first month.
     ``median_unbooked`` is the median of visitors beyond the bookings on days that had some.
     """
+    inputs = Inputs(spark, data_dir)
     walk_in = F.col("bookable") & (F.col("net_guests") == 0) & (F.col(VISITORS) > busy_above)
     kinds = {
         "bookable_days": F.col("bookable"),
         "walk_in_days": walk_in,
         "linked_days": walk_in & F.col("linked"),
-        "outage_days": walk_in & OUTAGE.contains(DATE),
+        "outage_days": walk_in & inputs.outage.contains(DATE),
         "established_days": walk_in & (F.col(DATE) > F.add_months(OPEN_DATE, 1)),
     }
     unbooked = F.expr(f"{VISITORS} - nullif(net_guests, 0) AS unbooked")
     cells = (
-        _reconciled(Inputs(spark, data_dir))
+        _reconciled(inputs)
         .groupBy(DATE, unbooked)
         .agg(F.count("*").alias("days"), *(F.count_if(kind).alias(n) for n, kind in kinds.items()))
     )
@@ -152,8 +152,9 @@ def never_booked_stores(
     spark: SparkSession, data_dir: str, periods: Mapping[str, DateRange] = PERIODS_BEFORE_OUTAGE
 ) -> DataFrame:
     """Compare periods by demand, bookings, and the stores that could be booked but never were."""
-    touches_outage = any(p.start <= OUTAGE.end and OUTAGE.start <= p.end for p in periods.values())
-    days = _reconciled(Inputs(spark, data_dir), repair=touches_outage)
+    inputs = Inputs(spark, data_dir)
+    touches_outage = any(p.start <= inputs.outage.end and inputs.outage.start <= p.end for p in periods.values())
+    days = _reconciled(inputs, repair=touches_outage)
     days = days.where(in_any(periods.values(), DATE))
     stores = (
         in_periods(days, {name: period.contains(DATE) for name, period in periods.items()})
@@ -183,4 +184,5 @@ def _reconciled(inputs: Inputs, stores: DataFrame | None = None, repair: bool =
     """The reconciled days of the catalogued stores, with the columns of ``stores`` if given."""
     history = inputs.booking_history(count_duplicates=True)
     panel = inputs.catalogued(inputs.panel) if stores is None else inputs.panel.join(stores, STORE)
-    return reconcile(panel, history, inputs.links, estimate_outage(history) if repair else None)
+    estimates = estimate_outage(history, outage=inputs.outage) if repair else None
+    return reconcile(panel, history, inputs.links, estimates, inputs.outage)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.columns import CANDIDATE_INPUTS, CITY, CITY_BOOKED, CITY_FEATURES, DATE, FEATURES, STORE, VISITORS
 from panelcast.operators import screening
 from panelcast.operators.joins import join_lookup
-from panelcast.plans.feature_tables import FeatureBuild
+from panelcast.plans.feature_tables import FeatureBuild, open_features
 from panelcast.plans.inputs import Inputs
 from panelcast.session import run_concurrently
 from panelcast.sources.csv_files import write_csv
@@ -24,18 +24,20 @@ __all__ = [
 
 
 def feature_correlation_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_dir: str | None = None
 ) -> DataFrame:
     """Correlate every pair of features, visitors included, and mark the nearly redundant ones.
 
     Each pair uses the rows that have both. The report is written to ``correlations.csv``.
     """
-    pairs = _correlations(FeatureBuild(Inputs(spark, data_dir)).training_rows())
+    pairs = _correlations(open_features(spark, data_dir, feature_dir, FEATURES).training_rows())
     write_csv(pairs, f"{output_folder(spark, output_dir)}/correlations.csv")
     return pairs
 
 
-def correlation_shift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def correlation_shift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_dir: str | None = None
+) -> DataFrame:
     """Show how merging cities into markets changes the correlations between features.
 
     Only the city features change, so each row gets both versions of those and one pass serves both
@@ -44,9 +46,8 @@ def correlation_shift(spark: SparkSession, data_dir: str, output_dir: str | None
     inputs = Inputs(spark, data_dir)
     stores = materialize(inputs.stores_by_market(inputs.markets()), "stores")
     merged = inputs.with_markets_as_cities(stores.where("feed = 'air'"), stores.where("feed = 'hpg'"))
-    rows, market_days = run_concurrently(
-        spark, [FeatureBuild(inputs).training_rows, partial(FeatureBuild(merged).table, "city_days")]
-    )
+    by_city = open_features(spark, data_dir, feature_dir, FEATURES).training_rows
+    rows, market_days = run_concurrently(spark, [by_city, partial(FeatureBuild(merged).table, "city_days")])
 
     by_market = {name: f"market_{name}" for name in CITY_FEATURES}
     rows = rows.join(merged.store_attributes().selectExpr(STORE, f"{CITY} AS market"), STORE)
@@ -60,30 +61,30 @@ def correlation_shift(spark: SparkSession, data_dir: str, output_dir: str | None
     return screening.compare_correlations(before, after)
 
 
-def feature_filter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_filter_scores(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
     """Score every feature by its spread and its correlation with visitors, and flag the poor ones."""
-    training = FeatureBuild(Inputs(spark, data_dir)).training
+    training = open_features(spark, data_dir, feature_dir, FEATURES).training
     return screening.filter_scores(training, FEATURES, VISITORS)
 
 
-def feature_median_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_median_drift(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
     """Show how far each feature's median moves from the training period to the holdout."""
-    tables = FeatureBuild(Inputs(spark, data_dir))
+    tables = open_features(spark, data_dir, feature_dir, FEATURES)
     return screening.median_drift(tables.train_rows(), tables.holdout_rows(), FEATURES)
 
 
-def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quartiles(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
     """Profile every feature's nulls, range and approximate quartiles in a single pass."""
-    training = FeatureBuild(Inputs(spark, data_dir)).training_rows()
+    training = open_features(spark, data_dir, feature_dir, FEATURES).training_rows()
     return screening.approximate_profile(training, [VISITORS, *FEATURES])
 
 
-def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_screening(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
     """Drop features weakly related to visitors, then remove collinear ones one at a time.
 
     The festival flag is never called weak: it is rarely set, but that week is unusually busy.
     """
-    training = FeatureBuild(Inputs(spark, data_dir)).training_rows()
+    training = open_features(spark, data_dir, feature_dir, FEATURES).training_rows()
     return screening.screen_features(training, CANDIDATE_INPUTS, VISITORS, ["golden_week_flg"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelcast.session import run_concurrently
-from panelcast.sources.storage import exists, fingerprint, is_complete, read_json, write_json
+from panelcast.sources.storage import exists, is_complete, read_json, write_json
 
 _BOOKING = "visit_datetime timestamp_ntz, reserve_datetime timestamp_ntz, reserve_visitors bigint"
 _POSITION = "latitude double, longitude double"
@@ -36,6 +36,11 @@ SCHEMAS = {
     ),
 }
 
+FORECAST_INPUTS = [*RAW_SCHEMAS, "name_merges"]
+
+# An optional table of the ``outage`` and the ``festival`` weeks, where they are not those in the settings.
+PERIODS, PERIODS_SCHEMA = "periods", "kind string, first_date date, last_date date"
+
 
 class InputError(ValueError):
     """An input is missing or doesn't match its declared schema."""
@@ -59,11 +64,6 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
         raise InputError(f"Unusable inputs in {data_dir}: {'; '.join(problems)}")
 
 
-def bind_run(spark: SparkSession, data_dir: str, names: Iterable[str], run_dir: str) -> None:
-    """Tie a resumable run's folder to its inputs, so that it never resumes on different ones."""
-    bind_to(spark, {name: fingerprint(spark, table_path(data_dir, name)) for name in names}, run_dir)
-
-
 def bind_to(spark: SparkSession, inputs: dict, run_dir: str) -> None:
     """Record a description of a run's inputs in its folder; raise ``InputError`` if another is there."""
     record = f"{run_dir}/inputs.json"

@@ -37,11 +37,11 @@ def ridge(z: np.ndarray, y: np.ndarray, alpha: float, selected: np.ndarray) -> n
     return weights
 
 
-def fit_linear(rows: pd.DataFrame, inputs: Sequence[str]) -> Callable[[dict], float]:
+def fit_linear(rows: pd.DataFrame, inputs: Sequence[str], select: bool = True) -> Callable[[dict], float]:
     """The default linear forecaster, as a function of one row's features."""
     x, y = rows[list(inputs)].astype(float).fillna(0).to_numpy(), rows["visitors"].to_numpy(float)
     z = standardise(x, x)
-    weights = ridge(z, y, 1.0, np.abs(lasso(z, y, 1.0)) >= 1e-5)
+    weights = ridge(z, y, 1.0, np.abs(lasso(z, y, 1.0)) >= 1e-5 if select else np.full(len(inputs), True))
     centre, slopes = x.mean(axis=0), weights / np.where(weights != 0, x.std(axis=0), 1)
 
     def predict(features: dict) -> float:
@@ -68,6 +68,7 @@ def forecast(
             lead = row["reservation_offset"] = min(step, 39)
             for measure in ("total_reservations", "total_reservations_nbrs"):
                 row[measure] = row[f"{measure}_{lead}"]
+                row[f"{measure}_mean_7"] = row.get(f"{measure}_mean_7_{lead}")
             row |= _features(month, city_means[row["city"]], row["air_store_id"], today) | {n: row[n] for n in frozen}
             result[row["air_store_id"], today] = max(predict(row), 0.0)
         visitors |= result

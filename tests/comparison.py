@@ -1,5 +1,7 @@
 """Running the SQL statements with DuckDB and comparing tables regardless of row order."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ class Expected:
     def __init__(self, data_dir: str):
         self._connection = duckdb.connect()
         for name in SCHEMAS:
-            self._connection.read_parquet(table_path(data_dir, name)).create_view(name)
+            path = Path(table_path(data_dir, name))
+            self._connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
 
     def __getitem__(self, name: str) -> pa.Table:
         return self.query(f"SELECT * FROM {name}", name)

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pytest
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from panelcast.cli import jobs
 from panelcast.plans.feature_tables import FeatureBuild
 from panelcast.plans.inputs import Inputs
 from panelcast.session import create_session
+from tests.frames import physical_plan
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -47,9 +48,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def supplied_dir():
+    """The folder that holds the supplied tables in several sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(supplied_dir):
     """The smallest set of supplied tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{supplied_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
@@ -80,7 +89,7 @@ def started_jobs(request, spark, tmp_path_factory):
         if "output_dir" in parameters:
             settings["output_dir"] = folder
         if "feature_dir" in parameters:
-            settings["feature_dir"] = request.getfixturevalue("odd_features").folder
+            settings.setdefault("feature_dir", request.getfixturevalue("odd_features").folder)
         data = request.getfixturevalue(tables)
         return pool.submit(inheritable_thread_target(spark)(run), function, data, folder, settings)
 
@@ -96,6 +105,20 @@ def job(request, started_jobs) -> FinishedJob:
     return started_jobs[request.node].result()
 
 
+@pytest.fixture(scope="module")
+def written_plans():
+    """The physical plan behind every Parquet table that is written, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path, *arguments, **options):
+        plans[path] = physical_plan(writer._df)
+        write(writer, path, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every table look too large to broadcast, as it would on a big cluster."""

@@ -43,6 +43,10 @@ def to_pandas(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def log_error(actual, predicted) -> float:
     """RMSLE, computed apart from the library."""
     return float(np.sqrt(np.mean((np.log1p(np.maximum(predicted, 0)) - np.log1p(actual)) ** 2)))

@@ -1,17 +1,20 @@
 """Boosted trees and their explanations. The ensembles are short, since every tree costs Spark jobs."""
 
+import inspect
 import itertools
 import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from panelcast.columns import DATE
 from panelcast.functions.metrics import mae
 from panelcast.models import attribution, tuning
 from panelcast.models.boosted import BoostedForecaster, BoostedModel
 from panelcast.operators.splits import Timeline
+from panelcast.plans import boosted, errors
 from panelcast.session import small_table
 from tests.comparison import assert_same_rows
 from tests.frames import day, log_error, to_pandas
@@ -119,3 +122,51 @@ def test_a_search_scores_like_separate_fits(rows):
         alone = replace(FORECASTER, **trial.settings).fit(rows.where(fold.train.contains(DATE)))
         tested = to_pandas(alone.transform(rows.where(fold.test.contains(DATE))))
         assert trial.scores[number] == pytest.approx((tested["visitors"] - tested["predicted"]).abs().mean())
+
+
+def test_a_stopped_search_repeats_no_finished_fit(rows, tmp_path, monkeypatch):
+    folds, fit_vectors, depths = Timeline.of(rows).folds(count=2), BoostedForecaster.fit_vectors, []
+
+    def search() -> list[tuning.Trial]:
+        return tuning.search_boosted(rows, folds, {"max_depth": [1, 2], "trees": [1]}, FORECASTER, mae, str(tmp_path))
+
+    def stop_at_the_third_fit(forecaster, vectors):
+        depths.append(forecaster.max_depth)
+        if len(depths) >= 3 and not resumed:
+            raise InterruptedError
+        return fit_vectors(forecaster, vectors)
+
+    monkeypatch.setattr(BoostedForecaster, "fit_vectors", stop_at_the_third_fit)
+    monkeypatch.setattr(tuning, "FITS_AT_ONCE", 1)
+    resumed = False
+    with pytest.raises(InterruptedError):
+        search()
+    resumed, depths[:] = True, []
+    assert search() == search()
+    assert depths == [2, 2]
+
+
+def test_the_searches_are_whole_by_default():
+    def default(job, name):
+        return inspect.signature(job).parameters[name].default
+
+    grids = [(boosted.boosted_grid_search, "grid"), *((boosted.boosted_forecast_job, f"{n}_grid") for n in ("coarse", "fine"))]
+    assert [len(tuning.expand_grid(default(*grid))) for grid in grids] == [24, 24, 60]
+    assert [default(boosted.sampled_search, name) for name in ("trials", "time_budget")] == [30, None]
+
+
+def test_the_trees_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    inputs = [f"pmod(hash(id, {seed}), 1000) AS {name}" for seed, name in enumerate(INPUTS)]
+    many = spark.range(90_000).selectExpr("string(id) AS air_store_id", f"DATE '2016-01-04' AS {DATE}", *inputs)
+    many = many.selectExpr("*", "a * b div 1000 + c div 100 AS visitors")
+    predictions = []
+    for cores in (1, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predictions.append(replace(FORECASTER, trees=2).fit(many.repartition(cores)).transform(many))
+    assert_same_rows(*predictions)
+
+
+def test_the_default_hundred_trees_beat_the_baseline(spark, supplied_dir):
+    forecast = to_pandas(boosted.boosted_model_fit(spark, f"{supplied_dir}/sf0.01"))
+    baseline = errors.forecast_metrics(spark, f"{supplied_dir}/sf0.01").where("dimension = 'all'").first()
+    assert log_error(forecast["actual"], forecast["predicted"]) < baseline.rmsle

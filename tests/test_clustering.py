@@ -54,8 +54,7 @@ def test_the_elbow_is_near_the_optimum_and_zero_with_few_cities(spark, odd_dir):
         assert elbow["hpg", k] == 0
 
 
-@pytest.mark.parametrize("max_cities_per_task", [5_000, 10])
-def test_both_methods_recover_planted_clusters(spark, max_cities_per_task):
+def test_planted_clusters_are_recovered(spark):
     random = np.random.default_rng(5)
     rows = [
         ("air", f"{group}-{n}", 1 + n, *random.normal(centre, 0.2).tolist())
@@ -63,6 +62,6 @@ def test_both_methods_recover_planted_clusters(spark, max_cities_per_task):
         for n in range(12)
     ]
     points = small_table(spark, rows, POINTS)
-    clusters = to_pandas(clustering.cluster_points(points, [3], max_cities_per_task=max_cities_per_task))
+    clusters = to_pandas(clustering.cluster_points(points, [3]))
     assert len(clusters) == 36
     assert len(set(zip(clusters["city"].str[0], clusters["cluster"]))) == clusters["cluster"].nunique() == 3

@@ -144,3 +144,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_two_deliveries_of_one_file_name_both_stay(spark, tmp_path):
+    for line_id in (1, 2, 1):
+        line = (line_id, "air_visit_data", "daily.csv", datetime(2017, 4, 22 + line_id), f"a,2017-04-0{line_id},5")
+        write_rows(tmp_path / "feed_lines.parquet", "feed_lines", [line])
+        ingest.feed_lines_ingest(spark, str(tmp_path), f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/air_visit_data").select("line_id", "file_name")
+    assert sorted(stored.collect()) == [(1, "daily.csv"), (2, "daily.csv")]
+    assert deliveries.stored_rows(spark, f"{tmp_path}/out", "air_reserve").isEmpty()

@@ -60,6 +60,7 @@ def test_equal_trials_share_a_place_and_the_earliest_wins(spark):
 def test_sampled_settings_are_repeatable_and_in_range():
     samples = tuning.sample_tree_settings(200)
     assert samples == tuning.sample_tree_settings(200) != tuning.sample_tree_settings(200, seed=1)
+    assert samples[:30] == tuning.sample_tree_settings(30)
     ranges = {
         "max_depth": (3, 5),
         "learning_rate": (0.01, 0.3),

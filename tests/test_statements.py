@@ -5,6 +5,7 @@ import pytest
 from panelcast.cli import jobs
 from panelcast.statements import load_statement, statement_texts
 from tests.comparison import Expected, assert_same_rows
+from tests.frames import physical_plan
 
 STATED = sorted(jobs().keys() & statement_texts().keys())
 CASES = [
@@ -20,11 +21,12 @@ def expected(data_dir, odd_dir):
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_query(job, expected, name, tables):
+def test_query(written_plans, job, expected, name, tables):
     assert_same_rows(job.rows, expected[tables][name])
-    plan = job.result._jdf.queryExecution().executedPlan().toString()
+    # Jobs run side by side, so a stored step is reported under its own path, not under its job.
+    plans = {name: physical_plan(job.result)} | {path: written_plans.pop(path) for path in list(written_plans)}
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+        assert [step for step, plan in plans.items() if operator in plan] == []
 
 
 def test_a_loaded_statement_stands_alone(odd_dir, expected):

@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 
 class Words(NamedTuple):
@@ -70,6 +71,12 @@ def changes(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string, the same in every process."""
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -53,7 +53,8 @@ def extract_main_text(
 
     templates = store(_templates(parsed, template_trees, template_nodes), "templates")
     wrappers = store(_wrappers(parsed, templates, constant_share), "wrappers")
-    return _map_rows(parsed.join(wrappers, "host", "left"), _apply, "page_id long, url string, host string, text string")
+    wrapped = parsed.join(wrappers, "host", "left")
+    return _map_rows(wrapped, _apply, "page_id long, url string, host string, text string")
 
 
 def _templates(parsed: DataFrame, n_trees: int, n_nodes: int) -> DataFrame:

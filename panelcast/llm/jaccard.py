@@ -16,11 +16,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import binary_array, changes, column, mix, offsets_of, ranges, sorted_groups, split_words
+from panelcast.llm.arrays import (
+    binary_array,
+    changes,
+    column,
+    hash_strings,
+    mix,
+    offsets_of,
+    ranges,
+    sorted_groups,
+    split_words,
+)
 from panelcast.llm.blocks import Tally, corpus_tally, pack_blocks, tally_keys, with_answers
 from panelcast.llm.components import connected_components
 from panelcast.llm.overlaps import count_overlaps, least_linked
@@ -171,12 +180,9 @@ def choose_boundary(sets: DataFrame) -> int:
 def _shingle(texts: pa.Array, width: int) -> tuple[Tally, np.ndarray, np.ndarray]:
     """The texts' shingle hashes with document counts, and each distinct (text, place among them), in order."""
     rows, codes, vocabulary = split_words(pc.ascii_lower(texts))
-    spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
     # Zeros after each text make up the shingle of a text with too few words.
     padded = np.zeros(len(rows) + width * len(texts), np.uint64)
-    padded[np.arange(len(rows)) + width * rows] = words[codes]
+    padded[np.arange(len(rows)) + width * rows] = hash_strings(vocabulary)[codes]
     hashes = padded
     for step in range(1, width):
         hashes = mix(hashes[:-1]) + padded[step:]
@@ -200,6 +206,7 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
 
 def _merged_lists(sets: DataFrame, boundary: int) -> DataFrame:
     """Each ``set_id`` under the ``head``, or least set, of every list in which it may find a link."""
+    # A set whose prefix is all of it may link by a single shingle, which no subset would show.
     small = F.col("size").between(_SUBSET_SIZE, boundary) & (F.col("prefix_size") < F.size("shingles"))
     prefixes = sets.select("set_id", small.alias("small"), F.slice("shingles", 1, F.col("prefix_size")).alias("prefix"))
 
@@ -281,5 +288,5 @@ def _link_chunks(tile: pa.Table, similarity: Similarity, count_links: bool) -> p
     rows, columns = np.nonzero(linked)
     ones, others = np.append(left[rows], right[columns]), np.append(right[columns], left[rows])
     n_links = np.bincount(ones, copies[others], len(ids)).astype(np.int64)
-    result = pa.record_batch({"set_id": ids, "linked_to": ids[least_linked(len(ids), ones, others)], "n_links": n_links})
-    return result.filter(n_links > 0)
+    roots = ids[least_linked(len(ids), ones, others)]
+    return pa.record_batch({"set_id": ids, "linked_to": roots, "n_links": n_links}).filter(n_links > 0)

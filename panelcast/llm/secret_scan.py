@@ -39,7 +39,7 @@ BASE_DETECTORS = (
 # in URLs, authorization headers, and long strings of random appearance.
 WIDER_DETECTORS = (
     Detector("vendor", r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{16,})"),
-    Detector("private_key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]{40,}[A-Za-z0-9+/=])"),
+    Detector("private_key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/][A-Za-z0-9+/=\s]{40,}[A-Za-z0-9+/=])"),
     Detector("url", r"://[^\s:/@]+:([^\s/@]{8,})@"),
     Detector("bearer", r"Bearer +([A-Za-z0-9+/_.=-]{20,})"),
     Detector("random", r"([A-Za-z0-9+_]{32,}={0,2})"),

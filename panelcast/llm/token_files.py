@@ -84,9 +84,10 @@ def write_token_files(
             segments = []
             for rows in portions(pc.binary_length(batch["text"]), segment_bytes):
                 bounds = offsets[rows.start : rows.stop + 1]
-                segments.append(place | _segment(batch["doc_id"][rows], ids[bounds[0] : bounds[-1]], bounds - bounds[0]))
+                own = ids[bounds[0] : bounds[-1]]
+                segments.append(place | _segment(batch["doc_id"][rows], own, bounds - bounds[0]))
                 place["segment"] += 1
-                place["segment_start"] += int(bounds[-1] - bounds[0])
+                place["segment_start"] += len(own)
             yield pa.RecordBatch.from_pylist(segments, _SEGMENTS)
 
     spark, order = docs.sparkSession, [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("text")]
@@ -112,18 +113,18 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
         holds = (F.lit(one).between(F.col("first_doc_id"), F.col("last_doc_id")) for one in wanted)
         segments = segments.where(reduce(or_, holds, F.lit(False)))
     parts = spark.read.parquet(f"{folder}/parts").select("part", "part_start")
-    part_starts = dict(parts.collect())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "ids", _LOOKUP_BYTES):
             for segment in batch.to_pylist():
-                start = part_starts[segment["part"]] + segment["segment_start"]
+                start = segment["part_start"] + segment["segment_start"]
                 if wanted is None:
                     yield _documents(segment, start, 0, len(segment["doc_ids"]))
                 else:
-                    yield from (_documents(segment, start, at, 1) for at, one in enumerate(segment["doc_ids"]) if one in wanted)
+                    places = (place for place, one in enumerate(segment["doc_ids"]) if one in wanted)
+                    yield from (_documents(segment, start, place, 1) for place in places)
 
-    return segments.mapInArrow(split, "doc_id long, start long, n_tokens long, ids binary")
+    return segments.join(parts, "part").mapInArrow(split, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +176,8 @@ class _TextEncoder:
         self.tokenizer = tokenizer
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32) for text in texts]
+        encodings = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        encoded = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
 

@@ -36,7 +36,8 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 def document(doc_id: int | None, text: str | None, lang: str | None = "north", source: str | None = "site") -> dict:
     """A row of the documents table."""
-    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": None if text is None else len(text)}
+    n_chars = None if text is None else len(text)
+    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": n_chars}
 
 
 def numbered(texts: list[str | None]) -> list[dict]:

@@ -58,7 +58,8 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, corpus, corpus_d
     def plain(text):
         return f" {' '.join(re.findall(r'[^\W_]+', (text or '').lower()))} "
 
-    benchmark = {row["item_id"]: plain(row["text"]) for row in pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pylist()}
+    supplied = pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pylist()
+    benchmark = {row["item_id"]: plain(row["text"]) for row in supplied}
     texts = [(row["doc_id"], plain(row["text"])) for row in corpus]
     expected = [(doc_id, [one for one in sorted(benchmark) if benchmark[one] in text]) for doc_id, text in texts]
     assert any(found for _, found in expected)
@@ -68,7 +69,8 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, corpus, corpus_d
 def test_odd_items_and_repeated_rows(spark):
     rows = odd_documents()
     benchmark = [(None, rows[6]["text"]), (1, None), (2, ""), (3, "x"), (4, rows[10]["text"]), (4, rows[10]["text"])]
-    found = flag_contamination(frame(spark, rows), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    benchmark = spark.createDataFrame(benchmark, "item_id long, text string")
+    found = flag_contamination(frame(spark, rows), benchmark).collect()
     assert len(found) == len(rows)
     leaks = bag([row for row in found if row.contaminated], "doc_id", "item_ids", "n_windows")
     assert leaks == [(1007, [], 78), (1007, [], 78), (None, [4], 68)]

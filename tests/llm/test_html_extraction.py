@@ -105,7 +105,8 @@ def test_matching_skips_optional_nodes_and_keeps_order():
     assert align(template, other) == [0, 4, 6, -1, -1]
 
 
-TAGS = st.lists(st.sampled_from("<div> </div> <p> </p> <li> <td> <tr> <a <!-- \" = > x <div\tid=a>".split(" ")), max_size=30)
+FRAGMENTS = "<div> </div> <p> </p> <li> <td> <tr> <a <!-- \" = > x <div\tid=a>".split(" ")
+TAGS = st.lists(st.sampled_from(FRAGMENTS), max_size=30)
 
 
 @settings(deadline=None, database=None)

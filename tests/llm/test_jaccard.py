@@ -98,7 +98,8 @@ def test_components_of_a_chain_and_random_edges(spark):
     draw = random.Random(2)
     edges = [(node, node + 1) for node in range(40)] + [tuple(draw.sample(range(50, 200), 2)) for _ in range(120)]
     expected = {node: min(group) for node, group in enumerate(groups_of(200, edges)) if node != min(group)}
-    assert sorted(connected_components(spark.createDataFrame(edges, "a long, b long")).collect()) == sorted(expected.items())
+    roots = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert sorted(roots.collect()) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("seed", range(20))

@@ -65,4 +65,5 @@ def test_a_language_of_copies_is_learnt_and_partitioning_changes_nothing(spark):
 def test_without_labels_everything_is_undetermined(spark):
     model = fit_language_model(frame(spark, []))
     assert identify_language(frame(spark, []), model).collect() == []
-    assert bag(identify_language(frame(spark, numbered(["word"])), model).collect(), "lang_pred", "score") == [("und", 0)]
+    rows = identify_language(frame(spark, numbered(["word"])), model).collect()
+    assert bag(rows, "lang_pred", "score") == [("und", 0)]

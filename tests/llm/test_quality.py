@@ -28,7 +28,8 @@ def test_the_query_counts_as_plain_python_does(spark, corpus, corpus_dir):
 
 
 def test_repeats_are_counted_within_a_text_only(spark):
-    rows = numbered(["a b c", "a b c", "a a a a", "a b c x a b c", "x\n\n \nx\n \nx \nx", "A b c a b c", "a b", "c a b c"])
+    lines = "x\n\n \nx\n \nx \nx"
+    rows = numbered(["a b c", "a b c", "a a a a", "a b c x a b c", lines, "A b c a b c", "a b", "c a b c"])
     found = {row.doc_id: (row.n_repeat_words, row.n_dup_lines) for row in judge_by_host(frame(spark, rows)).collect()}
     assert found == {0: (0, 0), 1: (0, 0), 2: (4, 0), 3: (6, 0), 4: (4, 2), 5: (0, 0), 6: (0, 0), 7: (0, 0)}
 

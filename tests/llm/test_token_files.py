@@ -19,7 +19,8 @@ def encoded(rows: list[dict], name: str, end_id: int) -> list[dict]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     lists = [tokenizer.encode(row["text"] or "", add_special_tokens=False).ids + [end_id] for row in rows]
     packed = [np.array(ids, "<u4").tobytes() for ids in lists]
-    return [row | {"ids": ids, "n_tokens": len(ids) // 4, "ids_crc32": zlib.crc32(ids)} for row, ids in zip(rows, packed)]
+    results = [{"ids": ids, "n_tokens": len(ids) // 4, "ids_crc32": zlib.crc32(ids)} for ids in packed]
+    return [row | result for row, result in zip(rows, results)]
 
 
 def test_the_query_reads_back_what_the_tokenizer_gives(spark, corpus, corpus_dir):
@@ -29,7 +30,9 @@ def test_the_query_reads_back_what_the_tokenizer_gives(spark, corpus, corpus_dir
     assert [row.start for row in rows] == np.cumsum([0] + [row.n_tokens for row in rows[:-1]]).tolist()
 
 
-@pytest.mark.parametrize(("name", "end_id", "by_word"), [(WORD_TOKENIZER, 1, True), ("byte_bpe_50k.json", 70_000, False)])
+@pytest.mark.parametrize(
+    ("name", "end_id", "by_word"), [(WORD_TOKENIZER, 1, True), ("byte_bpe_50k.json", 70_000, False)]
+)
 def test_many_segments_and_lookups_by_id(spark, tmp_path, name, end_id, by_word):
     awkward = ["It's <|endoftext|>a <|ENDOFTEXT|> 'll", "a ́e İ ΟΔΟΣ \xa0 x y", '" "', "", "한 ᅡ ﬁ"]
     rows = numbered([prose(seed, seed % 40) for seed in range(700)] + awkward)
@@ -37,7 +40,8 @@ def test_many_segments_and_lookups_by_id(spark, tmp_path, name, end_id, by_word)
     write_token_files(frame(spark, rows), str(tmp_path), tokenization, part_bytes=6000, segment_bytes=1000)
 
     read = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
-    assert [(row.doc_id, row.ids) for row in read] == [(row["doc_id"], row["ids"]) for row in encoded(rows, name, end_id)]
+    expected = [(row["doc_id"], row["ids"]) for row in encoded(rows, name, end_id)]
+    assert [(row.doc_id, row.ids) for row in read] == expected
     assert sorted(read_token_files(spark, str(tmp_path), [3, 420, 9999]).collect()) == [read[3], read[420]]
 
 

@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few NumPy helpers that run inside tasks travel with those tasks, so executors need NumPy and
-# PyArrow but no copy of this package.
+# The Python helpers that run inside tasks travel with those tasks, so executors need this package's
+# dependencies but no copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

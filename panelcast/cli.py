@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -67,16 +67,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names, or list the jobs if it names none."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the job that the command line names, or list the jobs ``offered`` if it names none."""
+    parser, offered = _parser(), offered or jobs()
     options = parser.parse_args(arguments)
     if options.job is None:
-        for name, job in jobs().items():
+        for name, job in offered.items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = jobs().get(options.job) or parser.error(f"there is no job named {options.job}")
+    job = offered.get(options.job) or parser.error(f"there is no job named {options.job}")
     if not options.data:
         parser.error("--data is required")
     signature, settings = inspect.signature(job), dict(options.set)

@@ -132,8 +132,8 @@ def score_side_by_side(
         return rows.withColumns({key: F.expr(f"concat({VARIANT}, '/', {key})") for key in (STORE, CITY)})
 
     forecast = forecast_recursively(LinearVariants(targets.sparkSession, models), copies(targets), copies(history))
-    variant = F.substring_index(STORE, "/", 1).cast("int")
-    return [score for _, score in sorted(forecast.groupBy(variant).agg(scorer(F.col(ACTUAL), F.col(PREDICTED))).collect())]
+    by_model = forecast.groupBy(F.substring_index(STORE, "/", 1).cast("int"))
+    return [score for _, score in sorted(by_model.agg(scorer(F.col(ACTUAL), F.col(PREDICTED))).collect())]
 
 
 def _known_inputs(

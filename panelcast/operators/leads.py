@@ -173,7 +173,8 @@ def add_booking_means(
     rows = rows.join(store_means.select(*STORE_DAY, *own), STORE_DAY, "left")
     joined = join_lookup(rows, following.groupBy(CITY, DATE).agg(*weekly), [CITY, DATE], hot=hot)
 
-    sources = {CITY_BOOKED_MEAN: f"{CITY_BOOKED_MEAN}_1"} | {name: name for name in lead_columns(CITY_BOOKED_MEAN, LEADS)}
+    curve = lead_columns(CITY_BOOKED_MEAN, LEADS)
+    sources = {CITY_BOOKED_MEAN: curve[0]} | {name: name for name in curve}
     shared = [f"if({BOOKED_MEAN} IS NULL, NULL, coalesce({source}, 0)) AS {name}" for name, source in sources.items()]
     return joined.selectExpr(*rows.columns, *shared)
 

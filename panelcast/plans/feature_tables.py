@@ -277,7 +277,8 @@ class FeatureBuild(FeatureTables):
 
         totals = self.table("group_totals")
         for category, days in [(CITY, city_days), (GENRE, genre_encoding)]:
-            rows = groups.add_latest_encoding(rows, days, totals, category, names.ENCODINGS[category], self._hot[category])
+            name = names.ENCODINGS[category]
+            rows = groups.add_latest_encoding(rows, days, totals, category, name, self._hot[category])
         return self._add_means(_with_leads(rows, *curves, self._hot[CITY]))
 
 
@@ -295,5 +296,7 @@ def _add_store_history(panel: DataFrame) -> DataFrame:
     return history.add_rolling_statistics(rows, names.ALL_STATISTICS, open_flag=names.OPEN_USUALLY)
 
 
-def _with_leads(rows: DataFrame, store_curves: DataFrame, city_curves: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def _with_leads(
+    rows: DataFrame, store_curves: DataFrame, city_curves: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     return leads.add_city_curves(leads.add_store_curves(rows, store_curves, LEADS), city_curves, LEADS, hot)

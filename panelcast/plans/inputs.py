@@ -19,7 +19,15 @@ from panelcast.session import small_table
 from panelcast.settings import FESTIVALS, LEADS, MARKETS, MAX_LEAD, OUTAGE
 from panelcast.sources.storage import exists, fingerprint
 from panelcast.sources.submission import parse_requests
-from panelcast.sources.tables import FORECAST_INPUTS, PERIODS, PERIODS_SCHEMA, InputError, bind_to, read_table, table_path
+from panelcast.sources.tables import (
+    FORECAST_INPUTS,
+    PERIODS,
+    PERIODS_SCHEMA,
+    InputError,
+    bind_to,
+    read_table,
+    table_path,
+)
 
 
 class Inputs:

@@ -131,7 +131,8 @@ def outage_repair_backtest(
 def _store_regular_bookings(inputs: Inputs, table: str) -> None:
     """Write the bookings outside the outage, unless those of this very feed are already stored."""
     spark, partition, record = inputs.spark, f"{table}/period=regular", f"{table}/_source.json"
-    source = {"air_reserve": fingerprint(spark, table_path(inputs.data_dir, "air_reserve")), "outage": str(inputs.outage)}
+    feed = fingerprint(spark, table_path(inputs.data_dir, "air_reserve"))
+    source = {"air_reserve": feed, "outage": str(inputs.outage)}
     if is_complete(spark, partition) and is_complete(spark, record) and read_json(spark, record) == source:
         return
     write_table(inputs.primary.where(~inputs.outage.contains(DATE)).withColumn("source", F.lit("feed")), partition)

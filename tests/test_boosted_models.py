@@ -150,7 +150,8 @@ def test_the_searches_are_whole_by_default():
     def default(job, name):
         return inspect.signature(job).parameters[name].default
 
-    grids = [(boosted.boosted_grid_search, "grid"), *((boosted.boosted_forecast_job, f"{n}_grid") for n in ("coarse", "fine"))]
+    grids = [(boosted.boosted_grid_search, "grid")]
+    grids += [(boosted.boosted_forecast_job, name) for name in ("coarse_grid", "fine_grid")]
     assert [len(tuning.expand_grid(default(*grid))) for grid in grids] == [24, 24, 60]
     assert [default(boosted.sampled_search, name) for name in ("trials", "time_budget")] == [30, None]
 

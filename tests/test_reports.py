@@ -7,7 +7,18 @@ import pytest
 
 from panelcast import cli
 from panelcast.functions.dates import DateRange
-from panelcast.plans import audit, bookings, demand, errors, features, opening, outage, reconciliation, screening, stores
+from panelcast.plans import (
+    audit,
+    bookings,
+    demand,
+    errors,
+    features,
+    opening,
+    outage,
+    reconciliation,
+    screening,
+    stores,
+)
 from panelcast.plans.inputs import Inputs
 from panelcast.session import small_table
 from panelcast.sources.storage import write_table
@@ -30,10 +41,11 @@ def two_stores(tmp_path_factory) -> str:
     which is not linked, books 2 before it opens, then 6 on day 8 and 9 on day 15.
     """
     folder = tmp_path_factory.mktemp("two-stores")
+    primary = [("a", 0, 30), ("a", 7, 4), ("a", 14, 8), ("b", 1, 2), ("b", 8, 6), ("b", 15, 9)]
     write_odd_tables(
         folder,
         air_visit_data=[("a", day(n), 20) for n in range(21)] + [("b", day(n), 5) for n in range(7, 21)],
-        air_reserve=[booking(*row) for row in [("a", 0, 30), ("a", 7, 4), ("a", 14, 8), ("b", 1, 2), ("b", 8, 6), ("b", 15, 9)]],
+        air_reserve=[booking(*row) for row in primary],
         hpg_reserve=[booking("h", 7, 4), booking("h", 14, 3), booking("other", 22, 7)],
         store_id_relation=[("a", "h")],
         air_store_info=[("a", "Soup", "Ash Row 1", 1.0, 1.0), ("b", "Tea", "Ash Row 2", 1.0, 2.0)],
@@ -84,7 +96,8 @@ def test_bookings_are_written_by_side_of_the_cutoff(spark, two_stores, tmp_path)
 def test_paired_stores_are_written_and_shared_ids_counted(spark, two_stores, tmp_path):
     stores.link_coverage(spark, two_stores, str(tmp_path))
     paired = spark.read.parquet(f"{tmp_path}/paired_stores")
-    assert keyed(paired, "air_store_id", "hpg_store_id", "air_genre_name", "hpg_genre_name") == {"a": ("h", "Soup", "Bar")}
+    genres = keyed(paired, "air_store_id", "hpg_store_id", "air_genre_name", "hpg_genre_name")
+    assert genres == {"a": ("h", "Soup", "Bar")}
     overlap = audit.store_id_overlap(spark, two_stores).where("right_table = 'store_id_relation'")
     counts = keyed(overlap, "left_table", *overlap.columns[3:])
     assert (counts["air_visit_data"], counts["hpg_reserve"]) == ((35, 2, 1, 1, 1), (3, 2, 1, 1, 1))
@@ -107,7 +120,8 @@ def test_a_hidden_week_is_repaired_from_the_rest(spark, two_stores, tmp_path, mo
     settings = ["--set", f"period={day(14)}..{day(20)}", "--set", "outage=2015-01-01..2015-01-31"]
     cli.main(["outage_repair_backtest", "--data", two_stores, "--output", str(tmp_path), *settings])
     # Store a's feeds agreed on day 7, so its scale is 1. What remains of b's bookings ends before the week.
-    assert keyed(spark.read.parquet(f"{tmp_path}/result"), "source", "store_days", "true_guests", "estimated_guests", "mae") == {
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert keyed(result, "source", "store_days", "true_guests", "estimated_guests", "mae") == {
         "scaled": (1, 8, 3, 5.0),
         "weekday": (7, 9, 0, 9 / 7),
         "none": (0, 0, 0, None),
@@ -148,7 +162,8 @@ def test_other_outage_and_festival_dates_reach_the_jobs(spark, tmp_path):
 def test_errors_that_alternate_and_one_that_stands_out(spark, two_stores, tmp_path):
     daily = {"a": [1, -1, 1, -1], "b": [1, 2, 3, 4, 100]}
     rows = [(store, day(n), 200, 200.0 - error) for store, own in daily.items() for n, error in enumerate(own)]
-    write_table(small_table(spark, rows, "air_store_id string, visit_date date, actual long, predicted double"), str(tmp_path))
+    forecast = small_table(spark, rows, "air_store_id string, visit_date date, actual long, predicted double")
+    write_table(forecast, str(tmp_path))
 
     acf = errors.error_autocorrelation(spark, two_stores, str(tmp_path), max_lag=4).where("group_name = 'Soup'")
     assert keyed(acf, "lag_days", "day_count", "acf") == {1: (4, -0.75), 2: (4, 0.5), 3: (4, -0.25), 4: (4, 0)}

@@ -89,7 +89,7 @@ class LanguageModel:
         return language, min(round(float(cosines.max()), 5), 1.0), band, usual
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.3) -> DataFrame:
     """Add ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected``, from the text alone.
 
     A text is rejected if its score is below ``min_closeness`` times the usual score of its language

@@ -27,7 +27,7 @@ from panelcast.llm.tables import store, whole_text
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _ROWS_AT_ONCE = 128
-_NO_WRAPPER = json.dumps(Wrapper(0, [], []))
+_NO_WRAPPER = json.dumps(Wrapper(0, [], [], []))
 _NO_TEMPLATE = json.dumps([["html"], [-1]])
 
 

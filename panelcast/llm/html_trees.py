@@ -104,12 +104,13 @@ def parse_page(markup: str) -> tuple[Tree, list[Block]]:
     return Tree(builder.labels, builder.parents), builder.blocks
 
 
-def align(template: Tree, page: Tree) -> list[int]:
+def align(template: Tree, page: Tree, strict: bool = False) -> list[int]:
     """The template node that each node of the page matches, or -1, by Yang's simple tree matching.
 
     Nodes match if their parents do, in order, so as to match as much as possible. They need the same
-    tag, and either the same names, which counts threefold, or matching descendants.
+    tag, and either the same names, which counts threefold, or unless ``strict`` matching descendants.
     """
+    our_kinds, their_kinds = (template.labels, page.labels) if strict else (template.tags, page.tags)
 
     def match(ours: int, theirs: int) -> tuple[int, tuple]:
         """The score of two subtrees, and their pairs as a chain of (earlier siblings, pair, descendants)."""
@@ -118,7 +119,7 @@ def align(template: Tree, page: Tree) -> list[int]:
             above, best = best, [best[0]]
             for at, node in enumerate(page.children[theirs]):
                 chosen = best[at] if best[at][0] > above[at + 1][0] else above[at + 1]
-                if template.tags[slot] == page.tags[node]:
+                if our_kinds[slot] == their_kinds[node]:
                     score, below = match(slot, node)
                     score += 3 if template.labels[slot] == page.labels[node] else score > 0
                     if above[at][0] + score > chosen[0]:
@@ -136,8 +137,11 @@ def align(template: Tree, page: Tree) -> list[int]:
 
 
 def merge(template: Tree, page: Tree) -> Tree:
-    """The template with the page's unmatched subtrees, each placed after its matched predecessor."""
-    slots = align(template, page)
+    """The template with the page's unmatched subtrees, each placed after its matched predecessor.
+
+    Names must agree here, so that a host's different layouts get slots of their own.
+    """
+    slots = align(template, page, strict=True)
     labels, children = list(template.labels), [list(below) for below in template.children]
     for parent, siblings in enumerate(page.children):
         row, place = children[slots[parent]], 0

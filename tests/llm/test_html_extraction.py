@@ -65,6 +65,8 @@ def test_the_query_returns_each_supplied_article(spark, data_dir):
 def test_each_host_gets_its_own_wrapper(spark, without_broadcasts):
     pages = {f"https://{layout}.example/{seed}": page(layout, seed) for layout in LAYOUTS for seed in range(1, 15)}
     pages["https://table.example/other-layout"] = pages["https://alone.example/"] = pages[None] = page("semantic", 20)
+    story = f'<div class="c"><div class="d"><p>A teaser</div></div><div class="e"><p>{prose(22, 40)}</div>'
+    pages["https://opaque.example/similar-layout"] = story, prose(22, 40)
     pages |= {f"http://copies.example/{number}": page("semantic", 21) for number in range(6)}
     rows = extract(spark, [(1, url, markup) for url, (markup, _) in pages.items()])
     assert {row.url: row.text for row in rows} == {url: text for url, (_, text) in pages.items()}
@@ -116,4 +118,4 @@ def test_a_merged_template_holds_both_trees(first, second):
     merged = merge(one, other)
     assert align(one, one) == list(range(len(one.labels)))
     assert -1 not in align(merged, one)
-    assert len(merged.labels) == len(one.labels) + align(one, other).count(-1)
+    assert len(merged.labels) == len(one.labels) + align(one, other, strict=True).count(-1)

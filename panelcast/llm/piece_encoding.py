@@ -6,45 +6,45 @@ and its ids are sent back to the blocks of documents that asked for it.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from panelcast.llm.arrays import binary_array, column, flat_bytes, offsets_of, portions, ranges
+from panelcast.llm.arrays import binary_array, column, flat_bytes, hash_strings, offsets_of, portions, ranges
 from panelcast.llm.blocks import from_parcel, pack_blocks, to_parcel, unpack_block, with_answers
 from panelcast.llm.piece_lattice import encode_words
-from panelcast.llm.piece_model import SPACE_MARK, PieceModel
+from panelcast.llm.piece_model import LONGEST_WORD, SPACE_MARK, PieceModel
 from panelcast.llm.tables import total_bytes, whole_text
 from panelcast.session import shuffle_partitions
 
 _BLOCK_BYTES = 12 << 20
-_BYTES_PER_LATTICE_TASK = 8 << 20
-_BUCKETS_PER_TASK = 4
+_BYTES_PER_LATTICE_TASK = 4 << 20
 _IDS_AT_ONCE = 1 << 18
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, longest_word: int = 128) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Replace ``text`` by ``ids``, an array that is empty for a null or empty text.
 
-    The fold costs the square of a word's length, so a run of more than ``longest_word`` bytes that
+    The fold costs the square of a word's length, so a run of more than ``LONGEST_WORD`` bytes that
     cannot be cut is encoded whole by the ``sentencepiece`` library instead, to the same ids.
+    ``verify`` decodes the ids again and adds ``round_trip``, whether that gave the text back.
     """
     spark = docs.sparkSession
     tasks = max(math.ceil(total_bytes(docs) / _BYTES_PER_LATTICE_TASK), shuffle_partitions(spark))
     split, plain_model, unknown_id = _word_splitter(model), model.without_normalizer(), model.unknown_id
+    decode = _decoder(model)
 
     def ask(key: tuple, parcels: pa.Table) -> pa.Table:
         texts = unpack_block(parcels)["text"]
         vocabulary = pa.chunked_array([split(chunk)[0] for chunk in texts.chunks]).unique()
-        order, buckets, offsets = _deal(vocabulary, tasks * _BUCKETS_PER_TASK, longest_word)
+        order, buckets, offsets = _deal(vocabulary, tasks)
         words = pa.record_batch({"word": vocabulary.take(order)})
         packed = pa.array([to_parcel(words[start:stop]) for start, stop in pairwise(offsets)], pa.binary())
         return pa.table({"bucket": buckets, "block": pa.repeat(key[0], len(buckets)), "words": packed})
@@ -52,25 +52,30 @@ def encode_pieces(docs: DataFrame, model: PieceModel, longest_word: int = 128) -
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, word_offsets = zip(*map(split, block["text"].chunks), strict=True)
         words = pa.concat_arrays(words).dictionary_encode()
-        order = _deal(words.dictionary, tasks * _BUCKETS_PER_TASK, longest_word)[0]
+        order = _deal(words.dictionary, tasks)[0]
         ids, starts, lengths = _lexicon(words.dictionary, order, answers, plain_model)
         codes = np.split(words.indices.to_numpy(), np.cumsum([offsets[-1] for offsets in word_offsets[:-1]], dtype=int))
         encoded = [
             _merge_unknowns(ids[ranges(starts[own], lengths[own])], offsets_of(lengths[own])[offsets], unknown_id)
             for own, offsets in zip(codes, word_offsets, strict=True)
         ]
-        return pa.table({"row": block["row"], "ids": pa.chunked_array(encoded)})
-
-    others = docs.drop("text", "ids").columns
+        results = {"row": block["row"], "ids": pa.chunked_array(encoded)}
+        if verify:
+            same = [pc.equal(decode(lists), texts) for lists, texts in zip(encoded, block["text"].chunks, strict=True)]
+            results["round_trip"] = pa.chunked_array(same)
+        return pa.table(results)
+
+    added = StructType.fromDDL("ids array<int>, round_trip boolean" if verify else "ids array<int>")
+    others = docs.drop("text", *added.names).columns
     texts = docs.select(F.struct(*(F.col(f"`{name}`") for name in others)).alias("row"), whole_text().alias("text"))
     blocks = pack_blocks(texts, ["row.doc_id"], _BLOCK_BYTES)
-    asked = blocks.groupBy("block").applyInArrow(ask, "bucket long, block long, words binary")
-    asked = asked.repartition(tasks, "bucket").groupBy("bucket")
-    words = asked.applyInArrow(_distinct_words, "word string, bucket long").repartition(tasks, "bucket")
+    asked = blocks.groupBy("block").applyInArrow(ask, "bucket int, block long, words binary")
+    asked = asked.repartitionById(tasks, "bucket").groupBy("bucket")
+    words = asked.applyInArrow(_distinct_words, "word string, bucket int").repartitionById(tasks, "bucket")
     answers = asked.cogroup(encode_words(words, model).groupBy("bucket"))
-    answers = answers.applyInArrow(_answer, "block long, bucket long, ids binary")
-    schema = StructType([texts.schema["row"], StructField("ids", ArrayType(IntegerType()))])
-    return with_answers(blocks, answers, assemble, schema).select("row.*", "ids")
+    answers = answers.applyInArrow(_answer, "block long, bucket int, ids binary")
+    schema = StructType([texts.schema["row"], *added])
+    return with_answers(blocks, answers, assemble, schema).select("row.*", *added.names)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -78,26 +83,35 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
 
     With byte fallback this returns what was encoded, as the model normalised it.
     """
-    surfaces, unknown_id, strips = pa.array(model.surfaces()), model.unknown_id, model.strips_first_space()
-    opens_word = np.zeros(len(surfaces), bool)
-    opens_word[[number for piece, (number, _) in model.scored_pieces.items() if strips and piece[0] == " "]] = True
-
-    def decode_some(lists: pa.ListArray) -> Iterator[str]:
-        steps = lists.flatten().fill_null(unknown_id).to_numpy()
-        steps = np.where((steps >= 0) & (steps < len(surfaces)), steps, unknown_id)
-        data, offsets = flat_bytes(surfaces.take(steps))
-        for start, stop in pairwise(offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]):
-            skipped = start < stop and opens_word[steps[np.searchsorted(offsets, start, "right") - 1]]
-            yield data[start + skipped : stop].tobytes().decode(errors="replace")
+    decode_some = _decoder(model)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         parts = portions(lists.value_lengths().fill_null(0), _IDS_AT_ONCE)
-        return pa.concat_arrays([pa.array(decode_some(lists[part]), pa.string()) for part in parts])
+        return pa.concat_arrays([decode_some(lists[part]) for part in parts])
 
     return F.when(ids.isNotNull(), decode(ids))
 
 
+def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
+    """A function from lists of ids to their texts."""
+    surfaces, unknown_id, strips = pa.array(model.surfaces()), model.unknown_id, model.strips_first_space()
+    opens_word = np.zeros(len(surfaces), bool)
+    opens_word[[number for piece, (number, _) in model.scored_pieces.items() if strips and piece[0] == " "]] = True
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
+        data, offsets = flat_bytes(surfaces.take(ids))
+        texts = []
+        for start, stop in pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy())):
+            added_space = start < stop and opens_word[ids[start]]
+            texts.append(data[offsets[start] + added_space : offsets[stop]].tobytes().decode(errors="replace"))
+        return pa.array(texts, pa.string())
+
+    return decode
+
+
 def _word_splitter(model: PieceModel) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
     """A function from texts to their normalised words, and the offsets between the texts among those."""
     joined, only_adds_space, serialized = model.joined_bytes(), model.only_adds_space, model.serialized
@@ -119,11 +133,11 @@ def _word_splitter(model: PieceModel) -> Callable[[pa.Array], tuple[pa.Array, np
     return split
 
 
-def _deal(vocabulary: pa.Array, n_buckets: int, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _deal(vocabulary: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of words by bucket, with overlong ones last; the buckets used; the offsets between them."""
-    hashes = pd.util.hash_array(vocabulary.to_numpy(zero_copy_only=False), categorize=False)
-    buckets = np.where(pc.binary_length(vocabulary).to_numpy() > longest, n_buckets, hashes % n_buckets)
-    used, counts = np.unique(buckets[buckets < n_buckets].astype(np.int64), return_counts=True)
+    hashes = hash_strings(vocabulary)
+    buckets = np.where(pc.binary_length(vocabulary).to_numpy() > LONGEST_WORD, n_buckets, hashes % n_buckets)
+    used, counts = np.unique(buckets[buckets < n_buckets].astype(np.int32), return_counts=True)
     return np.argsort(buckets, kind="stable"), used, offsets_of(counts)
 
 

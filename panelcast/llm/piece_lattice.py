@@ -7,77 +7,53 @@ grouped by word and folded, in order of their end, into the best path to each po
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.piece_model import PieceModel
+from panelcast.llm.piece_model import MERGE_SHIFT, PieceModel
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids`` to distinct rows with a normalised, non-empty ``word``.
+    """Add ``ids`` to distinct rows with a normalised ``word`` of 1 to ``LONGEST_WORD`` characters.
 
     Edges are grouped by all the columns, so rows that are partitioned by any of them are not shuffled.
     """
-    length = F.char_length("word")
-    spans = words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-    ends = F.sequence(F.col("start") + 1, F.least(F.col("start") + model.longest_piece, length))
-    spans = spans.withColumn("end", F.explode(ends))
+    # Grouping sorts the edges, which is nearly free if they are made in order.
+    spans = words.sortWithinPartitions(words.columns)
+    spans = spans.withColumn("end", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
+    starts = F.sequence(F.greatest(F.col("end") - model.longest_piece, F.lit(0)), F.col("end") - 1)
+    spans = spans.withColumn("start", F.explode(starts))
     spans = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
 
     # The piece table has at most MAX_PIECES rows. A character that is no piece is an edge too.
     edges = spans.join(F.broadcast(model.table(words.sparkSession)), "piece", "left")
     edges = edges.where(F.col("id").isNotNull() | (F.col("end") == F.col("start") + 1))
-    edge = F.struct(
-        "end",
-        "start",
-        F.coalesce("id", -F.col("end")).alias("id"),
-        F.coalesce("score", F.lit(model.unknown_score).cast("float")).alias("score"),
-        *(["rank", "head", "tail"] if model.is_bpe else ["tail"]),
-    )
+    cost = F.coalesce("cost", F.array() if model.is_bpe else F.lit(model.unknown_cost).cast("float"))
+    edge = F.struct("end", "start", F.coalesce("id", -F.col("end")).alias("id"), cost.alias("cost"))
     lattices = edges.groupBy(words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     return lattices.select(*words.columns, _spell_unknowns(_best_path(model), model).alias("ids"))
 
 
 def _best_path(model: PieceModel) -> Column:
-    """Viterbi's fold. Entry p of its state is the best path to position p; unknown characters are -p."""
+    """Viterbi's fold. Entry p of its state is the cheapest path to position p; unknown characters are -p."""
 
-    def path(score: Column, ids: Column, tail: Column) -> Column:
-        return F.struct(score.alias("score"), ids.alias("ids"), tail.alias("tail"))
+    def path(cost: Column, ids: Column) -> Column:
+        return F.array(F.struct(cost.alias("cost"), ids.alias("ids")))
 
     def relax(paths: Column, edge: Column) -> Column:
-        before = F.get(paths, edge.start)
-        score = before.score + edge.score
-        improves = (F.size(paths) == edge.end) | (score > F.get(paths, edge.end).score)
+        before = paths[edge.start]
         if model.is_bpe:
-            improves &= (edge.start == 0) | ~_merges_across(before.tail, edge)
-        extended = path(score, F.concat(before.ids, F.array(edge.id)), edge.tail)
-        return F.when(improves, F.concat(F.slice(paths, 1, edge.end), F.array(extended))).otherwise(paths)
-
-    start = F.array(path(F.lit(0), F.array(), F.array()))
-    start = start.cast("array<struct<score: float, ids: array<int>, tail: array<int>>>")
+            merges = F.transform(edge.cost, lambda merge: merge + edge.start * MERGE_SHIFT)
+            cost = F.sort_array(F.concat(before.cost, merges))
+        else:
+            cost = before.cost + edge.cost
+        extended = path(cost, F.concat(before.ids, F.array(edge.id)))
+        first = F.when(F.size(paths) == edge.end, F.concat(paths, extended))
+        return first.when(cost < paths[edge.end].cost, F.concat(F.slice(paths, 1, edge.end), extended)).otherwise(paths)
+
+    # A sequence of merges ends with the largest long, so that one that goes on beats one that stops.
+    nothing = F.array(F.lit(2**63 - 1)) if model.is_bpe else F.lit(0).cast("float")
+    start = path(nothing, F.array().cast("array<int>"))
     return F.aggregate("edges", start, relax, lambda paths: F.element_at(paths, -1).ids)
 
 
-def _merges_across(tail: Column, edge: Column) -> Column:
-    """Whether BPE would merge the end of the piece before an edge with that edge's beginning.
-
-    Such a merge is itself an edge, of some characters to the left and some to the right. It happens
-    if both are symbols at one time and it outranks what would end that; equal ranks go leftmost first.
-    """
-
-    def happens(merge: Column) -> Column:
-        left, right = edge.start - merge.start, merge.end - edge.start
-        crosses = (merge.start < edge.start) & (merge.end > edge.start)
-        outranks = (merge.rank < F.get(tail, left - 1)) & (merge.rank <= F.get(edge.head, right - 1))
-        right_in_time = _reached(edge.head, right - 1) < _reached(tail, left)
-        left_in_time = _reached(tail, left - 1) <= _reached(edge.head, right)
-        return crosses & outranks.eqNullSafe(True) & right_in_time & left_in_time
-
-    return F.exists("edges", happens)
-
-
-def _reached(end: Column, characters: Column) -> Column:
-    """The worst rank merged in a piece by the time that its end symbol outgrows so many characters."""
-    return F.coalesce(F.array_max(F.slice(end, 1, characters)), F.lit(0))
-
-
 def _spell_unknowns(path: Column, model: PieceModel) -> Column:
     if not model.byte_ids:
         return F.transform(path, lambda step: F.when(step < 0, model.unknown_id).otherwise(step))

@@ -1,8 +1,8 @@
 """Reading a SentencePiece model into the piece table that the lattice is joined to.
 
 A unigram model scores its pieces, and the best path through a word is its encoding. A BPE model
-ranks its merges instead. Its encoding is the one path on which no two neighbouring pieces would have
-been merged across their boundary, so each piece records how long its two ends stay open to a merge.
+ranks merges instead, and always makes the best one left, leftmost first. So of all paths through a
+word, its encoding is the one whose sequence of merges comes first, and that sequence is the path's cost.
 """
 
 from dataclasses import dataclass
@@ -15,10 +15,14 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from panelcast.session import small_table
 
+_RANK_BITS, _PLACE_BITS = 20, 7
+_KEY_BITS = _RANK_BITS + _PLACE_BITS
+
 SPACE_MARK = "▁"
-MAX_PIECES = 1 << 20
+MAX_PIECES = 1 << _RANK_BITS
+LONGEST_WORD = 1 << _PLACE_BITS
+MERGE_SHIFT = 1 << (_PLACE_BITS + _KEY_BITS) | 1
 
-_NEVER = 2**31 - 1
 _UNKNOWN_PENALTY = 10.0
 _Kind = ModelProto.SentencePiece
 
@@ -64,25 +68,24 @@ class PieceModel:
         return max(map(len, self.scored_pieces))
 
     @property
-    def unknown_score(self) -> float:
-        """The score of a character that is no piece."""
-        return 0.0 if self.is_bpe else min(score for _, score in self.scored_pieces.values()) - _UNKNOWN_PENALTY
+    def unknown_cost(self) -> float:
+        """What a character that is no piece costs in a unigram model."""
+        return _UNKNOWN_PENALTY - min(score for _, score in self.scored_pieces.values())
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """``piece``, ``id`` and ``score``; for BPE, whose scores are all 0 here, ``rank``, ``head`` and ``tail``.
+        """``piece``, ``id`` and ``cost``: minus the score, or for BPE the merges that build the piece.
 
-        ``head[k - 1]`` is the worst rank that merges inside the piece while its first symbol has ``k``
-        characters, or 0 if it never has. ``tail`` says the same of its last symbol.
+        Merges are coded so that sorting those of several pieces puts them in the order in which BPE
+        makes them. Adding ``MERGE_SHIFT`` moves one by a character.
         """
-        if self.is_bpe:
-            scores = sorted({score for _, score in self.scored_pieces.values()}, reverse=True)
-            rank_of_score = {score: rank for rank, score in enumerate(scores, 1)}
-            ranks = {piece: rank_of_score[score] for piece, (_, score) in self.scored_pieces.items()}
-            ends = ((piece, _open_ends(piece, ranks)) for piece in ranks)
-            rows = [(piece, self.scored_pieces[piece][0], 0.0, ranks[piece], *both) for piece, both in ends if both]
-        else:
-            rows = [(piece, number, score, 0, [], []) for piece, (number, score) in self.scored_pieces.items()]
-        return small_table(spark, rows, "piece string, id int, score float, rank int, head array<int>, tail array<int>")
+        if not self.is_bpe:
+            rows = [(piece, number, -score) for piece, (number, score) in self.scored_pieces.items()]
+            return small_table(spark, rows, "piece string, id int, cost float")
+        scores = sorted({score for _, score in self.scored_pieces.values()}, reverse=True)
+        rank_of_score = {score: rank for rank, score in enumerate(scores)}
+        ranks = {piece: rank_of_score[score] for piece, (_, score) in self.scored_pieces.items()}
+        rows = [(piece, number, _merges(piece, ranks)) for piece, (number, _) in self.scored_pieces.items()]
+        return small_table(spark, [row for row in rows if row[2] is not None], "piece string, id int, cost array<long>")
 
     def joined_bytes(self) -> np.ndarray:
         """For ``256 * a + b``, whether a piece or a character may hold byte a followed by byte b."""
@@ -117,15 +120,20 @@ class PieceModel:
         return normalizer.add_dummy_prefix or normalizer.remove_extra_whitespaces
 
 
-def _open_ends(piece: str, ranks: dict[str, int]) -> tuple[list[int], list[int]] | None:
-    """Merge a piece's characters to find its ``head`` and ``tail``; none if merging never yields it."""
-    symbols, head, tail = list(piece), [0] * len(piece), [0] * len(piece)
-    while len(symbols) > 1:
-        rank, at = min((ranks.get(symbols[at] + symbols[at + 1], _NEVER), at) for at in range(len(symbols) - 1))
-        if rank == _NEVER:
+def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
+    """The coded merges that turn a piece's characters into it, or None if merging never yields it.
+
+    A merge's key is its rank and position. One that outranks the merge that made it possible follows
+    that at once, so its code is the worst key so far, the steps since then, and its own key.
+    """
+    bounds, codes, worst, since = list(range(len(piece) + 1)), [], -1, 0
+    while len(bounds) > 2:
+        pairs = [(piece[start:end], start, middle) for start, middle, end in zip(bounds, bounds[1:], bounds[2:])]
+        possible = [(ranks[pair] << _PLACE_BITS | start, middle) for pair, start, middle in pairs if pair in ranks]
+        if not possible:
             return None
-        for end, symbol in ((head, symbols[0]), (tail, symbols[-1])):
-            end[len(symbol) - 1] = max(end[len(symbol) - 1], rank)
-        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    head[-1] = tail[-1] = _NEVER
-    return head, tail
+        key, middle = min(possible)
+        worst, since = (key, 0) if key > worst else (worst, since + 1)
+        codes.append((worst << _PLACE_BITS | since) << _KEY_BITS | key)
+        bounds.remove(middle)
+    return codes

@@ -9,7 +9,7 @@ from panelcast.llm.decontamination import flag_contamination
 from panelcast.llm.html_extraction import extract_main_text
 from panelcast.llm.jaccard import jaccard_join
 from panelcast.llm.language import fit_language_model, identify_language
-from panelcast.llm.piece_encoding import decode_pieces, encode_pieces
+from panelcast.llm.piece_encoding import encode_pieces
 from panelcast.llm.piece_model import PieceModel
 from panelcast.llm.quality import judge_by_host
 from panelcast.llm.repeats import remove_repeats
@@ -19,6 +19,19 @@ from panelcast.llm.tables import read_corpus_table, whole_text
 from panelcast.llm.token_files import Tokenization, read_token_files, write_token_files
 from panelcast.sources.storage import output_folder
 
+__all__ = [
+    "page_texts",
+    "document_languages",
+    "benchmark_overlaps",
+    "repeated_passages",
+    "document_shards",
+    "document_secrets",
+    "near_duplicate_groups",
+    "piece_ids",
+    "token_id_files",
+    "document_quality",
+]
+
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -105,10 +118,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    docs = _documents(spark, data_dir).select("doc_id", "text", F.md5(whole_text()).alias("digest"))
-    round_trip = F.md5(decode_pieces(F.col("ids"), model)) == F.col("digest")
-    n_tokens = F.size("ids").cast("long")
-    return encode_pieces(docs, model).select("doc_id", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+    encoded = encode_pieces(_documents(spark, data_dir).select("doc_id", "text"), model, verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
 def token_id_files(

@@ -1,6 +1,7 @@
 """The relational lattice against the sentencepiece library, and decoding by round trips."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from panelcast.llm.piece_encoding import decode_pieces, encode_pieces
 from panelcast.llm.piece_model import PieceModel
 from panelcast.llm.queries import PIECE_MODEL, piece_ids, tokenizer_file
+from tests.frames import physical_plan
 from tests.llm.corpus import bag, frame, numbered
 
 
@@ -28,7 +30,8 @@ def made_up_model(path, model_type: int, seed: int) -> str:
     proto.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
     longer = {draw.choice("▁abc") + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(200)}
     for piece in sorted(longer | set("▁abc")):
-        proto.pieces.add(piece=piece, score=-draw.randint(1, 30) if model_type == TrainerSpec.BPE else -draw.uniform(1, 9))
+        cost = draw.randint(1, 30) if model_type == TrainerSpec.BPE else draw.uniform(1, 9)
+        proto.pieces.add(piece=piece, score=-cost)
     path.write_bytes(proto.SerializeToString())
     return str(path)
 
@@ -52,19 +55,25 @@ def test_spaces_code_and_rare_characters(spark):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_any_merge_order_and_unknown_characters(spark, tmp_path, seed):
     draw = random.Random(seed)
-    texts = ["".join(draw.choices("aaabbbccc ?", k=draw.randrange(80))) for _ in range(300)] + ["abc" * 100]
+    texts = ["".join(draw.choices("aaabbbccc ?", k=draw.randrange(80))) for _ in range(300)] + ["abc" * 100, "ab" * 63, "abc" * 42 + "a"]
     assert_as_library(spark, made_up_model(tmp_path / "bpe.model", TrainerSpec.BPE, seed), texts)
 
 
 def test_a_unigram_model_gets_a_path_as_good_as_that_of_the_library(spark, tmp_path):
     draw, path = random.Random(3), made_up_model(tmp_path / "unigram.model", TrainerSpec.UNIGRAM, 3)
-    texts, library = ["".join(draw.choices("aabbcc ?", k=60)) for _ in range(200)], SentencePieceProcessor(model_file=path)
+    texts = ["".join(draw.choices("aabbcc ?", k=60)) for _ in range(200)]
+    library = SentencePieceProcessor(model_file=path)
     rows = sorted(encode_pieces(frame(spark, numbered(texts)), PieceModel.load(path)).select("doc_id", "ids").collect())
     # Paths with the same pieces in another order tie, and only rounding decides between them.
     assert [sorted(row.ids) for row in rows] == [sorted(ids) for ids in library.encode(texts)]
     assert library.decode([row.ids for row in rows]) == library.decode(library.encode(texts))
 
 
+def test_texts_are_shuffled_once_and_edges_never(spark, corpus_dir):
+    shuffled_by = re.findall(r"Exchange \w+\((?:\w+\()?(\w+)#", physical_plan(piece_ids(spark, corpus_dir)))
+    assert set(shuffled_by) == {"block", "bucket"}
+
+
 def test_decoding_odd_ids(spark):
     lists = spark.createDataFrame([(None,), ([],), ([1, 272, 2],), ([None, 99_999],), ([229],)], "ids array<int>")
     decoded = lists.select(decode_pieces(F.col("ids"), PieceModel.load(tokenizer_file(PIECE_MODEL))))
@@ -74,4 +83,5 @@ def test_decoding_odd_ids(spark):
 def test_no_documents_and_no_words(spark):
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
     assert encode_pieces(frame(spark, []), model).collect() == []
-    assert bag(encode_pieces(frame(spark, numbered([None, ""])), model).collect(), "ids", "block") == [([], "extra")] * 2
+    rows = encode_pieces(frame(spark, numbered([None, ""])), model).collect()
+    assert bag(rows, "ids", "block") == [([], "extra")] * 2

@@ -1,7 +1,7 @@
 """Encoding words into SentencePiece ids with joins and higher-order functions alone.
 
 A word's substrings are joined to the piece table. The matches are the edges of its lattice; they are
-grouped by word and folded, in order of their end, into the best path to each position.
+grouped by word and folded, position by position, into the best path.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,19 +15,22 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
     Edges are grouped by all the columns, so rows that are partitioned by any of them are not shuffled.
     """
-    # Grouping sorts the edges, which is nearly free if they are made in order.
-    spans = words.sortWithinPartitions(words.columns)
-    spans = spans.withColumn("end", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
+    spans = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
     starts = F.sequence(F.greatest(F.col("end") - model.longest_piece, F.lit(0)), F.col("end") - 1)
     spans = spans.withColumn("start", F.explode(starts))
-    spans = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
+    piece = F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))
 
     # The piece table has at most MAX_PIECES rows. A character that is no piece is an edge too.
-    edges = spans.join(F.broadcast(model.table(words.sparkSession)), "piece", "left")
-    edges = edges.where(F.col("id").isNotNull() | (F.col("end") == F.col("start") + 1))
-    cost = F.coalesce("cost", F.array() if model.is_bpe else F.lit(model.unknown_cost).cast("float"))
-    edge = F.struct("end", "start", F.coalesce("id", -F.col("end")).alias("id"), cost.alias("cost"))
-    lattices = edges.groupBy(words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    table = F.broadcast(model.table(words.sparkSession))
+    matches = spans.withColumn("piece", piece).join(table.select("piece", F.lit(True).alias("known")), "piece", "left")
+    matches = matches.where(F.col("known") | (F.col("end") == F.col("start") + 1))
+
+    # The longest match that ends at a position brings all the shorter ones along, in one row.
+    longest = matches.groupBy(*words.columns, "end").agg(F.min("start").alias("start")).withColumn("piece", piece)
+    unknown = F.struct(F.lit(1).alias("length"), F.lit(None).alias("id"), F.lit(model.unknown_cost).alias("cost"))
+    edges = F.coalesce("edges", F.array(unknown).cast(table.schema["edges"].dataType)).alias("edges")
+    lattices = longest.join(table, "piece", "left").groupBy(words.columns)
+    lattices = lattices.agg(F.sort_array(F.collect_list(F.struct("end", edges))).alias("positions"))
     return lattices.select(*words.columns, _spell_unknowns(_best_path(model), model).alias("ids"))
 
 
@@ -35,23 +38,29 @@ def _best_path(model: PieceModel) -> Column:
     """Viterbi's fold. Entry p of its state is the cheapest path to position p; unknown characters are -p."""
 
     def path(cost: Column, ids: Column) -> Column:
-        return F.array(F.struct(cost.alias("cost"), ids.alias("ids")))
-
-    def relax(paths: Column, edge: Column) -> Column:
-        before = paths[edge.start]
-        if model.is_bpe:
-            merges = F.transform(edge.cost, lambda merge: merge + edge.start * MERGE_SHIFT)
-            cost = F.sort_array(F.concat(before.cost, merges))
-        else:
-            cost = before.cost + edge.cost
-        extended = path(cost, F.concat(before.ids, F.array(edge.id)))
-        first = F.when(F.size(paths) == edge.end, F.concat(paths, extended))
-        return first.when(cost < paths[edge.end].cost, F.concat(F.slice(paths, 1, edge.end), extended)).otherwise(paths)
+        return F.struct(cost.alias("cost"), ids.alias("ids"))
+
+    def advance(paths: Column, position: Column) -> Column:
+        def candidate(edge: Column) -> Column:
+            start = position.end - edge.length
+            if model.is_bpe:
+                merges = F.transform(edge.cost, lambda merge: merge + start * MERGE_SHIFT)
+                cost = F.sort_array(F.concat(paths[start].cost, merges))
+                cost = F.when(edge.length == 1, paths[start].cost).otherwise(cost)
+            else:
+                cost = paths[start].cost + edge.cost
+            return F.struct(cost.alias("cost"), start.alias("start"), edge.id.alias("id"))
+
+        def extend(last: Column) -> Column:
+            return path(last.cost, F.concat(paths[last.start].ids, F.array(F.coalesce(last.id, -position.end))))
+
+        cheapest = F.array(F.array_min(F.transform(position.edges, candidate)))
+        return F.concat(paths, F.transform(cheapest, extend))
 
     # A sequence of merges ends with the largest long, so that one that goes on beats one that stops.
     nothing = F.array(F.lit(2**63 - 1)) if model.is_bpe else F.lit(0).cast("float")
-    start = path(nothing, F.array().cast("array<int>"))
-    return F.aggregate("edges", start, relax, lambda paths: F.element_at(paths, -1).ids)
+    origin = F.array(path(nothing, F.array().cast("array<int>")))
+    return F.aggregate("positions", origin, advance, lambda paths: F.element_at(paths, -1).ids)
 
 
 def _spell_unknowns(path: Column, model: PieceModel) -> Column:

@@ -68,24 +68,33 @@ class PieceModel:
         return max(map(len, self.scored_pieces))
 
     @property
-    def unknown_cost(self) -> float:
-        """What a character that is no piece costs in a unigram model."""
-        return _UNKNOWN_PENALTY - min(score for _, score in self.scored_pieces.values())
+    def unknown_cost(self) -> float | list:
+        """The cost of a character that is no piece."""
+        return [] if self.is_bpe else _UNKNOWN_PENALTY - min(score for _, score in self.scored_pieces.values())
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """``piece``, ``id`` and ``cost``: minus the score, or for BPE the merges that build the piece.
+        """Each ``piece`` with the ``edges`` that end where it does: itself, and its suffixes that are pieces.
 
-        Merges are coded so that sorting those of several pieces puts them in the order in which BPE
-        makes them. Adding ``MERGE_SHIFT`` moves one by a character.
+        An edge has a ``length``, an ``id`` and a ``cost``: minus its score, or for BPE the merges that
+        build it. Merges are coded so that sorting those of several pieces puts them in the order in
+        which BPE makes them, and adding ``MERGE_SHIFT`` moves one by a character.
         """
-        if not self.is_bpe:
-            rows = [(piece, number, -score) for piece, (number, score) in self.scored_pieces.items()]
-            return small_table(spark, rows, "piece string, id int, cost float")
-        scores = sorted({score for _, score in self.scored_pieces.values()}, reverse=True)
-        rank_of_score = {score: rank for rank, score in enumerate(scores)}
-        ranks = {piece: rank_of_score[score] for piece, (_, score) in self.scored_pieces.items()}
-        rows = [(piece, number, _merges(piece, ranks)) for piece, (number, _) in self.scored_pieces.items()]
-        return small_table(spark, [row for row in rows if row[2] is not None], "piece string, id int, cost array<long>")
+        if self.is_bpe:
+            scores = sorted({score for _, score in self.scored_pieces.values()}, reverse=True)
+            rank_of_score = {score: rank for rank, score in enumerate(scores)}
+            ranks = {piece: rank_of_score[score] for piece, (_, score) in self.scored_pieces.items()}
+            costs = {piece: merges for piece in ranks if (merges := _merges(piece, ranks)) is not None}
+        else:
+            costs = {piece: -score for piece, (_, score) in self.scored_pieces.items()}
+        edges = {piece: (len(piece), self.scored_pieces[piece][0], cost) for piece, cost in costs.items()}
+
+        def ending_with(piece: str) -> list[tuple]:
+            longer = [edges[piece[start:]] for start in range(len(piece) - 1) if piece[start:] in edges]
+            return [*longer, edges.get(piece[-1], unknown)]
+
+        unknown, cost_type = (1, None, self.unknown_cost), "array<long>" if self.is_bpe else "float"
+        columns = f"piece string, edges array<struct<length: int, id: int, cost: {cost_type}>>"
+        return small_table(spark, [(piece, ending_with(piece)) for piece in edges], columns)
 
     def joined_bytes(self) -> np.ndarray:
         """For ``256 * a + b``, whether a piece or a character may hold byte a followed by byte b."""

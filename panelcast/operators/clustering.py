@@ -6,8 +6,9 @@ catalogue.
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -20,8 +21,10 @@ from panelcast.session import run_concurrently
 from panelcast.settings import SEED
 from panelcast.sources.storage import materialize, shared_folder
 
-RESTARTS = 20
+RESTARTS = 6
 
+_FINE_CLUSTERS = 10
+_TIE = 1e-9
 _COPIES_OF_MEAN_CITY = 8
 _CITIES_PER_TASK = 50_000
 _MAX_ITERATIONS = 300
@@ -48,15 +51,13 @@ def city_points(stores: DataFrame) -> DataFrame:
 def cluster_points(points: DataFrame, ks: Sequence[int], seed: int = SEED, restarts: int = RESTARTS) -> DataFrame:
     """Split each feed's ``city_points`` into k clusters, for every k: adds ``k`` and ``cluster``.
 
-    Each split is the best of ``restarts`` weighted MLlib fits.
+    Each split is the best of ``restarts`` weighted MLlib fits. Those often stop at a poor local
+    optimum, so a finer fit, merged into k clusters in the best way, competes with them.
     """
     feeds = points.groupBy("feed").agg(F.count("*"), F.avg("store_count")).collect()
-
-    def split(feed: str, n_cities: int, mean_stores: float, k: int) -> DataFrame:
-        cities = points.where(F.col("feed") == feed).withColumn("k", F.lit(k))
-        return _best_split(cities, n_cities, mean_stores, k, range(seed, seed + restarts))
-
-    splits = run_concurrently(points.sparkSession, [partial(split, *feed, k) for feed in feeds for k in ks], 2)
+    seeds = range(seed, seed + restarts)
+    tasks = [partial(_split_feed, points.where(F.col("feed") == feed), *sizes, ks, seeds) for feed, *sizes in feeds]
+    splits = run_concurrently(points.sparkSession, tasks)
     no_rows = points.limit(0).withColumns({"k": F.lit(0), "cluster": F.col(CITY)})
     return materialize(reduce(DataFrame.unionByName, splits, no_rows), "clusters")
 
@@ -85,22 +86,63 @@ def cluster_inertia(clusters: DataFrame) -> DataFrame:
     )
 
 
-def _best_split(cities: DataFrame, n_cities: int, mean_stores: float, k: int, seeds: range) -> DataFrame:
-    if k == 1 or k >= n_cities:
-        return cities.withColumn("cluster", F.col("feed" if k == 1 else CITY))
+def best_merge(weights: np.ndarray, centres: np.ndarray, k: int) -> tuple[float, list[int]]:
+    """The least inertia that merging a few clusters into k adds, and each one's group then."""
+    count = len(weights)
+    members = (np.arange(1 << count)[:, None] >> np.arange(count) & 1) * weights
+    centres = centres - centres.mean(axis=0)
+    pulled = ((members @ centres) ** 2).sum(axis=1) / np.maximum(members.sum(axis=1), 1)
+    added = (members @ (centres**2).sum(axis=1) - pulled).tolist()
+
+    # Sets of clusters are bit masks, and the next group is the one with the first cluster left.
+    @cache
+    def best(left: int, groups: int) -> tuple[float, tuple[int, ...]]:
+        if groups == 1:
+            return added[left], (left,)
+        options, rest = [(math.inf, ())], left & (left - 1)
+        while rest:
+            cost, others = best(rest, groups - 1)
+            options.append((cost + added[left ^ rest], (left ^ rest, *others)))
+            rest = (rest - 1) & left & (left - 1)
+        return min(options)
+
+    cost, masks = best((1 << count) - 1, k)
+    return cost, [next(group for group, mask in enumerate(masks) if mask >> at & 1) for at in range(count)]
+
+
+def _split_feed(cities: DataFrame, n_cities: int, mean_stores: float, ks: Sequence[int], seeds: range) -> DataFrame:
+    spark, stores = cities.sparkSession, F.col("store_count")
     cities = cities.withColumn("features", array_to_vector(F.array(*_AXES)))
     # MLlib weights its means but not its choice of starting points, so a city is split into copies
     # in proportion to its stores. That choice goes by row position, hence the fixed order.
-    copies = F.ceil(_COPIES_OF_MEAN_CITY * F.col("store_count") / mean_stores).cast("int")
+    copies = F.ceil(_COPIES_OF_MEAN_CITY * stores / mean_stores).cast("int")
     ordered = cities.repartition(math.ceil(n_cities / _CITIES_PER_TASK), CITY).sortWithinPartitions(CITY)
-    weights = F.explode(F.array_repeat(F.col("store_count") / copies, copies))
-    shared_folder(cities.sparkSession)
-    weighted = ordered.select("features", weights.alias("weight")).checkpoint()
+    shared_folder(spark)
+    weighted = ordered.select("features", F.explode(F.array_repeat(stores / copies, copies)).alias("weight"))
+    weighted = weighted.checkpoint()
 
-    def fit(seed: int) -> KMeansModel:
+    def fit(k: int, seed: int) -> KMeansModel:
         return KMeans(k=k, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=0, seed=seed).fit(weighted)
 
-    models = run_concurrently(cities.sparkSession, [partial(fit, seed) for seed in seeds])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    clusters = best.transform(cities).withColumn("cluster", F.col("prediction").cast("string"))
-    return clusters.drop("features", "prediction")
+    def best_fit(k: int) -> tuple[float, DataFrame]:
+        if k >= n_cities:
+            return 0.0, cities.withColumn("cluster", F.col(CITY))
+        models = run_concurrently(spark, [partial(fit, k, seed) for seed in seeds])
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        clusters = best.transform(cities).withColumn("cluster", F.col("prediction").cast("string"))
+        return best.summary.trainingCost, clusters.drop("prediction")
+
+    fine_cost, fine = best_fit(_FINE_CLUSTERS)
+    parts = fine.groupBy("cluster").agg(F.sum(stores), *(F.sum(stores * F.col(axis)) / F.sum(stores) for axis in _AXES))
+    labels, weights, *centres = zip(*sorted(parts.collect()), strict=True)
+
+    def split(k: int) -> DataFrame:
+        # MLlib refuses a single cluster, which the merge then provides.
+        cost, clusters = best_fit(k) if k > 1 else (math.inf, None)
+        if k <= len(labels):
+            added, groups = best_merge(np.array(weights), np.transpose(centres), k)
+            if cost and fine_cost + added < (1 - _TIE) * cost:
+                clusters = fine.replace(list(labels), [f"merged {group}" for group in groups], "cluster")
+        return clusters.withColumn("k", F.lit(k)).drop("features")
+
+    return reduce(DataFrame.unionByName, map(split, ks))

@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelcast.operators import clustering
@@ -65,3 +66,22 @@ def test_planted_clusters_are_recovered(spark):
     clusters = to_pandas(clustering.cluster_points(points, [3]))
     assert len(clusters) == 36
     assert len(set(zip(clusters["city"].str[0], clusters["cluster"]))) == clusters["cluster"].nunique() == 3
+
+
+@pytest.mark.parametrize("k", [1, 3, 7])
+def test_the_best_merge_equals_trying_every_grouping(k):
+    random = np.random.default_rng(k)
+    weights, centres = random.integers(1, 50, 7), random.normal(135, 3, (7, 2))
+    cities = pd.DataFrame(centres, columns=["x", "latitude"]).assign(store_count=weights)
+    added, groups = clustering.best_merge(weights, centres, k)
+    assert added == pytest.approx(least_inertia(cities, k), abs=1e-6) and len(set(groups)) == k
+    assert added == pytest.approx(sum(least_inertia(own, 1) for _, own in cities.groupby(np.array(groups))), abs=1e-6)
+
+
+def test_merging_a_finer_split_makes_up_for_a_single_restart(spark):
+    random = np.random.default_rng(2)
+    rows = [("air", f"city {n}", 1 + n**3, *random.normal(0, 1, 2).tolist()) for n in range(8)]
+    points = small_table(spark, rows, POINTS)
+    errors = clustering.cluster_inertia(clustering.cluster_points(points, [1, 4], restarts=1))
+    expected = {k: least_inertia(to_pandas(points), k) for k in (1, 4)}
+    assert {row.k: row.inertia for row in errors.collect()} == pytest.approx(expected)

@@ -13,10 +13,10 @@ A folder holds two tables. Spark commits their files, so a lost executor leaves
 """
 
 import math
+import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
+from functools import partial, reduce
 from operator import or_
 from pathlib import Path
 
@@ -27,15 +27,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from panelcast.llm.arrays import binary_array, offsets_of, portions, ranges, small_batches, split_words
+from panelcast.llm.arrays import binary_array, portions, small_batches
 from panelcast.llm.elias_fano import EliasFano
 from panelcast.llm.tables import doc_id, total_bytes, whole_text
+from panelcast.llm.token_encoders import TextEncoder, WordEncoder
 from panelcast.sources.storage import write_table, writer_for
 
 _LOOKUP_BYTES = 4 << 20
-_WORDS_PER_CALL = 256
+# Ids hardly compress, and rows are large: Parquet's defaults would hold hundreds of them in memory.
+_FILE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 _CODE = [("length", pa.int32()), ("low_width", pa.int32())] + [(name, pa.binary()) for name in EliasFano._fields[2:]]
 _SEGMENTS = pa.schema(
     [
@@ -56,8 +62,8 @@ _SEGMENTS = pa.schema(
 class Tokenization:
     """A tokenizer file of the ``tokenizers`` library, and the id that ends each document.
 
-    Set ``by_word`` only for a tokenizer that drops white space and so encodes each word on its own.
-    A task then encodes each distinct word once, which gives the same ids several times faster.
+    Set ``by_word`` only for a tokenizer that suits ``WordEncoder``. A task then encodes each distinct
+    word once, which gives the same ids several times faster.
     """
 
     path: str
@@ -72,15 +78,19 @@ def write_token_files(
 
     The two sizes are in bytes of text. A null or empty text is just the end id.
     """
-    definition, end_id, by_word = Path(tokenization.path).read_text("utf-8"), tokenization.end_id, tokenization.by_word
-    id_type = np.dtype("<u2" if max(end_id, *_load(definition, by_word).get_vocab().values()) < 1 << 16 else "<u4")
+    definition, end_id = Path(tokenization.path).read_text("utf-8"), tokenization.end_id
+    make_encoder = partial(WordEncoder if tokenization.by_word else TextEncoder, definition, end_id)
+    # An unsuitable tokenizer should fail here, not in every task.
+    make_encoder()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(_load(definition, by_word))
+        # Spark already runs a task per core, so the library's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = make_encoder()
         place = {"part": TaskContext.get().partitionId(), "segment": 0, "segment_start": 0}
         for batch in small_batches(batches, "text", _LOOKUP_BYTES):
             ids, offsets = encoder(batch["text"])
-            ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             segments = []
             for rows in portions(pc.binary_length(batch["text"]), segment_bytes):
                 bounds = offsets[rows.start : rows.stop + 1]
@@ -95,7 +105,7 @@ def write_token_files(
     texts = docs.select(doc_id(), whole_text().alias("text"))
     texts = texts.repartitionByRange(parts, *order[:2]).sortWithinPartitions(*order)
     segments, path = texts.mapInArrow(encode, from_arrow_schema(_SEGMENTS)), f"{folder}/segments"
-    writer_for(segments, path).parquet(path, compression="zstd")
+    writer_for(segments, path).options(**_FILE_OPTIONS).parquet(path)
 
     # The window orders one row per file.
     sizes = _segments(spark, folder).groupBy("part").agg(F.sum(F.expr("length(ids) div id_bytes")).alias("n_tokens"))
@@ -154,60 +164,3 @@ def _documents(segment: dict, start: int, first: int, count: int) -> pa.RecordBa
             "ids": binary_array(ids.astype("<u4"), offsets - offsets[0]),
         }
     )
-
-
-def _load(definition: str, by_word: bool) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    if by_word and ids(" one two.\nthree ") != ids("one") + ids("two.") + ids("three"):
-        raise ValueError("This tokenizer encodes white space, so it cannot work by word.")
-    return tokenizer
-
-
-class _TextEncoder:
-    """Gives the ids of some texts end to end, and the offsets between the texts."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        encoded = [np.array(encoding.ids, np.uint32) for encoding in encodings]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-
-
-class _WordEncoder:
-    """As ``_TextEncoder``, remembering the ids of the words of one part."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.words = pa.array([], pa.string())
-        self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows, codes, vocabulary = split_words(texts.cast(pa.string()))
-        matches = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.words) + np.arange(len(new))
-        self._learn(vocabulary.take(new))
-
-        starts, lengths = offsets_of(self.lengths)[places][codes], self.lengths[places][codes]
-        return self.ids[ranges(starts, lengths)], offsets_of(np.bincount(rows, lengths, len(texts)))
-
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self.ids], [self.lengths]
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            word_ends = np.cumsum([len(word) + 1 for word in some])
-            owners = np.searchsorted(word_ends, [start for start, _ in encoding.offsets], "right")
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(owners, minlength=len(some)))
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)

@@ -2,8 +2,10 @@
 
 import math
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from tokenizers import Tokenizer
 
 from panelcast.llm.elias_fano import EliasFano
 from panelcast.llm.queries import WORD_TOKENIZER, token_id_files, tokenizer_file
+from panelcast.llm.token_encoders import WordEncoder
 from panelcast.llm.token_files import Tokenization, read_token_files, write_token_files
 from tests.llm.corpus import bag, frame, numbered, prose
 
@@ -75,3 +78,19 @@ def test_bad_sequences_and_places_are_refused():
         EliasFano.encode(np.array([3, 2]))
     with pytest.raises(IndexError):
         EliasFano.encode(np.array([2, 3])).select(2)
+
+
+@pytest.fixture(scope="module")
+def word_encoder() -> WordEncoder:
+    return WordEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text("utf-8"))
+
+
+FRAGMENTS = [*"aAbsSt'.,!\" \n\x0b\x1c\x85\xa01éÉİΣ\u0301日🙂<|>", "'ll", "<|endoftext|>", "<|EndOfText|>"]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
+def test_encoding_by_word_changes_no_id(word_encoder, texts):
+    ids, offsets = word_encoder(pa.array(texts))
+    expected = [word_encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected

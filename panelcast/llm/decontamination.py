@@ -11,10 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import attach, doc_key, store, whole_text
-
-# The seed filter has at most this many rows of two longs, however large the benchmark is.
-_FILTER_SLOTS = 1 << 21
+from panelcast.llm.bloom import mark_likely
+from panelcast.llm.tables import attach_to_few, doc_key, store, whole_text
 
 
 def _offsets(mask: str) -> list[int]:
@@ -66,7 +64,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
         "item_ids": F.coalesce("item_ids", F.array()),
         "n_windows": F.coalesce("n_windows", F.lit(0)),
     }
-    return attach(docs, store(found, "overlaps")).withColumns(results)
+    return attach_to_few(docs, store(found, "overlaps")).withColumns(results)
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -125,12 +123,7 @@ def _likely_hits(docs: DataFrame, windows: DataFrame, rule: OverlapRule) -> Data
 
     The filter is applied in the scan, so that neither texts nor the bulk of the seeds are shuffled.
     """
-    slot = F.pmod("seed", F.lit(_FILTER_SLOTS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in (32, 38, 44, 50)))
-    bloom = windows.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("present"))
-
     seeds = _seeds(docs.select(doc_key().alias("doc_key"), "doc_id", _word_hashes()), rule)
-    passes = (slot == F.col("slot")) & (F.col("present").bitwiseAND(bits) == bits)
     around = [F.get("words", F.col("position") + step) for step in range(1 - rule.window, rule.window)]
-    likely = seeds.join(F.broadcast(bloom), passes)
+    likely = mark_likely(seeds, windows, "seed").where("likely")
     return likely.select("doc_key", "doc_id", "position", "seed", F.array(*around).alias("context"))

@@ -33,7 +33,7 @@ from panelcast.llm.arrays import (
 from panelcast.llm.blocks import Tally, corpus_tally, pack_blocks, tally_keys, with_answers
 from panelcast.llm.components import connected_components
 from panelcast.llm.overlaps import count_overlaps, least_linked
-from panelcast.llm.tables import doc_id, doc_key, store, total_bytes, whole_text
+from panelcast.llm.tables import doc_id, doc_key, split_by_keys, store, total_bytes, whole_text
 from panelcast.session import shuffle_partitions
 
 _BLOCK_BYTES = 4 << 20
@@ -118,10 +118,16 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the first document of each component, with all its columns, and of repeated rows only one."""
-    firsts = jaccard_join(docs, similarity, count_links=False).where("is_first").select("doc_key")
-    keyed = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
-    return keyed.join(firsts, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select("row.*")
+    """Keep the first document of each component, with all its columns, and of repeated rows only one.
+
+    Only the documents that may have to go are shuffled to meet their verdict.
+    """
+    verdicts = jaccard_join(docs, similarity, count_links=False).groupBy("doc_key", "is_first").count()
+    surplus = store(verdicts.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"), "surplus")
+    likely, others = split_by_keys(docs, surplus)
+    keyed = likely.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
+    kept = keyed.join(surplus.where("NOT is_first"), "doc_key", "left_anti").dropDuplicates(["doc_key"])
+    return others.union(kept.select("row.*"))
 
 
 def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:

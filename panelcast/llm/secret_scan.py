@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelcast.llm.tables import attach, doc_key, store, whole_text
+from panelcast.llm.tables import attach_to_few, doc_key, store, whole_text
 
 
 class Detector(NamedTuple):
@@ -93,7 +93,7 @@ def scan_secrets(
     reported = judged.where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == "live"))
     finding = F.struct("start", "detector", "end", "kind", "verdict", "secret_sha256", "n_owners", "n_repositories")
     found = reported.groupBy("doc_key").agg(F.sort_array(F.collect_set(finding)).alias("secrets"))
-    return attach(docs, store(found, "secrets")).withColumn("secrets", F.coalesce("secrets", F.array()))
+    return attach_to_few(docs, store(found, "secrets")).withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
 def count_ownership(candidates: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.bloom import mark_likely
 from panelcast.sources.storage import scratch_folder, writer_for
 from panelcast.sources.tables import table_path
 
@@ -41,6 +42,20 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return docs.drop(*results.columns).withColumn(key, doc_key()).join(results, key, "left").drop(key)
 
 
+def attach_to_few(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Like ``attach``, for stored results that most documents lack: those documents are not shuffled."""
+    likely, others = split_by_keys(docs, results)
+    others = others.drop(*results.drop("doc_key").columns)
+    return attach(likely, results).unionByName(others, allowMissingColumns=True)
+
+
+def split_by_keys(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_key`` may be among ``keys``, and the rest: two scans without a shuffle."""
+    hashed = docs.select(F.xxhash64(doc_key()).alias("hash"), F.struct("*").alias("row"))
+    marked = mark_likely(hashed, keys.select(F.xxhash64("doc_key").alias("hash")), "hash")
+    return marked.where("likely").select("row.*"), marked.where("NOT likely").select("row.*")
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's columns has."""
     taken = {column.lower() for column in df.columns}

@@ -1,5 +1,8 @@
 """The corpus tables, and what the operators share at the level of DataFrames."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a corpus table under its declared schema."""
@@ -77,5 +82,20 @@ def store(df: DataFrame, name: str) -> DataFrame:
     which it cannot do directly above an aggregate.
     """
     path = scratch_folder(df.sparkSession, name)
-    writer_for(df, path).parquet(path, compression="zstd")
+    with _releasing_shuffles(df.sparkSession):
+        writer_for(df, path).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection.
+
+    A job then needs the disk of its largest step rather than of all its steps together.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

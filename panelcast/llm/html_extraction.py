@@ -1,7 +1,7 @@
 """Extracting the main text of web pages by wrapper induction.
 
 1. Each page is parsed once into a tree of blocks.
-2. A host's most common trees are merged into its template by simple tree matching.
+2. All of a host's distinct trees are merged into its template by simple tree matching.
 3. All its pages are aligned with that template, and their texts are counted slot by slot. What is
    constant is template, and the slots where the text varies are content.
 4. The resulting wrapper is joined back to the pages and applied.
@@ -16,34 +16,33 @@ from itertools import batched
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.llm.html_trees import Tree, align, merge, parse_page
+from panelcast.llm.html_trees import Tree, align, merge, named_as_furniture, parse_page
 from panelcast.llm.html_wrappers import Wrapper, content_nodes, induce_wrapper
 from panelcast.llm.tables import store, whole_text
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _ROWS_AT_ONCE = 128
-_NO_WRAPPER = json.dumps(Wrapper(0, [], [], []))
-_NO_TEMPLATE = json.dumps([["html"], [-1]])
+_TREES_PER_BATCH = 256
+_TEMPLATES_PER_MERGE = 16
+# What fewer pages have in common may be chance.
+_MIN_PAGES = 3
+_NO_WRAPPER = json.dumps(Wrapper(0, [], []))
 
 
-def extract_main_text(
-    pages: DataFrame, template_trees: int = 8, template_nodes: int = 1000, constant_share: float = 0.9
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFrame:
     """One row for each row of ``page_id``, ``url`` and ``html``, with its ``host`` and main ``text``.
 
     The text is the article's blocks in page order, with references decoded and white space reduced
     to single spaces. It is empty if there is none, as for null markup. A page without a host, or
     alone on its host, is judged by its own structure.
 
-    A template is made from a host's ``template_trees`` most common trees and keeps the
-    ``template_nodes`` nodes nearest the root. These limits cost no text: a node without a slot goes
-    with the slot above it. A block is constant if ``constant_share`` of the host's pages, and at
-    least three, have it in the same slot.
+    A host's template has a slot for every node of every page. A block is constant if
+    ``constant_share`` of the host's pages, and at least three, have it in the same slot.
     """
     host = F.nullif(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)), F.lit(""))
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
@@ -51,46 +50,65 @@ def extract_main_text(
     blocks = "nodes array<int>, hashes array<long>, chars array<int>, linked array<int>, texts array<string>"
     parsed = store(_map_rows(pages, _parse, f"page_id long, url string, host string, tree string, {blocks}"), "pages")
 
-    templates = store(_templates(parsed, template_trees, template_nodes), "templates")
-    wrappers = store(_wrappers(parsed, templates, constant_share), "wrappers")
-    wrapped = parsed.join(wrappers, "host", "left")
+    shapes = store(_shapes(parsed), "shapes")
+    templates = _templates(shapes)
+    aligned = _map_rows(shapes.join(templates, "host"), _align, "host string, tree string, slots array<int>")
+    aligned = store(aligned, "alignments")
+    wrappers = store(_wrappers(store(_fill_slots(parsed, aligned), "slots"), templates, constant_share), "wrappers")
+    wrapped = parsed.join(store(aligned.join(wrappers, "host"), "tree-wrappers"), ["host", "tree"], "left")
     return _map_rows(wrapped, _apply, "page_id long, url string, host string, text string")
 
 
-def _templates(parsed: DataFrame, n_trees: int, n_nodes: int) -> DataFrame:
-    """Each host's ``template`` and ``n_pages``."""
+def _shapes(parsed: DataFrame) -> DataFrame:
+    """Each host's distinct trees in numbered batches, each ``tree`` with its labels that are ``rare`` on the host."""
+    trees = parsed.where(F.col("host").isNotNull()).groupBy("host", "tree").count()
+    trees = store(trees.withColumn("key", F.xxhash64("tree")), "trees")
+    label = F.explode(F.array_distinct(F.from_json(F.get_json_object("tree", "$[0]"), "array<string>")))
+    labels = trees.select("host", "key", "count", label.alias("label")).groupBy("host", "label")
+    # A rare label is in two trees at most, so the least and the greatest key name them all.
+    labels = labels.agg(F.sum("count").alias("n_pages"), F.array(F.min("key"), F.max("key")).alias("keys"))
+    rare = labels.where(F.col("n_pages") < _MIN_PAGES).withColumn("key", F.explode("keys"))
+    rare = rare.groupBy("host", "key").agg(F.collect_set("label").alias("rare"))
+    sizes = store(trees.groupBy("host").agg(F.ceil(F.count("*") / _TREES_PER_BATCH).alias("n_batches")), "batches")
+    trees = trees.join(rare, ["host", "key"], "left").join(sizes, "host")
+    batches = trees.groupBy("host", F.pmod("key", "n_batches").alias("batch"))
+    return batches.agg(F.collect_list(F.struct("tree", "rare")).alias("shapes"))
 
-    def merge_within_limit(template: Tree, tree: str) -> Tree:
-        merged = merge(template, _tree(tree))
-        return Tree(merged.labels[:n_nodes], merged.parents[:n_nodes])
 
-    def build(hosts: Iterator[dict]) -> Iterator[dict]:
-        for host in hosts:
-            template = reduce(merge_within_limit, host["trees"], _tree(_NO_TEMPLATE))
-            yield host | {"template": json.dumps([template.labels, template.parents])}
+def _templates(shapes: DataFrame) -> DataFrame:
+    """Each host's ``template``: its batches are merged one by one, then the results, until one is left."""
+    while True:
+        merged = store(_map_rows(shapes, _merge, "host string, batch long, tree string"), "templates")
+        if merged.where(F.col("batch") > 0).isEmpty():
+            return merged.select("host", F.col("tree").alias("template"))
+        shapes = merged.groupBy("host", F.floor(F.col("batch") / _TEMPLATES_PER_MERGE).alias("batch"))
+        shapes = shapes.agg(F.collect_set(F.struct("tree")).alias("shapes"))
 
-    counts = parsed.where(F.col("host").isNotNull()).groupBy("host", "tree").count()
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "tree"))
-    common = counts.withColumn("place", place).where(F.col("place") <= n_trees)
-    common = common.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "tree"))).tree.alias("trees"))
-    sizes = parsed.where(F.size("nodes") > 0).groupBy("host").agg(F.count("*").alias("n_pages"))
-    return _map_rows(common.join(sizes, "host"), build, "host string, template string, n_pages long")
 
+def _fill_slots(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The distinct ``blocks`` of each page that has any: their ``slot``, ``hash`` and ``chars`` outside links."""
 
-def _wrappers(parsed: DataFrame, templates: DataFrame, constant_share: float) -> DataFrame:
-    """Each host's ``template`` and ``wrapper``."""
-    pages = parsed.select("host", "tree", "nodes", "hashes", "chars", "linked").join(templates, "host")
-    blocks = "host string, n_pages long, blocks array<struct<slot: int, hash: long, chars: int>>"
-    texts = _map_rows(pages, _fill_slots, blocks).select("host", "n_pages", F.inline("blocks"))
+    def placed(block: Column) -> Column:
+        slot, chars = F.get("slots", block.nodes), block.chars - block.linked
+        return F.struct(slot.alias("slot"), block.hashes.alias("hash"), chars.alias("chars"))
+
+    blocks = F.array_distinct(F.transform(F.arrays_zip("nodes", "hashes", "chars", "linked"), placed))
+    return parsed.where(F.size("nodes") > 0).join(aligned, ["host", "tree"]).select("host", blocks.alias("blocks"))
+
+
+def _wrappers(pages: DataFrame, templates: DataFrame, constant_share: float) -> DataFrame:
+    """Each host's ``wrapper``."""
+    sizes = store(pages.groupBy("host").agg(F.count("*").alias("n_pages")), "sizes")
+    texts = pages.join(sizes, "host").select("host", "n_pages", F.inline("blocks"))
     texts = texts.groupBy(texts.columns).count()
-    constant = F.col("count") >= F.greatest(constant_share * F.col("n_pages"), F.lit(3))
+    constant = F.col("count") >= F.greatest(constant_share * F.col("n_pages"), F.lit(_MIN_PAGES))
     slots = texts.groupBy("host", "slot").agg(
         F.sum(F.col("chars") * F.col("count")).alias("chars"),
         F.sum("chars").alias("fresh_chars"),
         F.collect_list(F.when(constant, F.col("hash"))).alias("constants"),
     )
     hosts = slots.groupBy("host").agg(F.collect_list(F.struct(*slots.columns[1:])).alias("slots"))
-    return _map_rows(hosts.join(templates, "host"), _induce, "host string, template string, wrapper string")
+    return _map_rows(hosts.join(templates, "host"), _induce, "host string, wrapper string")
 
 
 def _parse(pages: Iterator[dict]) -> Iterator[dict]:
@@ -106,13 +124,19 @@ def _parse(pages: Iterator[dict]) -> Iterator[dict]:
         }
 
 
-def _fill_slots(pages: Iterator[dict]) -> Iterator[dict]:
-    aligned = lru_cache(1024)(_align)
-    for page in pages:
-        _, slots = aligned(page["template"], page["tree"])
-        blocks = zip(page["nodes"], page["hashes"], page["chars"], page["linked"], strict=True)
-        filled = {(slots[node], text, chars - linked) for node, text, chars, linked in blocks if slots[node] >= 0}
-        yield page | {"blocks": list(filled)}
+def _merge(batches: Iterator[dict]) -> Iterator[dict]:
+    for batch in batches:
+        # The largest trees come first, since they tend to hold the others.
+        shapes = sorted(batch["shapes"], key=lambda shape: (-len(shape["tree"]), shape["tree"]))
+        template = reduce(merge, map(_outline, shapes))
+        yield batch | {"tree": json.dumps([template.labels, template.parents])}
+
+
+def _align(batches: Iterator[dict]) -> Iterator[dict]:
+    for batch in batches:
+        template = _tree(batch["template"])
+        for shape in batch["shapes"]:
+            yield {"host": batch["host"], "tree": shape["tree"], "slots": align(template, _outline(shape))}
 
 
 def _induce(hosts: Iterator[dict]) -> Iterator[dict]:
@@ -125,9 +149,10 @@ def _induce(hosts: Iterator[dict]) -> Iterator[dict]:
 
 
 def _apply(pages: Iterator[dict]) -> Iterator[dict]:
-    aligned, read_wrapper = lru_cache(1024)(_align), lru_cache(1024)(_read_wrapper)
+    read_tree, read_wrapper = lru_cache(1024)(_tree), lru_cache(1024)(_read_wrapper)
     for page in pages:
-        tree, slots = aligned(page["template"] or _NO_TEMPLATE, page["tree"])
+        tree = read_tree(page["tree"])
+        slots = page["slots"] or [-1] * len(tree.labels)
         wrapper, constants = read_wrapper(page["wrapper"] or _NO_WRAPPER)
         chars, linked = (_per_node(tree, page["nodes"], page[name]) for name in ("chars", "linked"))
         wanted = content_nodes(tree, slots, wrapper, chars, linked)
@@ -140,9 +165,12 @@ def _tree(encoded: str) -> Tree:
     return Tree(*json.loads(encoded))
 
 
-def _align(template: str, tree: str) -> tuple[Tree, list[int]]:
-    page = _tree(tree)
-    return page, align(_tree(template), page)
+def _outline(shape: dict) -> Tree:
+    """A tree whose containers lose names that are the page's own, so that pages share the slots inside them."""
+    tree = _tree(shape["tree"])
+    own = {label for label in shape.get("rare") or () if " " in label and not named_as_furniture(label)}
+    nodes = zip(tree.labels, tree.tags, tree.children, strict=True)
+    return Tree([f"{tag} *" if below and label in own else label for label, tag, below in nodes], tree.parents)
 
 
 def _read_wrapper(encoded: str) -> tuple[Wrapper, set[tuple[int, int]]]:

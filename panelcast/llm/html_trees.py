@@ -2,6 +2,7 @@
 
 import html
 import re
+from bisect import bisect_right
 from collections import Counter
 from functools import cached_property
 from itertools import pairwise
@@ -64,6 +65,14 @@ class Tree:
             children[parent].append(node)
         return children
 
+    @cached_property
+    def namesakes(self) -> dict[tuple[int, str], list[int]]:
+        """The nodes that have a given parent and label, in page order."""
+        namesakes = {}
+        for node, key in enumerate(zip(self.parents, self.labels, strict=True)):
+            namesakes.setdefault(key, []).append(node)
+        return namesakes
+
     def ancestors(self, node: int) -> list[int]:
         """The node and all above it, from the bottom up."""
         return [node, *self.ancestors(self.parents[node])] if node >= 0 else []
@@ -112,12 +121,30 @@ def align(template: Tree, page: Tree, strict: bool = False) -> list[int]:
     """
     our_kinds, their_kinds = (template.labels, page.labels) if strict else (template.tags, page.tags)
 
+    def embed(ours: int, theirs: int) -> tuple[int, tuple] | None:
+        """What ``match`` gives, in linear time, if the template's subtree holds all of the page's."""
+        score, chain, slot = 0, (), -1
+        for node in page.children[theirs]:
+            places = template.namesakes.get((ours, page.labels[node]), [])
+            for at in range(bisect_right(places, slot), len(places)):
+                if found := embed(slot := places[at], node):
+                    break
+            else:
+                return None
+            score, chain = score + found[0] + 3, (chain, (slot, node), found[1])
+        return score, chain
+
     def match(ours: int, theirs: int) -> tuple[int, tuple]:
         """The score of two subtrees, and their pairs as a chain of (earlier siblings, pair, descendants)."""
-        best = [(0, ())] * (len(page.children[theirs]) + 1)
-        for slot in template.children[ours]:
+        if whole := embed(ours, theirs):
+            return whole
+        shared = {our_kinds[slot] for slot in template.children[ours]}
+        shared &= {their_kinds[node] for node in page.children[theirs]}
+        nodes = [node for node in page.children[theirs] if their_kinds[node] in shared]
+        best = [(0, ())] * (len(nodes) + 1)
+        for slot in (slot for slot in template.children[ours] if our_kinds[slot] in shared):
             above, best = best, [best[0]]
-            for at, node in enumerate(page.children[theirs]):
+            for at, node in enumerate(nodes):
                 chosen = best[at] if best[at][0] > above[at + 1][0] else above[at + 1]
                 if our_kinds[slot] == their_kinds[node]:
                     score, below = match(slot, node)
@@ -142,6 +169,8 @@ def merge(template: Tree, page: Tree) -> Tree:
     Names must agree here, so that a host's different layouts get slots of their own.
     """
     slots = align(template, page, strict=True)
+    if -1 not in slots:
+        return template
     labels, children = list(template.labels), [list(below) for below in template.children]
     for parent, siblings in enumerate(page.children):
         row, place = children[slots[parent]], 0

@@ -11,10 +11,9 @@ _MAX_LINK_SHARE = 0.8
 
 
 class Wrapper(NamedTuple):
-    """The article's slot and the labels above it, the template's slots, and constant (slot, text hash) blocks."""
+    """The article's slot, the template's slots, and constant (slot, text hash) blocks."""
 
     content: int
-    content_path: list[str]
     template_slots: list[int]
     constant_blocks: list[tuple[int, int]]
 
@@ -28,15 +27,14 @@ def induce_wrapper(
     adverts and teasers that rotate. Plain paragraphs and headings only ever lose constant blocks.
     """
     content = find_content(template, fresh_chars)
-    path = [template.labels[slot] for slot in template.ancestors(content)]
     inside = [slot for slot in range(len(chars)) if content in template.ancestors(slot)]
     main = max(inside, key=fresh_chars.__getitem__)
     variety = fresh_chars[main] / max(chars[main], 1)
     if variety <= _MIN_VARIETY:
-        return Wrapper(content, path, [], [])
+        return Wrapper(content, [], [])
     repetitive = [slot for slot, count in enumerate(chars) if 0 < 2 * fresh_chars[slot] <= variety * count]
     template_slots = [slot for slot in repetitive if not _is_plain(template, slot)]
-    return Wrapper(content, path, template_slots, sorted(constant_blocks))
+    return Wrapper(content, template_slots, sorted(constant_blocks))
 
 
 def find_content(tree: Tree, weights: list[float]) -> int:
@@ -83,13 +81,12 @@ def find_furniture(tree: Tree, weights: list[float]) -> list[bool]:
 def content_nodes(page: Tree, slots: list[int], wrapper: Wrapper, chars: list[int], linked: list[int]) -> list[bool]:
     """Whether each node of a page is content, given the slot that it matches and its characters.
 
-    A page that lacks the content slot, or names it otherwise, has a layout of its own and is judged by itself.
+    A page that lacks the content slot has a layout of its own and is judged by itself.
     """
     in_template = [slot in wrapper.template_slots for slot in slots]
     weights = [(count - links) * (not fixed) for count, links, fixed in zip(chars, linked, in_template, strict=True)]
     content = slots.index(wrapper.content) if wrapper.content in slots else 0
-    same_layout = content and [page.labels[node] for node in page.ancestors(content)] == wrapper.content_path
-    if not same_layout or not page.totals(weights)[content] and page.tags[content] != "article":
+    if not content or not page.totals(weights)[content] and page.tags[content] != "article":
         content = find_content(page, weights)
 
     furniture = find_furniture(page, weights)

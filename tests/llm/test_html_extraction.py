@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +73,29 @@ def test_each_host_gets_its_own_wrapper(spark, without_broadcasts):
     assert {row.url: row.text for row in rows} == {url: text for url, (_, text) in pages.items()}
 
 
+def assert_articles(spark, hosts: dict[str, list[tuple[str, str]]]) -> None:
+    pages = {f"//{host}.example/{at}": one for host, some in hosts.items() for at, one in enumerate(some)}
+    rows = extract(spark, [(1, url, markup) for url, (markup, _) in pages.items()])
+    assert len(rows) == len(pages)
+    assert Counter(row.host for row in rows if row.text != pages[row.url][1]) == {}
+
+
+def test_every_node_of_every_shape_is_judged(spark, without_broadcasts):
+    def changed(seed, before="", name="z"):
+        markup, text = page("opaque", seed)
+        notice = f'<div class="n">{prose(9006, 12)}</div>' * (seed % 5 == 0)
+        markup = markup.replace("</h1>", f"</h1>{notice}").replace("<body>", f"<body>{before}")
+        return markup.replace('class="z"', f'class="{name}"'), text
+
+    hosts = {
+        "varied": [changed(seed) for seed in range(1, 141)],
+        "unique": [changed(seed, f'<div class="{prose(seed, 4)}"></div>') for seed in range(1, 601)],
+        "wide": [changed(seed, "<section></section>" * 1100) for seed in range(1, 31)],
+        "named": [changed(seed, name=prose(seed, 4)) for seed in range(1, 31)],
+    }
+    assert_articles(spark, hosts)
+
+
 def test_odd_pages(spark):
     long = [prose(seed, 20) for seed in range(5000)]
     cases = [
@@ -118,4 +142,5 @@ def test_a_merged_template_holds_both_trees(first, second):
     merged = merge(one, other)
     assert align(one, one) == list(range(len(one.labels)))
     assert -1 not in align(merged, one)
+    assert -1 not in align(merged, other, strict=True)
     assert len(merged.labels) == len(one.labels) + align(one, other, strict=True).count(-1)

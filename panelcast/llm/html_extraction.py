@@ -2,8 +2,8 @@
 
 1. Each page is parsed once into a tree of blocks.
 2. All of a host's distinct trees are merged into its template by simple tree matching.
-3. All its pages are aligned with that template, and their texts are counted slot by slot. What is
-   constant is template, and the slots where the text varies are content.
+3. All its pages are aligned with that template, and their texts are counted slot by slot, once for
+   each distinct article. What is constant is template, and the slots where the text varies are content.
 4. The resulting wrapper is joined back to the pages and applied.
 
 Every step that groups by host aggregates first, so one host may hold any share of the pages.
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.llm.html_trees import Tree, align, merge, named_as_furniture, parse_page
-from panelcast.llm.html_wrappers import Wrapper, content_nodes, induce_wrapper
+from panelcast.llm.html_wrappers import Wrapper, content_nodes, find_main_slot, induce_wrapper
 from panelcast.llm.tables import store, whole_text
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
@@ -42,19 +42,22 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFram
     alone on its host, is judged by its own structure.
 
     A host's template has a slot for every node of every page. A block is constant if
-    ``constant_share`` of the host's pages, and at least three, have it in the same slot.
+    ``constant_share`` of the host's articles, and at least three, have it in the same slot. All
+    copies of an article count as one.
     """
     host = F.nullif(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)), F.lit(""))
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
     pages = pages.select(F.col("page_id").cast("long"), url, host.alias("host"), whole_text("html").alias("html"))
     blocks = "nodes array<int>, hashes array<long>, chars array<int>, linked array<int>, texts array<string>"
-    parsed = store(_map_rows(pages, _parse, f"page_id long, url string, host string, tree string, {blocks}"), "pages")
+    columns = f"page_id long, url string, host string, tree string, headline long, {blocks}"
+    parsed = store(_map_rows(pages, _parse, columns), "pages")
 
     shapes = store(_shapes(parsed), "shapes")
     templates = _templates(shapes)
     aligned = _map_rows(shapes.join(templates, "host"), _align, "host string, tree string, slots array<int>")
     aligned = store(aligned, "alignments")
-    wrappers = store(_wrappers(store(_fill_slots(parsed, aligned), "slots"), templates, constant_share), "wrappers")
+    articles = _mark_articles(store(_fill_slots(parsed, aligned), "slots"), templates)
+    wrappers = store(_wrappers(articles, templates, constant_share), "wrappers")
     wrapped = parsed.join(store(aligned.join(wrappers, "host"), "tree-wrappers"), ["host", "tree"], "left")
     return _map_rows(wrapped, _apply, "page_id long, url string, host string, text string")
 
@@ -93,17 +96,49 @@ def _fill_slots(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
         return F.struct(slot.alias("slot"), block.hashes.alias("hash"), chars.alias("chars"))
 
     blocks = F.array_distinct(F.transform(F.arrays_zip("nodes", "hashes", "chars", "linked"), placed))
-    return parsed.where(F.size("nodes") > 0).join(aligned, ["host", "tree"]).select("host", blocks.alias("blocks"))
+    pages = parsed.where(F.size("nodes") > 0).join(aligned, ["host", "tree"])
+    return pages.select("host", "headline", blocks.alias("blocks"))
+
+
+def _mark_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page's ``blocks``, its host's ``main`` slot, and an ``article`` hash that it shares with its copies.
+
+    A page's body is its blocks in the main slot, or all of them if it has none there. Pages are copies
+    if their bodies are equal, or if they have one headline and at least half of each body recurs under it.
+    """
+    texts = pages.select("host", F.inline("blocks")).distinct()
+    slots = texts.groupBy("host", "slot").agg(F.sum("chars").alias("fresh_chars"))
+    hosts = slots.groupBy("host").agg(F.collect_list(F.struct("slot", "fresh_chars")).alias("slots"))
+    mains = store(_map_rows(hosts.join(templates, "host"), _find_main, "host string, main int"), "main-slots")
+
+    in_main = F.filter("blocks", lambda block: block.slot == F.col("main"))
+    body = F.sort_array(F.when(F.size(in_main) > 0, in_main).otherwise(F.col("blocks")))
+    pages = pages.join(mains, "host").withColumn("body", body).withColumn("digest", F.xxhash64("body.hash"))
+
+    keys, total = ["host", "headline", "digest"], F.aggregate("body.chars", F.lit(0), lambda some, more: some + more)
+    texts = pages.withColumn("total", total).select(*keys, "total", F.inline("body"))
+    texts = texts.groupBy("host", "headline", "slot", "hash", "chars")
+    texts = texts.agg(F.min("digest").alias("digest"), F.max("digest").alias("last"), F.max("total").alias("total"))
+    own = texts.where(F.col("digest") == F.col("last")).groupBy(keys)
+    own = store(own.agg((2 * F.sum("chars") > F.max("total")).alias("original")), "bodies")
+
+    # Equal bodies are one article under any headline.
+    bodies = pages.select(keys).distinct().join(own, keys, "left").groupBy("host", "digest")
+    article = F.min(F.when(F.col("original"), F.col("digest")).otherwise(F.col("headline")))
+    articles = store(bodies.agg(article.alias("article")), "articles")
+    return pages.join(articles, ["host", "digest"]).select("host", "main", "article", "blocks")
 
 
 def _wrappers(pages: DataFrame, templates: DataFrame, constant_share: float) -> DataFrame:
     """Each host's ``wrapper``."""
-    sizes = store(pages.groupBy("host").agg(F.count("*").alias("n_pages")), "sizes")
-    texts = pages.join(sizes, "host").select("host", "n_pages", F.inline("blocks"))
-    texts = texts.groupBy(texts.columns).count()
-    constant = F.col("count") >= F.greatest(constant_share * F.col("n_pages"), F.lit(_MIN_PAGES))
+    sizes = store(pages.groupBy("host").agg(F.count_distinct("article").alias("n_articles")), "sizes")
+    texts = pages.join(sizes, "host").select("host", "main", "n_articles", "article", F.inline("blocks")).distinct()
+    texts = texts.groupBy(texts.drop("article").columns).count()
+    constant = F.col("count") >= F.greatest(constant_share * F.col("n_articles"), F.lit(_MIN_PAGES))
+    # A constant notice among the paragraphs must not make the articles seem less varied than they are.
+    times = F.when(constant & (F.col("slot") == F.col("main")), 1).otherwise(F.col("count"))
     slots = texts.groupBy("host", "slot").agg(
-        F.sum(F.col("chars") * F.col("count")).alias("chars"),
+        F.sum(F.col("chars") * times).alias("chars"),
         F.sum("chars").alias("fresh_chars"),
         F.collect_list(F.when(constant, F.col("hash"))).alias("constants"),
     )
@@ -116,8 +151,9 @@ def _parse(pages: Iterator[dict]) -> Iterator[dict]:
         tree, blocks = parse_page(page["html"])
         yield page | {
             "tree": json.dumps([tree.labels, tree.parents]),
+            "headline": _hash(" ".join(block.text for block in blocks if tree.tags[block.node] == "h1")),
             "nodes": [block.node for block in blocks],
-            "hashes": [xxhash.xxh3_64_intdigest(block.text.encode()) >> 1 for block in blocks],
+            "hashes": [_hash(block.text) for block in blocks],
             "chars": [len(block.text) for block in blocks],
             "linked": [block.linked for block in blocks],
             "texts": [block.text for block in blocks],
@@ -139,6 +175,13 @@ def _align(batches: Iterator[dict]) -> Iterator[dict]:
             yield {"host": batch["host"], "tree": shape["tree"], "slots": align(template, _outline(shape))}
 
 
+def _find_main(hosts: Iterator[dict]) -> Iterator[dict]:
+    for host in hosts:
+        template, slots = _tree(host["template"]), [slot["slot"] for slot in host["slots"]]
+        fresh_chars = _per_node(template, slots, [slot["fresh_chars"] for slot in host["slots"]])
+        yield host | {"main": find_main_slot(template, fresh_chars)}
+
+
 def _induce(hosts: Iterator[dict]) -> Iterator[dict]:
     for host in hosts:
         template, slots = _tree(host["template"]), [slot["slot"] for slot in host["slots"]]
@@ -161,6 +204,10 @@ def _apply(pages: Iterator[dict]) -> Iterator[dict]:
         yield page | {"text": " ".join(kept)}
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
 def _tree(encoded: str) -> Tree:
     return Tree(*json.loads(encoded))
 

@@ -5,8 +5,6 @@ from typing import NamedTuple
 
 from panelcast.llm.html_trees import FURNITURE, GROUPING, PROSE, Tree, named_as_furniture
 
-# Below this share of new text in its main slot, a host's pages are copies, and repetition proves nothing.
-_MIN_VARIETY = 0.5
 _MAX_LINK_SHARE = 0.8
 
 
@@ -21,20 +19,23 @@ class Wrapper(NamedTuple):
 def induce_wrapper(
     template: Tree, chars: list[int], fresh_chars: list[int], constant_blocks: Iterable[tuple[int, int]]
 ) -> Wrapper:
-    """Judge slots by their characters on all pages, and by those left if each text counts once.
+    """Judge slots by their characters in all distinct articles, and by those left if each text counts once.
 
     A slot is template if its text is at most half as varied as the main slot's, which also catches
     adverts and teasers that rotate. Plain paragraphs and headings only ever lose constant blocks.
     """
-    content = find_content(template, fresh_chars)
-    inside = [slot for slot in range(len(chars)) if content in template.ancestors(slot)]
-    main = max(inside, key=fresh_chars.__getitem__)
+    main = find_main_slot(template, fresh_chars)
     variety = fresh_chars[main] / max(chars[main], 1)
-    if variety <= _MIN_VARIETY:
-        return Wrapper(content, [], [])
     repetitive = [slot for slot, count in enumerate(chars) if 0 < 2 * fresh_chars[slot] <= variety * count]
     template_slots = [slot for slot in repetitive if not _is_plain(template, slot)]
-    return Wrapper(content, template_slots, sorted(constant_blocks))
+    return Wrapper(find_content(template, fresh_chars), template_slots, sorted(constant_blocks))
+
+
+def find_main_slot(template: Tree, fresh_chars: list[int]) -> int:
+    """The slot of the article that has the most characters if each text counts once."""
+    content = find_content(template, fresh_chars)
+    inside = [slot for slot in range(len(fresh_chars)) if content in template.ancestors(slot)]
+    return max(inside, key=fresh_chars.__getitem__)
 
 
 def find_content(tree: Tree, weights: list[float]) -> int:

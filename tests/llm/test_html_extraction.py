@@ -96,6 +96,22 @@ def test_every_node_of_every_shape_is_judged(spark, without_broadcasts):
     assert_articles(spark, hosts)
 
 
+def test_copies_count_as_one_article(spark, without_broadcasts):
+    def replaced(one, old, new):
+        return tuple(part.replace(old, new) for part in one)
+
+    distinct, copied, fixed = [page("opaque", seed) for seed in range(1, 15)], page("opaque", 3), prose(9000, 60)
+    edits = [replaced(copied, prose(301, 25), prose(20_000 + at, 25)) for at in range(200)]
+    hosts = {
+        "copies": distinct + [copied] * 30,
+        "flood": distinct + [copied] * 300,
+        "retitled": distinct + [replaced(copied, prose(3, 5), prose(30_000 + at, 5)) for at in range(200)],
+        "edits": distinct + edits,
+        "long-notice": [replaced(one, f"<p>{fixed}</p>", f"<p>{prose(9007, 300)}</p>") for one in distinct],
+    }
+    assert_articles(spark, hosts)
+
+
 def test_odd_pages(spark):
     long = [prose(seed, 20) for seed in range(5000)]
     cases = [

@@ -15,6 +15,8 @@ _PROBE = " One two, it's\n(THREE)!! 45. Élan"
 _CLOSING_MARKS = b'.,!?;:*#$%&")'
 # Letters alone are one word to the tokenizer, except İ, which lower-cases into a letter and a mark.
 _ONE_WORD = r"^ ?[^\PLİ]+$"
+# Combining marks start at U+0300, so in UTF-8 none begins with a lower byte.
+_FIRST_MARK_BYTE = 0xCC
 _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
 
@@ -82,6 +84,9 @@ class WordEncoder(TextEncoder):
         lowered = spaced.lower()
         # Special tokens are matched before the tokenizer lower-cases, so their case matters.
         data = np.frombuffer(spaced if any(token in lowered for token in self._special) else lowered, np.uint8)
+        # So does that of a letter before a mark: some pairs compose only in lower case.
+        cased, data = np.frombuffer(spaced, np.uint8), data.copy()
+        np.copyto(data[:-1], cased[:-1], where=cased[1:] >= _FIRST_MARK_BYTE)
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = self._cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts[offsets] = True

@@ -1,6 +1,7 @@
 """Token files against the tokenizer itself, and the Elias-Fano code by round trips."""
 
 import math
+import string
 import zlib
 from pathlib import Path
 
@@ -85,6 +86,15 @@ def word_encoder() -> WordEncoder:
     return WordEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text("utf-8"))
 
 
+def test_capitals_before_combining_marks_get_the_ids_of_the_tokenizer(word_encoder):
+    pairs = [letter + chr(mark) for letter in string.ascii_uppercase for mark in range(0x300, 0x370)]
+    texts = [f"{pair} In A{pair}Z, {pair}" for pair in [*pairs, "J̣̌", "Wཱ̊"]]
+    ids, offsets = word_encoder(pa.array(texts))
+    expected = [word_encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    found = zip(texts, np.split(ids, offsets[1:-1]), expected, strict=True)
+    assert [text for text, own, wanted in found if own.tolist() != wanted] == []
+
+
 FRAGMENTS = [*"aAbsSt'.,!\" \n\x0b\x1c\x85\xa01éÉİΣ\u0301日🙂<|>", "'ll", "<|endoftext|>", "<|EndOfText|>"]
 
 

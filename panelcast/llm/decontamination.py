@@ -2,9 +2,11 @@
 
 A spaced seed is a hash of the words at the 1s of a mask; the words at its 0s may differ. Documents
 and benchmark items are joined on their seeds, and the words around each hit are then compared. The
-masks are checked to miss no overlap. Everything runs in built-in Spark functions.
+masks are checked to miss no overlap. An item that is shorter than every mask has one seed, the hash
+of all its words. Everything runs in built-in Spark functions.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -24,20 +26,16 @@ class OverlapRule:
     """Texts overlap if at most ``substitutions`` of ``window`` consecutive words differ.
 
     A word that one text lacks because it ends there counts as differing. An item too short to
-    reach the required number of equal words must occur whole, and with fewer than
-    ``min_item_words`` it proves nothing and is ignored.
+    reach the required number of equal words must occur whole, however few words it has.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111101", "1011000111")
-    min_item_words: int = 8
 
     def __post_init__(self) -> None:
         if not self.masks or any(set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" for mask in self.masks):
             raise ValueError("Masks are made of 0 and 1, and begin and end with 1.")
-        if self.min_item_words < min(map(len, self.masks)):
-            raise ValueError("No mask fits into the shortest items.")
         placed = [
             {shift + offset for offset in _offsets(mask)}
             for mask in self.masks
@@ -47,6 +45,11 @@ class OverlapRule:
             if not any(words.isdisjoint(differing) for words in placed):
                 raise ValueError(f"The masks miss overlaps that differ at words {differing}.")
 
+    @property
+    def shortest_mask(self) -> int:
+        """The fewest words that a mask fits into."""
+        return min(map(len, self.masks))
+
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Add ``contaminated``, the overlapping ``item_ids`` and ``n_windows``.
@@ -94,13 +97,10 @@ def _word_hashes() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
     """A row with ``position`` and ``seed`` for each place at which each mask fits into ``words``."""
     position, count = F.col("position"), F.size("words")
-    seeds = [
-        F.when(position + len(mask) <= count, F.xxhash64(F.lit(number), *_masked(position, mask)))
-        for number, mask in enumerate(rule.masks)
-    ]
+    seeds = [F.when(position + len(mask) <= count, F.xxhash64(F.lit(mask), *_masked(position, mask))) for mask in masks]
     placed = texts.withColumn("position", F.explode(F.sequence(F.lit(0), count)))
     return placed.withColumn("seed", F.explode(F.array(*seeds))).where(F.col("seed").isNotNull())
 
@@ -111,11 +111,14 @@ def _masked(position: Column, mask: str) -> list[Column]:
 
 def _item_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Every window of every item, once for each seed in it; ``shift`` is where that seed starts."""
-    items = benchmark.select("item_id", _word_hashes()).distinct().where(F.size("words") >= rule.min_item_words)
+    items = benchmark.select("item_id", _word_hashes()).distinct().where(F.size("words") > 0)
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - rule.window, F.lit(0)))
     windows = items.withColumn("item_word", F.explode(starts))
     windows = windows.withColumn("words", F.slice("words", F.col("item_word") + 1, rule.window))
-    return _seeds(windows, rule).withColumnRenamed("position", "shift")
+    # An array hashes like its elements in turn, so this is the seed of a mask without a 0.
+    whole = {"position": F.lit(0), "seed": F.xxhash64(F.repeat(F.lit("1"), F.size("words")), "words")}
+    short = windows.where(F.size("words") < rule.shortest_mask).withColumns(whole)
+    return _seeds(windows, rule.masks).unionByName(short).withColumnRenamed("position", "shift")
 
 
 def _likely_hits(docs: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -123,7 +126,9 @@ def _likely_hits(docs: DataFrame, windows: DataFrame, rule: OverlapRule) -> Data
 
     The filter is applied in the scan, so that neither texts nor the bulk of the seeds are shuffled.
     """
-    seeds = _seeds(docs.select(doc_key().alias("doc_key"), "doc_id", _word_hashes()), rule)
+    lengths = windows.select(F.size("words").alias("length")).where(F.col("length") < rule.shortest_mask).distinct()
+    masks = [*rule.masks, *sorted("1" * row.length for row in lengths.collect())]
+    seeds = _seeds(docs.select(doc_key().alias("doc_key"), "doc_id", _word_hashes()), masks)
     around = [F.get("words", F.col("position") + step) for step in range(1 - rule.window, rule.window)]
     likely = mark_likely(seeds, windows, "seed").where("likely")
     return likely.select("doc_key", "doc_id", "position", "seed", F.array(*around).alias("context"))

@@ -29,7 +29,7 @@ def test_overlaps_equal_those_of_every_alignment(spark, without_broadcasts):
     expected = []
     for doc_id, text in enumerate(map(str.split, texts)):
         for item_id, item in enumerate(map(str.split, benchmark)):
-            for item_word in range(max(len(item) - 12, 1) if len(item) >= 8 else 0):
+            for item_word in range(max(len(item) - 12, 1)):
                 window = item[item_word : item_word + 13]
                 for start in range(-12, len(text)):
                     equal = sum(0 <= at < len(text) and text[at] == word for at, word in enumerate(window, start))
@@ -49,6 +49,15 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark):
     assert flagged(spark, texts, [ITEM]) == [len(places) == 2 for places in patterns]
 
 
+def test_short_items_are_found_whole(spark):
+    benchmark = [" ".join(f"w{length}x{at}" for at in range(length)) for length in range(1, 12)]
+    embedded = [f"{prose(1, 20)} {item.upper()}, {prose(2, 20)}" for item in benchmark]
+    texts = benchmark + embedded + [f"{item}other" for item in benchmark]
+    rows = flag_contamination(frame(spark, numbered(texts)), items(spark, [*benchmark, "", "?!"])).collect()
+    found = [(row.item_ids, row.n_windows) for row in sorted(rows, key=lambda row: row.doc_id)]
+    assert found == [([item_id], 1) for item_id in range(11)] * 2 + [([], 0)] * 11
+
+
 def test_case_punctuation_and_place_hide_nothing(spark):
     texts = [ITEM.upper().replace(" ", "!! |\n"), f"{prose(3, 50_000)} {ITEM}", " ".join(reversed(ITEM.split()))]
     assert flagged(spark, texts, [ITEM]) == [True, True, False]
@@ -73,7 +82,7 @@ def test_odd_items_and_repeated_rows(spark):
     found = flag_contamination(frame(spark, rows), benchmark).collect()
     assert len(found) == len(rows)
     leaks = bag([row for row in found if row.contaminated], "doc_id", "item_ids", "n_windows")
-    assert leaks == [(1007, [], 78), (1007, [], 78), (None, [4], 68)]
+    assert leaks == [(1007, [], 78), (1007, [], 78), (2**62, [3], 1), (None, [4], 68)]
 
 
 def test_empty_tables(spark):

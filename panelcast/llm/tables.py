@@ -1,6 +1,7 @@
 """The corpus tables, and what the operators share at the level of DataFrames."""
 
-from collections.abc import Iterator
+import threading
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,13 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEANUP_LOCK = threading.Lock()
+# For each session with writes under way, the setting as each of them found it.
+_cleanup_found: dict[SparkSession, list[str]] = {}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,13 +82,17 @@ def total_bytes(df: DataFrame, name: str = "text") -> int:
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared scratch folder and return a scan of it.
 
-    This cuts the lineage and gives the optimiser the table's true size: a join broadcasts it only
-    within Spark's threshold, and otherwise adaptive execution can split the other side's hot keys,
-    which it cannot do directly above an aggregate.
+    This cuts the lineage, and lets adaptive execution split a join's hot keys, which it cannot do
+    directly above an aggregate. The optimiser sizes the scan by its compressed bytes, so a join that
+    carries arrays or texts from it has to rule out a broadcast itself.
     """
-    path = scratch_folder(df.sparkSession, name)
+    return store_at(df, scratch_folder(df.sparkSession, name))
+
+
+def store_at(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write or replace a compressed table and return a scan of it."""
     with _releasing_shuffles(df.sparkSession):
-        writer_for(df, path).parquet(path, compression="zstd")
+        writer_for(df, path).parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -91,11 +100,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a write's shuffle files when it ends, not at some later garbage collection.
 
-    A job then needs the disk of its largest step rather than of all its steps together.
+    A job then needs the disk of its largest step rather than of all its steps together. The setting
+    is the session's, so the last of several concurrent writes restores what the first one found.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _CLEANUP_LOCK:
+        _cleanup_found.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _CLEANUP_LOCK:
+            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_found[spark].pop())
+            if not _cleanup_found[spark]:
+                del _cleanup_found[spark]

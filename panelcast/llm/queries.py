@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontamination import flag_contamination
+from panelcast.llm.exact_copies import CopyIndex
 from panelcast.llm.html_extraction import extract_main_text
 from panelcast.llm.jaccard import jaccard_join
 from panelcast.llm.language import fit_language_model, identify_language
+from panelcast.llm.merkle import Manifest, write_manifest
 from panelcast.llm.piece_encoding import encode_pieces
 from panelcast.llm.piece_model import PieceModel
+from panelcast.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from panelcast.llm.quality import judge_by_host
 from panelcast.llm.repeats import remove_repeats
 from panelcast.llm.secret_scan import BASE_KINDS, scan_secrets
@@ -30,6 +33,10 @@ __all__ = [
     "piece_ids",
     "token_id_files",
     "document_quality",
+    "corpus_manifest",
+    "manifest_audit",
+    "exact_copies",
+    "conversation_prefixes",
 ]
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -137,5 +144,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_by_host(_documents(spark, data_dir))
 
 
+def corpus_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents' Merkle manifest, and return each source's subroot and the root."""
+    return write_manifest(_documents(spark, data_dir), output_folder(spark, output_dir)).sources
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Whether each document that a stored manifest lists is still in the corpus, unchanged."""
+    return Manifest.read(spark, manifest_dir).verify(_documents(spark, data_dir)).drop("proof")
+
+
+def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Each document's group of exact copies. With ``index_dir``, those of earlier runs count too."""
+    return CopyIndex(spark, output_folder(spark, index_dir)).insert(_documents(spark, data_dir))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with who shares it and what sharing it saves."""
+    return with_ending_digests(build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

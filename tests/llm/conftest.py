@@ -22,3 +22,11 @@ def corpus_dir(corpus, data_dir, tmp_path_factory) -> str:
     pq.write_table(pa.Table.from_pylist(corpus, DOCUMENTS), folder / "documents.parquet")
     (folder / "benchmark.parquet").write_bytes(Path(data_dir, "benchmark.parquet").read_bytes())
     return str(folder)
+
+
+@pytest.fixture
+def many_partitions(spark, without_broadcasts):
+    """Keep small shuffles from being gathered into one task, as they would not be on a big cluster."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

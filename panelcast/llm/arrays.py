@@ -1,5 +1,6 @@
 """Small Arrow and NumPy helpers for the code that runs inside tasks."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -112,3 +113,10 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.
             held_key = key
     if held:
         yield pa.Table.from_batches(held)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers, each as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim_heap(0)

@@ -10,6 +10,7 @@
    cut into chunks, and a task counts the overlaps of two chunks and returns a spanning forest.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from panelcast.llm.arrays import (
     mix,
     offsets_of,
     ranges,
+    release_memory,
     sorted_groups,
     split_words,
 )
@@ -34,6 +36,7 @@ from panelcast.llm.blocks import Tally, corpus_tally, pack_blocks, tally_keys, w
 from panelcast.llm.components import connected_components
 from panelcast.llm.overlaps import count_overlaps, least_linked
 from panelcast.llm.tables import doc_id, doc_key, split_by_keys, store, total_bytes, whole_text
+from panelcast.operators.joins import fits_broadcast
 from panelcast.session import shuffle_partitions
 
 _BLOCK_BYTES = 4 << 20
@@ -44,6 +47,9 @@ _SUBSET_COST = 256
 _LARGEST_BOUNDARY = 1024
 # A set counts as one of a chunk's sets for each so many shingles, which bounds the chunk's bytes.
 _SHINGLES_PER_SLOT = 512
+# Copying sets to smaller chunks than this would cost more than comparing them.
+_SMALLEST_CHUNK = 192
+_SETS_PER_STRIP = 128
 
 
 @dataclass(frozen=True)
@@ -238,11 +244,13 @@ def _scan_lists(
     """Rows of ``set_id``, ``linked_to`` and ``n_links`` that span every component and count each link once."""
     sets = sets.select("set_id", "size", "copies", "shingles")
     heads_of_set = lists.groupBy("set_id").agg(F.collect_list("head").alias("heads"))
-    entries = sets.join(heads_of_set, "set_id").withColumn("head", F.explode("heads"))
+    # Near copies compress a hundredfold, so their size on disk must never get shingles broadcast.
+    entries = sets.join(heads_of_set.hint("merge"), "set_id").withColumn("head", F.explode("heads"))
     if count_links:
-        entries = entries.withColumn("settled", F.lit(False))
+        entries = store(entries.withColumn("settled", F.lit(False)), "entries")
     else:
         heads = sets.select("set_id", "size", "shingles").toDF("head", "head_size", "head_shingles")
+        heads = store(heads.join(lists.select("head").distinct(), "head", "left_semi"), "head-sets").hint("merge")
         overlap = F.size(F.array_intersect("shingles", "head_shingles")).cast("long")
         settled = similarity.links(overlap, F.col("size"), F.col("head_size"))
         entries = store(entries.join(heads, "head").select(*entries.columns, settled.alias("settled")), "entries")
@@ -250,6 +258,7 @@ def _scan_lists(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "head", "low", "high"):
             yield _link_chunks(tile, similarity, count_links)
+        release_memory()
 
     tiles = _pair_chunks(entries, chunk_sets).repartition(shuffle_partitions(sets.sparkSession), "head", "low", "high")
     tiles = tiles.sortWithinPartitions("head", "low", "high", "set_id")
@@ -261,18 +270,23 @@ def _pair_chunks(entries: DataFrame, chunk_sets: int) -> DataFrame:
     """Deal each list into chunks, and copy each entry to the pairs ``low``, ``high`` that its chunk is in.
 
     Entries that are ``settled`` already link with the head. They fill the last chunks, which need
-    not meet each other.
+    not meet each other. Chunks shrink until a pair of them is at most half a task's share of all comparisons.
     """
-    slots = F.ceil(F.col("size") / _SHINGLES_PER_SLOT)
-
-    def chunks_for(which: Column) -> Column:
-        return F.least(F.count_if(which), F.ceil(F.sum(F.when(which, slots).otherwise(0)) / chunk_sets))
-
-    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-    counts = entries.groupBy("head").agg(chunks_for(~settled).alias("n_open"), chunks_for(settled).alias("n_settled"))
-    entries = entries.join(store(counts.where(n_open > 0), "chunk-counts"), "head")
-
-    draw = F.xxhash64("set_id")
+    slots, settled = F.ceil(F.col("size") / _SHINGLES_PER_SLOT), F.col("settled")
+    kinds = {"open": ~settled, "settled": settled}
+    sizes = entries.groupBy("head").agg(
+        *(F.count_if(which).alias(f"{kind}_sets") for kind, which in kinds.items()),
+        *(F.sum(F.when(which, slots).otherwise(0)).cast("double").alias(kind) for kind, which in kinds.items()),
+    )
+    sizes = store(sizes.where(F.col("open_sets") > 0), "list-sizes")
+    comparisons = sizes.agg(F.expr("sum(open * (open / 2 + settled))")).first()[0] or 0
+    balanced = math.sqrt(comparisons / (2 * shuffle_partitions(entries.sparkSession)))
+    chunk_slots = min(max(balanced, _SMALLEST_CHUNK), chunk_sets)
+    counts = [F.least(f"{kind}_sets", F.ceil(F.col(kind) / chunk_slots)).alias(f"n_{kind}") for kind in kinds]
+    counts = sizes.select("head", *counts)
+    entries = entries.join(counts.hint("broadcast" if fits_broadcast(counts) else "merge"), "head")
+
+    draw, n_open, n_settled = F.xxhash64("set_id"), F.col("n_open"), F.col("n_settled")
     chunk = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
     others = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
     entries = entries.withColumn("chunk", chunk).withColumn("other", F.explode(others))
@@ -291,8 +305,11 @@ def _link_chunks(tile: pa.Table, similarity: Similarity, count_links: bool) -> p
         # Two sets may meet in several lists. The one with the least head answers for them.
         linked &= count_overlaps(column(tile, "heads"), left, right, below=tile["head"][0].as_py()) == 0
 
-    rows, columns = np.nonzero(linked)
-    ones, others = np.append(left[rows], right[columns]), np.append(right[columns], left[rows])
-    n_links = np.bincount(ones, copies[others], len(ids)).astype(np.int64)
-    roots = ids[least_linked(len(ids), ones, others)]
-    return pa.record_batch({"set_id": ids, "linked_to": roots, "n_links": n_links}).filter(n_links > 0)
+    # Each strip's links are reduced to a forest at once, as those of near copies are nearly all pairs.
+    roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    for first in range(0, len(left), _SETS_PER_STRIP):
+        rows, columns = np.nonzero(linked[first : first + _SETS_PER_STRIP])
+        ones, others = np.append(left[first + rows], right[columns]), np.append(right[columns], left[first + rows])
+        n_links += np.bincount(ones, copies[others], len(ids)).astype(np.int64)
+        roots = least_linked(len(ids), roots[ones], roots[others])[roots]
+    return pa.record_batch({"set_id": ids, "linked_to": ids[roots], "n_links": n_links}).filter(n_links > 0)

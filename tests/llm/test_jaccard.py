@@ -72,6 +72,16 @@ def test_any_boundary_and_small_chunks_lose_no_link(spark, families, boundary, c
     assert bag(joined, *names) == bag(all_pairs(families, similarity), *names)
 
 
+@pytest.mark.parametrize("count_links", [False, True])
+def test_shingles_are_never_broadcast_however_well_they_compress(spark, written_plans, count_links):
+    written_plans.clear()
+    rows = numbered([edited(prose(2, 200), seed, 1) for seed in range(500)])
+    joined = jaccard_join(frame(spark, rows), count_links=count_links).collect()
+    assert {(row.component_id, row.n_links if count_links else 499) for row in joined} == {(0, 499)}
+    broadcast_scans = re.findall(r"(?s)BroadcastExchange.*?FileScan parquet (\S+)", "".join(written_plans.values()))
+    assert broadcast_scans and not any("shingles" in columns for columns in broadcast_scans)
+
+
 def test_the_boundary_follows_the_costs(spark):
     def boundary(*sets):
         return choose_boundary(spark.createDataFrame(list(sets), "size long, prefix_size int, scan_cost long"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from panelcast.llm.arrays import binary_array, column, flat_bytes, numbers, small_batches
+from panelcast.llm.arrays import binary_array, column, flat_bytes, mix, numbers, release_memory, small_batches
 
 _PARCEL_BYTES = 1 << 20
 _KEYS_PER_BUCKET = 1 << 19
@@ -66,18 +66,25 @@ class Tally(NamedTuple):
 
 
 def tally_keys(
-    blocks: DataFrame, tally_of: Callable[[pa.Table], Tally], expected_keys: int, key_type: type = np.uint64
+    blocks: DataFrame,
+    tally_of: Callable[[pa.Table], Tally],
+    expected_keys: int,
+    key_type: type = np.uint64,
+    label_capacity: int | None = None,
 ) -> DataFrame:
     """Sum each key's counts and find its least label over all blocks; ``corpus_tally`` reads the result.
 
     Only keys counted more than once are answered. A block adds at most 65,535 to a sum. With
     ``np.uint32`` as ``key_type`` half the bytes are sent, and about one key in ten thousand is
     counted together with another: sums are then upper bounds, still equal for equal keys.
+    With ``label_capacity``, the blocks of a more frequent key are dealt into groups that count it about
+    that often, and at least twice. Each group has a label of its own.
     """
     buckets = max(math.ceil(expected_keys / _KEYS_PER_BUCKET), 1)
 
     def ask(key: tuple, parcels: pa.Table) -> pa.Table:
         keys, counts, labels = tally_of(unpack_block(parcels))
+        release_memory()
         used, firsts = np.unique((keys >> 32) * np.uint64(buckets) >> 32, return_index=True)
         offsets = np.append(firsts, len(keys))
         return pa.table(
@@ -93,14 +100,18 @@ def tally_keys(
 
     def answer(asked: pa.Table) -> pa.Table:
         distinct, which = np.unique(numbers(asked, "keys", key_type), return_inverse=True)
-        totals = np.bincount(which, numbers(asked, "counts", np.uint16))
+        totals = np.bincount(which, counts := numbers(asked, "counts", np.uint16))
         repeated = np.flatnonzero(totals[which] > 1)
         asked_offsets = flat_bytes(column(asked, "counts"))[1] // 2
         offsets = np.searchsorted(repeated, asked_offsets)
         places = repeated + np.repeat(asked["first"].to_numpy() - asked_offsets[:-1], np.diff(offsets))
         labels = asked["labels"]
         if len(offered := numbers(asked, "labels", np.int64)):
-            labels = binary_array(least_labels(which, offered, len(distinct))[which[repeated]], offsets)
+            least = least_labels(which, offered, len(distinct))[which]
+            if label_capacity and len(hot := np.flatnonzero(totals[which] > label_capacity)):
+                askers = np.repeat(asked["block"].to_numpy(), np.diff(asked_offsets))[hot]
+                least[hot] ^= _salts(which[hot], counts[hot], askers, totals[which[hot]] / label_capacity)
+            labels = binary_array(least[repeated], offsets)
         return pa.table(
             {
                 "block": asked["block"],
@@ -138,5 +149,22 @@ def with_answers(
     blocks: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema
 ) -> DataFrame:
     """Call ``finish`` with the rows of each block and the answers addressed to it."""
-    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return both.applyInArrow(lambda parcels, received: finish(unpack_block(parcels), received), schema)
+
+    def run(parcels: pa.Table, received: pa.Table) -> pa.Table:
+        result = finish(unpack_block(parcels), received)
+        release_memory()
+        return result
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+
+
+def _salts(keys: np.ndarray, counts: np.ndarray, blocks: np.ndarray, n_groups: np.ndarray) -> np.ndarray:
+    """A salt for each block's count of a key, such that no occurrence is alone under its salt.
+
+    Salts follow from the block and a power of two, so that neighbouring keys mostly get the same one.
+    """
+    salts = mix(blocks.astype(np.uint64)).astype(np.int64) & (1 << np.ceil(np.log2(n_groups)).astype(np.int64)) - 1
+    groups = np.unique(keys << 32 | salts, return_inverse=True)[1]
+    alone = np.bincount(groups, counts)[groups] == 1
+    salts[alone] = least_labels(keys[~alone], salts[~alone], keys.max() + 1)[keys[alone]]
+    return (mix(salts.astype(np.uint64)) >> 2).astype(np.int64)

@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from panelcast.llm.arrays import binary_array, column, flat_bytes, hash_strings, offsets_of, portions, ranges
 from panelcast.llm.blocks import from_parcel, pack_blocks, to_parcel, unpack_block, with_answers
 from panelcast.llm.piece_lattice import encode_words
-from panelcast.llm.piece_model import LONGEST_WORD, SPACE_MARK, PieceModel
+from panelcast.llm.piece_model import SPACE_MARK, PieceModel
 from panelcast.llm.tables import total_bytes, whole_text
 from panelcast.session import shuffle_partitions
 
@@ -32,14 +32,12 @@ _IDS_AT_ONCE = 1 << 18
 def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Replace ``text`` by ``ids``, an array that is empty for a null or empty text.
 
-    The fold costs the square of a word's length, so a run of more than ``LONGEST_WORD`` bytes that
-    cannot be cut is encoded whole by the ``sentencepiece`` library instead, to the same ids.
+    A word's lattice is one row, of a few hundred bytes for each of its characters.
     ``verify`` decodes the ids again and adds ``round_trip``, whether that gave the text back.
     """
     spark = docs.sparkSession
     tasks = max(math.ceil(total_bytes(docs) / _BYTES_PER_LATTICE_TASK), shuffle_partitions(spark))
-    split, plain_model, unknown_id = _word_splitter(model), model.without_normalizer(), model.unknown_id
-    decode = _decoder(model)
+    split, decode, unknown_id = _word_splitter(model), _decoder(model), model.unknown_id
 
     def ask(key: tuple, parcels: pa.Table) -> pa.Table:
         texts = unpack_block(parcels)["text"]
@@ -52,8 +50,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, word_offsets = zip(*map(split, block["text"].chunks), strict=True)
         words = pa.concat_arrays(words).dictionary_encode()
-        order = _deal(words.dictionary, tasks)[0]
-        ids, starts, lengths = _lexicon(words.dictionary, order, answers, plain_model)
+        ids, starts, lengths = _lexicon(_deal(words.dictionary, tasks)[0], answers)
         codes = np.split(words.indices.to_numpy(), np.cumsum([offsets[-1] for offsets in word_offsets[:-1]], dtype=int))
         encoded = [
             _merge_unknowns(ids[ranges(starts[own], lengths[own])], offsets_of(lengths[own])[offsets], unknown_id)
@@ -71,7 +68,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
     blocks = pack_blocks(texts, ["row.doc_id"], _BLOCK_BYTES)
     asked = blocks.groupBy("block").applyInArrow(ask, "bucket int, block long, words binary")
     asked = asked.repartitionById(tasks, "bucket").groupBy("bucket")
-    words = asked.applyInArrow(_distinct_words, "word string, bucket int").repartitionById(tasks, "bucket")
+    words = asked.applyInArrow(_distinct_words, "word string, number long, bucket int").repartitionById(tasks, "bucket")
     answers = asked.cogroup(encode_words(words, model).groupBy("bucket"))
     answers = answers.applyInArrow(_answer, "block long, bucket int, ids binary")
     schema = StructType([texts.schema["row"], *added])
@@ -105,7 +102,9 @@ def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
         data, offsets = flat_bytes(surfaces.take(ids))
         texts = []
         for start, stop in pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy())):
-            added_space = start < stop and opens_word[ids[start]]
+            # Control ids have no text, so the first piece is the last id at the text's first byte.
+            first = np.searchsorted(offsets, offsets[start], "right") - 1
+            added_space = first < stop and opens_word[ids[first]]
             texts.append(data[offsets[start] + added_space : offsets[stop]].tobytes().decode(errors="replace"))
         return pa.array(texts, pa.string())
 
@@ -134,33 +133,36 @@ def _word_splitter(model: PieceModel) -> Callable[[pa.Array], tuple[pa.Array, np
 
 
 def _deal(vocabulary: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order of words by bucket, with overlong ones last; the buckets used; the offsets between them."""
-    hashes = hash_strings(vocabulary)
-    buckets = np.where(pc.binary_length(vocabulary).to_numpy() > LONGEST_WORD, n_buckets, hashes % n_buckets)
-    used, counts = np.unique(buckets[buckets < n_buckets].astype(np.int32), return_counts=True)
+    """The order of words by bucket, the buckets used, and the offsets between them."""
+    buckets = (hash_strings(vocabulary) % n_buckets).astype(np.int32)
+    used, counts = np.unique(buckets, return_counts=True)
     return np.argsort(buckets, kind="stable"), used, offsets_of(counts)
 
 
+def _asked_words(asked: pa.Table) -> tuple[pa.Table, pa.DictionaryArray, np.ndarray]:
+    """A bucket's questions in a fixed order, their words numbered in that order, and the offsets between them."""
+    asked = asked.sort_by("block")
+    wanted = [column(from_parcel(words), "word") for words in asked["words"]]
+    return asked, pa.concat_arrays(wanted).dictionary_encode(), offsets_of([len(words) for words in wanted])
+
+
 def _distinct_words(key: tuple, asked: pa.Table) -> pa.Table:
-    words = pa.concat_tables(map(from_parcel, asked["words"]))["word"].unique()
-    return pa.table({"word": words, "bucket": pa.repeat(key[0], len(words))})
+    words = _asked_words(asked)[1].dictionary
+    return pa.table({"word": words, "number": np.arange(len(words)), "bucket": pa.repeat(key[0], len(words))})
 
 
 def _answer(asked: pa.Table, encoded: pa.Table) -> pa.Table:
     """The ids of the words that each block asked for, in the order asked."""
-    wanted = [from_parcel(words) for words in asked["words"]]
-    places = pc.index_in(pa.concat_tables(wanted)["word"], column(encoded, "word").cast(pa.string()))
-    ids = encoded.select(["ids"]).take(places).combine_chunks()
-    packed = [to_parcel(ids[start:stop]) for start, stop in pairwise(offsets_of([len(words) for words in wanted]))]
+    asked, words, offsets = _asked_words(asked)
+    ids = encoded.sort_by("number").select(["ids"]).take(words.indices).combine_chunks()
+    packed = [to_parcel(ids[start:stop]) for start, stop in pairwise(offsets)]
     return pa.table({"block": asked["block"], "bucket": asked["bucket"], "ids": packed})
 
 
-def _lexicon(vocabulary: pa.Array, order: np.ndarray, answers: pa.Table, plain_model: bytes) -> tuple[np.ndarray, ...]:
+def _lexicon(order: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, ...]:
     """The ids of a block's words end to end, with where each word's ids start and how many they are."""
     lists = [column(from_parcel(ids), "ids").cast(pa.list_(pa.int32())) for ids in answers.sort_by("bucket")["ids"]]
-    if overlong := vocabulary.take(order[sum(map(len, lists)) :]).to_pylist():
-        overlong = SentencePieceProcessor(model_proto=plain_model).encode(overlong, num_threads=1)
-    lists = pa.concat_arrays([*lists, pa.array(overlong, pa.list_(pa.int32()))])
+    lists = pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
     offsets, places = lists.offsets.to_numpy(), np.argsort(order)
     return lists.values.to_numpy(), offsets[places], np.diff(offsets)[places]
 

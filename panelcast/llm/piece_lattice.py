@@ -1,74 +1,144 @@
 """Encoding words into SentencePiece ids with joins and higher-order functions alone.
 
 A word's substrings are joined to the piece table. The matches are the edges of its lattice; they are
-grouped by word and folded, position by position, into the best path.
+grouped by word, and Viterbi's fold picks the best edge into each position and then follows those
+edges back from the end. A step looks back only as far as the longest piece, so words may be of any length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.piece_model import MERGE_SHIFT, PieceModel
 
+# Substrings are cut from excerpts of about this many characters, as finding one costs as much as its offset.
+_EXCERPT = 128
+_STRETCHES = (1 << 15, 1 << 10, 1 << 5)
+
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids`` to distinct rows with a normalised ``word`` of 1 to ``LONGEST_WORD`` characters.
+    """Replace a normalised, non-empty ``word`` by its ``ids``. The other columns must tell the rows apart.
 
-    Edges are grouped by all the columns, so rows that are partitioned by any of them are not shuffled.
+    Edges are grouped by those columns, so rows that are partitioned by any of them are not shuffled.
     """
-    spans = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
-    starts = F.sequence(F.greatest(F.col("end") - model.longest_piece, F.lit(0)), F.col("end") - 1)
-    spans = spans.withColumn("start", F.explode(starts))
-    piece = F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))
+    keys = words.drop("word").columns
+    first, origin, start, end = map(F.col, ("first", "origin", "start", "end"))
+    spans = words.withColumn("first", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1, F.lit(_EXCERPT))))
+    spans = spans.withColumn("origin", F.greatest(first - model.longest_piece, F.lit(0)))
+    spans = spans.withColumn("excerpt", F.substring("word", origin + 1, first - origin + _EXCERPT))
+    spans = spans.withColumn("end", F.explode(F.sequence(first - origin + 1, F.char_length("excerpt"))))
+    spans = spans.withColumn("start", F.explode(F.sequence(F.greatest(end - model.longest_piece, F.lit(0)), end - 1)))
+    spans = spans.withColumn("piece", F.substring("excerpt", start + 1, end - start))
 
     # The piece table has at most MAX_PIECES rows. A character that is no piece is an edge too.
     table = F.broadcast(model.table(words.sparkSession))
-    matches = spans.withColumn("piece", piece).join(table.select("piece", F.lit(True).alias("known")), "piece", "left")
-    matches = matches.where(F.col("known") | (F.col("end") == F.col("start") + 1))
+    matches = spans.join(table.select("piece", "match"), "piece", "left")
+    matches = matches.where(F.col("match").isNotNull() | (end == start + 1))
+    match = F.coalesce("match", -F.conv(F.concat(F.lit("1"), F.hex("piece")), 16, 10).cast("long"))
 
     # The longest match that ends at a position brings all the shorter ones along, in one row.
-    longest = matches.groupBy(*words.columns, "end").agg(F.min("start").alias("start")).withColumn("piece", piece)
-    unknown = F.struct(F.lit(1).alias("length"), F.lit(None).alias("id"), F.lit(model.unknown_cost).alias("cost"))
+    longest = matches.groupBy(*keys, (origin + end).alias("end")).agg(F.max(match).alias("match"))
+    unknown = F.struct(F.lit(1), F.col("match"), F.lit(model.unknown_cost), F.lit(0))
     edges = F.coalesce("edges", F.array(unknown).cast(table.schema["edges"].dataType)).alias("edges")
-    lattices = longest.join(table, "piece", "left").groupBy(words.columns)
-    lattices = lattices.agg(F.sort_array(F.collect_list(F.struct("end", edges))).alias("positions"))
-    return lattices.select(*words.columns, _spell_unknowns(_best_path(model), model).alias("ids"))
+    lattices = longest.join(table, "match", "left").groupBy(keys)
+    lattices = lattices.agg(F.sort_array(F.collect_list(F.struct("end", edges))).edges.alias("positions"))
+
+    best_edges = (_merged_edges if model.is_bpe else _cheapest_edges)(F.col("positions"), model.longest_piece)
+    return lattices.select(*keys, _spell_unknowns(_trace_back(best_edges), model).alias("ids"))
+
+
+def _cheapest_edges(positions: Column, reach: int) -> Column:
+    """For each position, the last edge of the cheapest path to it. Of equal paths the longer edge wins."""
+
+    def step(earlier: Column, edges: Column) -> Column:
+        def path(edge: Column) -> Column:
+            cost = F.element_at(earlier, -edge.length).cost + edge.cost
+            return F.struct(cost.alias("cost"), (-edge.length).alias("back"), edge.alias("edge"))
+
+        return F.array_min(F.transform(edges, path))
+
+    origin = F.struct(F.lit(0).cast("float").alias("cost"), F.lit(0).alias("back"), positions[0][0].alias("edge"))
+    return _scan(positions, origin, step, reach).edge
+
+
+def _merged_edges(positions: Column, reach: int) -> Column:
+    """For each position, the last edge of the path to it whose merges come first.
+
+    A position's state lists the pieces that end there as merging goes on, each the right half of the
+    next. An edge joins that list if its right half is the last so far, and if its left half, in the
+    state of the position between them, is never merged leftwards or only after the edge's own merge.
+    """
+
+    def step(earlier: Column, edges: Column) -> Column:
+        def try_merge(formed: Column, edge: Column) -> Column:
+            left, neighbours = edge.length - edge.right, F.element_at(earlier, -edge.right)
+
+            def comes_later(rival: Column) -> Column:
+                return (rival.right == left) & (edge.cost + (rival.length - left) * MERGE_SHIFT < rival.cost)
+
+            left_is_free = (F.element_at(neighbours, -1).length == left) | F.exists(neighbours, comes_later)
+            merges = (F.element_at(formed, -1).length == edge.right) & left_is_free
+            return F.when(merges, F.concat(formed, F.array(edge))).otherwise(formed)
+
+        return F.aggregate(edges, F.array(edges[0]), try_merge)
+
+    return F.transform(_scan(positions, positions[0], step, reach), lambda formed: F.element_at(formed, -1))
+
+
+def _trace_back(best_edges: Column) -> Column:
+    """The ids on the path that the best edges lead back along from the last position."""
+
+    def step(later: Column, edge: Column) -> Column:
+        to_skip = F.element_at(later, -1).skip
+        skip = F.when(to_skip == 0, edge.length).otherwise(to_skip) - 1
+        return F.struct(skip.alias("skip"), F.when(to_skip == 0, edge.id).alias("id"))
+
+    at_end = F.struct(F.lit(0).alias("skip"), F.lit(None).cast("long").alias("id"))
+    return F.reverse(F.array_compact(_scan(F.reverse(best_edges), at_end, step, 1).id))
+
+
+def _scan(items: Column, origin: Column, step: Callable[[Column, Column], Column], reach: int) -> Column:
+    """A fold that keeps every state. ``step`` gets an array that ends with the last ``reach`` states.
+
+    Arrays can only be extended by copying, so many items are folded in stretches of stretches, and
+    each stretch is appended once.
+    """
 
+    def fold(part: Column, earlier: Column, widths: tuple[int, ...]) -> Column:
+        def append(states: Column, item: Column) -> Column:
+            return F.concat(states, F.array(step(states, item)))
 
-def _best_path(model: PieceModel) -> Column:
-    """Viterbi's fold. Entry p of its state is the cheapest path to position p; unknown characters are -p."""
+        def extend(states: Column, first: Column) -> Column:
+            recent = F.slice(states, -F.least(F.size(states), F.lit(reach)), reach)
+            stretch = F.slice(part, first, widths[0])
+            return F.concat(states, _once(stretch, lambda inner: fold(inner, recent, widths[1:])))
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+        if widths:
+            states = F.aggregate(F.sequence(F.lit(1), F.size(part), F.lit(widths[0])), earlier, extend)
+        else:
+            states = F.aggregate(part, earlier, append)
+        return F.slice(states, -F.size(part), F.size(part))
 
-    def advance(paths: Column, position: Column) -> Column:
-        def candidate(edge: Column) -> Column:
-            start = position.end - edge.length
-            if model.is_bpe:
-                merges = F.transform(edge.cost, lambda merge: merge + start * MERGE_SHIFT)
-                cost = F.sort_array(F.concat(paths[start].cost, merges))
-                cost = F.when(edge.length == 1, paths[start].cost).otherwise(cost)
-            else:
-                cost = paths[start].cost + edge.cost
-            return F.struct(cost.alias("cost"), start.alias("start"), edge.id.alias("id"))
+    def scan(whole: Column) -> Column:
+        at_once, stretched = (fold(whole, F.array(origin), widths) for widths in ((), _STRETCHES))
+        return F.when(F.size(whole) <= _EXCERPT, at_once).otherwise(stretched)
 
-        def extend(last: Column) -> Column:
-            return path(last.cost, F.concat(paths[last.start].ids, F.array(F.coalesce(last.id, -position.end))))
+    return _once(items, scan)
 
-        cheapest = F.array(F.array_min(F.transform(position.edges, candidate)))
-        return F.concat(paths, F.transform(cheapest, extend))
 
-    # A sequence of merges ends with the largest long, so that one that goes on beats one that stops.
-    nothing = F.array(F.lit(2**63 - 1)) if model.is_bpe else F.lit(0).cast("float")
-    origin = F.array(path(nothing, F.array().cast("array<int>")))
-    return F.aggregate("positions", origin, advance, lambda paths: F.element_at(paths, -1).ids)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply a function to a value that is computed once, however often the function names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _spell_unknowns(path: Column, model: PieceModel) -> Column:
     if not model.byte_ids:
-        return F.transform(path, lambda step: F.when(step < 0, model.unknown_id).otherwise(step))
+        return F.transform(path, lambda step: F.when(step < 0, model.unknown_id).otherwise(step.cast("int")))
 
-    def as_bytes(step: Column) -> Column:
-        digits = F.regexp_extract_all(F.hex(F.substring("word", -step, 1)), F.lit(".."), 0)
-        return F.transform(digits, lambda byte: F.get(F.lit(model.byte_ids), F.conv(byte, 16, 10).cast("int")))
+    def spell(step: Column) -> Column:
+        digits = F.regexp_extract_all(F.substr(F.hex(-step), F.lit(2)), F.lit(".."), 0)
+        as_bytes = F.transform(digits, lambda byte: F.get(F.lit(model.byte_ids), F.conv(byte, 16, 10).cast("int")))
+        return F.when(step < 0, as_bytes).otherwise(F.array(step.cast("int")))
 
-    return F.flatten(F.transform(path, lambda step: F.when(step < 0, as_bytes(step)).otherwise(F.array(step))))
+    return F.flatten(F.transform(path, spell))

@@ -2,7 +2,7 @@
 
 A unigram model scores its pieces, and the best path through a word is its encoding. A BPE model
 ranks merges instead, and always makes the best one left, leftmost first. So of all paths through a
-word, its encoding is the one whose sequence of merges comes first, and that sequence is the path's cost.
+word, its encoding is the one whose merges come first, and an edge's cost is when its last merge is made.
 """
 
 from dataclasses import dataclass
@@ -15,13 +15,11 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from panelcast.session import small_table
 
-_RANK_BITS, _PLACE_BITS = 20, 7
-_KEY_BITS = _RANK_BITS + _PLACE_BITS
+_RANK_BITS, _PLACE_BITS = 20, 12
 
 SPACE_MARK = "▁"
 MAX_PIECES = 1 << _RANK_BITS
-LONGEST_WORD = 1 << _PLACE_BITS
-MERGE_SHIFT = 1 << (_PLACE_BITS + _KEY_BITS) | 1
+MERGE_SHIFT = 1 << _RANK_BITS
 
 _UNKNOWN_PENALTY = 10.0
 _Kind = ModelProto.SentencePiece
@@ -68,33 +66,35 @@ class PieceModel:
         return max(map(len, self.scored_pieces))
 
     @property
-    def unknown_cost(self) -> float | list:
+    def unknown_cost(self) -> float:
         """The cost of a character that is no piece."""
-        return [] if self.is_bpe else _UNKNOWN_PENALTY - min(score for _, score in self.scored_pieces.values())
+        return 0 if self.is_bpe else _UNKNOWN_PENALTY - min(score for _, score in self.scored_pieces.values())
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """Each ``piece`` with the ``edges`` that end where it does: itself, and its suffixes that are pieces.
+        """Each ``piece``, a ``match`` number that rises with its length, and the ``edges`` that end where it does.
 
-        An edge has a ``length``, an ``id`` and a ``cost``: minus its score, or for BPE the merges that
-        build it. Merges are coded so that sorting those of several pieces puts them in the order in
-        which BPE makes them, and adding ``MERGE_SHIFT`` moves one by a character.
+        Those are its last character and its suffixes that are pieces, shortest first. An edge has a
+        ``length``, an ``id`` and a ``cost``, which is minus its score. For BPE the cost tells when its last
+        merge is made, adding ``MERGE_SHIFT`` moves that merge by a character, and ``right`` is the length
+        of its second half. A character that is no piece has as its id the negative of a 1 and its bytes.
         """
         if self.is_bpe:
             scores = sorted({score for _, score in self.scored_pieces.values()}, reverse=True)
             rank_of_score = {score: rank for rank, score in enumerate(scores)}
             ranks = {piece: rank_of_score[score] for piece, (_, score) in self.scored_pieces.items()}
-            costs = {piece: merges for piece in ranks if (merges := _merges(piece, ranks)) is not None}
+            costs = {piece: merge for piece in ranks if (merge := _last_merge(piece, ranks))}
         else:
-            costs = {piece: -score for piece, (_, score) in self.scored_pieces.items()}
-        edges = {piece: (len(piece), self.scored_pieces[piece][0], cost) for piece, cost in costs.items()}
+            costs = {piece: (-score, 0) for piece, (_, score) in self.scored_pieces.items()}
+        edges = {piece: (len(piece), self.scored_pieces[piece][0], *cost) for piece, cost in costs.items()}
 
         def ending_with(piece: str) -> list[tuple]:
-            longer = [edges[piece[start:]] for start in range(len(piece) - 1) if piece[start:] in edges]
-            return [*longer, edges.get(piece[-1], unknown)]
+            unknown = 1, -int.from_bytes(b"\1" + piece[-1].encode()), self.unknown_cost, 0
+            longer = [edges[piece[-length:]] for length in range(2, len(piece) + 1) if piece[-length:] in edges]
+            return [edges.get(piece[-1], unknown), *longer]
 
-        unknown, cost_type = (1, None, self.unknown_cost), "array<long>" if self.is_bpe else "float"
-        columns = f"piece string, edges array<struct<length: int, id: int, cost: {cost_type}>>"
-        return small_table(spark, [(piece, ending_with(piece)) for piece in edges], columns)
+        edge = f"struct<length: int, id: long, cost: {'long' if self.is_bpe else 'float'}, right: int>"
+        rows = [(piece, match, ending_with(piece)) for match, piece in enumerate(sorted(edges, key=len))]
+        return small_table(spark, rows, f"piece string, match long, edges array<{edge}>")
 
     def joined_bytes(self) -> np.ndarray:
         """For ``256 * a + b``, whether a piece or a character may hold byte a followed by byte b."""
@@ -116,33 +116,25 @@ class PieceModel:
             surfaces[number] = piece.encode()
         return surfaces
 
-    def without_normalizer(self) -> bytes:
-        """The serialized model for text that is normalised already."""
-        proto = ModelProto.FromString(self.serialized)
-        proto.normalizer_spec.precompiled_charsmap = b""
-        proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.remove_extra_whitespaces = False
-        return proto.SerializeToString()
-
     def strips_first_space(self) -> bool:
         """Whether decoding drops the space that begins the first piece."""
         normalizer = ModelProto.FromString(self.serialized).normalizer_spec
         return normalizer.add_dummy_prefix or normalizer.remove_extra_whitespaces
 
 
-def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """The coded merges that turn a piece's characters into it, or None if merging never yields it.
+def _last_merge(piece: str, ranks: dict[str, int]) -> tuple[int, int] | None:
+    """When merging completes a piece, and the length of its right half; None if merging never yields it.
 
     A merge's key is its rank and position. One that outranks the merge that made it possible follows
-    that at once, so its code is the worst key so far, the steps since then, and its own key.
+    that at once, so pieces are completed in the order of their worst keys, and then of their own ranks.
     """
-    bounds, codes, worst, since = list(range(len(piece) + 1)), [], -1, 0
+    bounds, worst, right = list(range(len(piece) + 1)), 0, 0
     while len(bounds) > 2:
         pairs = [(piece[start:end], start, middle) for start, middle, end in zip(bounds, bounds[1:], bounds[2:])]
         possible = [(ranks[pair] << _PLACE_BITS | start, middle) for pair, start, middle in pairs if pair in ranks]
         if not possible:
             return None
         key, middle = min(possible)
-        worst, since = (key, 0) if key > worst else (worst, since + 1)
-        codes.append((worst << _PLACE_BITS | since) << _KEY_BITS | key)
+        worst, right = max(worst, key), len(piece) - middle
         bounds.remove(middle)
-    return codes
+    return worst << _RANK_BITS | ranks[piece], right

@@ -49,19 +49,22 @@ def test_spaces_code_and_rare_characters(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices("   aeioutnrsl.=-*_\n\r\t0é日🙂", k=draw.randrange(200))) for _ in range(200)]
     texts += [" " * count + "x" + "-" * count for count in range(70)] + ["def f(x):\r\n    return {'a': [x]};\r"]
+    texts += ["".join(draw.choices("aeioutnrsl", k=1000)), "-" * 1000, " " * 1001]
     assert_as_library(spark, tokenizer_file(PIECE_MODEL), texts)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("seed", [1, 2, 3])
 def test_any_merge_order_and_unknown_characters(spark, tmp_path, seed):
     draw = random.Random(seed)
-    texts = ["".join(draw.choices("aaabbbccc ?", k=draw.randrange(80))) for _ in range(300)] + ["abc" * 100, "ab" * 63, "abc" * 42 + "a"]
+    texts = ["".join(draw.choices("aaabbbccc ?", k=draw.randrange(80))) for _ in range(300)]
+    texts += ["abc" * 100, "ab" * 63, "abc" * 42 + "a"]
+    texts += ["".join(draw.choices("abc", k=length)) for length in (127, 128, 129, 1000, 20_000)]
     assert_as_library(spark, made_up_model(tmp_path / "bpe.model", TrainerSpec.BPE, seed), texts)
 
 
 def test_a_unigram_model_gets_a_path_as_good_as_that_of_the_library(spark, tmp_path):
     draw, path = random.Random(3), made_up_model(tmp_path / "unigram.model", TrainerSpec.UNIGRAM, 3)
-    texts = ["".join(draw.choices("aabbcc ?", k=60)) for _ in range(200)]
+    texts = ["".join(draw.choices("aabbcc ?", k=60)) for _ in range(200)] + ["".join(draw.choices("abc", k=1000))]
     library = SentencePieceProcessor(model_file=path)
     rows = sorted(encode_pieces(frame(spark, numbered(texts)), PieceModel.load(path)).select("doc_id", "ids").collect())
     # Paths with the same pieces in another order tie, and only rounding decides between them.

@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFram
 
     A host's template has a slot for every node of every page. A block is constant if
     ``constant_share`` of the host's articles, and at least three, have it in the same slot. All
-    copies of an article count as one.
+    copies of an article count as one. Of slots that are equally fit to be the content, the first wins.
     """
     host = F.nullif(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)), F.lit(""))
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
@@ -109,7 +109,9 @@ def _mark_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
     texts = pages.select("host", F.inline("blocks")).distinct()
     slots = texts.groupBy("host", "slot").agg(F.sum("chars").alias("fresh_chars"))
     hosts = slots.groupBy("host").agg(F.collect_list(F.struct("slot", "fresh_chars")).alias("slots"))
-    mains = store(_map_rows(hosts.join(templates, "host"), _find_main, "host string, main int"), "main-slots")
+    sizes = pages.groupBy("host").agg(F.count_distinct(F.xxhash64("blocks.hash")).alias("n_pages"))
+    hosts = hosts.join(sizes, "host").join(templates, "host")
+    mains = store(_map_rows(hosts, _find_main, "host string, main int"), "main-slots")
 
     in_main = F.filter("blocks", lambda block: block.slot == F.col("main"))
     body = F.sort_array(F.when(F.size(in_main) > 0, in_main).otherwise(F.col("blocks")))
@@ -143,7 +145,7 @@ def _wrappers(pages: DataFrame, templates: DataFrame, constant_share: float) ->
         F.collect_list(F.when(constant, F.col("hash"))).alias("constants"),
     )
     hosts = slots.groupBy("host").agg(F.collect_list(F.struct(*slots.columns[1:])).alias("slots"))
-    return _map_rows(hosts.join(templates, "host"), _induce, "host string, wrapper string")
+    return _map_rows(hosts.join(sizes, "host").join(templates, "host"), _induce, "host string, wrapper string")
 
 
 def _parse(pages: Iterator[dict]) -> Iterator[dict]:
@@ -179,7 +181,7 @@ def _find_main(hosts: Iterator[dict]) -> Iterator[dict]:
     for host in hosts:
         template, slots = _tree(host["template"]), [slot["slot"] for slot in host["slots"]]
         fresh_chars = _per_node(template, slots, [slot["fresh_chars"] for slot in host["slots"]])
-        yield host | {"main": find_main_slot(template, fresh_chars)}
+        yield host | {"main": find_main_slot(template, fresh_chars, host["n_pages"])}
 
 
 def _induce(hosts: Iterator[dict]) -> Iterator[dict]:
@@ -188,7 +190,8 @@ def _induce(hosts: Iterator[dict]) -> Iterator[dict]:
         chars = _per_node(template, slots, [slot["chars"] for slot in host["slots"]])
         fresh_chars = _per_node(template, slots, [slot["fresh_chars"] for slot in host["slots"]])
         constants = [(slot["slot"], text) for slot in host["slots"] for text in slot["constants"]]
-        yield host | {"wrapper": json.dumps(induce_wrapper(template, chars, fresh_chars, constants))}
+        wrapper = induce_wrapper(template, chars, fresh_chars, constants, host["n_articles"])
+        yield host | {"wrapper": json.dumps(wrapper)}
 
 
 def _apply(pages: Iterator[dict]) -> Iterator[dict]:

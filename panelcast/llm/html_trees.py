@@ -4,8 +4,8 @@ import html
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Generator
 from functools import cached_property
-from itertools import pairwise
 from typing import NamedTuple
 
 # Elements that hold running text. Equal siblings among them are one node, however many a page has.
@@ -14,24 +14,33 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption
 GROUPING = frozenset("ul ol dl table thead tbody tfoot tr td th hgroup".split())
 # Elements that are page furniture by their meaning.
 FURNITURE = frozenset("nav aside footer header form menu dialog button select label".split())
-# Words in a class, id or role that mark furniture.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies copyright disqus footer masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+# Words in a class, id or role that mark the text of advertisers and readers.
+_OTHERS_WORDS = frozenset(
+    """ad ads adsbygoogle advert adverts advertisement advertising comment comments disqus replies reply
+    sponsor sponsored""".split()
+)
+# Those, and the words that mark other furniture.
+_FURNITURE_WORDS = _OTHERS_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs byline complementary consent contentinfo cookie cookies copyright
+    footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
+    share sharing sidebar signup social subscribe toolbar widget""".split()
+)
+# Words for a part or place of something, which leave open what that is, as in "comment-list".
+_LAYOUT_WORDS = frozenset(
+    """area articles author bar block body bottom box button buttons container content form icons inner item
+    items left link links list meta outer panel posts primary right secondary section slot stories text thread
+    title top unit wrap wrapper""".split()
 )
 # After these, as in "has-sidebar", such a word does not name the element itself.
 _QUALIFIERS = frozenset("has no with without tag category".split())
 
 _BLOCKS = PROSE | GROUPING | FURNITURE | frozenset("div section article main center details summary fieldset".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p"}
 # The open elements that a start tag closes, besides paragraphs.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"tr", "td", "th"}
-# As in browsers, elements nested deeper than a limit become siblings.
-_MAX_DEPTH = 64
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -75,7 +84,19 @@ class Tree:
 
     def ancestors(self, node: int) -> list[int]:
         """The node and all above it, from the bottom up."""
-        return [node, *self.ancestors(self.parents[node])] if node >= 0 else []
+        path = []
+        while node >= 0:
+            path.append(node)
+            node = self.parents[node]
+        return path
+
+    def subtree(self, node: int) -> list[int]:
+        """The node and all below it, in page order."""
+        order, pending = [], [node]
+        while pending:
+            order.append(pending.pop())
+            pending += reversed(self.children[order[-1]])
+        return order
 
     def totals(self, values: list[float]) -> list[float]:
         """The sum of the values in each node's subtree."""
@@ -95,7 +116,23 @@ class Block(NamedTuple):
 
 def named_as_furniture(label: str) -> bool:
     """Whether a class, id or role in the label says that the element is not content."""
-    return any(word in _FURNITURE_WORDS and before not in _QUALIFIERS for before, word in pairwise(label.split()))
+    return not _FURNITURE_WORDS.isdisjoint(_kinds(label))
+
+
+def named_as_others_text(label: str) -> bool:
+    """Whether the label says that the element holds adverts or readers' comments."""
+    return not _OTHERS_WORDS.isdisjoint(_kinds(label))
+
+
+def _kinds(label: str) -> tuple[str, ...]:
+    """What each name calls the element: its last word but for layout words. A "share-price" is a price.
+
+    A heading's names are anchors made of its own words, and say nothing.
+    """
+    tag, *names = label.split()
+    names = [] if tag in _HEADINGS else [name.split("-") for name in names]
+    names = [[word for word in words if word not in _LAYOUT_WORDS] for words in names if _QUALIFIERS.isdisjoint(words)]
+    return tuple(words[-1] for words in names if words)
 
 
 def parse_page(markup: str) -> tuple[Tree, list[Block]]:
@@ -120,23 +157,25 @@ def align(template: Tree, page: Tree, strict: bool = False) -> list[int]:
     tag, and either the same names, which counts threefold, or unless ``strict`` matching descendants.
     """
     our_kinds, their_kinds = (template.labels, page.labels) if strict else (template.tags, page.tags)
+    misfits = set()
 
-    def embed(ours: int, theirs: int) -> tuple[int, tuple] | None:
+    def embed(ours: int, theirs: int) -> Generator:
         """What ``match`` gives, in linear time, if the template's subtree holds all of the page's."""
         score, chain, slot = 0, (), -1
         for node in page.children[theirs]:
             places = template.namesakes.get((ours, page.labels[node]), [])
             for at in range(bisect_right(places, slot), len(places)):
-                if found := embed(slot := places[at], node):
+                if found := (yield embed(slot := places[at], node)):
                     break
             else:
+                misfits.add((ours, theirs))
                 return None
             score, chain = score + found[0] + 3, (chain, (slot, node), found[1])
         return score, chain
 
-    def match(ours: int, theirs: int) -> tuple[int, tuple]:
+    def match(ours: int, theirs: int) -> Generator:
         """The score of two subtrees, and their pairs as a chain of (earlier siblings, pair, descendants)."""
-        if whole := embed(ours, theirs):
+        if (ours, theirs) not in misfits and (whole := (yield embed(ours, theirs))):
             return whole
         shared = {our_kinds[slot] for slot in template.children[ours]}
         shared &= {their_kinds[node] for node in page.children[theirs]}
@@ -147,14 +186,14 @@ def align(template: Tree, page: Tree, strict: bool = False) -> list[int]:
             for at, node in enumerate(nodes):
                 chosen = best[at] if best[at][0] > above[at + 1][0] else above[at + 1]
                 if our_kinds[slot] == their_kinds[node]:
-                    score, below = match(slot, node)
+                    score, below = yield match(slot, node)
                     score += 3 if template.labels[slot] == page.labels[node] else score > 0
                     if above[at][0] + score > chosen[0]:
                         chosen = (above[at][0] + score, (above[at][1], (slot, node), below))
                 best.append(chosen)
         return best[-1]
 
-    slots, chains = [0] + [-1] * (len(page.labels) - 1), [match(0, 0)[1]]
+    slots, chains = [0] + [-1] * (len(page.labels) - 1), [_evaluate(match(0, 0))[1]]
     while chains:
         if chain := chains.pop():
             earlier, (slot, node), below = chain
@@ -189,6 +228,19 @@ def merge(template: Tree, page: Tree) -> Tree:
     return Tree([labels[node] for node in order], parents)
 
 
+def _evaluate(call: Generator):
+    """The result of a recursive function that yields its inner calls, which may nest to any depth."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            calls.pop()
+            result = finished.value
+    return result
+
+
 class _Open(NamedTuple):
     tag: str
     node: int
@@ -218,13 +270,13 @@ class _Builder:
             return
 
         self.end_block()
-        parent = self.stack[min(len(self.stack), _MAX_DEPTH) - 1]
+        parent = self.stack[-1]
         parent.seen[label] = 0 if tag in PROSE else parent.seen.get(label, 0) + 1
         node = self.nodes.setdefault((parent.node, label, parent.seen[label]), len(self.labels))
         if node == len(self.labels):
             self.labels.append(label)
             self.parents.append(parent.node)
-        self.stack.append(_Open(tag, node, hidden or self.stack[-1].hidden, {}))
+        self.stack.append(_Open(tag, node, hidden or parent.hidden, {}))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -255,6 +307,7 @@ class _Builder:
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """The label of an element, without the digits that vary from page to page, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    names = ["-".join(words) for name in names if (words := re.findall("[a-z]+", name))]
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     return " ".join([tag, *names]), hidden

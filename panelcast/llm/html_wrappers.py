@@ -1,11 +1,19 @@
-"""Deciding which slots of a host's template are its content, and applying that to a page."""
+"""Deciding which slots of a host's template are its content, and applying that to a page.
+
+The content is where the pages' text varies, next to their headline. Names only tip the balance.
+"""
 
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
-from panelcast.llm.html_trees import FURNITURE, GROUPING, PROSE, Tree, named_as_furniture
+from panelcast.llm.html_trees import FURNITURE, GROUPING, PROSE, Tree, named_as_furniture, named_as_others_text
 
 _MAX_LINK_SHARE = 0.8
+# So many varying characters a page are a story, whatever follows them. Fewer may be a byline or a lead.
+_STORY_CHARS = 250
+# Text in a form, or under a name like "sidebar", counts this much when the content is chosen.
+_DOUBTED_WEIGHT = 1 / 3
 
 
 class Wrapper(NamedTuple):
@@ -17,55 +25,61 @@ class Wrapper(NamedTuple):
 
 
 def induce_wrapper(
-    template: Tree, chars: list[int], fresh_chars: list[int], constant_blocks: Iterable[tuple[int, int]]
+    template: Tree, chars: list[int], fresh_chars: list[int], constant_blocks: Iterable[tuple[int, int]], n_pages: int
 ) -> Wrapper:
-    """Judge slots by their characters in all distinct articles, and by those left if each text counts once.
+    """Judge slots by their characters in ``n_pages`` distinct articles, and by those left if each text counts once.
 
     A slot is template if its text is at most half as varied as the main slot's, which also catches
     adverts and teasers that rotate. Plain paragraphs and headings only ever lose constant blocks.
     """
-    main = find_main_slot(template, fresh_chars)
+    main = find_main_slot(template, fresh_chars, n_pages)
     variety = fresh_chars[main] / max(chars[main], 1)
     repetitive = [slot for slot, count in enumerate(chars) if 0 < 2 * fresh_chars[slot] <= variety * count]
     template_slots = [slot for slot in repetitive if not _is_plain(template, slot)]
-    return Wrapper(find_content(template, fresh_chars), template_slots, sorted(constant_blocks))
+    return Wrapper(find_content(template, fresh_chars, n_pages), template_slots, sorted(constant_blocks))
 
 
-def find_main_slot(template: Tree, fresh_chars: list[int]) -> int:
-    """The slot of the article that has the most characters if each text counts once."""
-    content = find_content(template, fresh_chars)
-    inside = [slot for slot in range(len(fresh_chars)) if content in template.ancestors(slot)]
-    return max(inside, key=fresh_chars.__getitem__)
+def find_main_slot(template: Tree, fresh_chars: list[int], n_pages: int) -> int:
+    """The slot of the article with the most characters if each text counts once; of equals, the first."""
+    return max(template.subtree(find_content(template, fresh_chars, n_pages)), key=fresh_chars.__getitem__)
 
 
-def find_content(tree: Tree, weights: list[float]) -> int:
-    """The node around the article: where most weight lies directly, widened to the article's other parts."""
-    furniture = find_furniture(tree, weights)
-    weights = [0 if unwanted else weight for weight, unwanted in zip(weights, furniture, strict=True)]
-    totals, direct = tree.totals(weights), list(weights)
-    for node in range(len(weights) - 1, 0, -1):
-        is_line = tree.labels[node] == "div" and not tree.children[node]
-        if tree.tags[node] in PROSE or tree.labels[node] in ("ul", "ol", "dl") or is_line:
-            direct[tree.parents[node]] += direct[node]
-            direct[node] = 0
+def find_content(tree: Tree, weights: list[float], n_pages: int = 1) -> int:
+    """The node around the article, given the varying characters of ``n_pages`` pages in each node.
+
+    That is the ``article`` element with the headline, if there is one. Otherwise its core is the first
+    node from the headline on that directly holds a story's length, or half as much as any node does, so
+    that longer comments below it cannot win. The core is then widened to the article's other parts.
+    """
+    weights = _credible(tree, weights, n_pages)
+    order = tree.subtree(0)
+    # A heading that all pages share weighs less than a few characters a page.
+    headlines = [node for node in order if tree.tags[node] == "h1" and weights[node] > 3 * (n_pages - 1)]
+    headline = max(headlines, key=weights.__getitem__, default=-1)
+    totals, direct, around_headline = tree.totals(weights), _direct_weights(tree, weights), tree.ancestors(headline)
+
+    following = order[order.index(headline) :] if headlines else []
+    candidates = [node for node in around_headline + following if direct[node]]
+    enough = _STORY_CHARS * n_pages if candidates else totals[0]
+    enough = min(enough, max(direct[node] for node in candidates or order) / 2)
+    core = next(node for node in candidates or order if direct[node] >= enough)
 
-    core = max(range(len(direct)), key=direct.__getitem__)
     above = tree.ancestors(core)
-    for node in above:
+    for node in around_headline + above:
         if tree.tags[node] == "article":
             return node
     # The article goes on if the nearest text beside it lies in more elements of the same name.
-    for node, parent in zip(above, above[1:], strict=False):
+    for node, parent in pairwise(above):
         if totals[parent] > totals[core]:
-            twins = [one for one in tree.children[parent] if tree.labels[one] == tree.labels[node] and totals[one]]
+            twins = [one for one in tree.namesakes[parent, tree.labels[node]] if totals[one]]
             return parent if len(twins) > 1 and tree.labels[node] not in ("div", "td", "tr") else core
     return core
 
 
 def find_furniture(tree: Tree, weights: list[float]) -> list[bool]:
-    """Whether each node lies in an element that its tag or names mark as furniture.
+    """Whether each node is marked as furniture by its own tag or names.
 
-    An article's own header is none, and nor is an element that frames the page, whatever it is called.
+    An article's own header is not, and nor is an element that frames the page, whatever it is called.
     """
     totals = tree.totals(weights)
     holds_main, holds_headline = (tree.totals([tag == wanted for tag in tree.tags]) for wanted in ("main", "h1"))
@@ -75,7 +89,7 @@ def find_furniture(tree: Tree, weights: list[float]) -> list[bool]:
         heads_article = tree.tags[node] == "header" and tree.tags[parent] in ("article", "main")
         holds_most = 2 * totals[node] > totals[0] and tree.tags[node] != "header"
         frames_page = holds_main[node] or holds_headline[node] and (holds_most or tree.tags[node] == "article")
-        furniture.append(furniture[parent] or marked and not heads_article and not frames_page)
+        furniture.append(marked and not heads_article and not frames_page)
     return furniture
 
 
@@ -91,17 +105,50 @@ def content_nodes(page: Tree, slots: list[int], wrapper: Wrapper, chars: list[in
         content = find_content(page, weights)
 
     furniture = find_furniture(page, weights)
+    for node in page.ancestors(content):
+        furniture[node] = False
     inside = [node == content for node in range(len(slots))]
     for node, parent in enumerate(page.parents[1:], 1):
-        inside[node] |= inside[parent] and (furniture[content] or not furniture[node])
+        furniture[node] |= furniture[parent]
+        inside[node] |= inside[parent] and not furniture[node]
     headlines = [node for node, tag in enumerate(page.tags) if tag == "h1" and not furniture[node]]
     if headlines and not any(inside[node] for node in headlines):
         inside[headlines[-1]] = weights[headlines[-1]] > 0
-
-    def is_link_list(node: int) -> bool:
-        return linked[node] > _MAX_LINK_SHARE * chars[node] and (page.tags[node] == "li" or not _is_plain(page, node))
-
-    return [wanted and not in_template[node] and not is_link_list(node) for node, wanted in enumerate(inside)]
+    opening = next((node for node, tag in enumerate(page.tags) if inside[node] and weights[node] and tag in PROSE), 0)
+
+    def is_menu(node: int) -> bool:
+        """Links are the article's own in running text, and in a plain list after the article has begun."""
+        if linked[node] <= _MAX_LINK_SHARE * chars[node]:
+            return False
+        in_story = content and 0 < opening < node and _is_plain(page, page.parents[node])
+        return not _is_plain(page, node) or page.tags[node] == "li" and not in_story
+
+    return [wanted and not in_template[node] and not is_menu(node) for node, wanted in enumerate(inside)]
+
+
+def _credible(tree: Tree, weights: list[float], n_pages: int) -> list[float]:
+    """The weights without furniture. A form or a named box that is full of varying prose is only doubted."""
+    prose = tree.totals([weight * (tag in PROSE) for weight, tag in zip(weights, tree.tags, strict=True)])
+    trust = []
+    for node, marked in enumerate(find_furniture(tree, weights)):
+        tag, inherited = tree.tags[node], trust[tree.parents[node]] if node else 1.0
+        may_frame = (tag == "form" or tag not in FURNITURE) and not named_as_others_text(tree.labels[node])
+        has_prose = prose[node] >= _DOUBTED_WEIGHT * _STORY_CHARS * n_pages
+        trust.append(inherited * _DOUBTED_WEIGHT * (may_frame and has_prose) if marked else inherited)
+    # Doubt that falls on all the text alike, as from a form around the whole page, says nothing.
+    most = max((share for share, weight in zip(trust, weights, strict=True) if weight), default=0) or 1
+    return [weight * share / most for weight, share in zip(weights, trust, strict=True)]
+
+
+def _direct_weights(tree: Tree, weights: list[float]) -> list[float]:
+    """The weight of each container's own paragraphs, lists and lines, without headlines."""
+    direct = [weight * (tag != "h1") for weight, tag in zip(weights, tree.tags, strict=True)]
+    for node in range(len(weights) - 1, 0, -1):
+        is_line = tree.labels[node] == "div" and not tree.children[node]
+        if tree.tags[node] in PROSE or tree.labels[node] in ("ul", "ol", "dl") or is_line:
+            direct[tree.parents[node]] += direct[node]
+            direct[node] = 0
+    return direct
 
 
 def _is_plain(tree: Tree, node: int) -> bool:

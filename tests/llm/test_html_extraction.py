@@ -112,6 +112,36 @@ def test_copies_count_as_one_article(spark, without_broadcasts):
     assert_articles(spark, hosts)
 
 
+# Layouts whose names or tags mislead. Each has its article in the fields that begin with "story".
+MISLEADING = {
+    "wrapped": """<h1>{story0}</h1><div class="content-sidebar-wrap"><p>{story1}<p>{story2}
+        <div class=sidebar>{short}</div></div>""",
+    "topics": """<article><h1>{story0}</h1><section id="related-work"><p>{story1}</section>
+        <h2 id="social-policy">{story2}</h2><p>{story3} <span class="share-price">{story4}</span></p>
+        <div class="google-ad">{short}</div><ol class="comment-list"><li>{long}</ol></article>""",
+    "form": """<form><div>{menu}</div><div><p>{story1}<p>{story2}</div><label>Mail</label>
+        <footer>{short}</footer></form>""",
+    "lists": """<div><ul><li>{menu}</ul><h1>{story0}</h1><p>{story1}</p>
+        <ul><li><a href=/>{story2}</a><li><a href=/>{story3}</a></ul></div>""",
+    "talkative": "<div class=a><h1>{story0}</h1><p>{story1}<p>{story2}</div><div class=b><p>{long}<p>{short}</div>",
+    "lead": """<div class=a><h1>{story0}</h1></div><div class=b><p>{story1}<p>{story2}</div>
+        <div><div><p>{long}</div></div>""",
+    "tied": "<div class=a><p>{story1}</div><div class=b><p>{twin}</div>",
+    "deep": "<div>" * 1200 + "<nav>{menu}</nav><article><h1>{story0}</h1><p>{story1}</article><footer>{short}</footer>",
+}
+
+
+def test_names_tags_comments_and_depth_do_not_mislead(spark):
+    def filled(layout: str, seed: int) -> tuple[str, str]:
+        story = {f"story{at}": prose(10 * seed + at, 40 if at else 5) for at in range(5) if f"story{at}" in layout}
+        others = {"short": prose(-seed, 8), "long": prose(900 + seed, 700), "twin": story["story1"][::-1]}
+        markup = layout.format(menu=f'<a href="/">{prose(800 + seed, 3)}</a>', **story, **others)
+        return markup + "<section></section>" * (seed % 2), " ".join(story.values())
+
+    hosts = {name: [filled(layout, seed) for seed in range(1, 9)] for name, layout in MISLEADING.items()}
+    assert_articles(spark, hosts | {f"lone-{name}": pages[:1] for name, pages in hosts.items()})
+
+
 def test_odd_pages(spark):
     long = [prose(seed, 20) for seed in range(5000)]
     cases = [
@@ -160,3 +190,28 @@ def test_a_merged_template_holds_both_trees(first, second):
     assert -1 not in align(merged, one)
     assert -1 not in align(merged, other, strict=True)
     assert len(merged.labels) == len(one.labels) + align(one, other, strict=True).count(-1)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(TAGS, TAGS, st.booleans())
+def test_alignment_scores_as_plain_simple_tree_matching(first, second, strict):
+    one, other = (parse_page("".join(tags))[0] for tags in (first, second))
+
+    def best_below(ours: int, theirs: int) -> int:
+        table = Counter()
+        for row, slot in enumerate(one.children[ours]):
+            for column, node in enumerate(other.children[theirs]):
+                paired = table[row - 1, column - 1] + best_pair(slot, node)
+                table[row, column] = max(table[row - 1, column], table[row, column - 1], paired)
+        return max(table.values(), default=0)
+
+    def best_pair(slot: int, node: int) -> int:
+        if one.labels[slot] == other.labels[node]:
+            return 3 + best_below(slot, node)
+        below = 0 if strict or one.tags[slot] != other.tags[node] else best_below(slot, node)
+        return below + (below > 0)
+
+    slots = align(one, other, strict)
+    pairs = [(slot, node) for node, slot in enumerate(slots) if slot > 0]
+    assert all(one.parents[slot] == slots[other.parents[node]] for slot, node in pairs)
+    assert sum(3 if one.labels[slot] == other.labels[node] else 1 for slot, node in pairs) == best_below(0, 0)

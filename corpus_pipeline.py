@@ -16,26 +16,41 @@ from panelcast.llm.queries import PIECE_MODEL, held_out, tokenizer_file
 from panelcast.llm.secret_scan import redacted_text, scan_secrets
 from panelcast.llm.tables import read_corpus_table, store
 
+# A benchmark item of fewer words turns up in clean documents by chance.
+LEAK_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that lie far from every language learnt from the labels, or that have no letter."""
+    """Drop texts that lie far from every language learnt from the labels, and null or letterless ones.
+
+    If no label can be learnt from, there is no language to lie far from, and every text with a letter
+    stays. Repeated rows stay or go together.
+    """
     model = fit_language_model(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_language(_with_row(docs, "text"), model).where(~F.col("rejected")).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near duplicates, keep one row with the least ``doc_id``."""
+    """Of each group of exact or near duplicates, keep one row with the least ``doc_id``.
+
+    Of repeated rows one stays. Null and wordless texts are in no group, so they stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that overlap an item of the folder's ``benchmark`` table."""
+    """Drop documents that overlap an item of the folder's ``benchmark`` table in ``LEAK_WORDS`` words or more.
+
+    Null texts stay, and repeated rows stay or go together.
+    """
     flagged = flag_contamination(_with_row(docs, "doc_id", "text"), read_corpus_table(spark, sf_dir, "benchmark"))
-    return flagged.where(~F.col("contaminated")).select("row.*")
+    return flagged.where(F.col("most_equal_words") < LEAK_WORDS).select("row.*")
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace live-looking credentials and recount ``n_chars``. Examples, and all documents, stay."""
+    """Replace live-looking credentials and recount ``n_chars``. Examples, null texts and all rows stay."""
     scanned = scan_secrets(_with_row(docs, "doc_id", "text", "source")).withColumn("redacted", redacted_text())
     changed = F.col("redacted") != F.col("text")
     n_chars = F.when(changed, F.char_length("redacted")).otherwise(F.col("row.n_chars"))
@@ -44,7 +59,10 @@ def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``."""
+    """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``.
+
+    A null text has no ids, and a repeated row is encoded each time.
+    """
     encoded = encode_pieces(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

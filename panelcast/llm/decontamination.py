@@ -52,20 +52,22 @@ class OverlapRule:
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Add ``contaminated``, the overlapping ``item_ids`` and ``n_windows``.
+    """Add ``contaminated``, the overlapping ``item_ids``, ``n_windows`` and ``most_equal_words``.
 
     ``n_windows`` counts the places in the document where an overlapping window starts. An item
-    with a null ``item_id`` contaminates like any other, but is not listed.
+    with a null ``item_id`` contaminates like any other, but is not listed. ``most_equal_words``, those of
+    the best window, lets a caller spare documents that only hold an item short enough to occur by chance.
     """
     found = find_overlaps(docs, benchmark, rule).groupBy("doc_key")
     found = found.agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.size(F.collect_set("doc_word")).cast("long").alias("n_windows"),
+        F.max("n_equal").alias("most_equal_words"),
     )
     results = {
         "contaminated": F.col("n_windows").isNotNull(),
         "item_ids": F.coalesce("item_ids", F.array()),
-        "n_windows": F.coalesce("n_windows", F.lit(0)),
+        **{name: F.zeroifnull(name) for name in ("n_windows", "most_equal_words")},
     }
     return attach_to_few(docs, store(found, "overlaps")).withColumns(results)
 

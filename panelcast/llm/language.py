@@ -94,7 +94,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: floa
 
     A text is rejected if its score is below ``min_closeness`` times the usual score of its language
     and length; ``lang_pred`` still names the nearest language. A text without a letter, and any text
-    if the model has no language, is ``und`` with score 0, and rejected.
+    if the model has no language, is ``und`` with score 0, and rejected. Of equally near languages, the
+    one whose label sorts first wins.
     """
     name = spare_name(docs, "prediction")
     found = F.col(name)

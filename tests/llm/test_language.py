@@ -1,7 +1,10 @@
 """Language identification by held-out accuracy, and what it rejects."""
 
+import math
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from panelcast.llm.language import fit_language_model, identify_language
@@ -42,6 +45,37 @@ def test_unknown_languages_are_rejected_and_short_known_texts_are_not(spark, mod
     assert {row.prediction for row in rows} == {"extra"}
 
 
+def test_scores_are_the_cosines_of_plain_tf_idf_vectors(spark):
+    def grams(text: str) -> Counter:
+        return Counter(f" {text} "[at : at + n] for n in (1, 2, 3) for at in range(len(text) + 3 - n))
+
+    def unit(weights: dict) -> Counter:
+        return Counter({gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        idf = {gram: 1 + math.log((1 + len(labelled)) / (1 + frequencies[gram])) for gram in grams(text)}
+        return unit({gram: (1 + math.log(count)) * idf[gram] for gram, count in grams(text).items()})
+
+    languages = ("north", "south", "east")
+    labelled = [document(seed, prose(seed, 6, language), language) for language in languages for seed in range(5)]
+    frequencies = Counter(gram for row in labelled for gram in grams(row["text"]))
+    sums = [sum((vector(row["text"]) for row in labelled if row["lang"] == one), Counter()) for one in languages]
+    texts = [f"{prose(seed, seed % 7)} {prose(seed, 4, languages[seed % 3])}".strip() for seed in range(20, 40)]
+    vectors, centroids = list(map(vector, texts)), list(map(unit, sums))
+    cosines = np.array([[sum(own[gram] * centroid[gram] for gram in own) for centroid in centroids] for own in vectors])
+
+    model = fit_language_model(frame(spark, labelled), centroids_per_language=1)
+    rows = sorted(identify_language(frame(spark, numbered(texts)), model).collect())
+    assert [row.lang_pred for row in rows] == [languages[at] for at in cosines.argmax(axis=1)]
+    # A few n-grams share a hashed feature.
+    assert [row.score for row in rows] == pytest.approx(cosines.max(axis=1), abs=0.01)
+
+
+def test_equally_near_languages_go_by_their_labels(spark):
+    model = fit_language_model(frame(spark, [document(1, prose(1, 30), label) for label in ("twin", "double", "pair")]))
+    assert identify_language(frame(spark, numbered([prose(2, 30)])), model).first().lang_pred == "double"
+
+
 def test_the_whole_text_counts(spark, model):
     text = prose(1, 30, "south") + " " + prose(2, 3000)
     assert identify_language(frame(spark, numbered([text])), model).first().lang_pred == "north"

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 
@@ -43,6 +44,17 @@ def test_the_whole_pipeline_runs_on_odd_rows(spark, corpus, corpus_dir):
     assert kept.count(1007) == 1
 
 
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    rows = [document(number, text, lang=None) for number, text in enumerate(["word", "слово", "42", None])]
+    assert bag(corpus_pipeline.keep_known_languages(spark, frame(spark, rows), "").collect(), "doc_id") == [(0,), (1,)]
+
+
+def test_a_benchmark_item_of_one_word_drops_no_document(spark, tmp_path):
+    pq.write_table(pa.table({"item_id": [1, 2], "text": ["The", prose(1, 6)]}), tmp_path / "benchmark.parquet")
+    docs = frame(spark, numbered([f"the {prose(2, 30)}", f"the {prose(1, 30)}", None]))
+    assert bag(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect(), "doc_id") == [(0,), (2,)]
+
+
 def test_no_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, []), data_dir).collect() == []

@@ -119,7 +119,8 @@ class CopyIndex:
         entries = _collapse(directory.route(rows, generation), ["is_new"], ["bucket"])
         entries = entries.withColumn("text_sha256", F.sha2("text", 256))
         entries = store_at(entries, f"{self._folder}/buckets/{generation}", partition_by=["bucket"])
-        store_at(self._spark.createDataFrame(directory.to_table()).coalesce(1), f"{self._folder}/directory/{generation}")
+        slots = self._spark.createDataFrame(directory.to_table())
+        store_at(slots.coalesce(1), f"{self._folder}/directory/{generation}")
         return entries
 
     def _survey(self, keys: DataFrame, depth: int) -> np.ndarray:

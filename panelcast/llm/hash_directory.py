@@ -90,5 +90,6 @@ class Directory:
         slots = np.flatnonzero(self.generations == generation)
         buckets, owners = np.unique(self.buckets[slots], return_inverse=True)
         pointers = pa.table({"slot": slots, "bucket": buckets[owners], "owner": owners.astype(np.int32)})
-        routed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pointers)), slot_of(self.depth) == F.col("slot"))
+        pointers = F.broadcast(rows.sparkSession.createDataFrame(pointers))
+        routed = rows.join(pointers, slot_of(self.depth) == F.col("slot"))
         return routed.repartitionById(max(len(buckets), 1), "owner").drop("slot", "owner")

@@ -132,7 +132,8 @@ def _range_shards(paths: DataFrame, shard_turns: int) -> DataFrame:
     weight = F.size("sizes") + 1
     placed = with_offsets(paths, ["path", "conv_id"], weight).withColumn("end", F.col("offset") + weight)
     own, following = (F.expr(f"{edge} div {shard_turns}") for edge in ("offset", "end"))
-    shards = F.when((following > own) & (F.col("end") < F.col("total")), F.array(own, following)).otherwise(F.array(own))
+    precedes_shard = (following > own) & (F.col("end") < F.col("total"))
+    shards = F.when(precedes_shard, F.array(own, following)).otherwise(F.array(own))
     placed = placed.select(*paths.columns, F.posexplode(shards).alias("copy", "shard"))
     return placed.select(*paths.columns, "shard", (F.col("copy") > 0).alias("predecessor"))
 

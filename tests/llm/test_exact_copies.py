@@ -42,7 +42,8 @@ def test_collisions_small_buckets_and_hot_groups_change_nothing(spark, tmp_path,
 
 
 def test_later_batches_meet_earlier_ones_and_rewrite_only_their_buckets(spark, tmp_path, monkeypatch):
-    index, first = CopyIndex(spark, str(tmp_path), bucket_bytes=3000), [document(10 + n, prose(n, 12)) for n in range(60)]
+    index = CopyIndex(spark, str(tmp_path), bucket_bytes=3000)
+    first = [document(10 + n, prose(n, 12)) for n in range(60)]
     index.insert(frame(spark, first))
     before, files = index.directory(), {path: path.stat().st_mtime_ns for path in Path(tmp_path).rglob("*.parquet")}
     second = frame(spark, [document(1, prose(7, 12)), document(2, "new"), document(3, "new")])

@@ -1,6 +1,5 @@
 """The Merkle manifest against a plain tree, and on corpora that were tampered with for the test."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import merkle
@@ -42,7 +41,8 @@ def test_changed_missing_and_added_documents_are_told_apart(spark, tmp_path):
     changed = [rows[0] | {"text": "text 0"}, rows[1] | {"lang": None}, rows[17] | {"source": "elsewhere"}]
     presented = frame(spark, [*changed, *rows[3:17], document(99, "Added")])
     checked = manifest.verify(presented).withColumn("siblings", proof_digest(F.col("proof")))
-    checked, proofs = {row.doc_id: row for row in checked.collect()}, dict(bag(brute_force.manifest(rows), "doc_id", "proof"))
+    checked = {row.doc_id: row for row in checked.collect()}
+    proofs = dict(bag(brute_force.manifest(rows), "doc_id", "proof"))
 
     assert {number for number, row in checked.items() if not row.verified} == {0, 1, 2, None}
     assert checked[2].folded_root is None

@@ -25,7 +25,8 @@ def nodes_of(spark, turns: list[tuple], silent: list[int] = (), **options) -> li
 
 
 def test_a_hand_worked_trie(spark):
-    turns = [(1, 0, "user", "hé"), (1, 1, "bot", "yes"), (2, 0, "user", "hé"), (10, 5, "user", "hé"), (3, 0, "bot", "hé")]
+    turns = [(1, 0, "user", "hé"), (1, 1, "bot", "yes"), (2, 0, "user", "hé")]
+    turns += [(10, 5, "user", "hé"), (3, 0, "bot", "hé")]
     assert set(nodes_of(spark, turns, [7], shard_turns=2)) == {
         (1, 0, None, 5, 2, 2, 6, sha("7")),
         (1, 1, 1, 3, 1, 1, 6, sha("2,10")),
@@ -36,7 +37,8 @@ def test_a_hand_worked_trie(spark):
 
 def test_the_query_on_the_supplied_conversations(spark, data_dir):
     turns = [tuple(row.values()) for row in pq.read_table(f"{data_dir}/conversations.parquet").to_pylist()]
-    assert sorted(map(tuple, conversation_prefixes(spark, data_dir).collect()), key=repr) == trie_nodes(conversations(turns))
+    nodes = conversation_prefixes(spark, data_dir).collect()
+    assert sorted(map(tuple, nodes), key=repr) == trie_nodes(conversations(turns))
 
 
 @pytest.mark.parametrize("shard_turns", [1, 23, 100_000])
@@ -49,8 +51,9 @@ def test_shards_of_any_size_give_the_same_trie(spark, shard_turns, many_partitio
     ]
     turns += [(conv_id, turn, "user", "a") for conv_id in range(200, 300) for turn in range(2)]
     turns += [(conv_id, turn, "user", "a") for conv_id in (400, 401) for turn in range(700 + conv_id)]
-    turns += [(500, None, None, None), (500, 1, "ab", "c"), (501, 9, "", ""), (501, 10, "a", "bc"), (502, 0, "", "é" * 200_000)]
-    turns += [(503, 0, "user", text) for text in ("bb", "a", "a", None, "c")] + [(None, 0, "user", "a"), (None, 1, "", "z")]
+    turns += [(500, None, None, None), (500, 1, "ab", "c"), (501, 9, "", ""), (501, 10, "a", "bc")]
+    turns += [(502, 0, "", "é" * 200_000), (None, 0, "user", "a"), (None, 1, "", "z")]
+    turns += [(503, 0, "user", text) for text in ("bb", "a", "a", None, "c")]
     silent = list(range(-20, 130, 2))
     expected = trie_nodes({conv_id: [] for conv_id in silent} | conversations(turns))
     assert nodes_of(spark, turns, silent, shard_turns=shard_turns) == expected

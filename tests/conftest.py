@@ -75,6 +75,12 @@ def odd_features(spark, odd_dir):
     return FeatureBuild(Inputs(spark, odd_dir)).write_all()
 
 
+@pytest.fixture(scope="session")
+def supplied_features(spark, data_dir):
+    """The feature job's output for the smallest supplied tables."""
+    return FeatureBuild(Inputs(spark, data_dir)).write_all()
+
+
 @pytest.fixture(scope="module")
 def started_jobs(request, spark, tmp_path_factory):
     """Start the jobs of a module's selected tests in a few threads; on small tables they mostly wait."""
@@ -89,7 +95,8 @@ def started_jobs(request, spark, tmp_path_factory):
         if "output_dir" in parameters:
             settings["output_dir"] = folder
         if "feature_dir" in parameters:
-            settings.setdefault("feature_dir", request.getfixturevalue("odd_features").folder)
+            features = {"odd_dir": "odd_features", "data_dir": "supplied_features"}[tables]
+            settings.setdefault("feature_dir", request.getfixturevalue(features).folder)
         data = request.getfixturevalue(tables)
         return pool.submit(inheritable_thread_target(spark)(run), function, data, folder, settings)
 

@@ -52,7 +52,8 @@ def cluster_points(points: DataFrame, ks: Sequence[int], seed: int = SEED, resta
     """Split each feed's ``city_points`` into k clusters, for every k: adds ``k`` and ``cluster``.
 
     Each split is the best of ``restarts`` weighted MLlib fits. Those often stop at a poor local
-    optimum, so a finer fit, merged into k clusters in the best way, competes with them.
+    optimum, so a finer fit, merged into k clusters in the best way and settled, competes with them.
+    Either way no city lies nearer another cluster's mean than its own.
     """
     feeds = points.groupBy("feed").agg(F.count("*"), F.avg("store_count")).collect()
     seeds = range(seed, seed + restarts)
@@ -110,6 +111,28 @@ def best_merge(weights: np.ndarray, centres: np.ndarray, k: int) -> tuple[float,
     return cost, [next(group for group, mask in enumerate(masks) if mask >> at & 1) for at in range(count)]
 
 
+def settle(cities: DataFrame) -> DataFrame:
+    """Lloyd's steps from a given ``cluster`` of each city: move cities to the nearest mean until none moves."""
+    placed = cities
+    for _ in range(_MAX_ITERATIONS):
+        distances = [
+            F.struct(sum(F.pow(F.col(axis) - at, 2) for axis, at in zip(_AXES, centre)), F.lit(label).alias("label"))
+            for label, _, *centre in _means(placed)
+        ]
+        nearest = F.array_min(F.array(*distances)).label
+        if placed.where(nearest != F.col("cluster")).isEmpty():
+            break
+        placed = cities.withColumn("cluster", nearest)
+    return placed
+
+
+def _means(cities: DataFrame) -> list[tuple]:
+    """Each cluster's label, stores and store-weighted position."""
+    stores = F.col("store_count")
+    position = [F.sum(stores * F.col(axis)) / F.sum(stores) for axis in _AXES]
+    return sorted(cities.groupBy("cluster").agg(F.sum(stores), *position).collect())
+
+
 def _split_feed(cities: DataFrame, n_cities: int, mean_stores: float, ks: Sequence[int], seeds: range) -> DataFrame:
     spark, stores = cities.sparkSession, F.col("store_count")
     cities = cities.withColumn("features", array_to_vector(F.array(*_AXES)))
@@ -133,8 +156,7 @@ def _split_feed(cities: DataFrame, n_cities: int, mean_stores: float, ks: Sequen
         return best.summary.trainingCost, clusters.drop("prediction")
 
     fine_cost, fine = best_fit(_FINE_CLUSTERS)
-    parts = fine.groupBy("cluster").agg(F.sum(stores), *(F.sum(stores * F.col(axis)) / F.sum(stores) for axis in _AXES))
-    labels, weights, *centres = zip(*sorted(parts.collect()), strict=True)
+    labels, weights, *centres = zip(*_means(fine), strict=True)
 
     def split(k: int) -> DataFrame:
         # MLlib refuses a single cluster, which the merge then provides.
@@ -142,7 +164,7 @@ def _split_feed(cities: DataFrame, n_cities: int, mean_stores: float, ks: Sequen
         if k <= len(labels):
             added, groups = best_merge(np.array(weights), np.transpose(centres), k)
             if cost and fine_cost + added < (1 - _TIE) * cost:
-                clusters = fine.replace(list(labels), [f"merged {group}" for group in groups], "cluster")
+                clusters = settle(fine.replace(list(labels), [f"merged {group}" for group in groups], "cluster"))
         return clusters.withColumn("k", F.lit(k)).drop("features")
 
     return reduce(DataFrame.unionByName, map(split, ks))

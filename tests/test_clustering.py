@@ -1,6 +1,7 @@
 """Merging cities into markets."""
 
 import itertools
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from panelcast.operators import clustering
 from panelcast.plans.stores import city_clusters, cluster_elbow
-from panelcast.session import small_table
+from panelcast.session import run_concurrently, small_table
 from tests.frames import to_pandas
 
 POINTS = "feed string, city string, store_count long, x double, latitude double"
@@ -85,3 +86,28 @@ def test_merging_a_finer_split_makes_up_for_a_single_restart(spark):
     errors = clustering.cluster_inertia(clustering.cluster_points(points, [1, 4], restarts=1))
     expected = {k: least_inertia(to_pandas(points), k) for k in (1, 4)}
     assert {row.k: row.inertia for row in errors.collect()} == pytest.approx(expected)
+
+
+def strays(cities: pd.DataFrame) -> int:
+    """How many cities lie nearer another cluster's mean than their own."""
+    clusters = dict(list(cities.groupby("cluster")))
+    means = [np.average(own[["x", "latitude"]], axis=0, weights=own["store_count"]) for own in clusters.values()]
+    nearest = ((cities[["x", "latitude"]].to_numpy()[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    return sum(np.array(list(clusters))[nearest] != cities["cluster"])
+
+
+def test_no_city_lies_nearer_another_mean_even_where_the_merge_wins(spark, monkeypatch):
+    def cluster(seed: int) -> pd.DataFrame:
+        random = np.random.default_rng(seed)
+        rows = [("air", f"city {n}", int(random.integers(1, 60)), *random.uniform(0, 9, 2).tolist()) for n in range(30)]
+        return to_pandas(clustering.cluster_points(small_table(spark, rows, POINTS).coalesce(1), [4], restarts=1))
+
+    def count_and_settle(cities):
+        merged.append(strays(to_pandas(cities.drop("features"))))
+        return settle(cities)
+
+    merged, settle = [], clustering.settle
+    monkeypatch.setattr(clustering, "settle", count_and_settle)
+    results = run_concurrently(spark, [partial(cluster, seed) for seed in range(20)])
+    assert any(merged)
+    assert [(strays(cities), cities["cluster"].nunique()) for cities in results] == [(0, 4)] * 20

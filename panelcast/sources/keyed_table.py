@@ -39,11 +39,6 @@ class KeyedTable:
         if version and version % self.snapshot_every == 0 and version not in self._finished(self._snapshots):
             write_table(self.read(), f"{self._snapshots}/{VERSION}={version}")
 
-    def insert_new(self, rows: DataFrame, version: int) -> None:
-        """As ``upsert``, but only the rows whose key no earlier version has."""
-        earlier = self._scan(self.folder, [number for number in self.versions() if number < version])
-        self.upsert(rows.join(earlier.select(self.keys), self.keys, "left_anti"), version)
-
     def changes(self, after: int = -1) -> DataFrame:
         """The rows stored since a version, by default all, each with the version that brought it."""
         return self._scan(self.folder, [version for version in self.versions() if version > after])

@@ -35,18 +35,18 @@ def booking_totals(primary: DataFrame, secondary: DataFrame) -> DataFrame:
 
 
 def cross_feed_duplicates(primary: DataFrame, secondary: DataFrame, links: DataFrame) -> DataFrame:
-    """Each booking found in both feeds, in every batch that brings it from its first match on.
+    """Each booking found in both feeds, in the one batch in which its second feed first brings it.
 
-    The state only notes which feeds have had the booking. An ``append_only`` table stores it once.
+    The state notes the first batch from each feed by that batch's time, which a replay repeats.
     """
     sides = {
         "air": join_lookup(primary.withColumnRenamed("store_id", STORE), links, [STORE], "inner"),
         "hpg": under_primary_ids(secondary, links).withColumnRenamed("store_id", STORE),
     }
-    arrivals = stack(sides, "feed").where(is_identifiable())
-    in_both = F.bool_or(F.col("feed") == "air") & F.bool_or(F.col("feed") == "hpg")
-    seen = arrivals.groupBy(*DUPLICATE_KEY, HPG_STORE).agg(in_both.alias("in_both"))
-    return seen.where("in_both").drop("in_both")
+    arrivals = stack(sides, "feed").where(is_identifiable()).withColumn("arrived", F.current_timestamp())
+    firsts = [F.min(F.when(F.col("feed") == feed, F.col("arrived"))).alias(feed) for feed in sides]
+    matched = arrivals.groupBy(*DUPLICATE_KEY, HPG_STORE).agg(*firsts).dropna(subset=list(sides))
+    return matched.where(F.greatest(*sides) >= F.current_timestamp()).drop(*sides)
 
 
 def overbooking_alerts(

@@ -25,22 +25,19 @@ class MaintainedTable:
         return self.table.read()
 
 
-def maintain_table(
-    updates: DataFrame, keys: Sequence[str], folder: str, every: str | None = None, append_only: bool = False
-) -> MaintainedTable:
+def maintain_table(updates: DataFrame, keys: Sequence[str], folder: str, every: str | None = None) -> MaintainedTable:
     """Upsert a stream's changed rows into ``<folder>/table``, resuming where it last stopped.
 
     By default the stream ends once it has caught up. With ``every``, such as ``"5 minutes"``, it
     keeps running. Each batch is stored under its own number, so one that is replayed after a
-    failure replaces itself and nothing is counted twice. With ``append_only``, rows whose key an
-    earlier batch has stored are skipped.
+    failure replaces itself and nothing is counted twice.
     """
     table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, list(keys))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(table.insert_new if append_only else table.upsert)
+        .foreachBatch(table.upsert)
         .trigger(**trigger)
         .start()
     )

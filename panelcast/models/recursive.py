@@ -9,17 +9,19 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import ACTUAL, BOOKED, CITY, CITY_BOOKED, DATE, PREDICTED, STORE, VISITORS
+from panelcast import columns as names
+from panelcast.columns import ACTUAL, BOOKED, CITY, CITY_BOOKED, DATE, OPEN_USUALLY, PREDICTED, STORE, VISITORS
 from panelcast.functions.metrics import Scorer, floor_at_zero, rmsle
 from panelcast.models.base import Forecaster, Model
 from panelcast.models.linear import VARIANT, LinearModel, LinearVariants
 from panelcast.operators import lookback
-from panelcast.operators.joins import HotKeys
+from panelcast.operators.joins import HotKeys, join_lookup
 from panelcast.operators.leads import at_lead
 from panelcast.operators.splits import Fold, Timeline
+from panelcast.operators.weekday_counts import WEEK_AHEAD, CityWeekdays, advance_week, trading_visitors, week_ahead
 from panelcast.session import run_concurrently
 from panelcast.sources.monthly import within
 from panelcast.sources.storage import complete_children, materialize, scratch_folder, write_table
@@ -38,64 +40,61 @@ def forecast_recursively(
     run_dir: str | None = None,
     update_bookings: bool = True,
     refresh: Collection[str] = lookback.REFRESHED,
+    span: lookback.Lookback = lookback.Lookback(),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Predict the ``targets`` in date order; ``step`` numbers their dates from 1.
 
     ``targets`` has a row per store-day with its city and the inputs known in advance. ``history``
     is a panel with cities, of which only the days before the first target are read. For each date:
 
-    - the inputs in ``refresh`` are recomputed from history and earlier predictions (to refresh
-      booking gaps, ``history`` needs both booking totals, as the training table has them);
+    - the inputs in ``refresh`` are recomputed from the ``span`` of history and earlier predictions (to
+      refresh booking gaps, ``history`` needs both booking totals, as the training table has them);
     - with ``update_bookings``, bookings are those known ``step`` days ahead, taken from the
       targets' per-lead columns;
     - the prediction is raised to 0 if negative, and later days see that value.
 
     Inputs that are null or absent count 0. The targets' own ``visitors``, if any, are only passed
-    through as ``actual``. Days already finished in ``run_dir`` are not computed again.
+    through as ``actual``, and the features in ``keep`` are returned as the model got them. History is
+    read only at the start, whatever the span. Days already finished in ``run_dir`` are not computed again.
     """
     if unknown := set(refresh) - set(lookback.REFRESHABLE):
         raise ValueError(f"These features can't be recomputed from history: {', '.join(sorted(unknown))}")
     spark, timeline = targets.sparkSession, Timeline.of(targets)
-    refreshed = [name for name in model.inputs if name in refresh]
-    known = _known_inputs(targets, timeline, set(model.inputs) - set(refreshed), update_bookings)
-    dates = timeline.dates
+    # Over all of history, the cities' means depend on who is usually open on each forecast day.
+    wanted = list(dict.fromkeys([*model.inputs, *keep, *([OPEN_USUALLY] if span.is_unlimited else [])]))
+    refreshed = [name for name in wanted if name in refresh]
+    known = _known_inputs(targets, timeline, set(wanted) - set(refreshed), update_bookings)
+    dates, columns = timeline.dates, [*FORECAST_COLUMNS, *keep]
     if not dates:
-        return known.withColumn(PREDICTED, F.lit(0.0)).select(FORECAST_COLUMNS)
+        return known.withColumns(dict.fromkeys([PREDICTED, *refreshed], F.lit(0.0))).select(columns)
 
-    measures = lookback.measures_for(refreshed)
     inputs_dir = scratch_folder(spark, "known-inputs")
-    _, state = run_concurrently(
+    _, memory = run_concurrently(
         spark,
         [
             lambda: write_table(known.hint("rebalance", DATE), inputs_dir, partition_by=[DATE]),
-            lambda: materialize(lookback.recent_history(history, targets, dates[0], measures), "recent-days"),
+            lambda: _Memory(history, targets, dates[0], refreshed, span),
         ],
     )
-    state_columns = state.columns
-    hot_cities = HotKeys(state, [CITY], spread_by=[STORE])
-    features = lookback.LookbackFeatures(refreshed, state.select(CITY).distinct().count(), hot_cities)
     inputs_reader = spark.read.schema(known.schema).option("basePath", inputs_dir)
 
-    def forecast_day(state: DataFrame, day: date, days_to_next: int) -> DataFrame:
-        requested = inputs_reader.parquet(f"{inputs_dir}/{DATE}={day}")
-        stores = features.add(state.selectExpr(state_columns), day).join(requested, STORE, "left")
+    def forecast_day(day: date, days_to_next: int) -> DataFrame:
+        stores = memory.features(day).join(inputs_reader.parquet(f"{inputs_dir}/{DATE}={day}"), STORE, "left")
         predicted = F.when(F.col(STEP).isNotNull(), floor_at_zero(F.col(PREDICTED)))
-        moved_on = [
-            lookback.advance(name, F.col(_FED_BACK[name]), days_to_next).alias(lookback.recent(name))
-            for name in measures
-        ]
-        return model.transform(stores).withColumn(PREDICTED, predicted).select(*FORECAST_COLUMNS, CITY, *moved_on)
+        return model.transform(stores).withColumn(PREDICTED, predicted).select(*columns, *memory.moved_on(days_to_next))
 
     run_dir = run_dir or scratch_folder(spark, "forecast")
     finished = set(complete_children(spark, run_dir))
     for day, following in zip(dates, [*dates[1:], dates[-1]]):
         if str(day) in finished:
-            state = spark.read.parquet(f"{run_dir}/{day}")
+            stored = spark.read.parquet(f"{run_dir}/{day}")
         else:
-            state = write_table(forecast_day(state, day, (following - day).days), f"{run_dir}/{day}")
+            stored = write_table(forecast_day(day, (following - day).days), f"{run_dir}/{day}")
+        memory.remember(day, stored)
 
-    days = spark.read.schema(state.schema).parquet(*(f"{run_dir}/{day}" for day in dates))
-    return days.where(F.col(STEP).isNotNull()).select(FORECAST_COLUMNS)
+    days = spark.read.schema(stored.schema).parquet(*(f"{run_dir}/{day}" for day in dates))
+    return days.where(F.col(STEP).isNotNull()).select(columns)
 
 
 def backtest(
@@ -136,6 +135,53 @@ def score_side_by_side(
     return [score for _, score in sorted(by_model.agg(scorer(F.col(ACTUAL), F.col(PREDICTED))).collect())]
 
 
+class _Memory:
+    """What a forecast carries from day to day in place of the history: a row per store, and the cities' means."""
+
+    def __init__(self, panel: DataFrame, stores: DataFrame, day: date, wanted: Sequence[str], span: lookback.Lookback):
+        beyond_arrays = set(wanted) if span.is_unlimited else set()
+        self._span, self._measures = span, lookback.measures_for(wanted)
+        self._of_cities = [name for name in names.CITY_WEEKDAY_FEATURES if name in beyond_arrays]
+        if self._of_cities and OPEN_USUALLY not in wanted:
+            raise ValueError(f"To refresh the cities' weekday features over all history, refresh {OPEN_USUALLY} too.")
+        self._cities = CityWeekdays(panel, day) if self._of_cities else None
+
+        state = lookback.recent_history(panel, stores, day, self._measures, span)
+        if beyond_arrays.intersection(names.WEEKDAY_FEATURES):
+            state = state.join(week_ahead(panel, day), STORE, "left")
+        self._state, self._columns = materialize(state, "recent-days"), state.columns
+        self._hot_cities = HotKeys(self._state, [CITY], spread_by=[STORE])
+        self._city_count = self._state.select(CITY).distinct().count()
+        from_arrays = [name for name in wanted if name not in self._of_cities]
+        self._features = lookback.LookbackFeatures(from_arrays, self._city_count, self._hot_cities, span)
+
+    def features(self, day: date) -> DataFrame:
+        """Every store with its refreshed features on the day after those remembered."""
+        stores = self._features.add(self._state.selectExpr(self._columns), day)
+        if not self._cities:
+            return stores
+        cities = self._cities.features(day).select(CITY, *self._of_cities)
+        return join_lookup(stores, cities, [CITY], lookup_rows=self._city_count, hot=self._hot_cities)
+
+    def moved_on(self, days: int) -> list[Column | str]:
+        """The columns that a day's predicted stores must store for ``remember``."""
+        columns = [
+            lookback.advance(name, F.col(_FED_BACK[name]), days, self._span).alias(lookback.recent(name))
+            for name in self._measures
+        ]
+        if WEEK_AHEAD in self._columns:
+            columns.append(advance_week(F.col(PREDICTED), days))
+        if self._cities:
+            columns.append(trading_visitors(PREDICTED))
+        return [CITY, *columns]
+
+    def remember(self, day: date, stored: DataFrame) -> None:
+        """Go on from a stored day."""
+        self._state = stored
+        if self._cities:
+            self._cities.add_day(day, stored)
+
+
 def _known_inputs(
     targets: DataFrame, timeline: Timeline, inputs: Collection[str], update_bookings: bool
 ) -> DataFrame:

@@ -1,12 +1,14 @@
-"""History features of one day, from the calendar month before it.
+"""History features of one day, from the days before it that a forecast may look back on.
 
 Forecasting needs each feature for a single date, again and again. So instead of windows over a
-panel, every store has one row with an array of its last 31 days, newest first, with
-null for a day without a row. Features are array expressions on that row, and moving on a day
-prepends one value. They equal the panel operators' values on a panel that starts a month earlier.
+panel, every store has one row with an array of its last days, newest first, with null for a day
+without a row. Features are array expressions on that row, and moving on a day prepends one value.
+They equal the panel operators' values on a panel that starts where the lookback does. For the whole
+history, eight weeks of days serve the windows, and a histogram per weekday serves the rest.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
@@ -15,9 +17,11 @@ from pyspark.sql import functions as F
 
 from panelcast import columns as names
 from panelcast.columns import BOOKED, CITY, CITY_BOOKED, CITY_VISITORS, DATE, OPEN_USUALLY, STORE, VISITORS
+from panelcast.functions import histograms
 from panelcast.functions.dates import DateRange, month_before
 from panelcast.functions.statistics import array_mean, array_std, sorted_median
 from panelcast.operators.joins import HotKeys, join_lookup
+from panelcast.operators.weekday_counts import WEEK_AHEAD
 from panelcast.settings import LAGS, OPEN_THRESHOLD, RECENT_WEEKS, WINDOWS
 from panelcast.sources.monthly import within
 
@@ -35,9 +39,6 @@ REFRESHABLE = (*REFRESHED, *names.CITY_WEEKDAY_FEATURES, *names.GAP_FEATURES, *n
 
 _LONGEST_MONTH = 31
 
-# Only today and the few days before it have four earlier weeks within the month, and so an open flag.
-_FLAGGED_DAYS = _LONGEST_MONTH - 7 * RECENT_WEEKS + 1
-
 # A day's booking gap looks one day further back than the day itself.
 _REACH = max(*WINDOWS, *LAGS, 7 * RECENT_WEEKS) + 1
 
@@ -52,6 +53,38 @@ _STATISTICS = {
 _WEEKDAY_STATISTICS = {**_STATISTICS, "std": partial(array_std, sample=True)}
 
 
+@dataclass(frozen=True)
+class Lookback:
+    """How much history a forecast day's features see: a calendar ``"month"``, a number of days, or ``"all"``."""
+
+    span: int | str = "month"
+
+    def __post_init__(self) -> None:
+        if self.span not in ("month", "all") and not (isinstance(self.span, int) and self.span > 0):
+            raise ValueError(f"The lookback must be 'month', 'all' or a number of days, not {self.span!r}.")
+
+    @property
+    def is_unlimited(self) -> bool:
+        """Whether all earlier days count."""
+        return self.span == "all"
+
+    @property
+    def kept_days(self) -> int:
+        """The length of the arrays. The oldest day in a window is masked by the weeks before it."""
+        return {"month": _LONGEST_MONTH, "all": _REACH + 7 * RECENT_WEEKS}.get(self.span, self.span)
+
+    @property
+    def flagged_days(self) -> int:
+        """How many days, from today back, have four earlier weeks in the arrays, and so an open flag."""
+        return max(self.kept_days - 7 * RECENT_WEEKS, 0) + 1
+
+    def days_before(self, day: date) -> DateRange:
+        """The days in the arrays that the features of ``day`` may use."""
+        if self.span == "month":
+            return last_month(day)
+        return DateRange(day - timedelta(self.kept_days), day - timedelta(1))
+
+
 def recent(measure: str) -> str:
     """The name of the array that holds a measure's last days."""
     return f"recent_{measure}"
@@ -69,30 +102,30 @@ def last_month(day: date) -> DateRange:
 
 
 def recent_history(
-    panel: DataFrame, stores: DataFrame, day: date, measures: Sequence[str] = (VISITORS,)
+    panel: DataFrame, stores: DataFrame, day: date, measures: Sequence[str] = (VISITORS,), span: Lookback = Lookback()
 ) -> DataFrame:
     """One row per store with its ``city`` and each measure's ``recent`` values as seen on ``day``.
 
-    It covers ``stores``, with or without history, and every other store with a row in the last
-    month, since those count towards their city's mean.
+    It covers ``stores``, with or without history, and every other store with a row in those
+    days, since those count towards their city's mean.
     """
-    month = within(panel, last_month(day))
+    days = within(panel, span.days_before(day))
     values = F.struct(*(F.col(measure).cast("double").alias(measure) for measure in measures))
-    entries = month.select(STORE, CITY, F.struct(F.datediff(F.lit(day), DATE), values).alias("entry"))
+    entries = days.select(STORE, CITY, F.struct(F.datediff(F.lit(day), DATE), values).alias("entry"))
     by_age = (
         entries.unionByName(stores.select(STORE, CITY), allowMissingColumns=True)
         .groupBy(STORE, CITY)
         .agg(F.map_from_entries(F.collect_list("entry")).alias("by_age"))
     )
-    ages = f"sequence(1, {_LONGEST_MONTH})"
+    ages = f"sequence(1, {span.kept_days})"
     arrays = [f"transform({ages}, age -> by_age[age].{measure}) AS {recent(measure)}" for measure in measures]
     return by_age.selectExpr(STORE, CITY, *arrays)
 
 
-def advance(measure: str, value: Column, days: int = 1) -> Column:
+def advance(measure: str, value: Column, days: int = 1, span: Lookback = Lookback()) -> Column:
     """A measure's ``recent`` values ``days`` later, given today's; the days between have no row."""
-    skipped = [F.lit(None).cast("double")] * min(days - 1, _LONGEST_MONTH)
-    return F.slice(F.concat(F.array(*skipped, value.cast("double")), recent(measure)), 1, _LONGEST_MONTH)
+    skipped = [F.lit(None).cast("double")] * min(days - 1, span.kept_days)
+    return F.slice(F.concat(F.array(*skipped, value.cast("double")), recent(measure)), 1, span.kept_days)
 
 
 class LookbackFeatures:
@@ -100,17 +133,22 @@ class LookbackFeatures:
 
     The expressions are built once and don't mention the date, so a forecast of many days reuses
     them and their generated code. ``city_count`` and ``hot_cities``, if known, spare the join to the
-    city means any counting of its own.
+    city means any counting of its own. With an unlimited ``span``, the stores' weekday features need the
+    column ``week_ahead``, and the cities' must come from ``CityWeekdays`` instead.
     """
 
     def __init__(
-        self, wanted: Iterable[str] = REFRESHED, city_count: int | None = None, hot_cities: HotKeys | None = None
+        self,
+        wanted: Iterable[str] = REFRESHED,
+        city_count: int | None = None,
+        hot_cities: HotKeys | None = None,
+        span: Lookback = Lookback(),
     ):
-        self._city_count, self._hot_cities = city_count, hot_cities
-        self._open = _open_flags()
+        self._city_count, self._hot_cities, self._span = city_count, hot_cities, span
+        self._open = _open_flags(span)
         self._masked = {
-            "_own": _without_closed_zeros(F.col("_month"), flag_offset=0),
-            "_shared": _without_closed_zeros(F.col("_month"), flag_offset=1),
+            "_own": _without_closed_zeros(F.col("_days"), span, flag_offset=0),
+            "_shared": _without_closed_zeros(F.col("_days"), span, flag_offset=1),
         }
         # The recipes note here which intermediate arrays they need.
         self._city_series: dict[str, Column] = {}
@@ -120,30 +158,31 @@ class LookbackFeatures:
 
     def add(self, stores: DataFrame, day: date) -> DataFrame:
         """Add the features of ``day`` to rows whose recent values are as seen on that day."""
-        month = F.slice(recent(VISITORS), 1, (day - month_before(day)).days)
-        stores = stores.withColumn("_month", month).withColumn("_open", self._open).withColumns(self._masked)
+        days = F.slice(recent(VISITORS), 1, (day - self._span.days_before(day).start).days)
+        stores = stores.withColumns({"_days": days, "_month_ago": F.get(days, (day - month_before(day)).days - 1)})
+        stores = stores.withColumn("_open", self._open).withColumns(self._masked)
         if self._city_series:
             cities = stores.groupBy(CITY).agg(*self._city_series.values())
             # Spark sizes an array as one element, so each city counts as a row per day.
             size = None if self._city_count is None else self._city_count * _REACH
             stores = join_lookup(stores, cities, [CITY], lookup_rows=size, hot=self._hot_cities)
         stores = stores.withColumns(self._samples).withColumns(self._features)
-        return stores.drop("_month", "_open", *self._masked, *self._city_series, *self._samples)
+        return stores.drop("_days", "_month_ago", "_open", *self._masked, *self._city_series, *self._samples)
 
     def _recipes(self) -> dict[str, Callable[[], Column]]:
-        month, own = partial(F.col, "_month"), partial(F.col, "_own")
+        plain, own = partial(F.col, "_days"), partial(F.col, "_own")
         recipes = {OPEN_USUALLY: lambda: F.get("_open", 0)}
-        for measure, series in [(VISITORS, month), (CITY_VISITORS, self._city_visitors)]:
+        for measure, series in [(VISITORS, plain), (CITY_VISITORS, self._city_visitors)]:
             for days in LAGS:
                 recipes[f"{measure}_lag_{days}"] = lambda series=series, days=days: F.get(series(), days - 1)
-            for statistic in names.BASIC_STATISTICS:
-                weekday = partial(self._weekday, measure, series, statistic)
-                recipes[f"{measure}_dow_{statistic}"] = weekday
-                recipes[f"{measure}_dow_{statistic}_{RECENT_WEEKS}"] = weekday
+        for statistic in names.BASIC_STATISTICS:
+            recipes[f"{VISITORS}_dow_{statistic}"] = partial(self._all_weekdays, statistic)
+            recipes[f"{VISITORS}_dow_{statistic}_{RECENT_WEEKS}"] = partial(self._weekdays, RECENT_WEEKS, statistic)
+            recipes[f"{CITY_VISITORS}_dow_{statistic}"] = partial(self._city_weekdays, statistic)
         rolled = {
             VISITORS: own,
             CITY_VISITORS: self._city_visitors,
-            names.GAP: lambda: _without_closed_zeros(F.slice(_gaps(), 2, _REACH), flag_offset=0),
+            names.GAP: lambda: _without_closed_zeros(F.slice(_gaps(), 2, _REACH), self._span, flag_offset=0),
             names.CITY_GAP: lambda: F.slice(self._city_gaps(), 2, _REACH),
         }
         for measure, series in rolled.items():
@@ -153,28 +192,38 @@ class LookbackFeatures:
                     recipes[f"{measure}_{statistic}_{days}"] = rolling
         return recipes | {
             "visitors_lag_28": self._four_weeks_ago,
-            "visitors_last_month": lambda: F.coalesce(F.element_at("_month", -1), self._four_weeks_ago()),
+            "visitors_last_month": lambda: F.coalesce("_month_ago", self._four_weeks_ago()),
             names.GAP: lambda: F.get(_gaps(), 0),
             names.CITY_GAP: lambda: F.get(self._city_gaps(), 0),
         }
 
     def _four_weeks_ago(self) -> Column:
-        return F.coalesce(F.get("_month", 27), F.get(self._city_visitors(), 27))
+        return F.coalesce(F.get("_days", 27), F.get(self._city_visitors(), 27))
 
     def _rolling(self, measure: str, series: Callable[[], Column], days: int, statistic: str) -> Column:
         return _STATISTICS[statistic](self._sample(f"_{measure}_{days}", F.slice(series(), 1, days)))
 
-    def _weekday(self, measure: str, series: Callable[[], Column], statistic: str) -> Column:
-        return _WEEKDAY_STATISTICS[statistic](self._sample(f"_{measure}_dow", _same_weekday(series(), 0)))
+    def _weekdays(self, weeks: int, statistic: str) -> Column:
+        return _WEEKDAY_STATISTICS[statistic](self._sample(f"_weeks_{weeks}", _same_weekday(F.col("_days"), 0, weeks)))
+
+    def _all_weekdays(self, statistic: str) -> Column:
+        if not self._span.is_unlimited:
+            return self._weekdays(max(self._span.kept_days // 7, 1), statistic)
+        self._samples["_all_weeks"] = histograms.statistics(F.get(WEEK_AHEAD, 0))
+        return F.col("_all_weeks")[statistic]
+
+    def _city_weekdays(self, statistic: str) -> Column:
+        weeks = self._per_city("_city_weeks", "avg(get(_shared, {n}))", range(6, max(self._span.kept_days, 7), 7))
+        return _WEEKDAY_STATISTICS[statistic](self._sample("_city_weekdays", weeks))
 
     def _sample(self, name: str, values: Column) -> Column:
         """Values sorted and without nulls, computed once for all statistics that need them."""
         self._samples[name] = F.sort_array(F.array_compact(values))
         return F.col(name)
 
-    def _per_city(self, name: str, aggregate: str) -> Column:
-        """An array of an SQL aggregate over the city's stores, with ``{n}`` running from 0."""
-        per_day = ", ".join(aggregate.format(n=position) for position in range(_REACH))
+    def _per_city(self, name: str, aggregate: str, positions: range = range(_REACH)) -> Column:
+        """An array of an SQL aggregate over the city's stores, with ``{n}`` running over the positions."""
+        per_day = ", ".join(aggregate.format(n=position) for position in positions)
         self._city_series[name] = F.expr(f"array({per_day}) AS {name}")
         return F.col(name)
 
@@ -184,10 +233,12 @@ class LookbackFeatures:
     def _city_gaps(self) -> Column:
         """The city's booking gap today and on earlier days; a 0 is hidden if no store should open."""
         booked = self._per_city("_city_booked", f"max(get({recent(CITY_BOOKED)}, {{n}}))")
-        both_days = "({n} = 0 OR get(_month, {n} - 1) IS NOT NULL) AND get(_month, {n}) IS NOT NULL"
-        expected = self._per_city("_city_open", f"bool_or({both_days} AND NOT get(_open, {{n}}) <=> 0)")
+        has_row = "{n} = 0 OR get(_days, {n} - 1) IS NOT NULL"
+        should_open = "get(_days, {n}) IS NOT NULL AND NOT get(_open, {n}) <=> 0"
+        # This is null on a day on which the city has no row, and so no gap.
+        expected = self._per_city("_city_open", f"bool_or(if({has_row}, {should_open}, NULL))")
         gaps = F.zip_with(booked, self._city_visitors(), lambda guests, visitors: guests - visitors)
-        return F.zip_with(gaps, expected, lambda gap, is_open: F.when(is_open | (gap != 0), gap))
+        return F.zip_with(gaps, expected, lambda gap, is_open: F.when(is_open | is_open.isNotNull() & (gap != 0), gap))
 
 
 def _gaps() -> Column:
@@ -196,23 +247,22 @@ def _gaps() -> Column:
     def gap(visitors: Column, age: Column) -> Column:
         return F.when(_has_row(age), F.get(recent(BOOKED), age) - visitors)
 
-    return F.transform("_month", gap)
+    return F.transform("_days", gap)
 
 
 def _has_row(age: Column) -> Column:
-    return (age == 0) | F.get("_month", age - 1).isNotNull()
+    return (age == 0) | F.get("_days", age - 1).isNotNull()
 
 
-def _same_weekday(series: Column, age: Column | int) -> Column:
-    """The values one to four weeks before the day that lies ``age`` days back."""
-    return F.array(*(F.get(series, age + (7 * week - 1)) for week in range(1, RECENT_WEEKS + 1)))
+def _same_weekday(series: Column, age: Column | int, weeks: int = RECENT_WEEKS) -> Column:
+    """The values one to ``weeks`` weeks before the day that lies ``age`` days back."""
+    return F.array(*(F.get(series, age + (7 * week - 1)) for week in range(1, weeks + 1)))
 
 
-def _open_flags() -> Column:
-    """``open_usually`` today and on the few days before that have four weeks within the month."""
-    month = F.col("_month")
-    ages = F.sequence(F.lit(0), F.lit(_FLAGGED_DAYS - 1))
-    weeks = F.transform(ages, lambda age: F.sort_array(_same_weekday(month, age)))
+def _open_flags(span: Lookback) -> Column:
+    """``open_usually`` today and on the days before that have four weeks within the lookback."""
+    ages = F.sequence(F.lit(0), F.lit(span.flagged_days - 1))
+    weeks = F.transform(ages, lambda age: F.sort_array(_same_weekday(F.col("_days"), age)))
 
     def is_open(values: Column, age: Column) -> Column:
         all_exist = F.get(values, 0).isNotNull()
@@ -221,12 +271,12 @@ def _open_flags() -> Column:
     return F.transform(weeks, is_open)
 
 
-def _without_closed_zeros(days: Column, flag_offset: int) -> Column:
+def _without_closed_zeros(days: Column, span: Lookback, flag_offset: int) -> Column:
     """Earlier days without zeros whose next day (offset 0) or own day (offset 1) is usually closed."""
 
     def masked(value: Column, position: Column) -> Column:
         closed = F.get("_open", position + flag_offset) == 0
         return F.when(closed & (value == 0), None).otherwise(value)
 
-    newest, older = F.slice(days, 1, _FLAGGED_DAYS), F.slice(days, _FLAGGED_DAYS + 1, _LONGEST_MONTH)
+    newest, older = F.slice(days, 1, span.flagged_days), F.slice(days, span.flagged_days + 1, span.kept_days)
     return F.concat(F.transform(newest, masked), older)

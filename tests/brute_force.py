@@ -55,26 +55,86 @@ def forecast(
     predict: Callable[[dict], float], targets: pd.DataFrame, history: pd.DataFrame, frozen: Sequence[str] = ()
 ) -> dict:
     """Predictions by store and date, each day seeing the earlier ones as visitors."""
+    return {key: row["predicted"] for key, row in forecast_rows(predict, targets, history, "month", frozen).items()}
+
+
+def forecast_rows(
+    predict: Callable[[dict], float],
+    targets: pd.DataFrame,
+    history: pd.DataFrame,
+    lookback: int | str,
+    frozen: Sequence[str] = (),
+) -> dict:
+    """As ``forecast``, over any lookback, and with each row's features beside ``predicted``."""
     dates = sorted(set(targets["visit_date"]))
     history = history[history["visit_date"] < dates[0]]
     visitors = {(row.air_store_id, row.visit_date): float(row.visitors) for row in history.itertuples()}
     cities = {row.air_store_id: row.city for rows in (history, targets) for row in rows.itertuples()}
+    booked = {}
+    if "total_reservations" in history:
+        for row in [*history.itertuples(), *targets.itertuples()]:
+            booked["store", row.air_store_id, row.visit_date] = row.total_reservations
+            booked["city", row.city, row.visit_date] = row.total_reservations_nbrs
+
     result = {}
     for step, today in enumerate(dates, start=1):
-        start = (pd.Timestamp(today) - pd.DateOffset(months=1)).date()
+        span = pd.DateOffset(months=1) if lookback == "month" else timedelta(9999 if lookback == "all" else lookback)
+        start = (pd.Timestamp(today) - span).date()
         month = {key: value for key, value in visitors.items() if key[1] >= start}
         city_means = _city_means(month, cities)
         for row in targets[targets["visit_date"] == today].to_dict("records"):
+            store, city = row["air_store_id"], city_means[row["city"]]
             lead = row["reservation_offset"] = min(step, 39)
             for measure in ("total_reservations", "total_reservations_nbrs"):
                 row[measure] = row[f"{measure}_{lead}"]
                 row[f"{measure}_mean_7"] = row.get(f"{measure}_mean_7_{lead}")
-            row |= _features(month, city_means[row["city"]], row["air_store_id"], today) | {n: row[n] for n in frozen}
-            result[row["air_store_id"], today] = max(predict(row), 0.0)
-        visitors |= result
+            row |= _features(month, city, store, today) | {n: row[n] for n in frozen}
+            row |= _booking_gaps(month, city, booked, cities, store, today) if booked else {}
+            row["predicted"] = visitors[store, today] = max(predict(row), 0.0)
+            result[store, today] = row
     return result
 
 
+def _weekday_statistics(prefix: str, values: list[float], suffix: str = "") -> dict:
+    measures = {"mean": (fmean, 1), "median": (median, 1), "std": (stdev, 2)}
+    return {
+        f"{prefix}_dow_{name}{suffix}": measure(values) if len(values) >= least else None
+        for name, (measure, least) in measures.items()
+    }
+
+
+def _booking_gaps(month: dict, city: dict, booked: dict, cities: dict, store: str, today: date) -> dict:
+    """The store's and its city's booking gaps, and the city's weekday statistics."""
+    one_day, neighbours = timedelta(1), [other for other, own in cities.items() if own == cities[store]]
+
+    def has_row(of: str, day: date) -> bool:
+        return day == today or (of, day) in month
+
+    def own_gap(day: date) -> float | None:
+        if not has_row(store, day) or (store, day - one_day) not in month:
+            return None
+        gap = booked["store", store, day - one_day] - month[store, day - one_day]
+        closed_next = day < today and has_row(store, day + one_day) and _usually_open(month, store, day + one_day) == 0
+        return None if gap == 0 and closed_next else gap
+
+    def city_gap(day: date) -> float | None:
+        present = [other for other in neighbours if has_row(other, day)]
+        if not present or day - one_day not in city:
+            return None
+        gap = booked["city", cities[store], day - one_day] - city[day - one_day]
+        closed = all(_usually_open(month, other, day) == 0 for other in present if (other, day - one_day) in month)
+        return None if gap == 0 and closed else gap
+
+    weeks = [value for day, value in city.items() if day.weekday() == today.weekday()]
+    features = _weekday_statistics("visitors_nbrs", weeks)
+    for name, gap in {"res_visitors_diff": own_gap, "nbr_res_visitors_diff": city_gap}.items():
+        features[name] = gap(today)
+        for window in (7, 14, 28):
+            values = [value for n in range(1, window + 1) if (value := gap(today - n * one_day)) is not None]
+            features[f"{name}_mean_{window}"] = fmean(values) if values else None
+    return features
+
+
 def _usually_open(month: dict, store: str, day: date) -> int | None:
     weeks = [month.get((store, day - timedelta(7 * n))) for n in (1, 2, 3, 4)]
     return None if None in weeks else int(median(weeks) > 0.5)
@@ -116,10 +176,9 @@ def _features(month: dict, city: dict, store: str, today: date) -> dict:
         features[f"visitors_nbrs_lag_{lag}"] = city.get(back(lag))
 
     weeks = [month[store, back(n)] for n in (7, 14, 21, 28) if (store, back(n)) in month]
-    for suffix in ("", "_4"):
-        features[f"visitors_dow_mean{suffix}"] = fmean(weeks) if weeks else None
-        features[f"visitors_dow_median{suffix}"] = median(weeks) if weeks else None
-        features[f"visitors_dow_std{suffix}"] = stdev(weeks) if len(weeks) > 1 else None
+    features |= _weekday_statistics("visitors", weeks, "_4")
+    weeks = [month[store, back(n)] for n in range(7, 1000, 7) if (store, back(n)) in month]
+    features |= _weekday_statistics("visitors", weeks)
 
     features["visitors_lag_28"] = month.get((store, back(28)), city.get(back(28)))
     last_month = (pd.Timestamp(today) - pd.DateOffset(months=1)).date()

@@ -6,7 +6,7 @@ one row with a ``lead`` and a ``size``, for as long as possible. They are spread
 are written as SQL text, which is far quicker to build than Column calls.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -53,9 +53,12 @@ def net_bookings(
     primary = primary.where(~outage.contains(DATE))
     copies = materialize(bookings.secondary_copies(primary, secondary, links), "booking-copies")
     cancelled = copies.withColumn(SIZE, -F.col(SIZE) * F.col("duplicate_rows")).drop("duplicate_rows")
-    return stack({"air": primary, "hpg": secondary.unionByName(cancelled)}, "feed").select(
-        *FEED_DAY, bookings.lead_days().alias("lead"), F.zeroifnull(SIZE).alias("size")
-    )
+    return with_leads({"air": primary, "hpg": secondary.unionByName(cancelled)})
+
+
+def with_leads(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Each feed's bookings, as they stand, in the shape of ``net_bookings``."""
+    return stack(feeds, "feed").select(*FEED_DAY, bookings.lead_days().alias("lead"), F.zeroifnull(SIZE).alias("size"))
 
 
 def lead_curves(net: DataFrame, leads: Sequence[int] = LEADS) -> DataFrame:

@@ -1,23 +1,23 @@
 """The cleaned views of the input tables that queries and jobs start from."""
 
 import copy
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import CITY, DATE, GENRE, OPEN_DATE, SIZE, STORE, STORE_DAY, VISITORS
 from panelcast.functions.dates import DateRange
-from panelcast.operators import bookings, catalogue, clustering, leads, outage
+from panelcast.operators import bookings, catalogue, clustering, lead_patterns, leads, outage
 from panelcast.operators.calendar import enrich_calendar, join_calendar
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.panel import by_entity, day_grid, densify, densify_from, drop_warmup, last_date
 from panelcast.operators.reshape import stack
 from panelcast.session import small_table
 from panelcast.settings import FESTIVALS, LEADS, MARKETS, MAX_LEAD, OUTAGE
-from panelcast.sources.storage import exists, fingerprint
+from panelcast.sources.storage import exists, fingerprint, materialize
 from panelcast.sources.submission import parse_requests
 from panelcast.sources.tables import (
     FORECAST_INPUTS,
@@ -34,7 +34,7 @@ class Inputs:
     """Views of the tables in one folder. Each is built on first use, so unused tables aren't read.
 
     The outage and the festivals are those given here, else those in the folder's table ``periods``,
-    else those in the settings.
+    else those in the settings. Any ``tables`` stand in for those of the same name in the folder.
     """
 
     def __init__(
@@ -43,16 +43,18 @@ class Inputs:
         data_dir: str,
         outage: DateRange | None = None,
         festivals: Sequence[DateRange] | None = None,
+        tables: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
-        listed = _listed_periods(spark, data_dir)
+        self._tables = dict(tables or {})
+        listed = _listed_periods(spark, data_dir, self._tables.get(PERIODS))
         self.outage = outage or next(iter(listed["outage"]), OUTAGE)
         self.festivals = (listed["festival"] or FESTIVALS) if festivals is None else festivals
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
-        return read_table(self.spark, self.data_dir, name)
+        return self._tables[name] if name in self._tables else read_table(self.spark, self.data_dir, name)
 
     def periods(self) -> DataFrame:
         """The outage and the festivals in use, as the table ``periods``."""
@@ -124,11 +126,12 @@ class Inputs:
         merged = catalogue.merge_names(stores, self.table("name_merges"), CITY)
         return catalogue.fill_city_from_nearest(merged)
 
-    def panel_since(self, day: date) -> DataFrame:
-        """The panel's rows from ``day`` on, made without its earlier ones."""
+    def panel_since(self, day: date, until: date = date.max) -> DataFrame:
+        """The panel's rows from ``day`` on, made without its earlier ones or those after ``until``."""
         reports = self.table("air_visit_data")
         starts = reports.groupBy(STORE).agg(F.greatest(F.min(DATE), F.lit(day)).alias(OPEN_DATE))
-        return densify_from(reports.where(F.col(DATE) >= day), starts, last_date(reports)).drop(OPEN_DATE)
+        end = F.least(last_date(reports), F.lit(until))
+        return densify_from(reports.where(DateRange(day, until).contains(DATE)), starts, end).drop(OPEN_DATE)
 
     def rolling_bookings(self, days: int = 7) -> DataFrame:
         """Every store's days, on into the forecast period, with its recent mean bookings at every lead."""
@@ -157,9 +160,9 @@ class Inputs:
         """The panel rows that models learn from: catalogued, in the calendar and past warm-up."""
         return self.catalogued(join_calendar(drop_warmup(panel), self.table("date_info")))
 
-    def future_days(self, stores: DataFrame) -> DataFrame:
-        """The requests of ``stores`` for calendar days after the last report, with their columns."""
-        later = self.requests.where(F.col(DATE) > last_date(self.table("air_visit_data")))
+    def future_days(self, stores: DataFrame, after: Column | None = None) -> DataFrame:
+        """The requests of ``stores``, with their columns, for calendar days ``after`` a date or the last report."""
+        later = self.requests.where(F.col(DATE) > (last_date(self.table("air_visit_data")) if after is None else after))
         return join_calendar(later, self.table("date_info")).join(stores, STORE)
 
     def activity(self, distinct_reports: bool = False) -> DataFrame:
@@ -181,6 +184,17 @@ class Inputs:
             rows = bookings.match_copies(rows)
         return outage.booking_history(bookings.store_day_totals(rows), self.outage)
 
+    def imputed_leads(self, other_outages: Sequence[DateRange] = ()) -> DataFrame:
+        """The outage's estimated guests by lead. Bookings in ``other_outages`` are no evidence either."""
+        estimates = outage.estimate_outage(self.booking_history(), outage=self.outage, other_outages=other_outages)
+        weights = lead_patterns.lead_weights(self.primary, [self.outage, *other_outages])
+        return lead_patterns.spread_over_leads(materialize(estimates, "estimates"), weights)
+
+    def with_imputed_bookings(self) -> "Inputs":
+        """These inputs with the outage's estimates counted in every booking feature."""
+        imputed = materialize(lead_patterns.as_net_bookings(self.imputed_leads()), "imputed-bookings")
+        return self.replacing(net_bookings=self.net_bookings.unionByName(imputed))
+
     def markets(self, count: int = MARKETS) -> DataFrame:
         """Each feed's cities with the ``cluster_city`` that names their market."""
         clusters = clustering.cluster_points(clustering.city_points(self.stores()), [count])
@@ -199,9 +213,11 @@ class Inputs:
         )
 
 
-def _listed_periods(spark: SparkSession, data_dir: str) -> dict[str, list[DateRange]]:
+def _listed_periods(spark: SparkSession, data_dir: str, table: DataFrame | None) -> dict[str, list[DateRange]]:
     periods, path = {"outage": [], "festival": []}, table_path(data_dir, PERIODS)
-    rows = spark.read.schema(PERIODS_SCHEMA).parquet(path).distinct().collect() if exists(spark, path) else []
+    if table is None and exists(spark, path):
+        table = spark.read.schema(PERIODS_SCHEMA).parquet(path)
+    rows = [] if table is None else set(table.collect())
     for kind, first, last in rows:
         if kind not in periods or not (first and last and first <= last) or kind == "outage" and periods[kind]:
             raise InputError(f"{path} may hold one outage and any festivals, each with its first and last date.")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE, SIZE, STORE, STORE_DAY, VISITORS
 from panelcast.functions.dates import DateRange
 from panelcast.functions.statistics import correlation, total
-from panelcast.operators import bookings
+from panelcast.operators import bookings, lead_patterns, leads
 from panelcast.operators import outage as repair
 from panelcast.operators.reshape import with_overall
 from panelcast.plans.inputs import Inputs
@@ -24,6 +24,8 @@ __all__ = [
     "booking_outage_repair",
     "outage_repair_comparison",
     "outage_repair_backtest",
+    "imputed_booking_leads",
+    "imputed_lead_backtest",
 ]
 
 # Days of evidence before and after the outage.
@@ -128,6 +130,46 @@ def outage_repair_backtest(
     )
 
 
+def imputed_booking_leads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    outage: DateRange | None = None,
+    period: DateRange = TEST_PERIOD,
+) -> DataFrame:
+    """Give the outage's estimated guests lead times, so that they count in the booking curves.
+
+    Each estimate is split by its store's usual pattern of booking ahead. Writes and returns that split
+    as ``imputed``. Also writes the primary feed's ``curves`` with the estimates in place of the outage,
+    and the ``lead_errors`` of ``imputed_lead_backtest`` on ``period``.
+    """
+    inputs, folder = Inputs(spark, data_dir, outage), output_folder(spark, output_dir)
+
+    def impute() -> DataFrame:
+        imputed = write_table(inputs.imputed_leads(), f"{folder}/imputed")
+        regular = leads.with_leads({"air": inputs.primary.where(~inputs.outage.contains(DATE))})
+        write_table(leads.lead_curves(regular.unionByName(lead_patterns.as_net_bookings(imputed))), f"{folder}/curves")
+        return imputed
+
+    def backtest() -> None:
+        write_table(imputed_lead_backtest(spark, data_dir, period, outage), f"{folder}/lead_errors")
+
+    return run_concurrently(spark, [impute, backtest])[0]
+
+
+def imputed_lead_backtest(
+    spark: SparkSession, data_dir: str, period: DateRange = TEST_PERIOD, outage: DateRange | None = None
+) -> DataFrame:
+    """Hide a period's primary bookings, impute them with leads, and give the curves' error at each lead.
+
+    The hidden bookings shape neither the estimates nor the patterns of booking ahead.
+    """
+    inputs = Inputs(spark, data_dir, outage)
+    remaining = inputs.replacing(primary=inputs.primary.where(~period.contains(DATE)), outage=period)
+    hidden = leads.with_leads({"air": inputs.primary.where(period.contains(DATE))})
+    return lead_patterns.errors_by_lead(lead_patterns.as_net_bookings(remaining.imputed_leads([inputs.outage])), hidden)
+
+
 def _store_regular_bookings(inputs: Inputs, table: str) -> None:
     """Write the bookings outside the outage, unless those of this very feed are already stored."""
     spark, partition, record = inputs.spark, f"{table}/period=regular", f"{table}/_source.json"

@@ -1,14 +1,15 @@
 """Visitors against bookings: the reconciled store-day table and the reports drawn from it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import CITY, DATE, GENRE, HOLIDAY, OPEN_DATE, STORE, VISITORS, WEEKDAY
+from panelcast.columns import CITY, DATE, GENRE, HOLIDAY, OPEN_DATE, STORE, STORE_DAY, VISITORS, WEEKDAY
 from panelcast.functions.dates import DateRange, in_any
 from panelcast.functions.statistics import correlation, total
+from panelcast.operators import bookings
 from panelcast.operators.calendar import join_calendar
 from panelcast.operators.outage import estimate_outage
 from panelcast.operators.reconciliation import RECONCILED_COLUMNS, reconcile
@@ -154,8 +155,8 @@ def never_booked_stores(
     """Compare periods by demand, bookings, and the stores that could be booked but never were."""
     inputs = Inputs(spark, data_dir)
     touches_outage = any(p.start <= inputs.outage.end and inputs.outage.start <= p.end for p in periods.values())
-    days = _reconciled(inputs, repair=touches_outage)
-    days = days.where(in_any(periods.values(), DATE))
+    # Only the outage's estimates need the bookings of other dates.
+    days = _reconciled(inputs) if touches_outage else _booked_in(inputs, list(periods.values()))
     stores = (
         in_periods(days, {name: period.contains(DATE) for name, period in periods.items()})
         .groupBy("period", STORE)
@@ -180,9 +181,20 @@ def never_booked_stores(
     )
 
 
-def _reconciled(inputs: Inputs, stores: DataFrame | None = None, repair: bool = True) -> DataFrame:
+def _booked_in(inputs: Inputs, periods: Sequence[DateRange]) -> DataFrame:
+    """The catalogued stores' days in the periods alone, with their ``total_guests`` and whether ``bookable``."""
+    first = min((period.start for period in periods), default=date.max)
+    last = max((period.end for period in periods), default=date.max)
+    days = inputs.catalogued(inputs.panel_since(first, last)).where(in_any(periods, DATE))
+    booked = bookings.side_by_side(inputs.primary, bookings.under_primary_ids(inputs.secondary, inputs.links))
+    spans = bookings.booked_spans(booked.withColumnRenamed("store_id", STORE))
+    guests = bookings.daily_guests(booked.where(in_any(periods, DATE))).toDF(*STORE_DAY, "total_guests")
+    days = days.join(spans, STORE, "left").join(guests, STORE_DAY, "left").fillna(0, ["total_guests"])
+    return days.withColumn("bookable", bookings.is_bookable())
+
+
+def _reconciled(inputs: Inputs, stores: DataFrame | None = None) -> DataFrame:
     """The reconciled days of the catalogued stores, with the columns of ``stores`` if given."""
     history = inputs.booking_history(count_duplicates=True)
     panel = inputs.catalogued(inputs.panel) if stores is None else inputs.panel.join(stores, STORE)
-    estimates = estimate_outage(history, outage=inputs.outage) if repair else None
-    return reconcile(panel, history, inputs.links, estimates, inputs.outage)
+    return reconcile(panel, history, inputs.links, estimate_outage(history, outage=inputs.outage), inputs.outage)

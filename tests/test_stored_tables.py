@@ -7,7 +7,7 @@ import pytest
 
 from panelcast.columns import DATE, MONTH
 from panelcast.operators import lookback
-from panelcast.plans import bookings
+from panelcast.plans import bookings, reconciliation
 from panelcast.plans.feature_tables import FeatureBuild
 from panelcast.plans.inputs import Inputs
 from panelcast.sources.monthly import within, write_by_month
@@ -42,6 +42,13 @@ def test_the_last_weeks_of_the_panel_are_made_without_the_rest(spark, odd_dir):
     assert "GreaterThanOrEqual(visit_date,2016-10-29)" in physical_plan(inputs.panel_since(start))
 
 
+def test_never_booked_stores_neither_store_nor_match_all_bookings(spark, odd_dir, written_plans):
+    written_plans.clear()
+    plan = physical_plan(reconciliation.never_booked_stores(spark, odd_dir))
+    assert not written_plans and "reserve_datetime" not in plan
+    assert "GreaterThanOrEqual(visit_date,2016-06-01)" in plan
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_large_joins_count_neither_bookings_nor_windowed_rows(spark, odd_dir, odd_features, written_plans):
     assert_same_rows(bookings.cross_feed_dedup(spark, odd_dir), Expected(odd_dir)["cross_feed_dedup"])

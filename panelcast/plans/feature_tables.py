@@ -3,14 +3,15 @@
 import threading
 from collections import defaultdict
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import columns as names
 from panelcast.columns import CITY, DATE, GENRE, OPEN_DATE, STORE, STORE_DAY, VISITORS, WEEKDAY
-from panelcast.functions.dates import in_any
+from panelcast.functions.dates import DateRange
 from panelcast.operators import groups, history, leads, opening
 from panelcast.operators.calendar import join_calendar
 from panelcast.operators.joins import HotKeys, join_lookup
@@ -20,21 +21,30 @@ from panelcast.plans.inputs import Inputs
 from panelcast.session import run_concurrently
 from panelcast.settings import LEADS
 from panelcast.sources.monthly import within, write_by_month
-from panelcast.sources.storage import is_complete, materialize, scratch_folder, write_table
+from panelcast.sources.releases import ReleaseStore
+from panelcast.sources.storage import fingerprint, is_complete, materialize, scratch_folder, write_table
 
 _BY_MONTH = ("panel", "training")
 
 
 class FeatureTables:
-    """The stored output of the feature job, and its split into training and holdout dates."""
+    """The stored output of the feature job, and its split into training and holdout dates.
+
+    If the folder holds releases, every table comes from the version that was current when it was opened.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._release = ReleaseStore(spark, folder).current()
 
     def table(self, name: str) -> DataFrame:
         """One of the stored tables."""
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return self._release.table(name) if self._release else self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def fingerprint(self) -> list:
+        """A value that changes when the training table does."""
+        return [self._release.path("")] if self._release else fingerprint(self.spark, f"{self.folder}/training")
 
     def tables(self, *wanted: str) -> list[DataFrame]:
         """Several of the tables, opened or written side by side."""
@@ -96,30 +106,29 @@ class FeatureTables:
         """The training table, for readers that pass over it only once."""
         return self.training
 
-    def store_curves(self, dates: Column | None = None) -> DataFrame:
+    def store_curves(self, dates: Sequence[DateRange] | None = None) -> DataFrame:
         """The primary stores' bookings at every lead, on all dates or on those chosen."""
         return leads.store_curves(self._net_bookings(dates), self._links())
 
-    def city_means(self, dates: Column | None = None) -> DataFrame:
+    def city_means(self, dates: Sequence[DateRange] | None = None) -> DataFrame:
         """The cities' mean bookings with one row per lead, on all dates or on those chosen."""
         store_days, stores = self.tables("booked_days", "stores")
-        store_days = store_days if dates is None else store_days.where(dates)
+        store_days = store_days if dates is None else within(store_days, *dates)
         return leads.city_means(self._net_bookings(dates), store_days, stores)
 
     def past_targets(self, folds: Sequence[Fold]) -> DataFrame:
         """The folds' test rows with their bookings at every lead, stored for backtests."""
-        periods = [fold.test for fold in folds]
-        rows, dates = within(self.training, *periods), in_any(periods, DATE)
+        dates = [fold.test for fold in folds]
         curves = self.store_curves(dates), leads.city_curves(self.city_means(dates))
-        return materialize(_with_leads(rows, *curves), "targets")
+        return materialize(_with_leads(within(self.training, *dates), *curves), "targets")
 
     def at_random_leads(self, rows: DataFrame) -> DataFrame:
         """Show each row, which has a city, the bookings known at a lead drawn for it."""
         means = materialize(self.city_means(), "city-means")
         return leads.at_random_lead(rows, self._net_bookings(), self._links(), means)
 
-    def _net_bookings(self, dates: Column | None = None) -> DataFrame:
-        return self._all_net_bookings() if dates is None else self._all_net_bookings().where(dates)
+    def _net_bookings(self, dates: Sequence[DateRange] | None = None) -> DataFrame:
+        return self._all_net_bookings() if dates is None else within(self._all_net_bookings(), *dates)
 
     def _all_net_bookings(self) -> DataFrame:
         return self.table("net_bookings")
@@ -153,39 +162,34 @@ class FeatureBuild(FeatureTables):
         self._built: dict[str, DataFrame] = {}
         self._locks = defaultdict(threading.Lock)
         self._recipes = {
-            "panel": self._panel,
+            "panel": lambda: self._with_status(inputs.panel),
             "dates": lambda: inputs.model_rows(self.panel).groupBy(DATE).count(),
             "stores": lambda: inputs.stores().select("feed", "store_id", CITY),
             "links": lambda: inputs.links,
-            "net_bookings": self._all_net_bookings,
+            "net_bookings": self._counted_bookings,
             # Bookings as known one day ahead: per feed's store, and both feeds per primary store.
             "booked_days": lambda: leads.day_ahead_bookings(inputs.net_bookings),
             "store_bookings": lambda: leads.store_curves(self.table("booked_days"), inputs.links, [1]),
             # Bookings at every lead, for the holdout and the future.
             "store_curves": lambda: self.store_curves(self._forecast_dates()),
             "city_curves": lambda: leads.city_curves(self.city_means(self._forecast_dates())),
-            # For the booking means, on all dates.
-            "store_means": self._store_means,
-            "all_city_curves": lambda: leads.city_curves(self.city_means()),
             # Daily series of cities and genres.
             "group_totals": lambda: groups.daily_totals(self.panel.where("catalogued"), [CITY, GENRE]),
             "city_encoding": lambda: self._encoding(CITY),
             "genre_encoding": lambda: self._encoding(GENRE),
             "city_days": self._city_days,
             "training": self.training_rows,
-            "future": self._future_rows,
+            "future": self.future_rows,
         }
+        if self._with_means:
+            self._recipes["store_means"] = self._store_means
+            self._recipes["all_city_curves"] = lambda: leads.city_curves(self.city_means())
 
     def table(self, name: str) -> DataFrame:
         """One of the tables. It is written once, however many threads ask for it."""
         with self._locks[name]:
             if name not in self._built:
-                path = f"{self.folder}/{name}"
-                if self._resume and is_complete(self.spark, path):
-                    self._built[name] = super().table(name)
-                else:
-                    write = write_by_month if name in _BY_MONTH else write_table
-                    self._built[name] = write(self._recipes[name](), path)
+                self._built[name] = self._write(name)
             return self._built[name]
 
     def write_all(self) -> FeatureTables:
@@ -195,13 +199,30 @@ class FeatureBuild(FeatureTables):
 
     def training_rows(self) -> DataFrame:
         """The training table, not stored: for readers that pass over it only once."""
-        booked, city_days, genre_encoding = self.tables("store_bookings", "city_days", "genre_encoding")
-        rows = _add_store_history(by_entity(leads.add_store_curves(self.panel.where("catalogued"), booked)))
-        rows = self._add_calendar(leads.add_unbookable(drop_warmup(rows), booked, self._inputs.outage))
+        _, city_days, genre_encoding = self.tables("store_bookings", "city_days", "genre_encoding")
+        rows = self._add_calendar(self._add_unbookable(drop_warmup(self._store_days())))
         rows = self._join_days(self._join_days(rows, genre_encoding, GENRE), city_days, CITY)
         rows = rows.fillna(0.0, [names.CITY_BOOKED]).withColumn("opened_recently", opening.opened_recently())
         return self._add_means(rows.selectExpr(*STORE_DAY, VISITORS, GENRE, CITY, WEEKDAY, *self._features))
 
+    def future_rows(self) -> DataFrame:
+        """The future table, not stored."""
+        _, city_days, genre_encoding, *curves = self.tables(
+            "store_bookings", "city_days", "genre_encoding", "store_curves", "city_curves"
+        )
+        rows = self._add_calendar(self._requested_days()).join(self._openings(), STORE, "left")
+        rows = self._add_unbookable(rows.withColumn("opened_recently", opening.opened_recently()).drop(OPEN_DATE))
+
+        shared = city_days.select(CITY, DATE, *names.CITY_WEEKDAY_FEATURES)
+        weekdays = self._join_days(self._final_weekdays(), shared, CITY).drop(CITY, DATE)
+        rows = rows.join(weekdays, [STORE, WEEKDAY], "left")
+
+        totals = self.table("group_totals")
+        for category, days in [(CITY, city_days), (GENRE, genre_encoding)]:
+            name = names.ENCODINGS[category]
+            rows = groups.add_latest_encoding(rows, days, totals, category, name, self._hot[category])
+        return self._add_means(_with_leads(rows, *curves, self._hot[CITY]))
+
     def booking_gaps(self) -> DataFrame:
         """Every panel row with how far its store's and its city's bookings fell short lately."""
         booked, city_days = self.tables("store_bookings", "city_days")
@@ -216,11 +237,22 @@ class FeatureBuild(FeatureTables):
 
     def city_bookings(self) -> DataFrame:
         """The cities' mean bookings as known one day ahead."""
-        store_days, stores = self.tables("booked_days", "stores")
-        means = leads.city_means(store_days, store_days, stores, max_lead=1)
+        return self._city_bookings(self.tables("booked_days", "stores")[0])
+
+    def _write(self, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        if self._resume and is_complete(self.spark, path):
+            return super().table(name)
+        return (write_by_month if name in _BY_MONTH else write_table)(self._recipes[name](), path)
+
+    def _city_bookings(self, store_days: DataFrame) -> DataFrame:
+        means = leads.city_means(store_days, store_days, self.table("stores"), max_lead=1)
         return means.selectExpr(CITY, DATE, f"total_mean AS {names.CITY_BOOKED}_1")
 
     def _all_net_bookings(self) -> DataFrame:
+        return self._counted_bookings()
+
+    def _counted_bookings(self) -> DataFrame:
         # Waiting for this table keeps two threads from both searching for cross-feed copies.
         self.table("booked_days")
         return self._inputs.net_bookings
@@ -228,14 +260,30 @@ class FeatureBuild(FeatureTables):
     def _links(self) -> DataFrame:
         return self._inputs.links
 
-    def _forecast_dates(self) -> Column:
-        holdout = self.holdout_dates.dates
-        return F.col(DATE) >= holdout[0] if holdout else F.lit(True)
+    def _forecast_dates(self) -> list[DateRange] | None:
+        return [DateRange(first, date.max) for first in self.holdout_dates.dates[:1]] or None
 
-    def _panel(self) -> DataFrame:
+    def _with_status(self, panel: DataFrame) -> DataFrame:
         stores = self._inputs.store_attributes().withColumn("catalogued", F.lit(True))
-        panel = opening.add_open_usually(self._inputs.panel).join(stores, STORE, "left")
-        return panel.fillna(False, ["catalogued"])
+        return opening.add_open_usually(panel).join(stores, STORE, "left").fillna(False, ["catalogued"])
+
+    def _store_days(self) -> DataFrame:
+        return add_store_history(self.panel.where("catalogued"), self.table("store_bookings"))
+
+    def _booked_dates(self) -> DataFrame:
+        return self.table("store_bookings")
+
+    def _add_unbookable(self, rows: DataFrame) -> DataFrame:
+        return leads.add_unbookable(rows, self._booked_dates(), self._inputs.outage)
+
+    def _requested_days(self) -> DataFrame:
+        return self._inputs.future_days(self._inputs.store_attributes())
+
+    def _openings(self) -> DataFrame:
+        return self.panel.where(F.col(DATE) == F.col(OPEN_DATE)).select(STORE, OPEN_DATE)
+
+    def _final_weekdays(self) -> DataFrame:
+        return history.final_weekday_statistics(self.panel.where("catalogued"), keep=[CITY])
 
     def _encoding(self, category: str) -> DataFrame:
         return groups.encode_target(self.table("group_totals"), category, names.ENCODINGS[category])
@@ -260,27 +308,6 @@ class FeatureBuild(FeatureTables):
     def _add_calendar(self, rows: DataFrame) -> DataFrame:
         return join_calendar(rows, self._inputs.calendar, [WEEKDAY, *names.CALENDAR_FEATURES])
 
-    def _future_rows(self) -> DataFrame:
-        booked, city_days, genre_encoding, *curves = self.tables(
-            "store_bookings", "city_days", "genre_encoding", "store_curves", "city_curves"
-        )
-        rows = self._add_calendar(self._inputs.future_days(self._inputs.store_attributes()))
-        openings = self.panel.where(F.col(DATE) == F.col(OPEN_DATE)).select(STORE, OPEN_DATE)
-        rows = rows.join(openings, STORE, "left")
-        rows = rows.withColumn("opened_recently", opening.opened_recently()).drop(OPEN_DATE)
-        rows = leads.add_unbookable(rows, booked, self._inputs.outage)
-
-        own = history.final_weekday_statistics(self.panel.where("catalogued"), keep=[CITY])
-        shared = city_days.select(CITY, DATE, *names.CITY_WEEKDAY_FEATURES)
-        weekdays = self._join_days(own, shared, CITY).drop(CITY, DATE)
-        rows = rows.join(weekdays, [STORE, WEEKDAY], "left")
-
-        totals = self.table("group_totals")
-        for category, days in [(CITY, city_days), (GENRE, genre_encoding)]:
-            name = names.ENCODINGS[category]
-            rows = groups.add_latest_encoding(rows, days, totals, category, name, self._hot[category])
-        return self._add_means(_with_leads(rows, *curves, self._hot[CITY]))
-
 
 def open_features(
     spark: SparkSession, data_dir: str, feature_dir: str | None, features: Sequence[str] = names.MODEL_INPUTS
@@ -289,9 +316,12 @@ def open_features(
     return FeatureTables(spark, feature_dir) if feature_dir else FeatureBuild(Inputs(spark, data_dir), features)
 
 
-def _add_store_history(panel: DataFrame) -> DataFrame:
+def add_store_history(panel: DataFrame, booked: DataFrame, known: Sequence[str] = ()) -> DataFrame:
+    """Add each store's bookings and the features of its own past. Weekday features that are ``known`` stay."""
+    aside = {name: f"_{name}" for name in known}
+    rows = by_entity(leads.add_store_curves(panel.withColumnsRenamed(aside), booked))
     # The weekday windows need a sort of their own, so they come first, while the rows are narrow.
-    rows = history.add_weekday_statistics(panel)
+    rows = history.add_weekday_statistics(rows).withColumns({name: F.col(kept) for name, kept in aside.items()})
     rows = leads.add_booking_gap(history.add_last_month(history.add_lags(rows)))
     return history.add_rolling_statistics(rows, names.ALL_STATISTICS, open_flag=names.OPEN_USUALLY)
 

@@ -1,5 +1,9 @@
 """Tables stored by month, so that a fold, the holdout or the last few weeks read only their own files."""
 
+from calendar import monthrange
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +27,19 @@ def within(rows: DataFrame, *periods: DateRange) -> DataFrame:
     if MONTH in rows.columns:
         rows = rows.where(in_any([DateRange(period.start.replace(day=1), period.end) for period in periods], MONTH))
     return rows.where(in_any(periods, DATE))
+
+
+def months_of(period: DateRange) -> list[date]:
+    """The first days of the months that a period touches; none if it ends before it starts."""
+    first, last = (day.year * 12 + day.month - 1 for day in (period.start, period.end))
+    return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1) if period.start <= period.end]
+
+
+def whole_months(days: Iterable[date]) -> list[DateRange]:
+    """The months that the days lie in, with consecutive ones as one period."""
+    periods = []
+    for start in sorted({day.replace(day=1) for day in days}):
+        end = start.replace(day=monthrange(start.year, start.month)[1])
+        follows = periods and start - periods[-1].end == timedelta(1)
+        periods.append(DateRange(periods.pop().start if follows else start, end))
+    return periods

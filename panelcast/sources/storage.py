@@ -10,7 +10,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -89,6 +90,27 @@ def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first().value)
 
 
+def publish_documents(spark: SparkSession, documents: Mapping[str, dict], staging: str, folder: str) -> bool:
+    """Make a new folder of JSON files appear at once, by renaming ``staging``. False if another got there first."""
+    file_system, target = _locate(spark, folder)
+    texts = {name: json.dumps(document, default=str, indent=1) for name, document in documents.items()}
+    for name, text in texts.items():
+        with closing(file_system.create(_locate(spark, f"{staging}/{name}")[1])) as file:
+            file.write(text.encode())
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, staging)[1], target):
+        return False
+    # A folder that is renamed onto one that has just appeared ends up inside it.
+    return all(read_document(spark, f"{folder}/{name}") == json.loads(text) for name, text in texts.items())
+
+
+def read_document(spark: SparkSession, path: str) -> dict:
+    """Load one small JSON file without starting a job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return json.loads(file.readAllBytes())
+
+
 def remembered(spark: SparkSession, folder: str | None, task: object, compute: Callable[[], list]) -> list:
     """The result of a costly step: as recorded in ``folder`` for an equal ``task``, or computed and recorded."""
     if folder is None:
@@ -117,6 +139,18 @@ def has_files(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root. A catalogue would look for a relative one in its warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the path ran to its end."""
     return exists(spark, f"{path}/{_MARKER}")

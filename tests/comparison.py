@@ -1,12 +1,17 @@
 """Running the SQL statements with DuckDB and comparing tables regardless of row order."""
 
+import shutil
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from panelcast.columns import DATE, FEATURES, STORE_DAY, VISITORS
+from panelcast.sources.deliveries import FEEDS
 from panelcast.sources.tables import SCHEMAS, table_path
 from panelcast.statements import statements_needed
 
@@ -31,6 +36,18 @@ class Expected:
         return pa.table(self._connection.sql(sql))
 
 
+def with_deliveries(data_dir: str, folder: Path, feeds: tuple[str, ...] = FEEDS) -> str:
+    """Copy input tables to a new folder, with the delivered lines of some feeds taken in by SQL."""
+    expected, folder = Expected(data_dir), shutil.copytree(data_dir, folder, copy_function=shutil.copyfile)
+    for feed in feeds:
+        lines = "SELECT store_id, visit_datetime, reserve_datetime, guests FROM feed_lines_ingest"
+        rows = f"FROM {feed} UNION ALL {lines} WHERE feed = '{feed}' AND status = 'ok'"
+        if feed == "air_visit_data":
+            rows = "SELECT air_store_id, visit_date, visitors FROM late_visit_upsert"
+        pq.write_table(expected.query(rows, "late_visit_upsert"), folder / f"{feed}.parquet")
+    return str(folder)
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
@@ -52,5 +69,21 @@ def assert_same_rows(
             raise AssertionError(next(f"{a} != {b}" for a, b in rows if a[name] != b[name]))
 
 
+def assert_same_log(log: pd.DataFrame, before: Expected, after: Expected) -> None:
+    """A change log is the difference between the training tables of two data folders."""
+    old, new = (
+        rebuilt["feature_table_build"].to_pandas().set_index(STORE_DAY)[[VISITORS, *FEATURES]].astype(float)
+        for rebuilt in (before, after)
+    )
+    is_new, old = ~new.index.isin(old.index), old.reindex(new.index)
+    moved = (((new - old).abs() > 1e-6) | (new.isna() != old.isna())).mul(~is_new, axis=0)
+    cells = {"inserted": (moved | True).mul(is_new, axis=0), "updated": moved, "abs_total": new.abs()}
+    months = [f"{day:%Y-%m}" for day in new.index.get_level_values(DATE)]
+    wanted = pd.DataFrame({name: values.groupby(months).sum().stack() for name, values in cells.items()})
+    wanted = wanted.query("inserted > 0 or updated > 0").sort_index()
+    assert len(wanted) > 10
+    pd.testing.assert_frame_equal(log.set_index(["month", "feature"]).sort_index(), wanted, check_names=False)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]

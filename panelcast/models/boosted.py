@@ -35,7 +35,10 @@ class BoostedModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, which may be negative."""
-        vectors = rows.withColumn(VECTOR, feature_vector(self.inputs))
+        return self.transform_vectors(rows.withColumn(VECTOR, feature_vector(self.inputs)))
+
+    def transform_vectors(self, vectors: DataFrame) -> DataFrame:
+        """As ``transform``, for ``training_vectors`` of this model's inputs."""
         scored = self.ensemble.transform(vectors).drop(VECTOR)
         return scored.withColumn(PREDICTED, F.expm1(PREDICTED)) if self.log_target else scored
 
@@ -112,8 +115,12 @@ class BoostedForecaster:
         """Fit on all the rows."""
         return self.fit_vectors(training_vectors(rows, self.inputs))
 
-    def fit_vectors(self, vectors: DataFrame) -> BoostedModel:
-        """Fit on ``training_vectors`` of these inputs, which several fits can share."""
+    def fit_vectors(self, vectors: DataFrame, validates: Column | None = None) -> BoostedModel:
+        """Fit on ``training_vectors`` of these inputs, which several fits can share.
+
+        Rows for which ``validates`` holds are not fitted. The first tree that raises their squared
+        error ends the fit, and is left out.
+        """
         regressor = GBTRegressor(
             featuresCol=VECTOR,
             labelCol=VISITORS,
@@ -131,6 +138,9 @@ class BoostedForecaster:
         )
         if self.log_target:
             vectors = vectors.withColumn(VISITORS, F.log1p(VISITORS))
+        if validates is not None:
+            vectors = vectors.withColumn("_validates", validates)
+            regressor.setParams(validationIndicatorCol="_validates", validationTol=0.0)
         return BoostedModel(self.inputs, regressor.fit(vectors), self.log_target)
 
 

@@ -18,7 +18,7 @@ class WeekdayBaselineModel:
     levels: DataFrame
     inputs: tuple[str, ...] = ()
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
         """Predict the store's level, else all training rows' average for the weekday, else 0."""
         averages = self.levels.groupBy("_weekday").agg(
             F.try_divide(F.sum("level_sum"), F.sum("level_count")).alias("_average")
@@ -27,7 +27,7 @@ class WeekdayBaselineModel:
             rows.withColumn("_weekday", F.weekday(DATE))
             .join(self.levels.select(STORE, "_weekday", "_level"), [STORE, "_weekday"], "left")
             .join(F.broadcast(averages), "_weekday", "left")
-            .select(*rows.columns, F.coalesce("_level", "_average", F.lit(0.0)).alias(PREDICTED))
+            .select(*rows.columns, F.coalesce("_level", "_average", F.lit(0.0)).alias(output))
         )
 
     def save(self, path: str) -> None:

@@ -133,19 +133,19 @@ def reaches(coefficients: np.ndarray, threshold: float | str) -> np.ndarray:
 
 
 class LeastSquares:
-    """The regression of the last column of ``moments`` on the others, standardised.
+    """The regression of the last column of ``moments`` on the others, by default standardised.
 
     A constant input standardises to 0, so its coefficient is always 0.
     """
 
-    def __init__(self, moments: Moments):
+    def __init__(self, moments: Moments, standardise: bool = True):
         if not moments.count:
             raise ValueError("There are no training rows.")
         self.features = moments.columns[:-1]
         self.means, self.intercept = moments.means[:-1], float(moments.means[-1])
         self.deviations = moments.deviations()[:-1]
 
-        scale = np.where(self.deviations > 0, self.deviations, 1.0)
+        scale = np.where(standardise & (self.deviations > 0), self.deviations, 1.0)
         covariance = moments.scatter / moments.count
         self._count = moments.count
         self._gram = covariance[:-1, :-1] / np.outer(scale, scale)
@@ -176,8 +176,8 @@ class LeastSquares:
         for _ in range(_MAX_SWEEPS):
             before = weights.copy()
             for j in np.flatnonzero(self.deviations):
-                alone = self._pull[j] - self._gram[j] @ weights + weights[j]
-                weights[j] = alone - max(-alpha, min(alone, alpha))
+                alone = self._pull[j] - self._gram[j] @ weights + self._gram[j, j] * weights[j]
+                weights[j] = (alone - max(-alpha, min(alone, alpha))) / self._gram[j, j]
             if not np.array_equal(np.sign(weights), np.sign(before)):
                 exact = self._optimum_with_signs(np.sign(weights), alpha)
                 if exact is not None:

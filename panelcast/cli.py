@@ -23,14 +23,18 @@ from panelcast.plans import (
     history,
     ingest,
     input_trials,
+    labelled,
     linear,
     opening,
     outage,
     preparation,
     reconciliation,
+    releasing,
     scoring,
     screening,
+    staged,
     stores,
+    upkeep,
 )
 from panelcast.session import create_session
 from panelcast.sources.storage import write_table
@@ -50,14 +54,18 @@ _MODULES = (
     opening,
     history,
     features,
+    upkeep,
+    labelled,
     screening,
     baseline,
     errors,
     linear,
+    staged,
     boosted,
     input_trials,
     forecasting,
     scoring,
+    releasing,
     streaming,
 )
 

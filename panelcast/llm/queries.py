@@ -15,10 +15,10 @@ from panelcast.llm.piece_encoding import encode_pieces
 from panelcast.llm.piece_model import PieceModel
 from panelcast.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from panelcast.llm.quality import judge_by_host
-from panelcast.llm.repeats import remove_repeats
+from panelcast.llm.repeats import count_repeated_words, remove_repeats
 from panelcast.llm.secret_scan import BASE_KINDS, scan_secrets
 from panelcast.llm.sharding import SHARD_BYTES, write_shards
-from panelcast.llm.tables import read_corpus_table, whole_text
+from panelcast.llm.tables import attach_to_few, read_corpus_table, whole_text
 from panelcast.llm.token_files import Tokenization, read_token_files, write_token_files
 from panelcast.sources.storage import output_folder
 
@@ -73,18 +73,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document overlaps the benchmark, and with which items."""
     flagged = flag_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "n_windows", "item_ids")
+    return flagged.select("doc_id", "contaminated", "n_windows", "item_ids", "most_equal_words")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in a repeated string of 400 bytes, and a digest of the rest."""
+    """What is left of each document without its repeated strings of 400 bytes, and which spans went.
+
+    Repeated passages of 50 words are reported too, though one of fewer than 400 bytes stays in the text.
+    """
     n_bytes = F.octet_length(whole_text()).cast("long")
-    return remove_repeats(_documents(spark, data_dir)).select(
+    docs = _documents(spark, data_dir)
+    cleaned = attach_to_few(remove_repeats(docs), count_repeated_words(docs))
+    return cleaned.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("removed").alias("removed_spans"),
+        whole_text("kept").alias("kept_text"),
+        F.zeroifnull("n_repeated_words").alias("n_repeated_words"),
+        F.col("n_repeated_words").isNotNull().alias("has_repeated_passage"),
     )
 
 

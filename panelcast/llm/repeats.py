@@ -9,7 +9,7 @@ the suffixes are first dealt out by a long q-gram that they contain:
    q-gram: the first stretch of text that holds it. There all occurrences of a window meet, and
    bucket-pointer refinement sorts the excerpts' suffixes by their bytes.
 3. A q-gram too frequent for one home is split by doing the same again with whole windows as
-   q-grams. What is then still that frequent is a repeat.
+   q-grams. What is then still that frequent is dealt into salted homes, none with a lone occurrence.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,21 +26,25 @@ from panelcast.llm.arrays import (
     changes,
     column,
     flat_bytes,
+    hash_strings,
     mix,
     numbers,
     offsets_of,
     ranges,
+    small_batches,
     sorted_groups,
+    split_words,
 )
 from panelcast.llm.blocks import Tally, corpus_tally, least_labels, pack_blocks, tally_keys, with_answers
 from panelcast.llm.suffix_buckets import Q, q_grams, repeated_suffixes
-from panelcast.llm.tables import attach, doc_key, store, total_bytes, whole_text
+from panelcast.llm.tables import attach_to_few, doc_key, store, total_bytes, whole_text
 from panelcast.session import shuffle_partitions
 
 _PIECE_BYTES = 1 << 18
 _BLOCK_BYTES = 1 << 20
 _SORTED_BYTES = 1 << 17
 _STRETCH_BITS = 12
+_CODE_BYTES = 4
 _SINGLE, _CROWDED = -1, -2
 
 
@@ -61,27 +65,50 @@ def remove_repeats(docs: DataFrame, length: int = 400, home_capacity: int = 128)
     not. No occurrence is spared. ``kept`` is binary, as a cut may fall inside a character.
     ``home_capacity``, the occurrences of a q-gram that one task takes, does not change the result.
     """
-    spans = find_repeats(docs, length, home_capacity).distinct().groupBy("doc_key")
-    spans = spans.agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
-    # With starts and ends sorted apart, a run begins wherever a start is beyond the end before it.
-    starts = F.filter("start", lambda start, at: (at == 0) | (start > F.get("end", at - 1)))
-    ends = F.filter("end", lambda end, at: F.coalesce(F.get("start", at + 1) > end, F.lit(True)))
-    merged = spans.select("doc_key", F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("removed"))
-    marked = attach(docs, store(merged, "repeats")).withColumn("removed", F.coalesce("removed", F.array()))
+    texts = docs.select(doc_key().alias("doc_key"), _utf8().alias("text"))
+    runs = store(_runs(find_repeats(texts, length, home_capacity), "removed"), "repeats")
+    marked = attach_to_few(docs, runs).withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept", _outside(_utf8(), F.col("removed")))
 
 
-def find_repeats(docs: DataFrame, length: int = 400, home_capacity: int = 128) -> DataFrame:
-    """Spans ``doc_key``, ``start``, ``end``, possibly overlapping, that cover exactly the repeated bytes."""
+def count_repeated_words(docs: DataFrame, words: int = 50, home_capacity: int = 128) -> DataFrame:
+    """Each ``doc_key`` with any ``n_repeated_words``: words in runs of ``words`` that also start anywhere else.
+
+    Such a passage may be too short in bytes to be removed, or be spaced differently each time. Words lie
+    between ASCII white space, and the same suffix sort runs over a 32-bit hash of each.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", _BLOCK_BYTES):
+            rows, codes, vocabulary = split_words(batch["text"])
+            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+            yield batch.set_column(1, "text", binary_array(hash_strings(vocabulary).astype(np.uint32)[codes], offsets))
+
+    texts = docs.select(doc_key().alias("doc_key"), whole_text().alias("text"))
+    coded = texts.mapInArrow(encode, "doc_key binary, text binary")
+    spans = find_repeats(coded, words * _CODE_BYTES, home_capacity, expected_bytes=total_bytes(docs))
+    # By chance a match may reach part of the way into the code of a neighbouring word.
+    start, end = F.ceil(F.col("start") / _CODE_BYTES), F.floor(F.col("end") / _CODE_BYTES)
+    spans = spans.withColumns({"start": start, "end": end})
+    covered = F.aggregate("passages", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return store(_runs(spans, "passages").select("doc_key", covered.alias("n_repeated_words")), "repeated-words")
+
+
+def find_repeats(
+    texts: DataFrame, length: int = 400, home_capacity: int = 128, expected_bytes: int | None = None
+) -> DataFrame:
+    """Spans ``doc_key``, ``start``, ``end``, possibly overlapping, that cover exactly the repeats of a binary ``text``.
+
+    Work is divided by the texts' size, which a pass counts unless ``expected_bytes`` estimates it.
+    """
     if length < 2 * Q or not 1 <= home_capacity < 0xFFFF:
         raise ValueError(f"length must be at least {2 * Q}, and home_capacity from 1 to 65,534.")
     # Pieces overlap by one byte less than a window, so that each window lies in exactly one.
-    texts = docs.select(doc_key().alias("doc_key"), _utf8().alias("text"))
     starts = F.sequence(F.lit(0), F.greatest(F.length("text") - length, F.lit(0)), F.lit(_PIECE_BYTES))
     excerpts = texts.withColumn("start", F.explode(starts))
     excerpts = excerpts.withColumn("text", F.substring("text", F.col("start") + 1, _PIECE_BYTES + length - 1))
 
-    homed, n_bytes = [], total_bytes(docs)
+    homed, n_bytes = [], expected_bytes or total_bytes(texts)
     for q in (length // 2, length):
         routed = store(_route(excerpts, n_bytes, length, q, home_capacity), "excerpts")
         homed.append(routed.where(F.col("home") != _CROWDED))
@@ -92,9 +119,18 @@ def find_repeats(docs: DataFrame, length: int = 400, home_capacity: int = 128) -
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeated_spans(homes, length) for homes in _gather(sorted_groups(batches, "home")))
 
-    at_home = reduce(DataFrame.union, homed).repartition(shuffle_partitions(docs.sparkSession), "home")
-    found = at_home.sortWithinPartitions("home").mapInArrow(sort_suffixes, "doc_key binary, start int, end int")
-    return found.union(excerpts.select("doc_key", "start", F.col("start") + F.length("text")))
+    at_home = reduce(DataFrame.union, homed).repartition(shuffle_partitions(texts.sparkSession), "home")
+    return at_home.sortWithinPartitions("home").mapInArrow(sort_suffixes, "doc_key binary, start int, end int")
+
+
+def _runs(spans: DataFrame, name: str) -> DataFrame:
+    """Each document's spans, merged into an array of maximal runs."""
+    edges = spans.distinct().groupBy("doc_key")
+    edges = edges.agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
+    # With starts and ends sorted apart, a run begins wherever a start is beyond the end before it.
+    starts = F.filter("start", lambda start, at: (at == 0) | (start > F.get("end", at - 1)))
+    ends = F.filter("end", lambda end, at: F.coalesce(F.get("start", at + 1) > end, F.lit(True)))
+    return edges.select("doc_key", F.arrays_zip(starts.alias("start"), ends.alias("end")).alias(name))
 
 
 def _utf8() -> Column:
@@ -118,7 +154,7 @@ def _route(excerpts: DataFrame, n_bytes: int, length: int, q: int, capacity: int
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
         own, runs = _anchor(block, length, q)
         _, counts, homes = corpus_tally(own, answers)
-        homes = np.select([counts == 1, counts > capacity], [_SINGLE, _CROWDED], homes)[runs.places]
+        homes = np.select([counts == 1, (counts > capacity) & (q < length)], [_SINGLE, _CROWDED], homes)[runs.places]
         firsts = np.flatnonzero(changes(homes) | changes(runs.rows))
         lasts = np.append(firsts, len(homes))[1:] - 1
         firsts, lasts = firsts[homes[firsts] != _SINGLE], lasts[homes[firsts] != _SINGLE]
@@ -136,7 +172,8 @@ def _route(excerpts: DataFrame, n_bytes: int, length: int, q: int, capacity: int
         )
 
     blocks = pack_blocks(excerpts, ["doc_key", "start"], _BLOCK_BYTES)
-    answers = tally_keys(blocks, lambda block: _anchor(block, length, q)[0], 2 * n_bytes // (length - q + 2))
+    n_anchors, salted_beyond = 2 * n_bytes // (length - q + 2), capacity if q == length else None
+    answers = tally_keys(blocks, lambda block: _anchor(block, length, q)[0], n_anchors, label_capacity=salted_beyond)
     return with_answers(blocks, answers, cut, "home long, doc_key binary, start int, text binary")
 
 

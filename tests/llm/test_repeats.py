@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,18 +10,26 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelcast.llm import repeats
 from panelcast.llm.arrays import offsets_of
 from panelcast.llm.queries import repeated_passages
-from panelcast.llm.repeats import remove_repeats
+from panelcast.llm.repeats import count_repeated_words, remove_repeats
 from panelcast.llm.suffix_buckets import repeated_suffixes
 from tests.llm.corpus import bag, edited, frame, numbered, prose
 
 
+def repeated_words(rows: list[dict], width: int = 50) -> list[int]:
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", row["text"] or "") for row in rows]
+    windows = [[hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)] for words in texts]
+    counts = Counter(window for own in windows for window in own)
+    return [len({at + n for at, one in enumerate(own) if counts[one] > 1 for n in range(width)}) for own in windows]
+
+
 def every_window(rows: list[dict], length: int) -> list[dict]:
     texts = [(row["text"] or "").encode() for row in rows]
     windows = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
     counts, results = Counter(window for own in windows for window in own), []
-    for row, text, own in zip(rows, texts, windows, strict=True):
+    for row, text, own, n_words in zip(rows, texts, windows, repeated_words(rows), strict=True):
         removed = np.zeros(len(text), bool)
         for at, window in enumerate(own):
             if counts[window] > 1:
@@ -28,6 +37,7 @@ def every_window(rows: list[dict], length: int) -> list[dict]:
         kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
         n_spans = int(np.diff(removed, prepend=False, append=False).sum()) // 2
         digest = {"n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": n_spans}
+        digest |= {"n_repeated_words": n_words, "has_repeated_passage": n_words > 0}
         results.append(row | digest | {"kept": kept, "kept_sha256": hashlib.sha256(kept).hexdigest()})
     return results
 
@@ -40,7 +50,26 @@ def assert_exact(spark, texts: list[str], length: int, home_capacity: int) -> No
 
 def test_the_query_equals_counting_every_window(spark, corpus, corpus_dir):
     result = repeated_passages(spark, corpus_dir)
-    assert bag(result.collect(), *result.columns) == bag(every_window(corpus, 400), *result.columns)
+    rows, names = result.collect(), result.drop("removed_spans", "kept_text").columns
+    assert bag(rows, *names) == bag(every_window(corpus, 400), *names)
+    for row in rows:
+        assert sum(span.end - span.start for span in row.removed_spans) == row.n_removed
+        assert "�" in row.kept_text or hashlib.sha256(row.kept_text.encode()).hexdigest() == row.kept_sha256
+
+
+def test_passages_count_by_their_words_however_they_are_spaced(spark):
+    texts = [f"a {prose(1, 50)} b", f"c {prose(1, 50)}".replace(" ", "\n\t")]
+    texts += [f"d {prose(2, 49)} e", f"f {prose(2, 49)} g"]
+    assert [row.n_repeated_words for row in count_repeated_words(frame(spark, numbered(texts))).collect()] == [50, 50]
+
+
+def test_hundreds_of_copies_are_refined_in_salted_homes(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_BLOCK_BYTES", 400)
+    texts = [f"{seed}<{prose(1, 100)}>{seed}" for seed in range(500)]
+    assert_exact(spark, texts, 400, 3)
+    docs = frame(spark, numbered(texts)).selectExpr("unhex(md5(text)) doc_key", "0 start", "binary(text) text")
+    homes = repeats._route(docs, 300_000, 400, 400, 3).groupBy("home").count().collect()
+    assert len(homes) > 50 and all(row.home >= 0 and 2 <= row["count"] < 150 for row in homes)
 
 
 @pytest.mark.parametrize("home_capacity", [3, 128])

@@ -30,7 +30,7 @@ BUCKET_BYTES = 32 << 20
 
 _ENTRY_OVERHEAD = 128
 _BYTES_AT_ONCE = 2 << 20
-_BITS_PER_SURVEY = 7
+_BITS_PER_PASS = 7
 _LINK = "key long, text binary, keep_id long, group_size long"
 _ENTRY = f"{_LINK}, n_bytes long, text_sha256 string"
 
@@ -100,15 +100,15 @@ class CopyIndex:
     def _write_generation(self, claims: DataFrame, keys: DataFrame) -> DataFrame:
         """Have the owners merge claims into their buckets. Returns those buckets' entries with their ``members``."""
         generation, before = self._generations(), self.directory()
-        touched = before.totals(self._survey(keys, before.depth)) > 0
+        touched = before.totals(self._histogram(keys, before.depth)) > 0
         directory = before.pointing(touched, generation)
         stored = self._read(before.files() - directory.files())
 
         held = keys.select("key", "n_bytes").union(stored.select("key", "n_bytes").join(keys, "key", "left_anti"))
         finest = directory.depth
         while True:
-            finest = min(finest + _BITS_PER_SURVEY, MAX_DEPTH)
-            loads = self._survey(held, finest)
+            finest = min(finest + _BITS_PER_PASS, MAX_DEPTH)
+            loads = self._histogram(held, finest)
             directory = directory.split(loads, self._bucket_bytes)
             if directory.depth < finest or finest == MAX_DEPTH:
                 break
@@ -123,7 +123,7 @@ class CopyIndex:
         store_at(slots.coalesce(1), f"{self._folder}/directory/{generation}")
         return entries
 
-    def _survey(self, keys: DataFrame, depth: int) -> np.ndarray:
+    def _histogram(self, keys: DataFrame, depth: int) -> np.ndarray:
         """The bytes under each value of the keys' first bits. No single text counts as more than a bucket."""
         load = F.sum(F.least("n_bytes", F.lit(self._bucket_bytes)))
         counted = keys.groupBy(slot_of(depth).alias("slot")).agg(load.alias("load")).toArrow()

@@ -78,7 +78,7 @@ class Manifest:
 
 
 def write_manifest(docs: DataFrame, folder: str, fields: Sequence[str] = LEAF_FIELDS, fanout: int = FANOUT) -> Manifest:
-    """Hash the ``fields`` of every row into a leaf, build the trees, and store them in ``folder``.
+    """Hash each row's ``fields``, which must include ``doc_id``, into a leaf, and store the trees in ``folder``.
 
     A source's leaves ascend by ``doc_id``, nulls first and ties by digest; repeated rows are a leaf
     each. While several nodes remain, each run of ``fanout`` becomes the hash of its digests, even a

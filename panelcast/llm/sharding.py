@@ -9,9 +9,10 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.ordering import with_offsets
 from panelcast.llm.tables import store, whole_text
 from panelcast.sources.storage import write_table, writer_for
 
@@ -119,8 +120,7 @@ def _directory(buckets: DataFrame, global_depth: int) -> DataFrame:
 
 
 def _overflow_shards(placed: DataFrame) -> DataFrame:
-    """Number a bucket's rows within each input partition, so that no task gets all of them."""
-    placed = placed.withColumn("origin", F.spark_partition_id())
-    place = F.row_number().over(Window.partitionBy("shard", "origin").orderBy("row.doc_id", "row.text")) - 1
-    name = F.concat_ws("-", "shard", "origin", F.floor(place / F.col("rows_per_overflow")))
-    return placed.select("row", name.alias("shard"))
+    """Fill numbered shards with a bucket's rows in order, however those were partitioned."""
+    numbered = with_offsets(placed, ["row.doc_id", "row.text"], F.lit(1), ["shard"])
+    name = F.concat_ws("-", "shard", F.expr("offset div rows_per_overflow"))
+    return numbered.select("row", name.alias("shard"))

@@ -39,6 +39,8 @@ def test_equal_rows_overflow_into_shards_that_fit(spark):
     assert bag(assigned, "doc_id", "text") == bag(rows, "doc_id", "text")
     for shard, count in Counter(row.shard for row in assigned).items():
         assert count == 1 or sum(len(row.text) for row in assigned if row.shard == shard) <= 1000
+    resplit = assign_shards(frame(spark, rows, 7), 1000).collect()
+    assert bag(resplit, "doc_id", "shard") == bag(assigned, "doc_id", "shard")
 
 
 def test_the_query_writes_every_document_to_one_file_per_shard(spark, corpus, corpus_dir, tmp_path):

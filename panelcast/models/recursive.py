@@ -7,7 +7,7 @@ keeps every plan the same small size and lets a stopped run go on from the last
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,11 +78,12 @@ def forecast_recursively(
         ],
     )
     inputs_reader = spark.read.schema(known.schema).option("basePath", inputs_dir)
+    stored_columns = cache(lambda days_to_next: [*map(F.col, columns), *memory.moved_on(days_to_next)])
 
     def forecast_day(day: date, days_to_next: int) -> DataFrame:
         stores = memory.features(day).join(inputs_reader.parquet(f"{inputs_dir}/{DATE}={day}"), STORE, "left")
         predicted = F.when(F.col(STEP).isNotNull(), floor_at_zero(F.col(PREDICTED)))
-        return model.transform(stores).withColumn(PREDICTED, predicted).select(*columns, *memory.moved_on(days_to_next))
+        return model.transform(stores).withColumn(PREDICTED, predicted).select(stored_columns(days_to_next))
 
     run_dir = run_dir or scratch_folder(spark, "forecast")
     finished = set(complete_children(spark, run_dir))

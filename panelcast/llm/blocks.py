@@ -20,10 +20,11 @@ _PARCEL_BYTES = 1 << 20
 _KEYS_PER_BUCKET = 1 << 19
 
 
-def pack_blocks(rows: DataFrame, order: Sequence[str], block_bytes: int) -> DataFrame:
+def pack_blocks(rows: DataFrame, order: Sequence[str], block_bytes: int, tasks: int | None = None) -> DataFrame:
     """Deal rows with a non-null ``text`` into blocks, as ``block``, ``part`` and ``parcel``.
 
     Rows are first sorted by ``order`` and text, so that a task that is run again cuts the same blocks.
+    Unless their number is given, ``tasks`` are sized by compressed bytes, which suits all but repetitive texts.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +36,8 @@ def pack_blocks(rows: DataFrame, order: Sequence[str], block_bytes: int) -> Data
             yield pa.record_batch({"block": [block], "part": [part], "parcel": [to_parcel(batch)]})
 
     ordered = rows.sortWithinPartitions(*order, "text")
-    return ordered.mapInArrow(cut, "block long, part long, parcel binary").repartition("block")
+    blocks = ordered.mapInArrow(cut, "block long, part long, parcel binary")
+    return blocks.repartition(tasks, "block") if tasks else blocks.repartition("block")
 
 
 def unpack_block(parcels: pa.Table) -> pa.Table:

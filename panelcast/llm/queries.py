@@ -15,10 +15,10 @@ from panelcast.llm.piece_encoding import encode_pieces
 from panelcast.llm.piece_model import PieceModel
 from panelcast.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from panelcast.llm.quality import judge_by_host
-from panelcast.llm.repeats import count_repeated_words, remove_repeats
+from panelcast.llm.repeats import remove_repeats
 from panelcast.llm.secret_scan import BASE_KINDS, scan_secrets
 from panelcast.llm.sharding import SHARD_BYTES, write_shards
-from panelcast.llm.tables import attach_to_few, read_corpus_table, whole_text
+from panelcast.llm.tables import read_corpus_table, whole_text
 from panelcast.llm.token_files import Tokenization, read_token_files, write_token_files
 from panelcast.sources.storage import output_folder
 
@@ -82,9 +82,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeated passages of 50 words are reported too, though one of fewer than 400 bytes stays in the text.
     """
     n_bytes = F.octet_length(whole_text()).cast("long")
-    docs = _documents(spark, data_dir)
-    cleaned = attach_to_few(remove_repeats(docs), count_repeated_words(docs))
-    return cleaned.select(
+    return remove_repeats(_documents(spark, data_dir), passage_words=50).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
@@ -92,8 +90,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         F.col("removed").alias("removed_spans"),
         whole_text("kept").alias("kept_text"),
-        F.zeroifnull("n_repeated_words").alias("n_repeated_words"),
-        F.col("n_repeated_words").isNotNull().alias("has_repeated_passage"),
+        "n_repeated_words",
+        (F.col("n_repeated_words") > 0).alias("has_repeated_passage"),
     )
 
 

@@ -37,7 +37,7 @@ from panelcast.llm.arrays import (
 )
 from panelcast.llm.blocks import Tally, corpus_tally, least_labels, pack_blocks, tally_keys, with_answers
 from panelcast.llm.suffix_buckets import Q, q_grams, repeated_suffixes
-from panelcast.llm.tables import attach_to_few, doc_key, store, total_bytes, whole_text
+from panelcast.llm.tables import attach, doc_key, store, total_bytes, whole_text
 from panelcast.session import shuffle_partitions
 
 _PIECE_BYTES = 1 << 18
@@ -57,17 +57,24 @@ class _Runs(NamedTuple):
     places: np.ndarray
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, home_capacity: int = 128) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, home_capacity: int = 128, passage_words: int | None = None
+) -> DataFrame:
     """Add ``removed``, the maximal runs of repeated bytes as ``start`` and ``end``, and ``kept``, the rest.
 
     A byte of a text's UTF-8 form is removed if it lies in a string of ``length`` bytes that also
     starts anywhere else: in another document, a repeated row, or the same text, overlapping or
     not. No occurrence is spared. ``kept`` is binary, as a cut may fall inside a character.
     ``home_capacity``, the occurrences of a q-gram that one task takes, does not change the result.
+    With ``passage_words``, ``n_repeated_words`` is added too, as ``count_repeated_words`` finds it.
     """
     texts = docs.select(doc_key().alias("doc_key"), _utf8().alias("text"))
     runs = store(_runs(find_repeats(texts, length, home_capacity), "removed"), "repeats")
-    marked = attach_to_few(docs, runs).withColumn("removed", F.coalesce("removed", F.array()))
+    filled = {"removed": F.coalesce("removed", F.array())}
+    if passage_words:
+        runs = store(runs.join(count_repeated_words(docs, passage_words, home_capacity), "doc_key", "full"), "findings")
+        filled["n_repeated_words"] = F.zeroifnull("n_repeated_words")
+    marked = attach(docs, runs).withColumns(filled)
     return marked.withColumn("kept", _outside(_utf8(), F.col("removed")))
 
 
@@ -91,7 +98,7 @@ def count_repeated_words(docs: DataFrame, words: int = 50, home_capacity: int =
     start, end = F.ceil(F.col("start") / _CODE_BYTES), F.floor(F.col("end") / _CODE_BYTES)
     spans = spans.withColumns({"start": start, "end": end})
     covered = F.aggregate("passages", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
-    return store(_runs(spans, "passages").select("doc_key", covered.alias("n_repeated_words")), "repeated-words")
+    return _runs(spans, "passages").select("doc_key", covered.alias("n_repeated_words"))
 
 
 def find_repeats(
@@ -171,7 +178,9 @@ def _route(excerpts: DataFrame, n_bytes: int, length: int, q: int, capacity: int
             }
         )
 
-    blocks = pack_blocks(excerpts, ["doc_key", "start"], _BLOCK_BYTES)
+    # The second pass sees only frequent passages, whose compressed size would put them all in one task.
+    tasks = shuffle_partitions(excerpts.sparkSession) if q == length else None
+    blocks = pack_blocks(excerpts, ["doc_key", "start"], _BLOCK_BYTES, tasks)
     n_anchors, salted_beyond = 2 * n_bytes // (length - q + 2), capacity if q == length else None
     answers = tally_keys(blocks, lambda block: _anchor(block, length, q)[0], n_anchors, label_capacity=salted_beyond)
     return with_answers(blocks, answers, cut, "home long, doc_key binary, start int, text binary")

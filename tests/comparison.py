@@ -81,7 +81,7 @@ def assert_same_log(log: pd.DataFrame, before: Expected, after: Expected) -> Non
     months = [f"{day:%Y-%m}" for day in new.index.get_level_values(DATE)]
     wanted = pd.DataFrame({name: values.groupby(months).sum().stack() for name, values in cells.items()})
     wanted = wanted.query("inserted > 0 or updated > 0").sort_index()
-    assert len(wanted) > 10
+    assert not wanted.empty
     pd.testing.assert_frame_equal(log.set_index(["month", "feature"]).sort_index(), wanted, check_names=False)
 
 

@@ -132,7 +132,7 @@ def test_filter_scores_and_median_drift(spark):
     features = ["up", "down", "flat"]
     # The values 0 to 4 have a sample variance of 2.5 and quartiles 2 apart.
     assert_rows(
-        screening.filter_scores(rows, features).collect(),
+        screening.filter_scores(rows, features, "visitors").collect(),
         [("down", 0.625, False, -1, True, 1), ("flat", 0, True, None, True, 3), ("up", 0.625, False, 1, False, 2)],
     )
     drift = screening.median_drift(rows.where("visitors < 3"), rows.where("visitors >= 3"), features)

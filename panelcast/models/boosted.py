@@ -42,6 +42,11 @@ class BoostedModel:
         scored = self.ensemble.transform(vectors).drop(VECTOR)
         return scored.withColumn(PREDICTED, F.expm1(PREDICTED)) if self.log_target else scored
 
+    def errors_by_tree(self, vectors: DataFrame) -> list[float]:
+        """The mean squared error on ``training_vectors`` after each tree, on the scale that was fitted, in one pass."""
+        target = F.log1p(VISITORS) if self.log_target else F.col(VISITORS)
+        return self.ensemble.evaluateEachIteration(vectors.withColumn(self.ensemble.getLabelCol(), target), "squared")
+
     def first_trees(self, count: int) -> "BoostedModel":
         """The model that training would have given had it stopped after ``count`` trees."""
         whole, jvm = self.ensemble._java_obj, SparkSession.active()._jvm
@@ -121,8 +126,18 @@ class BoostedForecaster:
         Rows for which ``validates`` holds are not fitted. The first tree that raises their squared
         error ends the fit, and is left out.
         """
-        regressor = GBTRegressor(
-            featuresCol=VECTOR,
+        regressor = self.regressor(VECTOR)
+        if self.log_target:
+            vectors = vectors.withColumn(VISITORS, F.log1p(VISITORS))
+        if validates is not None:
+            vectors = vectors.withColumn("_validates", validates)
+            regressor.setParams(validationIndicatorCol="_validates", validationTol=0.0)
+        return BoostedModel(self.inputs, regressor.fit(vectors), self.log_target)
+
+    def regressor(self, vector: str) -> GBTRegressor:
+        """MLlib's estimator with these tree settings, for a vector column."""
+        return GBTRegressor(
+            featuresCol=vector,
             labelCol=VISITORS,
             predictionCol=PREDICTED,
             maxIter=self.trees,
@@ -136,12 +151,6 @@ class BoostedForecaster:
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
-        if self.log_target:
-            vectors = vectors.withColumn(VISITORS, F.log1p(VISITORS))
-        if validates is not None:
-            vectors = vectors.withColumn("_validates", validates)
-            regressor.setParams(validationIndicatorCol="_validates", validationTol=0.0)
-        return BoostedModel(self.inputs, regressor.fit(vectors), self.log_target)
 
 
 def feature_vector(inputs: Sequence[str]) -> Column:

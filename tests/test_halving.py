@@ -5,7 +5,7 @@ import pytest
 
 from panelcast.columns import DATE, PREDICTED, VISITORS
 from panelcast.models.boosted import BoostedForecaster, BoostedModel, training_vectors
-from panelcast.models.halving import HalvingSearch
+from panelcast.models.halving import HalvingSearch, trees_to_keep
 from panelcast.plans.boosted import halving_tree_search
 from panelcast.sources.monthly import within
 from panelcast.sources.storage import read_json
@@ -54,6 +54,34 @@ def test_a_fit_keeps_only_trees_that_lower_the_validation_error_and_never_sees_t
     assert model.nodes().where("node = 0").first().rows == odd_features.timeline.row_count(fold.train)
 
 
+@pytest.mark.parametrize(("patience", "kept"), [(1, 2), (2, 4), (3, 4), (4, 8), (99, 8)])
+def test_patience_outlasts_rises_and_ties_of_up_to_that_many_trees(patience, kept):
+    assert trees_to_keep([9, 7, 8, 6, 6, 7, 8, 5, 6], patience) == kept
+
+
+def test_a_patient_candidate_is_fitted_again_only_if_the_budget_ended_before_its_patience(
+    odd_features, fold, monkeypatch
+):
+    search = HalvingSearch(odd_features.train_rows(), fold, patience=3)
+    outcomes = {(1, 10): [7, 0.4], (2, 10): [8, 0.5], (2, 30): [21, 0.3]}
+    monkeypatch.setattr(search, "_fit", lambda forecaster: outcomes.pop((forecaster.max_depth, forecaster.trees)))
+    *_, last = search.run([{"max_depth": 1}, {"max_depth": 2}], [(2, 10), (2, 30)])
+    assert [(entry.candidate, entry.trees) for entry in last] == [(1, 21), (0, 7)] and not outcomes
+
+
+@pytest.mark.parametrize("log_target", [False, True])
+def test_a_patient_fit_keeps_the_best_start_of_its_ensemble(odd_features, fold, log_target):
+    base = BoostedForecaster(trees=6, learning_rate=1.5, max_depth=2, log_target=log_target)
+    rows, scale = within(odd_features.train_rows(), fold.train, fold.test), np.log1p if log_target else np.asarray
+    model = base.fit_vectors(training_vectors(rows, base.inputs).where(fold.train.contains(DATE)))
+    starts = [to_pandas(model.first_trees(count).transform(within(rows, fold.test))) for count in range(1, 7)]
+    best = np.argmin([np.mean((scale(start[PREDICTED]) - scale(start[VISITORS])) ** 2) for start in starts])
+
+    ((entry,),) = HalvingSearch(rows, fold, base, patience=6).run([{}], [(1, 6)])
+    assert entry.trees == best + 1
+    assert entry.score == pytest.approx(log_error(starts[best][VISITORS], starts[best][PREDICTED].clip(lower=0)))
+
+
 @pytest.mark.job("halving_tree_search", **SMALL)
 def test_the_job_records_its_rungs_saves_the_winner_and_resumes(job, spark, odd_features, fold, monkeypatch):
     board = job.rows.to_pandas().sort_values(["rung", "place"])

@@ -1,6 +1,8 @@
-"""Forecasters that are assembled from reusable stages, saved whole and scored alike."""
+"""Forecasters that are assembled from reusable stages, tuned, saved whole and scored alike."""
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -8,17 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import ACTUAL, FEATURES, MODEL_INPUTS, PREDICTED, STORE_DAY, VISITORS
+from panelcast.models import tuning
 from panelcast.models.base import as_inputs
-from panelcast.models.chains import baseline_chain, ridge_chain, with_settings
+from panelcast.models.chain_search import search_chain
+from panelcast.models.chains import baseline_chain, boosted_chain, ridge_chain, with_settings
 from panelcast.models.stages import ForecastScorer
 from panelcast.operators.moments import pair_moments
 from panelcast.operators.reshape import stack
+from panelcast.plans.boosted import search_folder
 from panelcast.plans.feature_tables import open_features
 from panelcast.session import run_concurrently
+from panelcast.settings import FOLD_SCHEMES
+from panelcast.sources.monthly import within
 from panelcast.sources.releases import ReleaseStore
 from panelcast.sources.storage import output_folder
 
-__all__ = ["staged_model_job"]
+__all__ = ["staged_model_job", "staged_model_search"]
 
 # A leaner, more strongly penalised variant of the default linear forecaster.
 ADJUSTMENTS = {
@@ -28,6 +35,12 @@ ADJUSTMENTS = {
     "RidgeRegressor.alpha": 100.0,
 }
 
+CHAINS = {"ridge": ridge_chain, "boosted": boosted_chain}
+CHAIN_GRIDS = {
+    "ridge": {"ColumnChooser.keepCount": [0, 15], "LassoSelector.alpha": [0.1, 1.0], "RidgeRegressor.alpha": [1, 1000]},
+    "boosted": {"ColumnChooser.keepCount": [0, 15], "GBTRegressor.maxDepth": [4, 5], "GBTRegressor.maxIter": [25]},
+}
+
 
 def staged_model_job(
     spark: SparkSession,
@@ -61,6 +74,36 @@ def staged_model_job(
     return scored
 
 
+def staged_model_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_dir: str | None = None,
+    chain: str = "ridge",
+    grid: tuning.Grid | Sequence[tuning.Grid] | None = None,
+) -> DataFrame:
+    """Tune any settings of the ``ridge`` or ``boosted`` chain together on time-ordered folds, and release the best.
+
+    The number of inputs is a setting like the others. They are ranked on the first fold's training dates,
+    so no test date has a say. The winner is refitted on all training rows and published with the
+    leaderboard as one version, and the output folder then serves any job as its ``model_dir``.
+    """
+    if chain not in CHAINS:
+        raise ValueError(f"chain must be one of {', '.join(CHAINS)}, not {chain}.")
+    folder = search_folder(spark, data_dir, feature_dir, output_dir)
+    tables = open_features(spark, data_dir, feature_dir, FEATURES)
+    rows, folds = tables.train_rows(), tables.train_dates.folds(**FOLD_SCHEMES[chain])
+    pipeline = CHAINS[chain](rank_by_correlation(within(rows, folds[0].train), MODEL_INPUTS))
+    trials = search_chain(pipeline, rows, folds, grid or CHAIN_GRIDS[chain], record_dir=f"{folder}/scores")
+
+    draft = ReleaseStore(spark, folder).draft()
+    with_settings(pipeline, tuning.best_trial(trials).settings).fit(rows).save(draft.release.path("model"))
+    described = [replace(trial, settings={"settings": json.dumps(trial.settings)}) for trial in trials]
+    board = draft.write("leaderboard", tuning.leaderboard(spark, described).coalesce(1))
+    draft.commit()
+    return board
+
+
 def rank_by_correlation(rows: DataFrame, inputs: Sequence[str]) -> list[str]:
     """Inputs by falling absolute correlation with visitors, null read as 0; undefined last, and ties by name."""
     pairs = pair_moments(as_inputs(rows, inputs, [VISITORS]), [*inputs, VISITORS])

@@ -3,7 +3,7 @@
 A draft writes its tables to a folder of its own. It becomes a version by one rename, which puts a
 manifest of those tables in place. Nothing is ever overwritten, so a stopped run harms no reader and
 earlier versions stay as they were. A manifest may point to tables, or single months, of earlier
-versions, so a version costs only what changed.
+versions, so a version costs only what changed, and going back to an earlier one costs a manifest.
 
     versions/<n>/manifest.json   each table's columns and the folders that hold it
     versions/<n>/summary.json    the figures measured while the tables were written
@@ -12,8 +12,8 @@ versions, so a version costs only what changed.
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
@@ -47,6 +47,11 @@ class Release:
         """The release's number, from 1."""
         return self.manifest["version"]
 
+    @property
+    def parent(self) -> int:
+        """The version that it was built on, or that it restores; 0 for the first."""
+        return self.manifest.get("restores", self.version - 1)
+
     @property
     def names(self) -> list[str]:
         """The names of its tables."""
@@ -66,9 +71,7 @@ class Release:
 
     def table(self, name: str) -> DataFrame:
         """Scan one of the tables."""
-        if name not in self.names:
-            raise InputError(f"Version {self.version} in {self.folder} has no table {name}.")
-        entry = self.manifest["tables"][name]
+        entry = self._entry(name)
         schema = StructType.fromJson(entry["schema"])
         if "months" not in entry:
             return self.spark.read.schema(schema).parquet(f"{self.folder}/{entry['draft']}/{name}")
@@ -82,6 +85,24 @@ class Release:
         ]
         return reduce(DataFrame.union, scans) if scans else small_table(self.spark, [], schema.toDDL())
 
+    def not_shared_with(self, other: "Release", name: str) -> DataFrame:
+        """Scan a table without the files that another version reads too. Only these rows can differ from its."""
+        ours, theirs = self._entry(name), other._entry(name)
+        if "months" not in ours:
+            return self.table(name).where(F.lit(ours != theirs))
+        months = dict(ours["months"].items() - theirs.get("months", {}).items())
+        return replace(self, manifest=self.manifest | {"tables": {name: ours | {"months": months}}}).table(name)
+
+    def drafts(self) -> set[str]:
+        """The folders under ``data`` that this version reads from."""
+        places = [entry.get("months", {"": entry.get("draft")}) for entry in self.manifest["tables"].values()]
+        return {self.manifest["draft"], *(draft for place in places for draft in place.values())}
+
+    def _entry(self, name: str) -> dict:
+        if name not in self.names:
+            raise InputError(f"Version {self.version} in {self.folder} has no table {name}.")
+        return self.manifest["tables"][name]
+
 
 class ReleaseStore:
     """The versions in a folder."""
@@ -106,11 +127,36 @@ class ReleaseStore:
             raise InputError(f"{self.folder} holds no release{'' if version is None else f' of version {version}'}.")
         return self._read(version or versions[-1])
 
+    def lineage(self) -> Iterator[Release]:
+        """The current version and those that led to it, latest first. Versions that ``restore`` undid are left out."""
+        release = self.current()
+        while release:
+            yield release
+            release = self._read(release.parent) if release.parent else None
+
     def find(self, label: str | None) -> Release | None:
-        """The version that was published under a label. A run that may be repeated asks this first."""
-        releases = map(self._read, reversed(self.versions()) if label else ())
+        """The version published under a label, unless it was undone. A run that may be repeated asks this first."""
+        releases = self.lineage() if label else ()
         return next((release for release in releases if release.manifest["label"] == label), None)
 
+    def restore(self, version: int) -> Release:
+        """Publish an earlier version's files again as the next version, unless the current one has them already."""
+        earlier, current = self.open(version), self.open()
+        if earlier.manifest["draft"] == current.manifest["draft"]:
+            return current
+        manifest = earlier.manifest | {"version": current.version + 1, "label": None, "restores": earlier.version}
+        return _publish(replace(earlier, manifest=manifest), earlier.summary(), _draft_folder(current.version + 1))
+
+    def unused_folders(self, keep: int | None = None) -> list[str]:
+        """The folders that no version reads, or none of the last ``keep``, but for drafts that may yet commit."""
+        if keep is not None and keep < 1:
+            raise ValueError("At least the current version must be kept.")
+        versions = self.versions()
+        used = {draft for version in versions[-(keep or 0) :] for draft in self._read(version).drafts()}
+        names = [path.rpartition("/")[2] for path in matching_paths(self.spark, f"{self.folder}/data/[0-9]*-*")]
+        overtaken = {f"data/{name}" for name in names if int(name.partition("-")[0]) <= max(versions, default=0)}
+        return [f"{self.folder}/{draft}" for draft in sorted(overtaken - used)]
+
     def draft(self, label: str | None = None) -> "Draft":
         """Begin the version after the current one."""
         return Draft(self, self.current(), label)
@@ -125,7 +171,7 @@ class Draft:
 
     def __init__(self, store: ReleaseStore, base: Release | None, label: str | None):
         version = base.version + 1 if base else 1
-        self._own, self._tables, self._summary = f"data/{version}-{uuid.uuid4().hex[:12]}", {}, {}
+        self._own, self._tables, self._summary = _draft_folder(version), {}, {}
         manifest = {"version": version, "label": label, "draft": self._own, "tables": self._tables}
         self.base, self.release = base, Release(store.spark, store.folder, manifest)
 
@@ -159,9 +205,16 @@ class Draft:
 
     def commit(self) -> Release:
         """Publish the version. Raises ``ConcurrentRelease`` if its number has been taken meanwhile."""
-        release = self.release
-        documents = {_SUMMARY: self._summary, _MANIFEST: release.manifest}
-        target = f"{release.folder}/versions/{release.version}"
-        if not publish_documents(release.spark, documents, release.path("_unpublished"), target):
-            raise ConcurrentRelease(f"Another run published version {release.version} in {release.folder} first.")
-        return release
+        return _publish(self.release, self._summary, self._own)
+
+
+def _draft_folder(version: int) -> str:
+    return f"data/{version}-{uuid.uuid4().hex[:12]}"
+
+
+def _publish(release: Release, summary: dict, draft: str) -> Release:
+    documents = {_SUMMARY: summary, _MANIFEST: release.manifest}
+    staging, target = f"{release.folder}/{draft}/_unpublished", f"{release.folder}/versions/{release.version}"
+    if not publish_documents(release.spark, documents, staging, target):
+        raise ConcurrentRelease(f"Another run published version {release.version} in {release.folder} first.")
+    return release

@@ -3,10 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from panelcast.columns import MONTH
+from panelcast.columns import FEATURES, MONTH, VISITORS
 from panelcast.functions.dates import DateRange
-from panelcast.plans.releasing import publish_release, release_figures
+from panelcast.operators.batches import row_changes
+from panelcast.plans.releasing import publish_release, release_changes, release_figures, restore_release
 from panelcast.session import small_table
 from panelcast.sources import releases
 from panelcast.sources.monthly import months_of, whole_months
@@ -39,7 +41,8 @@ def test_a_stopped_run_leaves_the_last_whole_release_and_can_be_repeated(store,
         return {"first": days((JANUARY, count)), "second": days((JANUARY, count))}
 
     def stop(*arguments):
-        if str(arguments[1]).endswith("/first"):
+        # This module's jobs run meanwhile, in other folders.
+        if str(arguments[1]).endswith("/first") or store.folder not in str(arguments[1:]):
             return step(*arguments)
         raise InterruptedError
 
@@ -89,6 +92,91 @@ def test_empty_tables_and_missing_versions(spark, store, days):
         release.table("other")
 
 
+def test_a_restored_version_is_current_without_a_copy_and_undone_labels_are_free_again(spark, store, days):
+    first, *_ = [publish_release(store, {"days": days((JANUARY, count))}, f"run {count}") for count in (1, 2, 3)]
+    history = [(1, "run 1", None, False), (2, "run 2", None, True), (3, "run 3", None, True), (4, None, 1, False)]
+    assert [sorted(restore_release(spark, store.folder, 1).collect()) for _ in range(2)] == [history, history]
+    assert store.open().table("days").inputFiles() == first.table("days").inputFiles()
+    assert store.open().summary() == first.summary() and visitors(store.open(3), "days") == [3]
+
+    assert store.find("run 1").version == 1 and store.find("run 2") is None
+    assert publish_release(store, {"days": days((JANUARY, 5))}, "run 2").version == 5
+    store.restore(3)
+    assert [release.version for release in store.lineage()] == [6, 3, 2, 1]
+    with pytest.raises(InputError, match="version 9"):
+        store.restore(9)
+
+
+def test_a_draft_that_was_begun_before_a_restore_is_not_published(store, days):
+    for count in (1, 2):
+        publish_release(store, {"days": days((JANUARY, count))})
+    draft = store.draft()
+    store.restore(1)
+    with pytest.raises(ConcurrentRelease):
+        draft.commit()
+
+
+def test_unused_folders_spare_shared_files_and_running_drafts(store, days):
+    def written(draft):
+        draft.write("more", days((MARCH, 3)))
+        return draft
+
+    first, second = (publish_release(store, {"days": days((JANUARY, count))}) for count in (1, 2))
+    stopped, third = written(store.draft()), written(store.draft())
+    third.keep("days")
+    third.commit()
+    written(store.draft())
+    folders = [release.path("").removesuffix("/") for release in (first, stopped.release)]
+    assert store.unused_folders() == folders[1:] and store.unused_folders(keep=1) == folders
+    assert second.manifest["draft"] in store.open().drafts() and visitors(first, "days") == [1]
+
+
+def test_changes_between_versions_open_no_shared_file(spark, store, days):
+    rows, leap_day = days((JANUARY, 1), (FEBRUARY, 2), (date(2016, 2, 2), 7), (MARCH, 3)), date(2016, 2, 29)
+    publish_release(store, {"days": rows, "counts": rows.select("visitors")})
+    assert release_changes(spark, store.folder, "days", keys=["visit_date"]).collect() == []
+    draft = store.draft()
+    draft.replace_months("days", days((FEBRUARY, None), (date(2016, 2, 2), 7), (leap_day, 9)), [FEBRUARY, MARCH])
+    draft.keep("counts")
+    draft.commit()
+
+    changes = release_changes(spark, store.folder, "days", keys=["visit_date"])
+    wanted = [(FEBRUARY, "updated", ["visitors"]), (leap_day, "inserted", []), (MARCH, "deleted", [])]
+    assert sorted(changes.collect()) == wanted
+    assert changes.inputFiles() and not any(str(JANUARY) in path for path in changes.inputFiles())
+    assert release_changes(spark, store.folder, "counts", keys=["visitors"]).inputFiles() == []
+    store.restore(1)
+    undone = release_changes(spark, store.folder, "days", keys=["visit_date"])
+    assert [row.change for row in sorted(undone.collect())] == ["updated", "deleted", "inserted"]
+
+
+def test_row_changes_ignore_rounding_take_null_keys_and_new_columns_and_refuse_repeated_keys(spark):
+    schema = "id int, mean double, curve array<double>"
+    before = small_table(spark, [(1, 0.3, [0.3]), (2, None, [1.0]), (3, 1.0, None), (None, 1.0, [1.0])], schema)
+    rows = [(1, 0.1 + 0.2, [0.1 + 0.2], None), (2, 0.0, [1.0, None], None), (3, 1.0, None, "x")]
+    after = small_table(spark, [*rows, (None, 1.0, [2.0], None)], f"{schema}, note string")
+    changes = {row.id: row.changed_columns for row in row_changes(before, after, ["id"]).collect()}
+    assert changes == {2: ["mean", "curve"], 3: ["note"], None: ["curve"]}
+    with pytest.raises(SparkRuntimeException, match="a key is repeated"):
+        row_changes(before, before.union(before), ["id"]).collect()
+
+
+@pytest.mark.job("feature_change_feed")
+def test_the_change_feed_is_the_difference_between_two_rebuilds(job, odd_dir, tmp_path):
+    def training(data_dir: str) -> dict[tuple, dict]:
+        rows = Expected(data_dir)["feature_table_build"].to_pylist()
+        return {(row["air_store_id"], row["visit_date"]): row for row in rows}
+
+    def moved(old: dict, new: dict) -> set[str]:
+        return {name for name in (VISITORS, *FEATURES) if new[name] != old[name] != pytest.approx(new[name], abs=1e-6)}
+
+    before, after = training(odd_dir), training(with_deliveries(odd_dir, tmp_path / "updated"))
+    wanted = {key: ("updated", names) for key in before if (names := moved(before[key], after[key]))}
+    wanted |= {key: ("inserted", set()) for key in after.keys() - before.keys()}
+    found = {(store, day): (change, set(names)) for store, day, change, names in map(dict.values, job.rows.to_pylist())}
+    assert wanted and found == wanted and job.rows.num_rows == len(wanted)
+
+
 def test_months_and_periods():
     assert months_of(DateRange(date(2015, 12, 31), FEBRUARY)) == [date(2015, 12, 1), JANUARY, FEBRUARY]
     assert months_of(DateRange(date(2016, 1, 9), date(2016, 1, 2))) == []

@@ -11,6 +11,7 @@
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,26 +66,50 @@ class CopyIndex:
         entries = self._read(self.directory().files())
         return entries.select("keep_id", "group_size", "text_sha256", F.col("text").cast("string"))
 
-    def insert(self, docs: DataFrame) -> DataFrame:
+    def insert(self, docs: DataFrame, label: str | None = None) -> DataFrame:
         """Add documents, and return for each: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
         Texts are equal if their bytes are after ``collapse_spaces``; null equals empty. Exactly one row
         of a group is ever kept: that of the earliest batch, with the least id there. Null ids come last,
         and of repeated rows one is kept. ``group_size`` counts the rows of all batches so far.
+
+        A batch that is inserted again would find only copies and keep nothing. If a run may be repeated, give it
+        a ``label``: its verdicts are stored with the index, and a known label only returns them.
         """
+        if label and (known := self._generation_of(label)) is not None:
+            return self._spark.read.parquet(f"{self._folder}/verdicts/{known}")
+        generation, claims = self._generations(), self._claims(docs, weight=1)
+        directory, entries = self._merge(claims, generation)
+        verdicts = claims.verdicts(store_at(entries, f"{self._folder}/buckets/{generation}", partition_by=["bucket"]))
+        if label:
+            verdicts = store_at(verdicts, f"{self._folder}/verdicts/{generation}")
+        slots = self._spark.createDataFrame(directory.to_table())
+        slots = slots.withColumns({"insertion": F.lit(generation), "label": F.lit(label).cast("string")})
+        store_at(slots.coalesce(1), f"{self._folder}/directory/{generation}")
+        return verdicts
+
+    def lookup(self, docs: DataFrame) -> DataFrame:
+        """Tell for each row's ``doc_id`` whether its text is ``indexed``, and leave the index as it is.
+
+        ``keep_id`` and ``group_size`` are those of the indexed copies, or null and 0; copies within ``docs``
+        don't count. Texts are compared as by ``insert``, and only the buckets of their keys are read.
+        """
+        claims = self._claims(docs, weight=0)
+        _, entries = self._merge(claims, self._generations())
+        verdicts = claims.verdicts(store(entries.drop("text").where(F.size(F.array_compact("members")) > 0), "found"))
+        indexed = F.col("group_size") > 0
+        keep_id = F.when(indexed, F.col("keep_id")).alias("keep_id")
+        return verdicts.select("doc_id", indexed.alias("indexed"), keep_id, "group_size", "text_sha256")
+
+    def _claims(self, docs: DataFrame, weight: int) -> "_Claims":
+        """Collapse the copies in a batch, each row of which adds ``weight`` to its group's size."""
         key = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - self._key_bits), KEY_BITS - self._key_bits)
         rows = docs.select(doc_id(), collapse_spaces().cast("binary").alias("text")).withColumn("key", key)
-        rows = rows.selectExpr("key", "text", "doc_id AS keep_id", "1L AS group_size", "doc_id AS ticket")
+        rows = rows.selectExpr("key", "text", "doc_id AS keep_id", f"{weight}L AS group_size", "doc_id AS ticket")
         claims = store(_collapse(rows).withColumn("ticket", F.monotonically_increasing_id()), "claims")
         sizes = [F.max("n_bytes").alias("n_bytes"), F.sum("n_bytes").alias("claimed_bytes")]
         keys = store(claims.groupBy("key").agg(*sizes), "keys")
-        light, merged = self._thin_out(claims, keys)
-
-        entries = self._write_generation(light.unionByName(merged), keys)
-        verdicts = _to_members(entries.withColumn("kept", F.lit(True))).where(F.col("ticket").isNotNull())
-        verdicts = verdicts.unionByName(_to_members(verdicts.join(merged.select("ticket", "members"), "ticket")))
-        verdicts = _to_members(verdicts.join(claims.select("ticket", "members").hint("merge"), "ticket"))
-        return verdicts.withColumnRenamed("ticket", "doc_id")
+        return _Claims(claims, keys, *self._thin_out(claims, keys))
 
     def _thin_out(self, claims: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The claims of ordinary keys, and those of hot keys collapsed in salted groups, with negative tickets."""
@@ -97,9 +122,9 @@ class CopyIndex:
         merged = _collapse(salted).withColumn("ticket", -1 - F.monotonically_increasing_id())
         return marked.where(F.col("salts").isNull()).drop("salts"), store(merged, "merged-claims")
 
-    def _write_generation(self, claims: DataFrame, keys: DataFrame) -> DataFrame:
-        """Have the owners merge claims into their buckets. Returns those buckets' entries with their ``members``."""
-        generation, before = self._generations(), self.directory()
+    def _merge(self, claims: "_Claims", generation: int) -> tuple[Directory, DataFrame]:
+        """Have the owners merge claims into their buckets: the next directory, and their entries with ``members``."""
+        keys, before = claims.keys, self.directory()
         touched = before.totals(self._histogram(keys, before.depth)) > 0
         directory = before.pointing(touched, generation)
         stored = self._read(before.files() - directory.files())
@@ -114,14 +139,10 @@ class CopyIndex:
                 break
         directory = directory.pointing((directory.generations == generation) & (directory.totals(loads) == 0), NO_FILE)
 
-        rows = claims.drop("members", "n_bytes").withColumn("is_new", F.lit(True))
+        rows = claims.light.unionByName(claims.merged).drop("members", "n_bytes").withColumn("is_new", F.lit(True))
         rows = rows.unionByName(stored.drop("n_bytes", "text_sha256"), allowMissingColumns=True)
         entries = _collapse(directory.route(rows, generation), ["is_new"], ["bucket"])
-        entries = entries.withColumn("text_sha256", F.sha2("text", 256))
-        entries = store_at(entries, f"{self._folder}/buckets/{generation}", partition_by=["bucket"])
-        slots = self._spark.createDataFrame(directory.to_table())
-        store_at(slots.coalesce(1), f"{self._folder}/directory/{generation}")
-        return entries
+        return directory, entries.withColumn("text_sha256", F.sha2("text", 256))
 
     def _histogram(self, keys: DataFrame, depth: int) -> np.ndarray:
         """The bytes under each value of the keys' first bits. No single text counts as more than a bucket."""
@@ -132,11 +153,33 @@ class CopyIndex:
     def _generations(self) -> int:
         return len(complete_children(self._spark, f"{self._folder}/directory"))
 
+    def _generation_of(self, label: str) -> int | None:
+        if not (paths := [f"{self._folder}/directory/{generation}" for generation in range(self._generations())]):
+            return None
+        slots = self._spark.read.schema("insertion int, label string").parquet(*paths)
+        return slots.where(F.col("label") == str(label)).agg(F.min("insertion")).first()[0]
+
     def _read(self, files: Iterable[tuple[int, int]]) -> DataFrame:
         paths = [f"{self._folder}/buckets/{generation}/bucket={bucket}" for generation, bucket in sorted(files)]
         return self._spark.read.schema(_ENTRY).parquet(*paths) if paths else small_table(self._spark, [], _ENTRY)
 
 
+class _Claims(NamedTuple):
+    """A batch's claims ``by_task``, their ``keys``, and what goes to the owners: the ``light`` and ``merged`` ones."""
+
+    by_task: DataFrame
+    keys: DataFrame
+    light: DataFrame
+    merged: DataFrame
+
+    def verdicts(self, entries: DataFrame) -> DataFrame:
+        """Hand the owners' stored entries back to the documents."""
+        verdicts = _to_members(entries.withColumn("kept", F.lit(True))).where(F.col("ticket").isNotNull())
+        verdicts = verdicts.unionByName(_to_members(verdicts.join(self.merged.select("ticket", "members"), "ticket")))
+        verdicts = _to_members(verdicts.join(self.by_task.select("ticket", "members").hint("merge"), "ticket"))
+        return verdicts.withColumnRenamed("ticket", "doc_id")
+
+
 def _collapse(claims: DataFrame, seniority: Iterable[str] = (), carried: Iterable[str] = ()) -> DataFrame:
     """One row per distinct text of each partition, whose ``members`` are the tickets, the keeper's first."""
     ordered = claims.sortWithinPartitions("key", *seniority, F.col("keep_id").asc_nulls_last(), "ticket")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.ordering import with_offsets
 from panelcast.llm.tables import doc_id, store, store_at
+from panelcast.operators.joins import join_lookup
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT = 16
@@ -53,11 +54,13 @@ class Manifest:
         """
         return self._with_proofs(self.leaves)
 
-    def verify(self, docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
+    def verify(self, docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS, trusted: str | None = None) -> DataFrame:
         """``proofs``, with the ``folded_root`` that the document in ``docs`` gives, and whether it is ``verified``.
 
         A leaf is set against an equal document if there is one, else against the least digest among
         those with its id. Without either, ``folded_root`` is null and the leaf is not verified.
+        Whoever can alter documents may be able to rewrite their manifest too. Given a ``trusted`` root
+        that was kept elsewhere, proofs must lead to that one instead of the stored one.
         """
         presented = store(docs.select(doc_id(), leaf_digest(fields).alias("digest")).distinct(), "presented")
         by_id = presented.groupBy(F.col("doc_id").alias("its_id")).agg(F.min("digest").alias("namesake"))
@@ -65,7 +68,24 @@ class Manifest:
         leaves = leaves.join(store(by_id, "presented-ids"), F.col("doc_id").eqNullSafe(F.col("its_id")), "left")
         proofs = self._with_proofs(leaves, F.coalesce("equal", "namesake").alias("presented"))
         folded = proofs.withColumn("folded_root", fold_proof(F.col("presented"), F.col("proof"))).drop("presented")
-        return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
+        root = F.col("root") if trusted is None else F.lit(trusted.lower())
+        return folded.withColumn("verified", F.col("folded_root").eqNullSafe(root))
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose ``change`` is ``added``, ``removed`` or ``changed``, without reading a text.
+
+        ``n_added`` and ``n_removed`` count its leaves, so a repeated row counts each time, and null is an
+        id like any other. The leaves of sources whose subroots agree are not compared.
+        """
+        subroots = _net(self.sources, earlier.sources, ["source", "subroot"])
+        trees = store(subroots.select(_tree().alias("tree"), F.lit(True).alias("differs")).distinct(), "changed-trees")
+        leaves = (one.leaves.select("tree", "doc_id", "digest") for one in (self, earlier))
+        net = _net(*(join_lookup(some, trees, ["tree"]).where("differs") for some in leaves), ["doc_id", "digest"])
+        counts = net.groupBy("doc_id").agg(
+            F.expr("sum(greatest(net, 0)) AS n_added"), F.expr("sum(greatest(-net, 0)) AS n_removed")
+        )
+        change = F.when(F.col("n_removed") == 0, "added").when(F.col("n_added") == 0, "removed").otherwise("changed")
+        return counts.select("doc_id", change.alias("change"), "n_added", "n_removed")
 
     def unlisted(self, docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
         """The ``doc_id`` and ``leaf`` of the documents that equal none in the manifest: added or changed ones."""
@@ -86,9 +106,7 @@ def write_manifest(docs: DataFrame, folder: str, fields: Sequence[str] = LEAF_FI
     """
     if fanout < 2:
         raise ValueError("fanout must be at least 2.")
-    # A tree is named so that the null source can be joined on, and sorts before the empty one.
-    tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    leaves = docs.select(tree.alias("tree"), doc_id(), leaf_digest(fields).alias("digest"))
+    leaves = docs.select(_tree().alias("tree"), doc_id(), leaf_digest(fields).alias("digest"))
     leaves = store_at(_with_siblings(_numbered(leaves, "doc_id", "digest"), fanout), f"{folder}/leaves")
     lower_levels, subroots = _climb(leaves, fanout)
 
@@ -131,6 +149,17 @@ def _hash(*parts: Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _tree() -> Column:
+    """A source's tree, named so that the null source can be joined on and sorts before the empty one."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+
+
+def _net(later: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that two tables hold unequally often, and the ``net`` number that the later one gained."""
+    signed = later.select(*keys, F.lit(1).alias("net")).union(earlier.select(*keys, F.lit(-1)))
+    return signed.groupBy(*keys).agg(F.sum("net").alias("net")).where(F.col("net") != 0)
+
+
 def _numbered(nodes: DataFrame, *order: str) -> DataFrame:
     """Add each node's ``position`` in its ``tree``, from 0, and the ``width`` of that level."""
     return with_offsets(nodes, order, F.lit(1), ["tree"]).withColumnsRenamed({"offset": "position", "total": "width"})

@@ -20,7 +20,8 @@ from panelcast.llm.secret_scan import BASE_KINDS, scan_secrets
 from panelcast.llm.sharding import SHARD_BYTES, write_shards
 from panelcast.llm.tables import read_corpus_table, whole_text
 from panelcast.llm.token_files import Tokenization, read_token_files, write_token_files
-from panelcast.sources.storage import output_folder
+from panelcast.sources.storage import complete_children, output_folder
+from panelcast.sources.tables import InputError
 
 __all__ = [
     "page_texts",
@@ -35,7 +36,9 @@ __all__ = [
     "document_quality",
     "corpus_manifest",
     "manifest_audit",
+    "manifest_changes",
     "exact_copies",
+    "indexed_copies",
     "conversation_prefixes",
 ]
 
@@ -156,14 +159,28 @@ def corpus_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_manifest(_documents(spark, data_dir), output_folder(spark, output_dir)).sources
 
 
-def manifest_audit(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+def manifest_audit(spark: SparkSession, data_dir: str, manifest_dir: str, trusted_root: str | None = None) -> DataFrame:
     """Whether each document that a stored manifest lists is still in the corpus, unchanged."""
-    return Manifest.read(spark, manifest_dir).verify(_documents(spark, data_dir)).drop("proof")
+    return Manifest.read(spark, manifest_dir).verify(_documents(spark, data_dir), trusted=trusted_root).drop("proof")
 
 
-def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+def manifest_changes(spark: SparkSession, manifest_dir: str, earlier_dir: str) -> DataFrame:
+    """The documents that were added, removed or changed between two stored manifests."""
+    return Manifest.read(spark, manifest_dir).changes_since(Manifest.read(spark, earlier_dir))
+
+
+def exact_copies(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Each document's group of exact copies. With ``index_dir``, those of earlier runs count too."""
-    return CopyIndex(spark, output_folder(spark, index_dir)).insert(_documents(spark, data_dir))
+    return CopyIndex(spark, output_folder(spark, index_dir)).insert(_documents(spark, data_dir), label)
+
+
+def indexed_copies(spark: SparkSession, data_dir: str, index_dir: str) -> DataFrame:
+    """Whether each document has an exact copy in a stored index, which stays as it is."""
+    if not complete_children(spark, f"{index_dir}/directory"):
+        raise InputError(f"There is no index of copies at {index_dir}.")
+    return CopyIndex(spark, index_dir).lookup(_documents(spark, data_dir))
 
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:

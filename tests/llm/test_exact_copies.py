@@ -10,7 +10,8 @@ import pytest
 from panelcast.llm import exact_copies as module
 from panelcast.llm.exact_copies import CopyIndex
 from panelcast.llm.hash_directory import Directory
-from panelcast.llm.queries import exact_copies
+from panelcast.llm.queries import exact_copies, indexed_copies
+from panelcast.sources.tables import InputError
 from tests.llm.brute_force import sha
 from tests.llm.corpus import bag, document, frame, numbered, odd_documents, prose
 
@@ -65,6 +66,31 @@ def test_later_batches_meet_earlier_ones_and_rewrite_only_their_buckets(spark, t
     assert sorted(row.text for row in index.entries().collect()) == sorted([row["text"] for row in first] + ["new"])
 
 
+def test_a_lookup_compares_bytes_counts_only_indexed_rows_and_writes_nothing(spark, tmp_path):
+    index = CopyIndex(spark, str(tmp_path), bucket_bytes=2000, key_bits=2)
+    index.insert(frame(spark, numbered([prose(n % 20, 12) for n in range(25)] + [""]) + [document(None, "no  id")]))
+    files = {path: path.stat().st_mtime_ns for path in Path(tmp_path).rglob("*")}
+    known = {prose(3, 12): (3, 2), prose(19, 12): (19, 1), None: (25, 1), "no\tid": (None, 1)}
+    probes = numbered([*known, *[prose(99, 400)] * 30]) + [document(None, None)] * 2
+    wanted = [(row["doc_id"], row["text"] in known, *known.get(row["text"], (None, 0))) for row in probes]
+    found = index.lookup(frame(spark, probes, 5)).collect()
+    assert bag(found, "doc_id", "indexed", "keep_id", "group_size") == sorted(wanted, key=repr)
+    assert {path: path.stat().st_mtime_ns for path in Path(tmp_path).rglob("*")} == files
+
+
+def test_a_labelled_batch_is_inserted_once_and_repeats_its_verdicts(spark, tmp_path):
+    index, rows = CopyIndex(spark, str(tmp_path)), numbered(["a", "b", "a"])
+    first = index.insert(frame(spark, rows), "monday").collect()
+    index.insert(frame(spark, [document(7, "b")]), "tuesday")
+    assert bag(index.insert(frame(spark, rows), "monday").collect(), *NAMES) == bag(first, *NAMES) == verdicts(rows)
+    assert bag(index.entries().collect(), "text", "group_size") == [("a", 2), ("b", 2)]
+
+
+def test_a_lookup_in_a_folder_without_an_index_is_refused(spark, corpus_dir, tmp_path):
+    with pytest.raises(InputError, match="no index"):
+        indexed_copies(spark, corpus_dir, str(tmp_path))
+
+
 def test_only_overfull_buckets_split():
     directory = Directory.empty().split(np.array([6, 6, 1, 1, 1, 1, 1, 1]), capacity=10)
     assert directory.local_depths.tolist() == [3, 3, 2, 2, 1, 1, 1, 1]
@@ -77,3 +103,4 @@ def test_no_documents(spark, tmp_path):
     index = CopyIndex(spark, str(tmp_path))
     result = index.insert(frame(spark, []))
     assert tuple(result.columns) == NAMES and result.collect() == [] and index.entries().collect() == []
+    assert index.lookup(frame(spark, [])).collect() == []

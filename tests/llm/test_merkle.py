@@ -1,11 +1,13 @@
 """The Merkle manifest against a plain tree, and on corpora that were tampered with for the test."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from panelcast.llm import merkle
 from panelcast.llm.merkle import Manifest, proof_digest, write_manifest
 from panelcast.llm.ordering import with_offsets
-from panelcast.llm.queries import corpus_manifest, manifest_audit
+from panelcast.llm.queries import corpus_manifest, manifest_audit, manifest_changes
 from tests.llm import brute_force
 from tests.llm.corpus import bag, document, frame, odd_documents
 
@@ -53,11 +55,28 @@ def test_changed_missing_and_added_documents_are_told_apart(spark, tmp_path):
     assert {row.doc_id for row in manifest.unlisted(presented).collect()} == {0, 1, 99, None}
 
 
+def test_a_rewritten_manifest_shows_its_changes_and_fails_the_trusted_root(spark, tmp_path, many_partitions):
+    rows = [document(n, f"Text {n}", source=("site", "still", None)[n % 3]) for n in range(12)] + odd_documents()
+    edits = [rows[0] | {"text": None}, rows[2] | {"source": ""}, rows[1], *[rows[5]] * 2, document(None, "Added")]
+    later = edits + rows[4:]
+    earlier = write_manifest(frame(spark, rows), f"{tmp_path}/earlier")
+    rewritten = write_manifest(frame(spark, later), f"{tmp_path}/later")
+
+    changes = manifest_changes(spark, f"{tmp_path}/later", f"{tmp_path}/earlier").collect()
+    wanted = [(0, "changed", 1, 1), (2, "changed", 1, 1), (3, "removed", 0, 1)]
+    wanted += [(5, "added", 2, 0), (None, "added", 1, 0)]
+    assert Counter(map(tuple, changes)) == Counter(wanted)
+    assert earlier.changes_since(earlier).collect() == []
+    for root, verdict in ((earlier.root(), False), (rewritten.root().upper(), True)):
+        assert {row.verified for row in rewritten.verify(frame(spark, later), trusted=root).collect()} == {verdict}
+
+
 def test_a_lone_leaf_is_the_root_and_no_documents_have_none(spark, tmp_path):
     (row,) = write_manifest(frame(spark, [document(1, None, None)]), f"{tmp_path}/one").proofs().collect()
     assert (row.leaf, row.subroot, row.root, row.proof) == (*[brute_force.sha("1:14:site---")] * 3, [])
     empty = write_manifest(frame(spark, []), f"{tmp_path}/none")
     assert empty.root() is None and empty.verify(frame(spark, [])).collect() == []
+    assert empty.changes_since(Manifest.read(spark, f"{tmp_path}/one")).collect() == [(1, "removed", 0, 1)]
 
 
 def test_equal_rows_are_numbered_in_several_ranges(spark, many_partitions):

@@ -145,7 +145,7 @@ class ReleaseStore:
         if earlier.manifest["draft"] == current.manifest["draft"]:
             return current
         manifest = earlier.manifest | {"version": current.version + 1, "label": None, "restores": earlier.version}
-        return _publish(replace(earlier, manifest=manifest), earlier.summary(), _draft_folder(current.version + 1))
+        return _publish(replace(earlier, manifest=manifest), earlier.summary())
 
     def unused_folders(self, keep: int | None = None) -> list[str]:
         """The folders that no version reads, or none of the last ``keep``, but for drafts that may yet commit."""
@@ -171,7 +171,7 @@ class Draft:
 
     def __init__(self, store: ReleaseStore, base: Release | None, label: str | None):
         version = base.version + 1 if base else 1
-        self._own, self._tables, self._summary = _draft_folder(version), {}, {}
+        self._own, self._tables, self._summary = f"data/{version}-{uuid.uuid4().hex[:12]}", {}, {}
         manifest = {"version": version, "label": label, "draft": self._own, "tables": self._tables}
         self.base, self.release = base, Release(store.spark, store.folder, manifest)
 
@@ -205,16 +205,12 @@ class Draft:
 
     def commit(self) -> Release:
         """Publish the version. Raises ``ConcurrentRelease`` if its number has been taken meanwhile."""
-        return _publish(self.release, self._summary, self._own)
+        return _publish(self.release, self._summary)
 
 
-def _draft_folder(version: int) -> str:
-    return f"data/{version}-{uuid.uuid4().hex[:12]}"
-
-
-def _publish(release: Release, summary: dict, draft: str) -> Release:
+def _publish(release: Release, summary: dict) -> Release:
     documents = {_SUMMARY: summary, _MANIFEST: release.manifest}
-    staging, target = f"{release.folder}/{draft}/_unpublished", f"{release.folder}/versions/{release.version}"
+    staging, target = release.path(f"_unpublished-{uuid.uuid4().hex}"), f"{release.folder}/versions/{release.version}"
     if not publish_documents(release.spark, documents, staging, target):
         raise ConcurrentRelease(f"Another run published version {release.version} in {release.folder} first.")
     return release

@@ -109,13 +109,21 @@ def document_shards(
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts by kind and verdict, and their spans as ``kind:start:end``."""
+    """The secrets in each document: counts by kind and verdict, and their spans as ``kind:start:end``.
+
+    A base span is its pattern's whole match, so that of an assignment begins at the name.
+    """
 
     def count(field: str, value: str) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret[field] == value)).cast("long").alias(f"n_{value}")
 
+    def span(secret: Column) -> Column:
+        start = F.when(secret.kind.isin(*BASE_KINDS), secret.match_start).otherwise(secret.start)
+        return secret.withField("start", start)
+
     def spans(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        in_order = F.sort_array(F.transform(secrets, span))
+        return F.array_join(F.transform(in_order, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     base = F.filter("secrets", lambda secret: secret.kind.isin(*BASE_KINDS))
     return scan_secrets(_documents(spark, data_dir)).select(

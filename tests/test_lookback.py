@@ -16,7 +16,7 @@ from panelcast.operators.lookback import REFRESHABLE, Lookback
 from panelcast.session import small_table
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.frames import to_pandas
+from tests.frames import physical_plan, to_pandas
 
 pytestmark = pytest.mark.usefixtures("started_jobs")
 
@@ -49,6 +49,14 @@ def test_weekday_statistics_go_on_from_the_counts_of_earlier_days(odd_features):
     assert_same_rows(*(rows.select(*STORE_DAY, *WEEKDAY_FEATURES) for rows in (continued, whole)))
 
 
+def test_continued_weekday_statistics_fold_no_histogram_per_day(odd_features):
+    panel = odd_features.panel
+    continued = weekday_counts.continue_statistics(panel, weekday_counts.count_days(panel.limit(0)))
+    whole = history.add_weekday_statistics(panel)
+    assert "lambdafunction" not in physical_plan(continued).partition("Window")[0]
+    assert_same_rows(*(rows.select(*STORE_DAY, *WEEKDAY_FEATURES) for rows in (continued, whole)))
+
+
 @pytest.mark.parametrize("lookback", ["all", 45, 5])
 def test_every_refreshed_feature_follows_the_lookback(odd_features, written_plans, lookback):
     slopes = dict(zip(REFRESHABLE, np.random.default_rng(4).uniform(-0.02, 0.02, len(REFRESHABLE)).tolist()))

@@ -15,6 +15,7 @@ from panelcast.sources.monthly import months_of, whole_months
 from panelcast.sources.releases import ConcurrentRelease, ReleaseStore
 from panelcast.sources.tables import InputError
 from tests.comparison import Expected, with_deliveries
+from tests.frames import physical_plan
 
 JANUARY, FEBRUARY, MARCH = (date(2016, month, 1) for month in (1, 2, 3))
 
@@ -206,3 +207,10 @@ def test_each_reading_and_each_summary_has_the_figures_of_its_version(job, spark
         assert version == {"interrupted": 1, "current": 2, "pinned": 1}[reading]
         assert [count, str(first), str(last), *sums] == pytest.approx(wanted[version][name])
         assert list(store.open(version).summary()[name].values()) == pytest.approx(wanted[version][name])
+
+
+def test_row_changes_sort_once_and_compare_in_compiled_code(spark):
+    before, after = (spark.range(50).selectExpr("id", f"id % {n} AS b", "id / 2 AS a") for n in (49, 50))
+    changes = row_changes(before, after, ["id"])
+    assert physical_plan(changes).count("Sort [") == 1 and "lambdafunction" not in physical_plan(changes)
+    assert list(map(tuple, changes.collect())) == [(49, "updated", ["b"])]

@@ -24,6 +24,8 @@ __all__ = [
     "stream_weekday_profile",
 ]
 
+_BOOKINGS = ["air_reserve", "hpg_reserve"]
+
 
 def stream_booking_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -31,7 +33,7 @@ def stream_booking_totals(
     """Keep every store-day's booked guests up to date as bookings arrive from both feeds."""
     folder = output_folder(spark, output_dir)
     totals = aggregates.booking_totals(*_booking_streams(spark, data_dir, folder))
-    return maintain_table(totals, aggregates.TOTALS_KEY, folder).result()
+    return _catch_up(totals, aggregates.TOTALS_KEY, folder, data_dir, _BOOKINGS)
 
 
 def stream_cross_feed_duplicates(
@@ -41,7 +43,7 @@ def stream_cross_feed_duplicates(
     folder = output_folder(spark, output_dir)
     links = read_table(spark, data_dir, "store_id_relation")
     matches = aggregates.cross_feed_duplicates(*_booking_streams(spark, data_dir, folder), links)
-    return maintain_table(matches, aggregates.DUPLICATE_KEY, folder).result()
+    return _catch_up(matches, aggregates.DUPLICATE_KEY, folder, data_dir, _BOOKINGS)
 
 
 def stream_overbooking_alerts(
@@ -54,7 +56,7 @@ def stream_overbooking_alerts(
         *_booking_streams(spark, data_dir, folder),
         read_table(spark, data_dir, "store_id_relation"),
     )
-    return maintain_table(alerts, STORE_DAY, folder).result()
+    return _catch_up(alerts, STORE_DAY, folder, data_dir, ["air_visit_data", *_BOOKINGS])
 
 
 def stream_weekday_profile(
@@ -63,7 +65,12 @@ def stream_weekday_profile(
     """Keep each store's weekday statistics up to date from reports that may be late or repeated."""
     folder = output_folder(spark, output_dir)
     profiles = aggregates.weekday_profiles(backfill_feed(spark, data_dir, "air_visit_data", folder))
-    return maintain_table(profiles, aggregates.PROFILE_KEY, folder).result()
+    return _catch_up(profiles, aggregates.PROFILE_KEY, folder, data_dir, ["air_visit_data"])
+
+
+def _catch_up(updates: DataFrame, keys: list[str], folder: str, data_dir: str, feeds: list[str]) -> DataFrame:
+    rows = sum(read_table(updates.sparkSession, data_dir, feed).count() for feed in feeds)
+    return maintain_table(updates, keys, folder, expected_rows=rows).result()
 
 
 def _booking_streams(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:

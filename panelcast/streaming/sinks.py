@@ -1,13 +1,17 @@
 """Keeping a stored table in step with a streaming aggregate."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.session import STATE_ON_DISK, shuffle_partitions, sql_settings
 from panelcast.sources.keyed_table import KeyedTable
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 @dataclass(frozen=True)
 class MaintainedTable:
@@ -25,20 +29,29 @@ class MaintainedTable:
         return self.table.read()
 
 
-def maintain_table(updates: DataFrame, keys: Sequence[str], folder: str, every: str | None = None) -> MaintainedTable:
+def maintain_table(
+    updates: DataFrame, keys: Sequence[str], folder: str, every: str | None = None, expected_rows: int = 0
+) -> MaintainedTable:
     """Upsert a stream's changed rows into ``<folder>/table``, resuming where it last stopped.
 
     By default the stream ends once it has caught up. With ``every``, such as ``"5 minutes"``, it
     keeps running. Each batch is stored under its own number, so one that is replayed after a
     failure replaces itself and nothing is counted twice.
+
+    A stream's first run fixes how its state is divided, here by the ``expected_rows`` of its input.
+    Unless the session names a state store, the state lies in RocksDB rather than on the heap.
     """
-    table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, list(keys))
+    spark = updates.sparkSession
+    table = KeyedTable(spark, f"{folder}/table", updates.schema, list(keys))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(table.upsert)
         .trigger(**trigger)
-        .start()
     )
-    return MaintainedTable(query, table)
+    partitions = math.ceil(expected_rows / _ROWS_PER_STATE_PARTITION)
+    wider = {"spark.sql.shuffle.partitions": str(partitions)} if partitions > shuffle_partitions(spark) else {}
+    # A stream keeps a copy of the settings that it was started with.
+    with sql_settings(spark, STATE_ON_DISK), sql_settings(spark, wider, override=True):
+        return MaintainedTable(writer.start(), table)

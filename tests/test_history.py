@@ -125,3 +125,12 @@ def test_the_two_autocorrelations_differ_on_a_trend(spark):
 
     assert at_lag_one(autocorrelation) == {"trend": pytest.approx(0.4), "flat": None}
     assert at_lag_one(lagged_correlation) == {"trend": pytest.approx(1.0), "flat": None}
+
+
+def test_a_larger_panel_gets_more_tasks_rather_than_larger_ones(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr("panelcast.operators.panel._DAYS_PER_TASK", 1000)
+    stores = 200 * max(8, 2 * spark.sparkContext.defaultParallelism)
+    ends = f"explode(array(DATE '{day(0)}', DATE '{day(19)}')) AS {DATE}"
+    dense = densify(spark.range(stores).selectExpr("string(id) AS air_store_id", ends, f"1L AS {VISITORS}"))
+    sizes = [size for _, size in dense.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20 * stores and max(sizes) < 2000

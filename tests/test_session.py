@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from panelcast.session import run_concurrently
+from panelcast.sources.storage import materialize
 
 
 def test_results_come_back_in_order(spark):
@@ -29,3 +30,11 @@ def test_tasks_inherit_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("panelcast.test", "inherited")
     assert run_concurrently(spark, [lambda: context.getLocalProperty("panelcast.test")]) == ["inherited"]
+
+
+def test_a_plain_session_writes_wide_rows_without_one_huge_method_and_keeps_its_settings(spark, written_plans):
+    plain, setting = spark.newSession(), "spark.sql.codegen.maxFields"
+    plain.conf.unset(setting)
+    materialize(plain.range(3).selectExpr(*(f"id + {n} AS value_{n}" for n in range(66))), "wide")
+    (plan,) = (plan for path, plan in written_plans.items() if "/wide-" in path)
+    assert plan.startswith("Project") and plain.conf.get(setting, None) is None

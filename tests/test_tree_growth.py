@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 
 from panelcast.columns import DATE, STORE_DAY
@@ -37,3 +38,10 @@ def test_fits_that_share_their_jobs_equal_separate_ones(rows):
     forecasters = [replace(FORECASTER, trees=3, max_depth=1), replace(FORECASTER, trees=2, min_leaf_rows=3000)]
     for forecaster, model in zip(forecasters, fit_together(forecasters, training_vectors(rows, INPUTS))):
         assert_same_rows(model.transform(rows), forecaster.fit(rows).transform(rows))
+
+
+def test_blocks_are_cached_as_they_are_and_released(rows, monkeypatch):
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: cached.append((blocks, level)) or persist(blocks, level))
+    replace(FORECASTER, trees=2, max_depth=1).fit(rows)
+    assert cached and all(level.deserialized and level.useDisk and not blocks.is_cached for blocks, level in cached)

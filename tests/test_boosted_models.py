@@ -95,6 +95,21 @@ def test_contributions_are_shapley_values(model, rows):
         assert row.base_value + total == pytest.approx(row.prediction, abs=1e-9)
 
 
+@pytest.mark.parametrize("comparisons", [0, 9])
+def test_shared_tables_give_the_contributions_of_their_leaves_in_fewer_lookups(model, comparisons, monkeypatch):
+    monkeypatch.setattr(attribution, "_SHARED_COMPARISONS", comparisons)
+    leaves = attribution.tabulate_leaves(model.nodes().collect(), INPUTS)
+    values = np.random.default_rng(1).integers(0, 24, (len(INPUTS), 500)) / 2
+    wanted = np.zeros(values.shape)
+    for leaf in leaves:
+        met = (values[leaf.features] > leaf.low) & (values[leaf.features] <= leaf.high)
+        wanted[leaf.features] += leaf.table[:, 2 ** np.arange(len(met)) @ met]
+
+    tables = attribution.merge_leaves(leaves)
+    np.testing.assert_allclose(attribution._contributions(values, tables), wanted, atol=1e-10)
+    assert len(tables) <= len(leaves) / (4 if comparisons else 1)
+
+
 def test_rankings_put_an_unused_input_last(model, rows):
     splits = to_pandas(attribution.rank_by_splits(model)).set_index("feature")
     assert splits["split_count"].sum() == (model.ensemble.totalNumNodes - FORECASTER.trees) / 2

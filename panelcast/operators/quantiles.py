@@ -1,33 +1,49 @@
-"""Exact quantiles and histograms of columns too large for one task."""
+"""Quantiles and histograms of columns too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.session import small_table
 from panelcast.sources.storage import materialize
 
+# How many rows a task sorts at a time. Sixty columns of them take about 60 MB.
+_ROWS_PER_SORT = 125_000
+
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    weight: str | None = None,
+    interpolate: bool = True,
 ) -> DataFrame:
     """Interpolated quantiles of ``value`` per group; ``quantiles`` maps column names to shares.
 
     The built-in ``percentile`` gathers a group's distinct values in one task, which suits whole
     counts but not continuous features. Here the values are counted and cut into ordered slices.
     The slices' sizes tell which of them hold a wanted rank, and only those are sorted. Nulls are
-    skipped, and groups with a null key or no value give no row.
+    skipped, and groups with a null key or no value give no row. A row counts ``weight`` times.
+    Without ``interpolate``, a quantile is the first value with at least its share of rows up to it.
     """
     keys = list(keys)
-    counts = df.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    rows = F.sum(weight) if weight else F.count("*")
+    counts = df.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(rows.alias("_rows"))
     sliced = counts.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(sliced, "value-slices")
 
-    positions = {name: share * (F.col("_total") - 1) for name, share in quantiles.items()}
+    def position(share: float) -> Column:
+        total = F.col("_total")
+        return share * (total - 1) if interpolate else F.greatest(F.ceil(share * total) - 1, F.lit(0))
+
+    positions = {name: position(share) for name, share in quantiles.items()}
     ranks = [nearby(at) for at in positions.values() for nearby in (F.floor, F.ceil)]
 
     def holds(rank: Column) -> Column:
@@ -52,6 +68,17 @@ def exact_quantiles(
     return ranked.groupBy(keys).agg(*(interpolated(at).alias(n) for n, at in positions.items()))
 
 
+def summarise_values(df: DataFrame, columns: Sequence[str], accuracy: int) -> DataFrame:
+    """Far fewer rows that stand in for all values: a column's ``position``, a double ``value`` and its ``count``.
+
+    Tasks sort each column a stretch at a time and keep the middle one of each short run of values.
+    Counts, those of null included, and the extremes stay exact. No rank moves by more than
+    ``1 / accuracy`` of the values, as no stretch is summarised twice.
+    """
+    values = df.selectExpr(*(f"double(`{name}`) AS _value_{n}" for n, name in enumerate(columns)))
+    return values.mapInArrow(partial(_summarise, accuracy), "position long, value double, count long")
+
+
 def count_quantiles(value: Column | str, shares: Sequence[float]) -> Column:
     """An array of interpolated quantiles of a frequency table, whose weights are in ``count``."""
     return F.percentile(value, list(shares), F.col("count"))
@@ -105,5 +132,34 @@ def histogram(values: DataFrame, bins: Sequence[Bins], tolerance: float = 0.0) -
     )
 
 
+def _summarise(accuracy: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stretch in _stretches(batches):
+        for position, column in enumerate(stretch.columns):
+            values, counts = _thin(np.sort(column.drop_null().to_numpy()), accuracy)
+            values = pa.concat_arrays([pa.array(values), pa.nulls(1, pa.float64())])
+            counts = np.append(counts, column.null_count)
+            yield pa.record_batch({"position": np.full(len(counts), position), "value": values, "count": counts})
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _ROWS_PER_SORT:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _thin(ordered: np.ndarray, accuracy: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct middles of runs of sorted values, and how many each stands for. Both ends are runs of one."""
+    size = len(ordered)
+    inner = np.arange(1, size, 2 * (size // accuracy) + 1)
+    cuts = np.unique([0, max(size - 1, 0), size, *inner.tolist()])
+    values, first = np.unique(ordered[(cuts[:-1] + cuts[1:]) // 2], return_index=True)
+    return values, np.diff(cuts[first], append=size)
+
+
 def _rows_before(ordered) -> Column:
     return F.sum("_rows").over(ordered) - F.col("_rows")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import correlation
 from panelcast.operators.moments import Moments, moments_from_pairs, pair_moments
-from panelcast.operators.quantiles import exact_quantiles
+from panelcast.operators.quantiles import exact_quantiles, summarise_values
 from panelcast.operators.reshape import feature_values, name_features, rank_features
 from panelcast.session import small_table
+from panelcast.sources.storage import materialize
 
 MIN_CORRELATION = 0.2
 MIN_SCALED_VARIANCE = 0.01
@@ -121,17 +122,17 @@ def median_drift(train: DataFrame, holdout: DataFrame, features: Sequence[str])
 
 def approximate_profile(df: DataFrame, features: Sequence[str], accuracy: int = 4000) -> DataFrame:
     """Each feature's exact counts and range, and quartiles within ``1 / accuracy`` of their rank."""
-    sketch = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    profiles = (
-        feature_values(df, features)
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.min("value").alias("min_value"),
-            *(sketch[n].alias(name) for n, name in enumerate(["q1", "median", "q3"])),
-            F.max("value").alias("max_value"),
-        )
+    summary = materialize(summarise_values(df, features, accuracy), "value-summary")
+    totals = summary.groupBy("position").agg(
+        F.expr("sum(if(value IS NULL, 0, count)) AS value_count"),
+        F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    quartiles = exact_quantiles(summary, ["position"], "value", shares, weight="count", interpolate=False)
+    profiles = totals.join(quartiles, "position", "left").select(
+        F.col("position").cast("int"), "value_count", "null_count", "min_value", *shares, "max_value"
     )
     return _per_feature(features, name_features(profiles, features)).fillna(0, ["value_count", "null_count"])
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import CITY, DATE, STORE, VISITORS, WEEKDAY_FEATURES
 from panelcast.models.linear import LinearModel, Term
-from panelcast.models.recursive import forecast_recursively
+from panelcast.models.recursive import forecast_recursively, score_side_by_side
 from panelcast.operators.lookback import REFRESHED, Lookback, LookbackFeatures, recent
 from panelcast.session import small_table, sql_settings
-from tests.frames import by_date, day, panel, physical_plan
+from tests.frames import by_date, day, log_error, panel, physical_plan
 
 STATE = f"{STORE} string, {CITY} string, {recent(VISITORS)} array<double>"
 TARGETS = f"{STORE} string, {DATE} date, {CITY} string"
@@ -43,3 +43,16 @@ def test_a_day_stores_only_its_own_weekday_and_later_weeks_count_it(spark, tmp_p
         assert result[name] == pytest.approx(list(map(measure, series)))
     stored = spark.read.parquet(f"{tmp_path}/{day(15)}").first()
     assert [value for value in stored if isinstance(value, dict)] == [{1: 1, 8: 1, 20: 1}]
+
+
+def test_models_side_by_side_share_the_targets_but_not_their_predictions(spark, written_plans):
+    history = panel(spark, a=[2], b=[6]).withColumn(CITY, F.lit("x"))
+    targets = small_table(spark, [(store, day(n), "x") for store in "ab" for n in (1, 2)], TARGETS)
+    targets = targets.withColumns({VISITORS: F.lit(9)} | {f"total_reservations_{h}": F.lit(0) for h in range(1, 40)})
+    models = [linear_model(1, visitors_lag_1=2), linear_model(3, visitors_nbrs_lag_1=1)]
+
+    written_plans.clear()
+    scores = score_side_by_side(models, targets, history)
+    assert scores == pytest.approx([log_error(9, predicted) for predicted in ([5, 11, 13, 27], [7, 10, 7, 10])])
+    shared = [path for path in list(written_plans) if "/known-inputs-" in path or "/recent-days-" in path]
+    assert sorted(spark.read.parquet(path).count() for path in shared) == [2, 4]

@@ -19,7 +19,7 @@ from panelcast.operators.moments import pair_moments
 from panelcast.operators.reshape import stack
 from panelcast.plans.boosted import search_folder
 from panelcast.plans.feature_tables import open_features
-from panelcast.session import run_concurrently
+from panelcast.session import NUMERIC_ROWS, run_concurrently, sql_settings
 from panelcast.settings import FOLD_SCHEMES
 from panelcast.sources.monthly import within
 from panelcast.sources.releases import ReleaseStore
@@ -108,5 +108,7 @@ def rank_by_correlation(rows: DataFrame, inputs: Sequence[str]) -> list[str]:
     """Inputs by falling absolute correlation with visitors, null read as 0; undefined last, and ties by name."""
     pairs = pair_moments(as_inputs(rows, inputs, [VISITORS]), [*inputs, VISITORS])
     pairs = pairs.where((F.col("feature_b") == VISITORS) & (F.col("feature_a") != VISITORS))
-    strengths = dict(pairs.select("feature_a", F.coalesce(F.round(F.abs("correlation"), 12), F.lit(-1.0))).collect())
+    strength = F.coalesce(F.round(F.abs("correlation"), 12), F.lit(-1.0))
+    with sql_settings(rows.sparkSession, NUMERIC_ROWS):
+        strengths = dict(pairs.select("feature_a", strength).collect())
     return sorted(inputs, key=lambda name: (-strengths.get(name, -1.0), name))

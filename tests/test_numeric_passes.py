@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelcast.operators import moments
+from panelcast.operators import moments, screening
 from panelcast.sources.storage import materialize
 
 BATCH_BYTES, CODEGEN_FIELDS = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.codegen.maxFields"
@@ -40,3 +40,9 @@ def test_other_writes_keep_the_limit_on_a_batch_as_they_may_hold_long_texts(rows
     found = note_settings(monkeypatch, type(rows.write), "parquet", rows)
     materialize(rows, "numbers")
     assert found == [(None, "50")]
+
+
+def test_screening_reads_wide_rows_without_one_huge_method(rows, monkeypatch):
+    found = note_settings(monkeypatch, type(rows), "toArrow", rows)
+    assert screening.screen_features(rows, ["a", "b"], "c").count() == 2
+    assert found == [(str(2**31 - 1), "50")] and settings_of(rows) == (None, None)

@@ -1,5 +1,6 @@
 """Passes over rows of numbers bring their own settings to any session, and leave it as it was."""
 
+import numpy as np
 import pytest
 
 from panelcast.operators import moments, screening
@@ -46,3 +47,22 @@ def test_screening_reads_wide_rows_without_one_huge_method(rows, monkeypatch):
     found = note_settings(monkeypatch, type(rows), "toArrow", rows)
     assert screening.screen_features(rows, ["a", "b"], "c").count() == 2
     assert found == [(str(2**31 - 1), "50")] and settings_of(rows) == (None, None)
+
+
+def test_only_columns_with_nulls_take_products_of_their_own():
+    widths = []
+
+    class Watched(np.ndarray):
+        def __matmul__(self, other):
+            widths.append(other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    values = np.random.default_rng(1).normal(size=(30, 6))
+    values[[3, 8], 4] = np.nan
+    sums = moments._PairSums(np.zeros(6))
+    sums.add(values.view(Watched))
+
+    present, filled = 1.0 - np.isnan(values), np.nan_to_num(values)
+    wanted = present.T @ present, filled.T @ present, (filled**2).T @ present, filled.T @ filled
+    np.testing.assert_allclose([sums.counts, sums.sums, sums.squares, sums.products], wanted)
+    assert widths.count(6) == 1

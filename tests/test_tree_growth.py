@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
@@ -9,6 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from panelcast.columns import DATE, STORE_DAY
 from panelcast.models import tree_growth
 from panelcast.models.boosted import VECTOR, BoostedForecaster, BoostedModel, fit_together, training_vectors
+from panelcast.session import sql_settings
 from tests.comparison import assert_same_rows
 
 INPUTS = ("a", "b", "c")
@@ -45,3 +47,16 @@ def test_blocks_are_cached_as_they_are_and_released(rows, monkeypatch):
     monkeypatch.setattr(RDD, "persist", lambda blocks, level: cached.append((blocks, level)) or persist(blocks, level))
     replace(FORECASTER, trees=2, max_depth=1).fit(rows)
     assert cached and all(level.deserialized and level.useDisk and not blocks.is_cached for blocks, level in cached)
+
+
+def test_blocks_stay_small_however_many_rows_a_task_has(spark):
+    rows = spark.range(150_000, numPartitions=1).selectExpr("array(double(id % 7))", "double(id)", "false")
+    blocks = tree_growth.bin_rows(rows, 1, [np.arange(6) + 0.5])
+    sizes = blocks.map(lambda block: len(block[1])).collect()
+    assert sum(sizes) == 150_000 and max(sizes) <= 30_000
+
+
+def test_the_trees_do_not_depend_on_where_blocks_end(spark, rows):
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}, override=True):
+        from_many_blocks = FORECASTER.fit(rows)
+    assert_same_rows(from_many_blocks.transform(rows), FORECASTER.fit(rows).transform(rows))

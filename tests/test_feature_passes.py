@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.columns import CITY, STORE
+from panelcast.columns import CITY, DATE, STORE, WEEKDAY, WEEKDAY_FEATURES
+from panelcast.operators import history, leads
+from panelcast.operators.splits import Timeline
 from panelcast.plans.feature_tables import FeatureBuild
 from panelcast.plans.inputs import Inputs
 from panelcast.session import sql_settings
 from tests.comparison import assert_same_rows
+from tests.frames import day, panel, physical_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -30,3 +34,22 @@ def test_a_store_is_shuffled_once_and_wide_rows_are_not_sorted_by_city(build, pl
     assert not re.search(rf"hashpartitioning\({STORE}#.*ENSURE_REQUIREMENTS", plans["training"])
     assert f"ShuffledHashJoin [{CITY}#" in plans["training"] and f"Sort [{CITY}#" not in plans["training"]
     assert_same_rows(build.training, odd_features.training)
+
+
+def test_dates_are_counted_without_a_shuffle_by_store(build, plans):
+    assert f"hashpartitioning({STORE}" not in plans["dates"]
+    assert build.timeline == Timeline.of(build.training)
+
+
+def test_day_ahead_city_means_read_each_store_day_once(build, plans):
+    assert "Union" not in plans["city_days"]
+    days, stores = build.tables("booked_days", "stores")
+    assert_same_rows(*(leads.city_means(days, listed, stores, max_lead=1) for listed in (None, days)), tolerance=0)
+
+
+def test_final_weekday_medians_need_no_percentile(spark):
+    days = panel(spark, a=[n * n % 23 for n in range(38)], b=[4])
+    final = history.final_weekday_statistics(days)
+    assert not re.search(r"partial_(percentile|median)", physical_plan(final))
+    wanted = history.add_weekday_statistics(days).where(F.col(DATE) > day(30)).withColumn(WEEKDAY, F.weekday(DATE))
+    assert_same_rows(final, wanted.select(STORE, WEEKDAY, DATE, *WEEKDAY_FEATURES))

@@ -1,13 +1,16 @@
 """What backtests compute once rather than for every fold or forecast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.columns import CITY, DATE, STORE
 from panelcast.models import linear, recursive
 from panelcast.models.linear import RidgeForecaster
 from panelcast.operators.splits import Timeline
+from panelcast.plans import forecasting
 from panelcast.sources.monthly import within
 from panelcast.sources.storage import materialize
+from tests.frames import physical_plan
 
 
 def test_linear_folds_are_fitted_in_one_pass_as_if_each_were_alone(spark, monkeypatch):
@@ -32,3 +35,17 @@ def test_linear_folds_are_fitted_in_one_pass_as_if_each_were_alone(spark, monkey
     for fold, wanted in zip(folds, alone):
         found = models[fold.test.start]
         assert found.raw_weights(forecaster.inputs) == pytest.approx(wanted.raw_weights(forecaster.inputs))
+
+
+def test_errors_by_horizon_join_the_holdout_once_for_both_forecasts(spark, odd_dir, odd_features, monkeypatch):
+    seen = []
+
+    def forecast(model, targets, *_, **__):
+        seen.append(targets)
+        return targets.select(STORE, DATE, *(F.lit(1).alias(name) for name in ("step", "actual", "predicted")))
+
+    monkeypatch.setattr(forecasting, "forecast_recursively", forecast)
+    errors = forecasting.error_by_horizon(spark, odd_dir, odd_features.folder)
+    assert len(seen) == 2 and not any("Join" in physical_plan(targets) for targets in seen)
+    assert not any("/training/" in path for path in errors.inputFiles())
+    assert Timeline.of(seen[0]) == odd_features.holdout_dates

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.columns import CITY, DATE, STORE
+from panelcast.functions.dates import DateRange
 from panelcast.models import linear, recursive
 from panelcast.models.linear import RidgeForecaster
 from panelcast.operators.splits import Timeline
 from panelcast.plans import forecasting
 from panelcast.sources.monthly import within
 from panelcast.sources.storage import materialize
+from tests.comparison import assert_same_rows
 from tests.frames import physical_plan
 
 
@@ -49,3 +51,12 @@ def test_errors_by_horizon_join_the_holdout_once_for_both_forecasts(spark, odd_d
     assert len(seen) == 2 and not any("Join" in physical_plan(targets) for targets in seen)
     assert not any("/training/" in path for path in errors.inputFiles())
     assert Timeline.of(seen[0]) == odd_features.holdout_dates
+
+
+def test_a_period_is_tested_on_the_same_rows_without_features_of_later_days(spark, odd_dir, odd_features, monkeypatch):
+    dates, built = odd_features.timeline.dates, []
+    period = DateRange(dates[40], dates[46])
+    monkeypatch.setattr(forecasting, "_backtest", lambda tables, _: built.append(tables.training) or [0.0])
+    forecasting.date_range_backtest(spark, odd_dir, period)
+    (rows,) = built
+    assert_same_rows(rows, odd_features.training.where(F.col(DATE) <= period.end).select(rows.columns))
